@@ -26,13 +26,12 @@ def lenient_integer(text: Column, data_type: str = "int") -> Column:
 def unsigned_decimal(text: Column, whole_digits: int, places: int) -> Column:
     """Read an unsigned number below ``10 ** whole_digits``, exponent allowed, as a half-up decimal."""
     data_type = f"decimal({whole_digits + places + 1},{places})"
-    limit = 10**whole_digits
+    limit, finest_type = 10**whole_digits, f"decimal(38,{38 - whole_digits})"
     magnitude = F.when(text.rlike(_UNSIGNED_NUMBER), text.try_cast("double"))
     # The double screens out extreme exponents, which a decimal cast would expand digit by digit.
-    return (
-        F.when(magnitude < 10.0 ** -(places + 1), F.lit(0).cast(data_type))
-        .when(magnitude < limit, text.try_cast(data_type))
-    )
+    negligible = magnitude < 10.0 ** -(places + 1)
+    in_range = (magnitude <= limit) & text.try_cast(finest_type).isNotNull()
+    return F.when(negligible, F.lit(0).cast(data_type)).when(in_range, text.try_cast(data_type))
 
 
 def is_finite(value: Column) -> Column:

@@ -50,7 +50,8 @@ def running_total(
     its group carries over from earlier ranges. The ranges come from a sample, so they are written out
     once and stay the same for both steps. ``order`` should not tie within a group.
     """
-    ranged = materialize(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n_ranges, *keys, *order).withColumn("_range", F.spark_partition_id()))
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*keys, "_range")
@@ -59,7 +60,7 @@ def running_total(
         .where(F.col("_carried").isNotNull())
     )
     so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # Only the first group of a range can continue an earlier one, so this is at most a row per partition.
+    # Only the first group of a range can continue an earlier one, so this is at most one row per range.
     with_carry = null_safe_join(ranged, F.broadcast(carried), [*keys, "_range"], "left")
     total = F.sum(amount).over(so_far) + F.coalesce("_carried", F.lit(0))
-    return with_carry.withColumn(name, total).drop("_range", "_carried")
+    return with_carry.repartitionById(n_ranges, "_range").withColumn(name, total).drop("_range", "_carried")

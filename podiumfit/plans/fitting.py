@@ -19,7 +19,7 @@ from podiumfit.regression.categorical import fit_categorical, fit_ratings
 from podiumfit.regression.grouped import fit_per_group
 from podiumfit.regression.inference import fit_with_standard_errors
 from podiumfit.regression.metrics import evaluate
-from podiumfit.regression.mllib import fit_with_mllib, from_mllib
+from podiumfit.regression.mllib import fit_within_budget
 from podiumfit.regression.model import COEFFICIENT_SCHEMA, EVEN_MIX, LASSO, RIDGE, Settings, fit
 from podiumfit.regression.moments import Design, summarize
 from podiumfit.regression.training import train_model, train_test_moments
@@ -116,11 +116,11 @@ def fit_iteration_capped(
     """
     rows = read_model_rows(spark, data_dir)
     train, _ = train_test_moments(rows, FINISH, BY_RESULT)
-    fitted = fit_with_mllib(rows.where(BY_RESULT.is_train()), FINISH, settings, max_iter)
-    capped, optimum = from_mllib(fitted), fit(train, settings)
+    capped, n_iterations = fit_within_budget(rows.where(BY_RESULT.is_train()), train, settings, max_iter)
+    optimum = fit(train, settings)
     minimum = optimum.objective(train, settings)
     gap = max(capped.objective(train, settings) - minimum, 0.0)
-    outcome = (fitted.stages[-1].summary.totalIterations, gap, gap <= tolerance * minimum)
+    outcome = (n_iterations, gap, gap <= tolerance * minimum)
     return inline_table(
         spark,
         [(*row, best, *outcome) for row, (_, _, best) in zip(capped.coefficients(), optimum.coefficients())],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from podiumfit.functions.names import column
 from podiumfit.operators.cleaning import complete_rows, is_complete
 from podiumfit.regression.model import LinearModel, Settings
-from podiumfit.regression.moments import Design
+from podiumfit.regression.moments import Design, Moments
 
 
 def assemble(
@@ -48,3 +49,20 @@ def from_mllib(fitted: PipelineModel) -> LinearModel:
     assembler, regression = fitted.stages[-2:]
     weights = tuple(regression.coefficients.toArray().tolist())
     return LinearModel(tuple(assembler.getInputCols()), weights, regression.intercept)
+
+
+def fit_within_budget(train: DataFrame, moments: Moments, settings: Settings, max_iter: int) -> tuple[LinearModel, int]:
+    """Where MLlib's solver gets to in at most ``max_iter`` iterations, and how many it took.
+
+    MLlib's sums lose the variance of a column that lies far from zero, such as a long id. With an
+    intercept to absorb the shift, features are therefore measured from their means in ``moments``.
+    """
+    design = moments.design
+    centre = moments.mean[:-1] * settings.fit_intercept
+    centred = complete_rows(train, design.columns).withColumns(
+        {name: column(name) - shift for name, shift in zip(design.features, centre.tolist())}
+    )
+    fitted = fit_with_mllib(centred, design, settings, max_iter)
+    model = from_mllib(fitted)
+    intercept = model.intercept - float(centre @ model.weights)
+    return replace(model, intercept=intercept), fitted.stages[-1].summary.totalIterations

@@ -8,7 +8,13 @@ from pyspark.sql.types import StructType
 from podiumfit.sources.datasets import Dataset
 
 # RFC 4180 quoting, in which a backslash is an ordinary character and padding belongs to the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # One task reads a whole file when values may span lines, so exported files are kept short.
 ROWS_PER_EXPORT_FILE = 1_000_000

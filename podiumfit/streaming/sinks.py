@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from podiumfit.operators.merging import latest_rows
 from podiumfit.sources.datasets import MAIN_TABLE, Dataset
 from podiumfit.sources.inline import inline_table
+from podiumfit.sources.workspace import materialize
 
 # Readers merge at most this many commits; the next batch folds them into one.
 MAX_LIVE_COMMITS = 16
@@ -41,31 +42,31 @@ def run_available(writer: DataStreamWriter, target: Dataset) -> None:
         query.stop()
 
 
+def _upsert(rows: DataFrame, keys: Sequence[str], target: Dataset, number: int) -> None:
+    compact = len(target.commits()) >= MAX_LIVE_COMMITS
+    if compact:
+        stored = target.read(schema=rows.schema, keys=keys).withColumn("_is_new", F.lit(False))
+        versions = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
+        rows = latest_rows(versions, keys, ["_is_new"]).drop("_is_new")
+    with target.commit(replace=compact, number=number) as commit:
+        commit.write({MAIN_TABLE: rows})
+
+
 def keep_current(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    target: Dataset,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    aggregate: DataFrame, keys: Sequence[str], target: Dataset, enrich: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """Upsert a streaming aggregation into ``target`` and return the table. ``finish`` reshapes each batch.
+    """Upsert a streaming aggregation into ``target``, passing each batch through ``enrich``, and return the table.
 
     A batch writes only the rows that it changed, under its own number, so replaying it changes nothing.
     """
-    schema = finish(inline_table(target.spark, [], aggregate.schema)).schema
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The state only advances if all of the batch is computed, also on a replay or if a join needs none of it.
         if batch_id <= target.latest_number():
-            # The state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        rows = finish(batch)
-        compact = len(target.commits()) >= MAX_LIVE_COMMITS
-        if compact:
-            stored = target.read(schema=schema, keys=keys).withColumn("_is_new", F.lit(False))
-            versions = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
-            rows = latest_rows(versions, keys, ["_is_new"]).drop("_is_new")
-        with target.commit(replace=compact, number=batch_id) as commit:
-            commit.write({MAIN_TABLE: rows})
+        else:
+            _upsert(enrich(materialize(batch)) if enrich else batch, keys, target, batch_id)
 
-    run_available(aggregate.writeStream.outputMode("update").foreachBatch(upsert), target)
+    run_available(aggregate.writeStream.outputMode("update").foreachBatch(handle), target)
+    schema = enrich(inline_table(target.spark, [], aggregate.schema)).schema if enrich else aggregate.schema
     return target.read(schema=schema, keys=keys)

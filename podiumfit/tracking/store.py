@@ -39,8 +39,9 @@ class RunStore:
         return self.dataset.read(name, _SCHEMAS[name], keys=[_EXPERIMENT, "run_id"] if name == RUNS else [])
 
     def set_aside(self, name: str) -> DataFrame:
-        """The rows of a table whose run was unknown when they were imported."""
-        return self.dataset.read(f"unregistered_{name}", ddl(TABLES[name]))
+        """The imported rows of a table that still wait for their run to be registered."""
+        waiting = self.dataset.read(f"unregistered_{name}", ddl(TABLES[name]))
+        return waiting.join(self.table(RUNS), "run_id", "left_anti").select(waiting.columns)
 
     def _of_runs(self, name: str, experiment_id: int, runs: Sequence[Run]) -> DataFrame:
         wanted = F.col("run_id").isin([run.run_id for run in runs])
@@ -88,13 +89,14 @@ class RunStore:
         """Append a history of any size: ``runs``, and what they ``logged`` by table name.
 
         Rows that are stored already, or repeated, are skipped, so importing again is harmless. Rows of
-        unknown runs are kept apart; see :meth:`set_aside`.
+        unknown runs are :meth:`set_aside`, and published by the import that brings their run.
         """
         is_first_import = not self.dataset.commits()
         experiments = runs.select("run_id", _EXPERIMENT)
         if not is_first_import:
             earlier = self.table(RUNS).select("run_id", _EXPERIMENT)
             experiments = experiments.union(earlier.join(experiments, "run_id", "left_anti"))
+            logged = {name: rows.unionByName(self.set_aside(name)) for name, rows in logged.items()}
         published = {RUNS: runs} | {name: rows.distinct().join(experiments, "run_id") for name, rows in logged.items()}
         unknown = {name: rows.join(experiments, "run_id", "left_anti").distinct() for name, rows in logged.items()}
         if not is_first_import:

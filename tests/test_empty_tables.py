@@ -1,0 +1,28 @@
+"""Without rows, a job returns its usual columns or says which set was empty; it never fails obscurely."""
+
+import pytest
+
+from podiumfit.cli import jobs
+from podiumfit.errors import EmptyDataError
+from podiumfit.sources.tables import TABLES
+from tests.support.tables import write_tables
+
+REPORT_SIZES = {"describe_results": 5, "schema_profile": 9, "approx_column_profile": 9, "feature_correlations": 21}
+FIT_A_MODEL = {"fitting", "evaluation", "selection", "tuning", "experiments"}
+FIT_WHAT_THERE_IS = {"per_constructor_models", "driver_constructor_ratings", "walk_forward_backtest", "learning_curve"}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+
+
+@pytest.mark.parametrize("name", jobs())
+def test_job_on_empty_tables(spark, empty_dir, name):
+    job = jobs()[name]
+    fits_a_model = job.__module__.rpartition(".")[2] in FIT_A_MODEL or name == "stream_refit_model"
+    if fits_a_model and name not in FIT_WHAT_THERE_IS:
+        with pytest.raises(EmptyDataError):
+            job(spark, empty_dir)
+    else:
+        assert len(job(spark, empty_dir).collect()) == REPORT_SIZES.get(name, 0)
