@@ -11,6 +11,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from podiumfit.functions.names import quoted
+
 _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _TIME = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _SECONDS_PER_DAY = 86_400
@@ -63,9 +65,9 @@ def zone_names() -> frozenset[str]:
     return frozenset(zoneinfo.available_timezones() - {"localtime"})
 
 
-def known_zone(text: Column) -> Column:
-    """The text if it is an IANA zone name. Spark alone would also take ``PST`` or ``+02:00``."""
-    return F.when(F.find_in_set(text, F.lit(",".join(sorted(zone_names())))) > 0, text)
+def known_zone(name: str) -> Column:
+    """The text in column ``name`` if it is an IANA zone. Spark alone would also take ``PST`` or ``+02:00``."""
+    return F.expr(f"CASE WHEN {quoted(name)} IN {tuple(sorted(zone_names()))} THEN {quoted(name)} END")
 
 
 def zoned_epoch(clock: Column, zone: Column) -> Column:

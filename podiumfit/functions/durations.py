@@ -36,3 +36,9 @@ def stop_millis(text: Column) -> Column:
 def clock_seconds(text: Column) -> Column:
     """Whole seconds of a lap time that a clock can show, so one of less than an hour."""
     return F.when(text.rlike(_WITHIN_THE_HOUR), F.floor(_total_millis(text) / 1000))
+
+
+def clock_text(seconds: Column) -> Column:
+    """Whole seconds within an hour, written ``mm:ss.SSSSSS``."""
+    minutes, rest = (F.lpad(part.cast("string"), 2, "0") for part in (F.floor(seconds / 60), seconds % 60))
+    return F.concat(minutes, F.lit(":"), rest, F.lit(".000000"))

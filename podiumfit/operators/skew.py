@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,52 @@ from podiumfit.sources.workspace import materialize
 HOT_GROUP_ROWS = 100_000
 MAX_LISTED_HOT_GROUPS = 10_000
 
+# Many small pieces hash more evenly over the tasks than a few large ones.
+_SALTS_PER_HOT_SHARE = 16
+_MAX_SALTS = 100_000
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_groups(df: DataFrame, keys: Sequence[str], hot_rows: int) -> tuple[int, DataFrame]:
+    """The largest groups above ``hot_rows``, one more than may be listed at most: how many, and their ``_rows``."""
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = sizes.where(F.col("_rows") > hot_rows).orderBy(F.desc("_rows")).limit(MAX_LISTED_HOT_GROUPS + 1).toArrow()
+    return hot.num_rows, F.broadcast(df.sparkSession.createDataFrame(hot, sizes.schema))
+
+
+def salted_lookups(
+    facts: DataFrame,
+    keys: Sequence[str],
+    lookups: Sequence[DataFrame],
+    *,
+    row_id: str,
+    hot_rows: int = HOT_GROUP_ROWS,
+    sizes_from: DataFrame | None = None,
+) -> DataFrame:
+    """Left-join lookups that have one row per key, spreading the facts of a hot key by their ``row_id``.
+
+    Adaptive execution splits a hot key only in a plain join of two tables. It cannot when a lookup is an
+    aggregate on the same keys, or when several joins share one shuffle, which are the cases for this.
+    Hot keys are looked for in ``sizes_from``, a cheaper superset of the facts, if it is given.
+    """
+    n_hot, hot = _hot_groups(facts if sizes_from is None else sizes_from, keys, hot_rows)
+    on = list(keys)
+    if n_hot:
+        n_salts = F.coalesce(F.ceil(F.col("_rows") * _SALTS_PER_HOT_SHARE / hot_rows), F.lit(1))
+        n_salts = F.least(n_salts, F.lit(_MAX_SALTS))
+        facts = facts.join(hot, on, "left").select(*facts.columns, F.pmod(F.xxhash64(row_id), n_salts).alias("_salt"))
+        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
+        lookups = [lookup.join(hot, on, "left").select(*lookup.columns, every_salt) for lookup in lookups]
+        on.append("_salt")
+    return reduce(lambda joined, lookup: joined.join(lookup, on, "left"), lookups, facts).drop("_salt")
+
+
 def route_by_group_size(
     df: DataFrame,
     keys: Sequence[str],
@@ -27,18 +71,18 @@ def route_by_group_size(
 ) -> DataFrame:
     """Apply ``small`` to the groups of at most ``hot_rows`` rows and ``large`` to the rest.
 
-    ``large`` must be right for groups of any size: it gets every row when the hot groups are too many
-    to list. Sizes are counted on ``sizes_from`` if given, which should be a cheaper superset of ``df``.
+    ``large`` must be right for groups of any size: it gets every row when the hot groups are too many to
+    list. If ``df`` is costly, pass a cheaper superset as ``sizes_from``; ``df`` is then computed only once.
     """
-    sizes = (df if sizes_from is None else sizes_from).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = sizes.where(F.col("_rows") > hot_rows).drop("_rows").limit(MAX_LISTED_HOT_GROUPS + 1).toArrow()
-    if hot.num_rows == 0:
+    n_hot, hot = _hot_groups(df if sizes_from is None else sizes_from, keys, hot_rows)
+    if n_hot == 0:
         return small(df)
-    if hot.num_rows > MAX_LISTED_HOT_GROUPS:
+    if sizes_from is not None:
+        df = materialize(df)
+    if n_hot > MAX_LISTED_HOT_GROUPS:
         return large(df)
-    hot_keys = F.broadcast(df.sparkSession.createDataFrame(hot, df.select(*keys).schema.toNullable()))
-    ordinary = small(null_safe_join(df, hot_keys, keys, "left_anti"))
-    return ordinary.unionByName(large(null_safe_join(df, hot_keys, keys, "left_semi")))
+    ordinary = small(null_safe_join(df, hot, keys, "left_anti"))
+    return ordinary.unionByName(large(null_safe_join(df, hot, keys, "left_semi")))
 
 
 def running_total(
@@ -50,7 +94,7 @@ def running_total(
     its group carries over from earlier ranges. The ranges come from a sample, so they are written out
     once and stay the same for both steps. ``order`` should not tie within a group.
     """
-    n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = shuffle_partitions(df)
     ranged = materialize(df.repartitionByRange(n_ranges, *keys, *order).withColumn("_range", F.spark_partition_id()))
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

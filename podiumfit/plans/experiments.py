@@ -26,7 +26,7 @@ from podiumfit.sources.datasets import Dataset, publish
 from podiumfit.sources.deliveries import FILES, ingest
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import read_table
-from podiumfit.sources.workspace import fresh_folder
+from podiumfit.sources.workspace import fresh_folder, materialize
 from podiumfit.tracking.runs import DEFAULT_EXPERIMENT, Launch, Run
 from podiumfit.tracking.store import RunStore
 
@@ -173,7 +173,8 @@ def run_artifacts(
     rows = read_model_rows(spark, data_dir)
     train, test = train_test_moments(rows, FINISH, BY_RESULT)
     model = fit(train, settings)
-    scored = predict_labelled(rows.where(~BY_RESULT.is_train()), model, FINISH.label)
+    held_out = rows.where(~BY_RESULT.is_train())
+    scored = materialize(predict_labelled(held_out, model, FINISH.label).select(FINISH.label, "prediction"))
     histogram = scored.groupBy(F.floor(F.col(FINISH.label) - F.col("prediction")).alias("bucket")).agg(
         F.count("*").alias("n_rows"), (F.count("*") / test.count).alias("share")
     )

@@ -68,13 +68,9 @@ def race_feature_table(spark: SparkSession, data_dir: str, *, output: str | None
     drivers, races, laps, stops = (
         read_table(spark, data_dir, table) for table in ("drivers", "races", "lap_times", "pit_stops")
     )
-    features = (
-        with_race_day_ages(to_integers(results), drivers, races)
-        .join(pace.lap_pace(laps), pace.CAR, "left")
-        .join(pace.stop_counts(stops), pace.CAR, "left")
-        .fillna(0, ["n_timed_laps", "n_stops"])
-    )
-    return publish(features.drop(*pace.CAR, "age_years"), output)
+    features = with_race_day_ages(pace.with_pace_and_stops(to_integers(results), laps, stops), drivers, races)
+    from_timing = ["n_timed_laps", "best_lap_millis", "median_lap_millis", "n_stops"]
+    return publish(features.select("result_id", "position_order", "grid", "season", "age_days", *from_timing), output)
 
 
 def assemble_features(

@@ -114,9 +114,8 @@ def fit_iteration_capped(
     Each coefficient stands beside the exact optimum's. ``objective_gap`` is how far the penalised loss
     lies above its minimum, and the fit has ``converged`` if that is within ``tolerance`` of the minimum.
     """
-    rows = read_model_rows(spark, data_dir)
-    train, _ = train_test_moments(rows, FINISH, BY_RESULT)
-    capped, n_iterations = fit_within_budget(rows.where(BY_RESULT.is_train()), train, settings, max_iter)
+    train, _ = train_test_moments(read_model_rows(spark, data_dir), FINISH, BY_RESULT)
+    capped, n_iterations = fit_within_budget(spark, train, settings, max_iter)
     optimum = fit(train, settings)
     minimum = optimum.objective(train, settings)
     gap = max(capped.objective(train, settings) - minimum, 0.0)
@@ -148,12 +147,9 @@ def fit_pace_pit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, on the same results, a ridge model of grid place and laps with one that adds pace and stops."""
     feature_sets = {"base": ("grid", "laps"), "joined": ("grid", "laps", "median_lap_seconds", "n_stops")}
     results = read_table(spark, data_dir, "race_results", ["result_id", *pace.CAR, FINISH.label, "grid", "laps"])
-    rows = (
-        to_integers(results)
-        .join(pace.lap_pace(read_table(spark, data_dir, "lap_times")), pace.CAR)
-        .join(pace.stop_counts(read_table(spark, data_dir, "pit_stops")), pace.CAR, "left")
-        .withColumns({"median_lap_seconds": F.col("median_lap_millis") / 1000, "n_stops": F.zeroifnull("n_stops")})
-    )
+    laps, stops = (read_table(spark, data_dir, table) for table in ("lap_times", "pit_stops"))
+    rows = pace.with_pace_and_stops(to_integers(results), laps, stops)
+    rows = rows.withColumn("median_lap_seconds", F.col("median_lap_millis") / 1000)
     train, test = train_test_moments(rows, Design(FINISH.label, feature_sets["joined"]), BY_RESULT)
     models = {name: fit(train.select(features), RIDGE) for name, features in feature_sets.items()}
     return inline_table(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podiumfit.errors import ConfigurationError
 from podiumfit.functions import dates
-from podiumfit.functions.durations import clock_seconds, lap_millis
+from podiumfit.functions.durations import clock_seconds, clock_text, lap_millis
 from podiumfit.racing.ages import with_race_day_ages
 from podiumfit.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def zoned_race_epochs(spark: SparkSession, data_dir: str, *, zone: str = "Americ
     return clocks.select(
         "race_id",
         dates.zoned_epoch(F.col("midnight"), F.lit(zone)).alias("midnight_epoch"),
-        dates.zoned_epoch(F.col("start"), dates.known_zone(F.col("time_zone"))).alias("start_epoch"),
+        dates.zoned_epoch(F.col("start"), dates.known_zone("time_zone")).alias("start_epoch"),
     )
 
 
@@ -45,7 +45,7 @@ def fastest_lap_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each result's fastest lap as a clock time: its whole seconds, and those written ``mm:ss.SSSSSS``."""
     results = read_table(spark, data_dir, "race_results", ["result_id", "fastest_lap_time"])
     timed = results.select("result_id", clock_seconds(F.col("fastest_lap_time")).alias("lap_seconds"))
-    return timed.withColumn("clock_text", dates.format_epoch(F.col("lap_seconds"), "mm:ss.SSSSSS"))
+    return timed.withColumn("clock_text", clock_text(F.col("lap_seconds")))
 
 
 def lap_duration_millis(spark: SparkSession, data_dir: str) -> DataFrame:

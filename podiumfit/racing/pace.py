@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from podiumfit.functions.durations import lap_millis, stop_millis
 from podiumfit.operators.medians import distinct_row_medians
+from podiumfit.operators.skew import salted_lookups
 
 CAR = ["race_id", "driver_id"]
 
@@ -26,6 +27,12 @@ def stop_counts(stops: DataFrame) -> DataFrame:
     return stops.distinct().groupBy(CAR).agg(F.count("*").alias("n_stops"))
 
 
+def with_pace_and_stops(results: DataFrame, laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add :func:`lap_pace` and :func:`stop_counts` to every result; counts are 0 where nothing matches."""
+    joined = salted_lookups(results, CAR, [lap_pace(laps), stop_counts(stops)], row_id="result_id")
+    return joined.fillna(0, ["n_timed_laps", "n_stops"])
+
+
 def stops_per_driver(stops: DataFrame) -> DataFrame:
     """Each driver's stops and races, and the best, mean and median of the readable durations."""
     per_car = stop_counts(stops)
@@ -46,7 +53,8 @@ def reconcile_fastest_laps(results: DataFrame, laps: DataFrame) -> DataFrame:
     best_laps = laps.groupBy(CAR).agg(F.min(lap_millis(F.col("lap_time"))).alias("timed_millis"))
     verdict = F.when(reported.isNull(), "recoverable").when(reported == timed, "match").otherwise("mismatch")
     return (
-        results.join(best_laps.where(timed.isNotNull()), CAR)
+        salted_lookups(results, CAR, [best_laps], row_id="result_id")
+        .where(timed.isNotNull())
         .withColumn("reported_millis", lap_millis(F.col("fastest_lap_time")))
         .select("result_id", timed, reported, verdict.alias("verdict"))
     )

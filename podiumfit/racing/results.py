@@ -88,11 +88,12 @@ def clean_results(raw: DataFrame, columns: Sequence[str] = CLEANED_COLUMNS, carr
 
 def count_outcomes(raw: DataFrame) -> DataFrame:
     """Per ``outcome`` of ``position_text``, the number of results and their mean of readable laps."""
-    lookup = inline_table(raw.sparkSession, OUTCOMES, "letter string, named_outcome string")
+    either_case = [*OUTCOMES, *((letter.lower(), outcome) for letter, outcome in OUTCOMES)]
+    lookup = inline_table(raw.sparkSession, either_case, "letter string, named_outcome string")
     text = F.trim("position_text")
     outcome = F.when(text.rlike(r"\A\d+\z"), "classified").otherwise(F.coalesce("named_outcome", F.lit("unknown")))
     return (
-        raw.join(F.broadcast(lookup), F.upper(text) == F.col("letter"), "left")
+        raw.join(F.broadcast(lookup), text == F.col("letter"), "left")
         .groupBy(outcome.alias("outcome"))
         .agg(F.count("*").alias("n_results"), F.avg(lenient_integer(F.col("laps"))).alias("mean_laps"))
     )

@@ -67,5 +67,5 @@ def resampled_moments(df: DataFrame, design: Design, key: str, n_resamples: int,
     resamples = cells.toArrow().sort_by("cell")[1].to_numpy().reshape(n_resamples, -1)
     width = len(origin) + 1
     return [
-        Moments.from_sums(design, int(sums[0]), sums[1:width], sums[width:], origin) for sums in resamples if sums[0]
+        Moments.from_sums(design, int(sums[0]), origin, sums[1:width], sums[width:]) for sums in resamples if sums[0]
     ]

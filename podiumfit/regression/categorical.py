@@ -7,19 +7,20 @@ everything after that works on those sums.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podiumfit.errors import ConfigurationError
+from podiumfit.errors import ConfigurationError, EmptyDataError
 from podiumfit.functions.names import column, quoted
 from podiumfit.operators.cleaning import complete_rows
 from podiumfit.regression import sparse
 from podiumfit.regression.model import LinearModel, Settings
-from podiumfit.regression.moments import Design, Moments
+from podiumfit.regression.moments import Design
+from podiumfit.sources.inline import inline_table
 from podiumfit.sources.workspace import materialize
 
 # Relative to the label's standard deviation.
@@ -51,6 +52,28 @@ class _NormalEquations:
         return solved.withColumns({"column_name": names[parts[0].cast("int")], "category": F.get(parts, 1)})
 
 
+def _stack(df: DataFrame, names: Sequence[str], entries: Sequence[Sequence[str]]) -> DataFrame:
+    """For each row of ``df``, one row per entry; an entry has an SQL expression for each of ``names``."""
+    listed = ", ".join(expression for entry in entries for expression in entry)
+    return df.selectExpr(f"stack({len(entries)}, {listed}) AS ({', '.join(names)})")
+
+
+class _Cells:
+    """Sums of the numbers and of their products, for each combination of categories that occurs."""
+
+    def __init__(self, rows: DataFrame, origin: Mapping[str, float], categorical: Sequence[str]):
+        factors = {name: f"(double({quoted(name)}) - {value!r}D)" for name, value in origin.items()} | {None: "1D"}
+        self._names = {pair: f"_sum{index}" for index, pair in enumerate(combinations_with_replacement(factors, 2))}
+        self._numbers = set(origin)
+        sums = [F.expr(f"sum({factors[a]} * {factors[b]}) AS {name}") for (a, b), name in self._names.items()]
+        self.table = materialize(rows.groupBy(*map(column, categorical)).agg(*sums))
+
+    def total(self, first: str | None = None, second: str | None = None) -> str:
+        """The column that sums the product of up to two columns. An indicator is 1 throughout its cell."""
+        a, b = (name if name in self._numbers else None for name in (first, second))
+        return self._names.get((a, b)) or self._names[b, a]
+
+
 def _normal_equations(
     df: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str]
 ) -> _NormalEquations | None:
@@ -62,49 +85,39 @@ def _normal_equations(
         return None
     # Measuring from any actual row keeps sums of products from cancelling, and makes constants exactly 0.
     origin = {name: float(value) for name, value in zip(numbers, first_row)}
-    factors = {name: f"(double({quoted(name)}) - {origin[name]!r}D)" for name in numbers} | {None: "1D"}
-    sums = {pair: f"_sum{index}" for index, pair in enumerate(combinations_with_replacement(factors, 2))}
-    cells = rows.groupBy(*map(column, categorical)).agg(
-        *(F.expr(f"sum({factors[a]} * {factors[b]}) AS {name}") for (a, b), name in sums.items())
-    )
-    cells = materialize(cells)
-
-    def total(first: str | None = None, second: str | None = None) -> str:
-        """A cell's sum of the product of two columns; a category's indicator is 1 throughout its cell."""
-        a, b = (name if name in numbers else None for name in (first, second))
-        return sums.get((a, b)) or sums[b, a]
-
-    def term(name: str) -> str:
-        index = columns.index(name)
-        return f"'{index}'" if name in numeric else f"concat('{index}=', {quoted(name)})"
-
-    def summed(keys: Sequence[str], values: Sequence[str], entries: Sequence[Sequence[str]]) -> DataFrame:
-        listed = ", ".join(item for entry in entries for item in entry)
-        stacked = cells.selectExpr(f"stack({len(entries)}, {listed}) AS ({', '.join([*keys, *values])})")
-        return stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
-
-    n_rows, label_sum, label_squares = cells.agg(*map(F.sum, [total(), total(label), total(label, label)])).first()
+    cells = _Cells(rows, origin, categorical)
+    overall = (F.sum(cells.total(*factors)) for factors in ([], [label], [label, label]))
+    n_rows, label_sum, label_squares = cells.table.agg(*overall).first()
     label_mean = label_sum / n_rows
+    label_std = math.sqrt(max(label_squares / n_rows - label_mean**2, 0))
+
+    term = {name: f"'{i}'" if name in numeric else f"concat('{i}=', {quoted(name)})" for i, name in enumerate(columns)}
+    partners = {"plain": None, "with_label": label} | {f"with{i}": name for i, name in enumerate(numeric)}
+    totals = ["n_rows", "squared", *partners]
+    entries = [
+        [term[name], cells.total(), *(cells.total(name, other) for other in (name, *partners.values()))]
+        for name in columns
+    ]
+    stacked = _stack(cells.table, ["term", *totals], entries)
+    margins = materialize(stacked.groupBy("term").agg(*(F.sum(name).alias(name) for name in totals)))
     mean = F.col("plain") / n_rows
-    terms = summed(
-        ["term"],
-        ["n_rows", "plain", "squared", "with_label"],
-        [(term(name), total(), total(name), total(name, name), total(name, label)) for name in columns],
-    ).select(
+    terms = margins.select(
         "term",
         F.col("n_rows").cast("bigint"),
         mean.alias("mean"),
         F.greatest(F.col("squared") / n_rows - mean * mean, F.lit(0.0)).alias("variance"),
         (F.col("with_label") / n_rows - mean * label_mean).alias("target"),
     )
-    pairs = [(term(a), term(b), total(a, b)) for a, b in product(columns, repeat=2)]
-    links = (
-        summed(["term", "other"], ["product"], pairs)
-        .where(F.col("term") != F.col("other"))
-        .withColumn("product", F.col("product") / n_rows)
-    )
-    label_std = math.sqrt(max(label_squares / n_rows - label_mean**2, 0))
-    return _NormalEquations(columns, origin, int(n_rows), label_mean, label_std, materialize(terms), materialize(links))
+
+    # A number occurs with every later term, and a category with those that share a cell with it.
+    links = inline_table(df.sparkSession, [], "term string, other string, product double")
+    if numeric:
+        with_numbers = _stack(margins, links.columns, [["term", f"'{i}'", f"with{i}"] for i in range(len(numeric))])
+        links = links.union(with_numbers.where("int(substring_index(term, '=', 1)) > int(other)"))
+    if pairs := [[term[a], term[b], cells.total()] for a, b in combinations(categorical, 2)]:
+        links = links.union(_stack(cells.table, links.columns, pairs).groupBy("term", "other").sum("product"))
+    links = materialize(links.withColumn("product", F.col("product") / n_rows))
+    return _NormalEquations(columns, origin, int(n_rows), label_mean, label_std, terms, links)
 
 
 @dataclass(frozen=True)
@@ -150,7 +163,7 @@ def fit_categorical(
         raise ConfigurationError(f"A categorical fit needs an intercept and some ridge penalty: {settings}")
     equations = _normal_equations(train, design.label, design.features, categorical)
     if equations is None:
-        Moments.empty(design).require_rows("training set")
+        raise EmptyDataError(f"The training set is empty: no row has all of {[*design.columns, *categorical]}.")
     variance = F.col("variance")
     unit = F.sqrt(variance) if settings.standardization else F.lit(1.0)
     # A constant predictor has no gradient, so any penalty holds it at exactly zero.
@@ -189,7 +202,7 @@ def fit_ratings(
         raise ConfigurationError(f"Ratings are only unique under a positive shrinkage, not {shrinkage}.")
     equations = _normal_equations(df, label, [], categorical)
     if equations is None:
-        return df.sparkSession.createDataFrame([], "column_name string, category string, n_rows bigint, rating double")
+        return inline_table(df.sparkSession, [], "column_name string, category string, n_rows bigint, rating double")
     # The overall mean is held fixed instead of fitted, so the indicators are not centred.
     penalised = equations.terms.withColumns(
         {"curvature": (F.col("n_rows") + shrinkage) / equations.n_rows, "mean": F.lit(0.0), "l1": F.lit(0.0)}

@@ -14,8 +14,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from podiumfit.operators.cleaning import complete_rows
 from podiumfit.operators.splitting import Split
 from podiumfit.regression.model import Settings
-from podiumfit.regression.moments import Design, moments_per_group
-from podiumfit.regression.solver import mean_squared_error, solve, unpack_covariance
+from podiumfit.regression.moments import SUM_COLUMNS, Design, sums_per_group
+from podiumfit.regression.solver import centre, mean_squared_error, solve
 
 
 def fit_per_group(
@@ -28,9 +28,9 @@ def fit_per_group(
     ``n_test``, ``intercept``, ``w_<feature>`` for each feature, and ``test_rmse`` (null without test rows).
     """
     rows = complete_rows(df, design.columns).withColumn("_is_train", split.is_train())
-    is_train, moments = F.col("_is_train"), F.struct("n_rows", "mean", "cov", "varies")
+    is_train, moments = F.col("_is_train"), F.struct(*SUM_COLUMNS)
     groups = (
-        moments_per_group(rows, design, [key, "_is_train"])
+        sums_per_group(rows, design, [key, "_is_train"])
         .groupBy(key)
         .agg(
             F.first(F.when(is_train, moments), ignorenulls=True).alias("train"),
@@ -50,11 +50,8 @@ def fit_per_group(
     penalty = astuple(settings)
 
     def unpack(part: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        mean, cov, varies = (
-            part.field(name).flatten().to_numpy(zero_copy_only=False).reshape(len(part), -1)
-            for name in ("mean", "cov", "varies")
-        )
-        return mean, unpack_covariance(cov, varies)
+        count, *arrays = part.flatten()
+        return centre(count.to_numpy(), *(array.flatten().to_numpy().reshape(len(part), -1) for array in arrays))
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from podiumfit.functions.names import column
 from podiumfit.operators.cleaning import complete_rows, is_complete
 from podiumfit.regression.model import LinearModel, Settings
 from podiumfit.regression.moments import Design, Moments
+from podiumfit.sources.inline import inline_table
 
 
 def assemble(
@@ -51,18 +54,27 @@ def from_mllib(fitted: PipelineModel) -> LinearModel:
     return LinearModel(tuple(assembler.getInputCols()), weights, regression.intercept)
 
 
-def fit_within_budget(train: DataFrame, moments: Moments, settings: Settings, max_iter: int) -> tuple[LinearModel, int]:
+def _equivalent_rows(moments: Moments) -> np.ndarray:
+    """A handful of rows with mean zero and these covariances (the sigma points of Julier and Uhlmann, 1997)."""
+    unit = np.where(moments.std > 0, moments.std, 1.0)
+    variances, axes = np.linalg.eigh(moments.cov / np.outer(unit, unit))
+    half = (axes * np.sqrt(len(unit) * np.maximum(variances, 0))).T * moments.std
+    return np.vstack([half, -half])
+
+
+def fit_within_budget(
+    spark: SparkSession, train: Moments, settings: Settings, max_iter: int
+) -> tuple[LinearModel, int]:
     """Where MLlib's solver gets to in at most ``max_iter`` iterations, and how many it took.
 
-    MLlib's sums lose the variance of a column that lies far from zero, such as a long id. With an
-    intercept to absorb the shift, features are therefore measured from their means in ``moments``.
+    That solver sees its rows only through their moments, so it is given a few rows that have the same
+    ones instead of reading the table twice more. With an intercept to absorb the shift the features are
+    centred, because MLlib's own sums would lose the variance of long ids.
     """
-    design = moments.design
-    centre = moments.mean[:-1] * settings.fit_intercept
-    centred = complete_rows(train, design.columns).withColumns(
-        {name: column(name) - shift for name, shift in zip(design.features, centre.tolist())}
-    )
-    fitted = fit_with_mllib(centred, design, settings, max_iter)
+    shift = np.append(train.mean[:-1] * settings.fit_intercept, 0)
+    schema = StructType([StructField(name, DoubleType()) for name in train.design.columns])
+    rows = inline_table(spark, _equivalent_rows(train) + (train.mean - shift), schema).coalesce(1)
+    fitted = fit_with_mllib(rows, train.design, settings, max_iter)
     model = from_mllib(fitted)
-    intercept = model.intercept - float(centre @ model.weights)
+    intercept = model.intercept - float(shift[:-1] @ model.weights)
     return replace(model, intercept=intercept), fitted.stages[-1].summary.totalIterations

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from podiumfit.errors import ConfigurationError, EmptyDataError, FitError
-from podiumfit.functions.names import quoted
+from podiumfit.functions.names import column, quoted
 from podiumfit.operators.cleaning import is_complete
-from podiumfit.regression.solver import unpack_covariance
+from podiumfit.operators.joins import null_safe_join
+from podiumfit.regression.solver import centre
+from podiumfit.sources.workspace import materialize
 
+SUM_COLUMNS = ("n_rows", "origin", "sums", "products")
 MAX_SUMMARY_GROUPS = 10_000
 
-# Plain sums of products lose about log10(mean ** 2 / variance) digits; six of a double's 16 can be spared.
-_MAX_CANCELLATION = 1e6
-_EXACT_INTEGERS = 2**53
+# A variance that is this share of the mean square has lost six of a double's sixteen digits to cancellation.
+_MIN_SPREAD = 1e-6
+_MAX_SUM = 1e280
 
 
 @dataclass(frozen=True)
@@ -57,15 +59,11 @@ class Moments:
         return cls(design, 0, np.zeros(width), np.zeros((width, width)))
 
     @classmethod
-    def from_sums(
-        cls, design: Design, count: int, sums: Sequence[float], products: Sequence[float], origin=0.0
-    ) -> Moments:
-        """Build from sums of values measured from ``origin``, and of their products in upper-triangle order."""
-        if not np.isfinite(products).all():
+    def from_sums(cls, design: Design, count: int, origin, sums, products) -> Moments:
+        """Build from the sums that :func:`~podiumfit.regression.solver.centre` describes."""
+        if not (np.abs(products) < _MAX_SUM).all():
             raise FitError(f"Values of {list(design.columns)} are so large that their squares overflow.")
-        mean, mean_products = (np.array([Fraction(total) / count for total in totals]) for totals in (sums, products))
-        cov = mean_products - np.array([x * y for x, y in combinations_with_replacement(mean, 2)])
-        return cls(design, count, mean.astype(float) + origin, unpack_covariance(cov.astype(float)))
+        return cls(design, count, *centre(count, origin, sums, products))
 
     @property
     def std(self) -> np.ndarray:
@@ -111,85 +109,70 @@ class Summary:
 
 
 def summarize(df: DataFrame, design: Design, by: Column | None = None) -> Summary:
-    """Moments for a few large groups, such as subsets, folds or seasons, from one aggregation.
+    """Moments for a few large groups, such as subsets, folds or seasons.
 
-    Each task reduces its rows to a few dozen sums per group, so skew has no effect. Rows with a null,
-    NaN or infinite value are counted and left out. Should a column lie so far from zero that plain sums
-    would cancel, a second, slower pass measures it from its mean instead.
+    Rows with a null, NaN or infinite value, or without a group, are counted and left out.
     """
-    keys = {"_group": F.lit(0) if by is None else by, "_complete": is_complete(df, design.columns)}
-    keyed = df.withColumns(keys)
-    totals = _collect_groups(_sums_per_group(keyed, design, list(keys)))
-    usable = sorted((row for row in totals if _is_usable(row)), key=lambda row: row["_group"])
-    groups = {row["_group"]: Moments.from_sums(design, row.n_rows, row.sums, row.products) for row in usable}
-    summary = Summary(design, groups, sum(row.n_rows for row in totals if not _is_usable(row)))
-    integers = all(isinstance(df.schema[name].dataType, IntegralType) for name in design.columns)
-    inexact = [row for row in usable if not (integers and max(row.products) < _EXACT_INTEGERS)]
-    if any(_cancels(groups[row["_group"]]).any() for row in inexact):
-        overall = summary.pooled()
-        origin = np.where(_cancels(overall), np.trunc(overall.mean), 0)
-        for row in _collect_groups(moments_per_group(keyed, design, list(keys), origin)):
-            if _is_usable(row):
-                cov = unpack_covariance(np.array(row.cov), np.array(row.varies))
-                groups[row["_group"]] = Moments(design, row.n_rows, row.mean + origin, cov)
-    return summary
-
-
-def moments_per_group(
-    df: DataFrame, design: Design, keys: Sequence[str], origin: Sequence[float] | None = None
+
+    def hold(sums: DataFrame) -> DataFrame:
+        groups = sums.limit(MAX_SUMMARY_GROUPS + 1).toArrow()
+        if groups.num_rows > MAX_SUMMARY_GROUPS:
+            raise ConfigurationError(f"More than {MAX_SUMMARY_GROUPS} groups; fit_per_group handles any number.")
+        return df.sparkSession.createDataFrame(groups, sums.schema)
+
+    keyed = df.withColumn("_group", F.when(is_complete(df, design.columns), F.lit(0) if by is None else by))
+    sums = sums_per_group(keyed, design, ["_group"], hold, ignore=F.col("_group").isNull())
+    totals = {row["_group"]: row for row in sums.collect()}
+    skipped = totals.pop(None, None)
+    groups = {group: Moments.from_sums(design, *totals[group][1:]) for group in sorted(totals)}
+    return Summary(design, groups, skipped.n_rows if skipped else 0)
+
+
+def sums_per_group(
+    df: DataFrame,
+    design: Design,
+    keys: Sequence[str],
+    hold: Callable[[DataFrame], DataFrame] = materialize,
+    ignore: Column | None = None,
 ) -> DataFrame:
-    """Moments of complete rows for any number of groups, as a table, by Spark's numerically stable updates.
+    """The ``keys`` and :data:`SUM_COLUMNS` of every group of complete rows; ``hold`` keeps the aggregate.
 
-    Columns: the ``keys``, ``n_rows``, ``mean`` (measured from the whole numbers in ``origin``), ``cov``
-    (upper triangle) and ``varies``, which is false for a column that is constant in the group.
+    Each task reduces its rows to a few dozen sums per group, so skew has no effect. Plain sums stay within
+    whole-stage code generation and are several times faster than ``covar_pop``, but they cancel where a
+    column lies very far from zero. Such groups, except those to ``ignore``, are summed once more, measured
+    from one of their own rows.
     """
-    values, names = _as_doubles(df, design, keys, origin)
-    pairs = combinations_with_replacement(names, 2)
-    return values.groupBy(*keys).agg(
+    names = [f"_x{index}" for index in range(len(design.columns))]
+    rows = df.selectExpr(*map(quoted, keys), *(f"{quoted(old)} AS {new}" for old, new in zip(design.columns, names)))
+    integers = {name for name in names if isinstance(rows.schema[name].dataType, IntegralType)}
+    sums = hold(_sum_up(rows, keys, names, exact_when_small=integers == set(names)))
+    is_precise = ~F.col("cancels") if ignore is None else ~F.col("cancels") | ignore
+    origins = sums.where(~is_precise).select(*map(column, keys), F.col("any_row").alias("_origin"))
+    if not origins.isEmpty():
+        # Integers are shifted before they become doubles, which cannot tell long ids apart.
+        exact = {x: f"try_subtract({x}, _origin.{x})" if x in integers else "NULL" for x in names}
+        shifted = {x: F.expr(f"coalesce({exact[x]}, double({x}) - _origin.{x})") for x in names}
+        again = _sum_up(null_safe_join(rows, origins, keys).withColumns(shifted), [*keys, "_origin"], names)
+        again = again.withColumn("origin", _array(f"double(_origin.{x})" for x in names))
+        sums = sums.where(is_precise).drop("any_row").unionByName(again.drop("any_row", "_origin"))
+    return sums.select(*map(column, keys), *SUM_COLUMNS)
+
+
+def _sum_up(rows: DataFrame, keys: Sequence[str], names: Sequence[str], exact_when_small: bool = False) -> DataFrame:
+    sums = {x: f"sum(double({x}))" for x in names}
+    products = {(x, y): f"sum(double({x}) * double({y}))" for x, y in combinations_with_replacement(names, 2)}
+    cancels = " OR ".join(f"pow({sums[x]}, 2) > {1 - _MIN_SPREAD}D * count(*) * {products[x, x]}" for x in names)
+    inexact = f"array_max(products) >= {2**53}" if exact_when_small else "true"
+    totals = rows.groupBy(*map(column, keys)).agg(
         F.count("*").alias("n_rows"),
-        _array(f"if(min({x}) = max({x}), min({x}), avg({x}))" for x in names).alias("mean"),
-        _array(f"covar_pop({x}, {y})" for x, y in pairs).alias("cov"),
-        _array(f"min({x}) < max({x})" for x in names).alias("varies"),
+        _array("0D" for _ in names).alias("origin"),
+        _array(sums.values()).alias("sums"),
+        _array(products.values()).alias("products"),
+        F.expr(f"struct({', '.join(f'first({x}) AS {x}' for x in names)})").alias("any_row"),
+        F.expr(cancels).alias("cancels"),
     )
-
-
-def _sums_per_group(df: DataFrame, design: Design, keys: Sequence[str]) -> DataFrame:
-    values, names = _as_doubles(df, design, keys)
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"),
-        _array(f"sum({x})" for x in names).alias("sums"),
-        _array(f"sum({x} * {y})" for x, y in combinations_with_replacement(names, 2)).alias("products"),
-    )
-
-
-def _as_doubles(
-    df: DataFrame, design: Design, keys: Sequence[str], origin: Sequence[float] | None = None
-) -> tuple[DataFrame, list[str]]:
-    """The keys and the design's columns as doubles ``_x0, _x1, ...``; integers are shifted exactly first."""
-    shifts = np.zeros(len(design.columns)) if origin is None else origin
-    values = {
-        f"_x{index}": f"{quoted(name)} - ({int(shift)})" if 0 < abs(shift) < 1e20 else quoted(name)
-        for index, (name, shift) in enumerate(zip(design.columns, shifts))
-    }
-    doubles = [f"double({value}) AS {name}" for name, value in values.items()]
-    return df.selectExpr(*map(quoted, keys), *doubles), list(values)
+    return totals.withColumn("cancels", F.expr(f"cancels AND {inexact}"))
 
 
 def _array(items: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(items)})")
-
-
-def _is_usable(row: Row) -> bool:
-    return row["_complete"] and row["_group"] is not None
-
-
-def _cancels(moments: Moments) -> np.ndarray:
-    return moments.mean**2 > _MAX_CANCELLATION * np.diag(moments.cov)
-
-
-def _collect_groups(groups: DataFrame) -> list[Row]:
-    # A group has up to two rows: one for its complete rows and one for the others.
-    rows = groups.limit(2 * MAX_SUMMARY_GROUPS + 1).collect()
-    if len({row["_group"] for row in rows}) > MAX_SUMMARY_GROUPS:
-        raise ConfigurationError(f"More than {MAX_SUMMARY_GROUPS} groups; fit_per_group handles any number.")
-    return rows

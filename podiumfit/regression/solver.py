@@ -10,7 +10,6 @@ where ``k`` is 1, or each feature's population standard deviation under ``standa
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -21,15 +20,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _GRADIENT_NOISE = 1e-12
 _FLAT_CURVATURE = 1e-14
+_SPLITTER = 2.0**27 + 1
 
 
-def unpack_covariance(upper: np.ndarray, varies: np.ndarray | None = None) -> np.ndarray:
-    """Symmetric matrices from upper triangles, with exact zeros for the columns that do not vary."""
-    width = math.isqrt(2 * upper.shape[-1])
-    rows, columns = np.triu_indices(width)
-    cov = np.empty((*upper.shape[:-1], width, width), upper.dtype)
-    cov[..., rows, columns] = cov[..., columns, rows] = upper
-    return cov if varies is None else np.where(varies[..., :, None] & varies[..., None, :], cov, 0.0)
+def _exact_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The product of doubles stacked on the part of it that a double cannot hold (Dekker, 1971)."""
+    a_high, b_high = (x * _SPLITTER - (x * _SPLITTER - x) for x in (a, b))
+    a_low, b_low = a - a_high, b - b_high
+    return np.array([a * b, a_high * b_high - a * b + a_high * b_low + a_low * b_high + a_low * b_low])
+
+
+def centre(count, origin, sums, products) -> tuple[np.ndarray, np.ndarray]:
+    """Means and covariances from sums of values, measured from ``origin``, and of their pairwise products.
+
+    Products come in upper-triangle order. Exact sums, as those of small integers are, lose no digit here.
+    """
+    count, sums = np.asarray(count, float)[..., None], np.asarray(sums, float)
+    rows, columns = np.triu_indices(sums.shape[-1])
+    scatter = _exact_product(count, np.asarray(products, float)) - _exact_product(sums[..., rows], sums[..., columns])
+    cov = np.empty((*sums.shape, sums.shape[-1]))
+    cov[..., rows, columns] = cov[..., columns, rows] = scatter.sum(axis=0) / count**2
+    return origin + sums / count, cov
 
 
 def mean_squared_error(mean: np.ndarray, cov: np.ndarray, intercept, weights: np.ndarray) -> np.ndarray:

@@ -1,126 +1,165 @@
 """Penalised least squares with as many coefficients as the data has categories.
 
 The problem arrives as two tables, already aggregated. ``terms`` has one row per coefficient (``term``,
-``curvature``, ``mean``, ``target``, ``l1``) and ``links`` one per ordered pair of terms that occur together
+``curvature``, ``mean``, ``target``, ``l1``) and ``links`` one per pair of terms that occur together
 (``term``, ``other``, ``product``). They describe the objective::
 
     w' H w / 2  -  target' w  +  sum(l1 * |w|)
 
 where ``H`` has ``curvature`` on its diagonal and ``product - mean[term] * mean[other]`` elsewhere, the
-product being 0 without a link. It is minimised by proximal gradient steps with spectral step sizes
-(Wright, Nowak and Figueiredo, 2009). Each step is one join and one aggregation over the links; a problem
-whose measured size is small takes the same steps on arrays instead, which saves scheduling hundreds of jobs.
+product being 0 without a link. Each step of the minimisation is one join and one aggregation over the
+links, so neither the weights nor the links have to fit on one machine. A problem whose counted size is
+small takes the same steps on arrays instead, which saves scheduling hundreds of jobs.
 """
 
 from __future__ import annotations
 
-import math
 from collections import deque
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from podiumfit.errors import FitError
 from podiumfit.sources.workspace import IterationStore
 
-# About 150 MB of terms and links.
-MAX_IN_MEMORY_ROWS = 4_000_000
+# About 300 MB of terms and links.
+MAX_IN_MEMORY_ROWS = 8_000_000
 
-_REMEMBERED_STEPS = 20
+_REMEMBERED_OBJECTIVES = 20
+_REMEMBERED_STEP_SIZES = 3
 _SUFFICIENT_DECREASE = 1e-4
+_STEP_SIZE_AGREEMENT = 0.8
 
 
 class _Proposal(NamedTuple):
-    """Sums that describe a proposed move ``d`` from the current weights."""
+    """Sums over the terms that describe a proposed ``move``, whose ``response`` is ``H @ move``.
 
-    distance: float
+    ``residual`` is the ``size`` of the move that takes each weight to its own optimum, and 0 at the minimum.
+    """
+
+    residual: float
     slope: float
-    diagonal_curvature: float
+    size: float
     curvature: float
+    response_size: float
+
+
+class _Tables:
+    """The iteration on tables. Its state is written out at every step, so a lost executor costs one task."""
+
+    def __init__(self, terms: DataFrame, links: DataFrame):
+        self._columns = terms.columns
+        self._links = links.selectExpr("stack(2, term, other, other, term) AS (term, other)", "product")
+        self._store = IterationStore(terms.sparkSession)
+        self._state = terms.selectExpr("*", "0D AS weight", "-target AS gradient", "0D AS move")
+
+    @staticmethod
+    def _descent(step_size: float) -> Column:
+        free = f"weight - {step_size!r}D * gradient / curvature"
+        return F.expr(f"sign({free}) * greatest(abs({free}) - {step_size!r}D * l1 / curvature, 0) - weight")
+
+    def propose(self, step_size: float, momentum: float) -> _Proposal:
+        moved = self._state.withColumn("move", self._descent(step_size) + momentum * F.col("move"))
+        movers = moved.where("move != 0").selectExpr("term AS other", "move")
+        linked = self._links.join(movers, "other").groupBy("term").agg(F.expr("sum(product * move) AS linked"))
+        overall = Observation()
+        state = moved.join(linked, "term", "left").observe(overall, F.expr("sum(mean * move) AS shift"))
+        saved = self._store.save(state)
+        uncentred = F.expr("(curvature + mean * mean) * move + coalesce(linked, 0)")
+        self._state = saved.withColumn("response", uncentred - F.col("mean") * overall.get["shift"]).drop("linked")
+        sums = self._state.withColumn("own_move", self._descent(1.0)).selectExpr(
+            "sum(curvature * own_move * own_move)",
+            "sum(gradient * move + l1 * (abs(weight + move) - abs(weight)))",
+            "sum(curvature * move * move)",
+            "sum(move * response)",
+            "sum(if(move = 0, 0, response * response / curvature))",
+        )
+        return _Proposal(*sums.first())
+
+    def advance(self, share: float) -> None:
+        weight, gradient = F.col("weight") + share * F.col("move"), F.col("gradient") + share * F.col("response")
+        self._state = self._state.withColumns({"weight": weight, "gradient": gradient}).drop("response")
+
+    def solution(self) -> DataFrame:
+        return self._state.select(*self._columns, (F.col("weight") + self._descent(1.0)).alias("weight"))
 
 
 class _Arrays:
-    """The iteration on arrays."""
+    """The same iteration on arrays."""
 
     def __init__(self, terms: DataFrame, links: DataFrame):
-        self._schema, self._spark = terms.schema, terms.sparkSession
-        self._terms, pairs = terms.toArrow(), links.toArrow()
+        self._spark, self._terms, pairs = terms.sparkSession, terms.toArrow(), links.toArrow()
         self._curvature, self._mean, target, self._l1 = (
             self._terms[name].to_numpy() for name in ("curvature", "mean", "target", "l1")
         )
-        self._term, self._other = (
-            pc.index_in(pairs[end], self._terms["term"]).to_numpy().astype(np.intp) for end in ("term", "other")
-        )
+        self._ends = [pc.index_in(pairs[end], self._terms["term"]).to_numpy().astype(int) for end in ("term", "other")]
         self._product = pairs["product"].to_numpy()
-        self._weight, self._gradient = np.zeros_like(target), -target
+        self._weight, self._gradient, self._move = np.zeros_like(target), -target, np.zeros_like(target)
 
-    def _move(self, step_size: float) -> np.ndarray:
+    def _descent(self, step_size: float) -> np.ndarray:
         reach = step_size / self._curvature
         free = self._weight - reach * self._gradient
-        return np.sign(free) * np.maximum(np.abs(free) - reach * self._l1, 0) - self._weight
-
-    def propose(self, step_size: float) -> _Proposal:
-        move = self._proposed = self._move(step_size)
-        linked = np.bincount(self._term, self._product * move[self._other], len(move))
-        shift = self._mean * move
-        self._response = self._curvature * move + linked - self._mean * (shift.sum() - shift)
+        return np.copysign(np.maximum(np.abs(free) - reach * self._l1, 0), free) - self._weight
+
+    def propose(self, step_size: float, momentum: float) -> _Proposal:
+        move = self._move = self._descent(step_size) + momentum * self._move
+        both_ways = (self._ends, self._ends[::-1])
+        linked = sum(np.bincount(here, self._product * move[there], len(move)) for here, there in both_ways)
+        shifts = self._mean * move
+        response = self._response = self._curvature * move + linked - self._mean * (shifts.sum() - shifts)
         return _Proposal(
-            math.sqrt((self._curvature * self._move(1.0) ** 2).sum()),
+            (self._curvature * self._descent(1.0) ** 2).sum(),
             (self._gradient * move + self._l1 * (np.abs(self._weight + move) - np.abs(self._weight))).sum(),
             (self._curvature * move**2).sum(),
-            (move * self._response).sum(),
+            (move * response).sum(),
+            ((move != 0) * response**2 / self._curvature).sum(),
         )
 
     def advance(self, share: float) -> None:
-        self._weight = self._weight + share * self._proposed
-        self._gradient = self._gradient + share * self._response
+        self._weight += share * self._move
+        self._gradient += share * self._response
 
     def solution(self) -> DataFrame:
-        solved = self._terms.append_column("weight", pa.array(self._weight + self._move(1.0)))
-        return self._spark.createDataFrame(solved, self._schema.toNullable().add("weight", "double"))
-
+        solved = self._terms.append_column("weight", pa.array(self._weight + self._descent(1.0)))
+        return self._spark.createDataFrame(solved)
 
-class _Tables:
-    """The iteration on tables. Its state is written out at every step, so a lost executor costs one task."""
 
-    def __init__(self, terms: DataFrame, links: DataFrame):
-        self._columns, self._links = terms.columns, links
-        self._store = IterationStore(terms.sparkSession)
-        self._state = terms.withColumns({"weight": F.lit(0.0), "gradient": -F.col("target")})
-
-    @staticmethod
-    def _move(step_size: float) -> Column:
-        free = f"weight - {step_size!r}D * gradient / curvature"
-        return F.expr(f"sign({free}) * greatest(abs({free}) - {step_size!r}D * l1 / curvature, 0) - weight")
+def _conjugate_steps(iteration: _Tables | _Arrays) -> Iterator[float]:
+    """Conjugate gradients, for problems without an L1 penalty; yields the residual before each step."""
+    momentum = 0.0
+    while True:
+        move = iteration.propose(1.0, momentum)
+        yield move.residual
+        share = -move.slope / move.curvature
+        iteration.advance(share)
+        momentum = max(share**2 * move.response_size / move.residual - 1, 0.0)
 
-    def propose(self, step_size: float) -> _Proposal:
-        moved = self._state.withColumn("move", self._move(step_size))
-        movers = moved.where("move != 0").selectExpr("term AS other", "move")
-        linked = self._links.join(movers, "other").groupBy("term").agg(F.expr("sum(product * move) AS linked"))
-        uncentred = F.expr("(curvature + mean * mean) * move + coalesce(linked, 0)")
-        self._state = self._store.save(moved.join(linked, "term", "left").withColumn("linked", uncentred))
-        sums = self._state.withColumn("unit_move", self._move(1.0)).selectExpr(
-            "sqrt(sum(curvature * unit_move * unit_move)) AS distance",
-            "sum(gradient * move + l1 * (abs(weight + move) - abs(weight))) AS slope",
-            "sum(curvature * move * move) AS diagonal",
-            "sum(move * linked) AS uncentred",
-            "sum(mean * move) AS shift",
-        ).first()
-        self._shift = sums.shift
-        return _Proposal(sums.distance, sums.slope, sums.diagonal, sums.uncentred - sums.shift**2)
 
-    def advance(self, share: float) -> None:
-        response = F.col("linked") - F.col("mean") * self._shift
-        self._state = self._state.withColumns(
-            {"weight": F.col("weight") + share * F.col("move"), "gradient": F.col("gradient") + share * response}
-        ).drop("move", "linked")
+def _spectral_steps(iteration: _Tables | _Arrays) -> Iterator[float]:
+    """Proximal gradients (Wright, Nowak and Figueiredo, 2009); yields the residual before each step.
 
-    def solution(self) -> DataFrame:
-        return self._state.select(*self._columns, (F.col("weight") + self._move(1.0)).alias("weight"))
+    Step sizes alternate between long and short ones as in Frassoldati, Zanni and Zanghirati (2008).
+    """
+    step_size, short_sizes = 1.0, deque(maxlen=_REMEMBERED_STEP_SIZES)
+    # How far each recent objective value lay above the current one; a full move may rise to the highest.
+    headroom = [0.0]
+    while True:
+        move = iteration.propose(step_size, 0.0)
+        yield move.residual
+        acceptable = move.slope + move.curvature / 2 <= max(headroom) + _SUFFICIENT_DECREASE * move.slope
+        share = 1.0 if acceptable else min(1.0, -move.slope / move.curvature)
+        iteration.advance(share)
+        change = share * move.slope + share**2 * move.curvature / 2
+        headroom = [*(gap - change for gap in headroom), 0.0][-_REMEMBERED_OBJECTIVES:]
+        short_sizes.append(move.curvature / move.response_size)
+        long_size = move.size / move.curvature
+        step_size = long_size if short_sizes[-1] > _STEP_SIZE_AGREEMENT * long_size else min(short_sizes)
 
 
 def minimize(
@@ -131,26 +170,15 @@ def minimize(
     max_steps: int = 20_000,
     max_in_memory_rows: int = MAX_IN_MEMORY_ROWS,
 ) -> DataFrame:
-    """``terms`` with the optimal ``weight`` of each. Both tables are read often and should be written ones.
+    """``terms`` with the optimal ``weight`` of each. ``H`` must be positive definite.
 
     It stops once the moves that would each be best for one weight alone would together shift predictions
-    by no more than ``tolerance``, as a root mean square.
+    by no more than ``tolerance``, as a root mean square. Both tables are read often, so pass written ones.
     """
-    n_rows = terms.select("term").union(links.select("term")).count()
+    sizes = terms.select("l1").union(links.select(F.lit(0.0)))
+    n_rows, largest_l1 = sizes.agg(F.count("*"), F.max("l1")).first()
     iteration = _Arrays(terms, links) if n_rows <= max_in_memory_rows else _Tables(terms, links)
-    step_size = 1.0
-    # How far each recent objective value lay above the current one; a full move may rise to the highest.
-    headroom = deque([0.0], maxlen=_REMEMBERED_STEPS)
-    for _ in range(max_steps):
-        distance, slope, diagonal_curvature, curvature = iteration.propose(step_size)
-        if distance <= tolerance:
-            return iteration.solution()
-        if not curvature > 0:
-            raise FitError("The objective has no unique minimum; add some ridge penalty.")
-        acceptable = slope + curvature / 2 <= max(headroom) + _SUFFICIENT_DECREASE * slope
-        share = 1.0 if acceptable else min(1.0, -slope / curvature)
-        iteration.advance(share)
-        change = share * slope + share**2 * curvature / 2
-        headroom = deque([*(gap - change for gap in headroom), 0.0], maxlen=_REMEMBERED_STEPS)
-        step_size = diagonal_curvature / curvature
-    raise FitError(f"The fit did not converge within {max_steps} steps.")
+    steps = _spectral_steps(iteration) if largest_l1 > 0 else _conjugate_steps(iteration)
+    if not any(residual <= tolerance**2 for residual in islice(steps, max_steps)):
+        raise FitError(f"The fit did not converge within {max_steps} steps.")
+    return iteration.solution()

@@ -47,10 +47,11 @@ class Commit:
         return f"{self.root}/{table}/commit={self.name}"
 
     def write(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
-        """Write each table as Parquet, in Spark jobs that run side by side."""
+        """Write each table as Parquet, in Spark jobs that run side by side. Literal rows make a single file."""
 
         def write_table(table: str) -> None:
-            tables[table].write.partitionBy(list(partition_by)).parquet(self.path(table))
+            rows = tables[table].coalesce(1) if tables[table].isLocal() else tables[table]
+            rows.write.partitionBy(list(partition_by)).parquet(self.path(table))
 
         with ThreadPoolExecutor() as pool:
             jobs = [
@@ -113,6 +114,10 @@ class Dataset:
             rows = latest_rows(rows, keys, ["commit"])
         return rows.drop("commit") if schema is None else rows.select(as_struct(schema).names)
 
+    def read_latest(self, table: str = MAIN_TABLE, *, schema: StructType | str) -> DataFrame:
+        """The rows that the newest commit wrote to a table."""
+        return self.spark.read.schema(schema).parquet(self.commits()[-1].path(table))
+
 
 def publish(df: DataFrame, path: str | None = None) -> DataFrame:
     """Make ``df`` the content of the dataset at ``path`` in place of what it held, and read it back."""

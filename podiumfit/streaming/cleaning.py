@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from podiumfit.operators.merging import unseen_rows
 from podiumfit.sources.datasets import MAIN_TABLE, Dataset
 from podiumfit.sources.deliveries import QUARANTINE, check_headers, check_lines, number_lines
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import ddl
 from podiumfit.sources.workspace import materialize
+from podiumfit.streaming.distinct import first_arrivals
 from podiumfit.streaming.sinks import run_available
 
 
@@ -22,8 +21,7 @@ def clean_deliveries(
     """Append the cleaned rows of arriving files to ``target``, each distinct row once, and return the table.
 
     ``clean`` gets the accepted rows, with every column of ``layout`` as text. Rejected lines go to the
-    quarantine in the same commit. The table itself is the memory of what was seen, so executors hold no
-    state, and a batch reads only the part of it that lies within its own range of ``key``.
+    quarantine in the same commit. The table itself is the memory of what was seen; see :mod:`.distinct`.
     """
     all_text = ddl(dict.fromkeys(["file_name", *layout.values()], "string"))
     schema = clean(inline_table(target.spark, [], all_text)).schema
@@ -33,12 +31,7 @@ def clean_deliveries(
             return
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
         checked = check_lines(numbered, materialize(check_headers(numbered, layout)), layout)
-        rows = clean(checked.accepted).distinct()
-        if target.commits():
-            rows = materialize(rows)
-            lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-            in_range = F.col(key).between(lowest, highest) | F.col(key).isNull()
-            rows = unseen_rows(rows, target.read(schema=schema).where(in_range))
+        rows = first_arrivals(clean(checked.accepted), target, key)
         with target.commit(number=batch_id) as commit:
             commit.write({MAIN_TABLE: rows, QUARANTINE: checked.rejected})
 

@@ -9,8 +9,7 @@ from podiumfit.functions.durations import is_lap_time, lap_millis
 from podiumfit.operators.joins import join_dimension
 from podiumfit.racing.pace import CAR
 from podiumfit.sources.datasets import Dataset
-from podiumfit.streaming.sinks import keep_current
-from podiumfit.streaming.sources import drop_copies
+from podiumfit.streaming.distinct import aggregate_distinct
 
 
 def track_pace(laps: DataFrame, drivers: DataFrame, target: Dataset) -> DataFrame:
@@ -18,16 +17,19 @@ def track_pace(laps: DataFrame, drivers: DataFrame, target: Dataset) -> DataFram
 
     Drivers are joined to the cars that a batch changed, not to its far more numerous laps.
     """
-    millis = lap_millis(F.col("lap_time"))
-    pace = (
-        drop_copies(laps.where(is_lap_time(F.col("lap_time"))))
-        .select(*CAR, millis.alias("millis"))
-        .groupBy(CAR)
-        .agg(F.count("*").alias("n_laps"), F.min("millis").alias("best_millis"), F.avg("millis").alias("mean_millis"))
-    )
-
-    def with_handles(cars: DataFrame) -> DataFrame:
+
+    def pace(new_laps: DataFrame) -> DataFrame:
+        timed = new_laps.select(*CAR, lap_millis(F.col("lap_time")).alias("millis"))
+        cars = timed.groupBy(CAR).agg(
+            F.count("*").alias("n_laps"), F.min("millis").alias("best_millis"), F.avg("millis").alias("mean_millis")
+        )
         named = join_dimension(drivers.select("driver_id", "driver_ref"), cars, "driver_id")
         return named.select(*CAR, "driver_ref", "n_laps", "best_millis", "mean_millis")
 
-    return keep_current(pace, CAR, target, with_handles)
+    combine = [
+        F.first("driver_ref").alias("driver_ref"),
+        F.sum("n_laps").alias("n_laps"),
+        F.min("best_millis").alias("best_millis"),
+        F.expr("sum(rint(mean_millis * n_laps)) / sum(n_laps)").alias("mean_millis"),
+    ]
+    return aggregate_distinct(laps.where(is_lap_time(F.col("lap_time"))), "race_id", pace, CAR, combine, target)

@@ -7,15 +7,13 @@ withdrawing an outlier leaves no rounding error behind.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from podiumfit.functions.names import column, quoted
+from podiumfit.operators.key_ranges import KeyRanges
 from podiumfit.operators.merging import apply_changes, latest_rows
 from podiumfit.regression.model import COEFFICIENT_SCHEMA, Settings, fit
 from podiumfit.regression.moments import Design, Moments, Summary, summarize
@@ -26,43 +24,10 @@ from podiumfit.streaming.sinks import MAX_LIVE_COMMITS, run_available
 _CHANGES, _MOMENTS = "changes", "moments"
 _MOMENTS_SCHEMA = "key_range bigint, n_rows bigint, mean array<double>, cov array<array<double>>"
 
-# The base table spans up to 2 ** 8 ranges, and as many again are left for keys to come.
-_RANGE_COUNT_BITS = 8
-
 # A range much smaller than a Parquet row group saves no reading.
 MIN_RANGE_BITS = 16
 
 
-@dataclass(frozen=True)
-class _KeyRanges:
-    """Ranges of ``2 ** bits`` keys, numbered ``first`` to ``last``; those two are open-ended."""
-
-    key: str
-    bits: int
-    first: int
-    last: int
-
-    @classmethod
-    def covering(cls, base: DataFrame, key: str, min_bits: int) -> _KeyRanges:
-        lowest, highest = (bound or 0 for bound in base.agg(F.min(column(key)), F.max(column(key))).first())
-        bits = max(min_bits, (highest - lowest).bit_length() - _RANGE_COUNT_BITS)
-        return cls(key, bits, lowest >> bits, (lowest >> bits) + 2 ** (_RANGE_COUNT_BITS + 1))
-
-    def number(self) -> Column:
-        return F.least(F.greatest(F.shiftright(column(self.key), self.bits), F.lit(self.first)), F.lit(self.last))
-
-    def is_within(self, numbers: Collection[int]) -> Column:
-        """A test of the key alone, which Parquet can check against its statistics."""
-        tests = ["false"]
-        for _, run in groupby(enumerate(sorted(numbers)), lambda pair: pair[1] - pair[0]):
-            adjacent = [number for _, number in run]
-            start, end = adjacent[0], adjacent[-1]
-            above = "true" if start == self.first else f"{quoted(self.key)} >= {start << self.bits}"
-            below = "true" if end == self.last else f"{quoted(self.key)} <= {((end + 1) << self.bits) - 1}"
-            tests.append(f"({above} AND {below})")
-        return F.expr(" OR ".join(tests))
-
-
 @dataclass(frozen=True)
 class LiveFit:
     """A model of the static table ``base`` as changed by a feed of whole new row versions.
@@ -84,7 +49,7 @@ class LiveFit:
 
     def follow(self, changes: DataFrame) -> DataFrame:
         """Apply the changes that have arrived on the stream, and return the current coefficients."""
-        ranges = _KeyRanges.covering(self.base, self.key, self.min_range_bits)
+        ranges = KeyRanges.covering(self.base, self.key, self.min_range_bits)
         if not self.target.commits():
             with self.target.commit(number=0) as commit:
                 self._publish(commit, summarize(self.prepare(self.base), self.design, ranges.number()))
@@ -92,9 +57,9 @@ class LiveFit:
         writer = needed.writeStream.foreachBatch(lambda batch, batch_id: self._apply(batch, batch_id + 1, ranges))
         run_available(writer, self.target)
         self._stored_summary().pooled().require_rows("training set")
-        return self._read_latest(MAIN_TABLE, COEFFICIENT_SCHEMA)
+        return self.target.read_latest(schema=COEFFICIENT_SCHEMA)
 
-    def _apply(self, batch: DataFrame, number: int, ranges: _KeyRanges) -> None:
+    def _apply(self, batch: DataFrame, number: int, ranges: KeyRanges) -> None:
         if number <= self.target.latest_number():
             return
         earlier = self.target.read(_CHANGES, batch.schema)
@@ -102,7 +67,7 @@ class LiveFit:
         with self.target.commit(replace=compact, number=number) as commit:
             commit.write({_CHANGES: latest_rows(earlier.union(batch) if compact else batch, [self.key], self.version)})
             written = self.target.spark.read.schema(batch.schema).parquet(commit.path(_CHANGES))
-            touched = {row[0] for row in written.select(ranges.number()).distinct().collect()}
+            touched = ranges.used_by(written)
             affected = ranges.is_within(touched)
             known = earlier.union(written).where(affected)
             current = apply_changes(self.base.where(affected), known, self.key, self.version, self.deleted)
@@ -121,10 +86,7 @@ class LiveFit:
             }
         )
 
-    def _read_latest(self, table: str, schema: str) -> DataFrame:
-        return self.target.spark.read.schema(schema).parquet(self.target.commits()[-1].path(table))
-
     def _stored_summary(self) -> Summary:
-        rows = sorted(self._read_latest(_MOMENTS, _MOMENTS_SCHEMA).collect())
+        rows = sorted(self.target.read_latest(_MOMENTS, schema=_MOMENTS_SCHEMA).collect())
         groups = {part: Moments(self.design, count, np.array(mean), np.array(cov)) for part, count, mean, cov in rows}
         return Summary(self.design, groups)

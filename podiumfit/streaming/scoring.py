@@ -9,8 +9,8 @@ from podiumfit.operators.cleaning import complete_rows, is_complete
 from podiumfit.regression.metrics import evaluate
 from podiumfit.regression.model import LinearModel
 from podiumfit.sources.datasets import Dataset
-from podiumfit.streaming.sinks import keep_current, run_available
-from podiumfit.streaming.sources import drop_copies
+from podiumfit.streaming.distinct import aggregate_distinct
+from podiumfit.streaming.sinks import run_available
 from podiumfit.tracking.saved_models import SavedModel
 
 SCORED = "scored"
@@ -37,11 +37,20 @@ def score_arrivals(rows: DataFrame, saved: SavedModel, key: str, eligible: Colum
 
 
 def monitor_errors(rows: DataFrame, model: LinearModel, label: str, key: str, time: str, target: Dataset) -> DataFrame:
-    """Keep ``n_rows``, ``rmse`` and ``mae`` per calendar month of ``time``, counting each ``key`` once.
+    """Keep ``n_rows``, ``rmse`` and ``mae`` per calendar month of ``time``. Copies of a row count once.
 
-    No month is ever closed, so a row counts however late it arrives.
+    The integer ``key`` tells rows apart. No month is ever closed, so a row counts however late it arrives.
     """
-    month_start = F.trunc(F.col(time).cast("date"), "month").alias("month_start")
-    scored = model.predict(complete_rows(rows, [*model.features, label])).select(key, month_start, label, "prediction")
-    monthly = evaluate(drop_copies(scored, [key]), label, ["month_start"], ["n_rows", "rmse", "mae"])
-    return keep_current(monthly, ["month_start"], target)
+
+    def monthly(arrivals: DataFrame) -> DataFrame:
+        dated = arrivals.withColumn("month_start", F.trunc(F.col(time).cast("date"), "month"))
+        return evaluate(model.predict(dated), label, ["month_start"], ["n_rows", "rmse", "mae"])
+
+    combine = [
+        F.sum("n_rows").alias("n_rows"),
+        F.expr("sqrt(sum(rmse * rmse * n_rows) / sum(n_rows))").alias("rmse"),
+        F.expr("sum(mae * n_rows) / sum(n_rows)").alias("mae"),
+    ]
+    needed = [*model.features, label]
+    eligible = complete_rows(rows.select(key, time, *needed), needed)
+    return aggregate_distinct(eligible, key, monthly, ["month_start"], combine, target)

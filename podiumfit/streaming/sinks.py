@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from podiumfit.operators.merging import latest_rows
 from podiumfit.sources.datasets import MAIN_TABLE, Dataset
-from podiumfit.sources.inline import inline_table
-from podiumfit.sources.workspace import materialize
 
 # Readers merge at most this many commits; the next batch folds them into one.
 MAX_LIVE_COMMITS = 16
@@ -42,7 +40,8 @@ def run_available(writer: DataStreamWriter, target: Dataset) -> None:
         query.stop()
 
 
-def _upsert(rows: DataFrame, keys: Sequence[str], target: Dataset, number: int) -> None:
+def upsert(rows: DataFrame, keys: Sequence[str], target: Dataset, number: int) -> None:
+    """Commit new versions of some keys. Only they are written, except when it is time to compact the table."""
     compact = len(target.commits()) >= MAX_LIVE_COMMITS
     if compact:
         stored = target.read(schema=rows.schema, keys=keys).withColumn("_is_new", F.lit(False))
@@ -52,21 +51,15 @@ def _upsert(rows: DataFrame, keys: Sequence[str], target: Dataset, number: int)
         commit.write({MAIN_TABLE: rows})
 
 
-def keep_current(
-    aggregate: DataFrame, keys: Sequence[str], target: Dataset, enrich: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """Upsert a streaming aggregation into ``target``, passing each batch through ``enrich``, and return the table.
-
-    A batch writes only the rows that it changed, under its own number, so replaying it changes nothing.
-    """
+def keep_current(aggregate: DataFrame, keys: Sequence[str], target: Dataset) -> DataFrame:
+    """Upsert a streaming aggregation into ``target`` and return the table. Replaying a batch changes nothing."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The state only advances if all of the batch is computed, also on a replay or if a join needs none of it.
-        if batch_id <= target.latest_number():
-            batch.write.format("noop").mode("append").save()
+        if batch_id > target.latest_number():
+            upsert(batch, keys, target, batch_id)
         else:
-            _upsert(enrich(materialize(batch)) if enrich else batch, keys, target, batch_id)
+            # The state only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     run_available(aggregate.writeStream.outputMode("update").foreachBatch(handle), target)
-    schema = enrich(inline_table(target.spark, [], aggregate.schema)).schema if enrich else aggregate.schema
-    return target.read(schema=schema, keys=keys)
+    return target.read(schema=aggregate.schema, keys=keys)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumfit.sources.deliveries import with_origin
@@ -29,17 +26,3 @@ def table_stream(
 def line_stream(spark: SparkSession, path: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """The lines of text files that arrive, whole, in a folder; each batch numbers its own."""
     return with_origin(_reader(spark, files_per_batch).text(path))
-
-
-def drop_copies(stream: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Pass each row once, however far apart its copies arrive. Rows equal in ``keys`` must be copies.
-
-    A streaming ``dropDuplicates`` sends every copy to the one task that remembers the row, so copies are
-    first thinned out where they are read. No watermark is set: it would let late copies through.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys) or stream.columns)

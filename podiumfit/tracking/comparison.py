@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from podiumfit.functions.dates import elapsed_seconds
 from podiumfit.functions.numbers import is_finite, unsigned_decimal
 from podiumfit.operators.ranking import top_per_group
+from podiumfit.operators.skew import salted_lookups
 from podiumfit.tracking.runs import utc_now
 
 _SETTING_DIGITS = _SETTING_PLACES = 6
@@ -122,8 +123,9 @@ def setting_effects(runs: DataFrame, params: DataFrame, metrics: DataFrame) -> D
     """
     trials = _trials(runs.where(is_finished()), metrics).dropna(subset="rmse")
     lowest = trials.groupBy("search_run_id").agg(F.min("rmse").alias("lowest"))
+    children = runs.where(~is_top_level()).select(F.col("parent_run_id").alias("search_run_id"))
     key, text = F.col("param_key"), F.trim("param_value")
-    flag = F.when(F.lower(text) == "true", "1").when(F.lower(text) == "false", "0")
+    flag = F.when(text.rlike(r"(?i)\Atrue\z"), "1").when(text.rlike(r"(?i)\Afalse\z"), "0")
     settings = (
         params.where(key.isin("regParam", "elasticNetParam", "fitIntercept"))
         .select("run_id", "param_key", F.when(key == "fitIntercept", flag).otherwise(text).alias("number"))
@@ -131,7 +133,7 @@ def setting_effects(runs: DataFrame, params: DataFrame, metrics: DataFrame) -> D
     )
     excess = F.col("rmse") - F.col("lowest")
     per_spelling = (
-        trials.join(lowest, "search_run_id")
+        salted_lookups(trials, ["search_run_id"], [lowest], row_id="run_id", sizes_from=children)
         .join(settings, "run_id")
         .groupBy("param_key", "number")
         .agg(F.count("*").alias("n_trials"), F.count_if(excess == 0).alias("n_wins"), F.sum(excess).alias("excess"))

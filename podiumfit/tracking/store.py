@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from podiumfit.errors import MissingInputError
 from podiumfit.operators.merging import unseen_rows
+from podiumfit.operators.skew import shuffle_partitions
 from podiumfit.regression.model import LinearModel
 from podiumfit.sources import files
 from podiumfit.sources.csv import read_lossless_csv, write_lossless_csv
@@ -103,8 +104,7 @@ class RunStore:
             published = {name: unseen_rows(rows, self.table(name)) for name, rows in published.items()}
             unknown = {name: unseen_rows(rows, self.set_aside(name)) for name, rows in unknown.items()}
         with self.dataset.commit() as commit:
-            # Rebalancing gives a small experiment one file and spreads a dominant one over many tasks.
-            commit.write({name: rows.hint("rebalance", _EXPERIMENT) for name, rows in published.items()}, [_EXPERIMENT])
+            commit.write({name: _spread(rows) for name, rows in published.items()}, partition_by=[_EXPERIMENT])
             commit.write({f"unregistered_{name}": rows for name, rows in unknown.items()})
 
     def experiment_sizes(self) -> DataFrame:
@@ -119,6 +119,12 @@ class RunStore:
         return reduce(lambda left, right: left.join(right, _EXPERIMENT, "left"), counts).fillna(0)
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Even ranges, in which a small experiment makes one file and a dominant experiment or run many."""
+    order = [_EXPERIMENT, "run_id", F.xxhash64(*rows.columns)]
+    return rows.repartitionByRange(shuffle_partitions(rows), *order)
+
+
 def _rows(launch: Launch, runs: Sequence[Run]) -> dict[str, list[tuple]]:
     now, experiment_id = utc_now(), launch.experiment_id
     rows: dict[str, list[tuple]] = {table: [] for table in _SCHEMAS}

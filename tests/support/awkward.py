@@ -124,7 +124,7 @@ def _race_records(rng):
     births = ["1980-02-29", "1990-03-01", "1985-01-01", "1985-01-02", "2024-01-01", "2024-01-02", "1500-06-15"]
     births += [*BAD_DATES[:6], *(f"19{70 + number}-0{1 + number}-14" for number in range(9))]
     drivers = [
-        {"driver_id": driver_id, "driver_ref": rng.choice([None, f" ref {driver_id}"]), "surname": "e\u0301", "dob": dob}
+        {"driver_id": driver_id, "driver_ref": rng.choice([None, f" {driver_id}"]), "surname": "e\u0301", "dob": dob}
         for driver_id, dob in zip([*DRIVER_IDS[:-3], 5], births)
     ]
     starts = [

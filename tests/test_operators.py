@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from podiumfit.errors import ConfigurationError, MissingInputError
 from podiumfit.operators import skew
 from podiumfit.operators.cleaning import complete_rows, drop_missing, round_columns, to_integers
+from podiumfit.operators.key_ranges import is_near
 from podiumfit.operators.medians import distinct_row_medians
 from podiumfit.operators.merging import apply_changes, unseen_rows
 from podiumfit.operators.profiling import describe_columns, profile_schema, sketch_columns
@@ -60,6 +61,28 @@ def test_medians_do_not_depend_on_the_route(spark, skewed_rows, hot_rows):
     assert_rows(distinct_row_medians(df, ["team"], F.col("value"), hot_rows=hot_rows), expected)
 
 
+def test_salted_lookups_equal_plain_joins(spark, skewed_rows, hot_rows):
+    facts = inline_table(spark, skewed_rows, SCHEMA)
+    lookups = [facts.groupBy("team").count(), facts.where("team < 'f'").groupBy("team").max("value")]
+    expected = facts.join(lookups[0], "team", "left").join(lookups[1], "team", "left").collect()
+    assert_rows(skew.salted_lookups(facts, ["team"], lookups, row_id="id", hot_rows=hot_rows), expected)
+
+
+def test_salted_lookups_spread_a_hot_key(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = spark.range(8000).withColumn("team", F.lit(1) + F.col("id") % 1)
+    joined = skew.salted_lookups(facts, ["team"], [facts.groupBy("team").count()], row_id="id", hot_rows=1000)
+    assert joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("n")).agg(F.max("n")).first()[0] < 2000
+
+
+@pytest.mark.parametrize("keys", [[], [None], [5], [-(2**63), 2**63 - 1], [2**63 - 1], [None, 7, 9, 5000, -3000]])
+def test_key_ranges_keep_every_key_and_skip_the_gaps(spark, keys):
+    batch = inline_table(spark, [(key,) for key in keys], "id bigint")
+    near = is_near(batch, "id")
+    assert batch.where(near).count() == len(keys)
+    assert spark.range(-9000, 9000).where("abs(id) > 6000 OR id BETWEEN 100 AND 4000").where(near).isEmpty()
+
+
 def test_running_total_spreads_one_group_over_many_tasks(spark):
     one_group = spark.range(8000).withColumn("team", F.lit(1))
     totals = skew.running_total(one_group, ["team"], ["id"], F.col("id"), "total")

@@ -196,3 +196,16 @@ def test_ratings_of_one_column_are_shrunk_means(df, frame):
     assert_rows(fit_ratings(df, "y", ["team"], 5.0, max_in_memory_rows=0), expected)
     assert_rows(fit_ratings(df.withColumn("y", F.lit(4)), "y", ["team"], 5.0), [(*row[:3], 4.0) for row in expected])
     assert_rows(fit_ratings(df.limit(0), "y", ["team"], 5.0), [])
+
+
+def test_ratings_separate_a_pair_that_shares_a_third_of_all_rows(spark):
+    rows = spark.range(300_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 7) AS a", "if(id % 3 = 0 AND id > 0, -1, id % 5) AS b", "id % 3 * 4 + id % 7 AS y"
+    )
+    cells = rows.groupBy("a", "b").agg(F.count("*").alias("n"), F.avg("y").alias("y")).toPandas()
+    x = pd.get_dummies(cells[["a", "b"]].astype(str), dtype=float)
+    overall, weighted = np.average(cells.y, weights=cells.n), x.T * cells.n
+    effects = np.linalg.solve(weighted @ x + 5 * np.eye(x.shape[1]), weighted @ (cells.y - overall))
+    expected = [(*name.split("_"), overall + effect) for name, effect in zip(x.columns, effects)]
+    for limit in (0, 1000):
+        assert_rows(fit_ratings(rows, "y", ["a", "b"], 5.0, max_in_memory_rows=limit).drop("n_rows"), expected)

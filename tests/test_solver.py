@@ -34,7 +34,7 @@ def moments_of(rows) -> Moments:
     columns = list(zip(*rows))
     design = Design("y", tuple(f"x{index}" for index in range(len(columns) - 1)))
     products = [sum(a * b for a, b in zip(*pair)) for pair in itertools.combinations_with_replacement(columns, 2)]
-    return Moments.from_sums(design, len(columns[0]), [sum(values) for values in columns], products)
+    return Moments.from_sums(design, len(columns[0]), 0, [sum(values) for values in columns], products)
 
 
 @pytest.mark.parametrize(
