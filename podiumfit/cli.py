@@ -16,6 +16,7 @@ from podiumfit.errors import ConfigurationError, PodiumfitError
 from podiumfit.operators.splitting import Split
 from podiumfit.plans import (
     cleaning,
+    diagnostics,
     evaluation,
     experiments,
     features,
@@ -37,7 +38,7 @@ from podiumfit.sources.csv import export_table
 Job = Callable[..., DataFrame]
 
 _DATA_JOBS = (ingestion, cleaning, profiling, timing, features)
-_MODEL_JOBS = (fitting, evaluation, selection, tuning, experiments, history, streams)
+_MODEL_JOBS = (fitting, evaluation, diagnostics, selection, tuning, experiments, history, streams)
 
 # How the text of an option becomes an argument, by the argument's annotation. All others are JSON.
 _CONVERTERS: dict[str, Callable[[str], object]] = {

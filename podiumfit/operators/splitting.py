@@ -55,6 +55,12 @@ class Split:
     def is_train(self) -> Column:
         return self._below("split", self.weights)
 
+    def is_test(self) -> Column:
+        return ~self.is_train()
+
+    def is_validation(self) -> Column:
+        return ~self._below("validation", self.holdout_weights) & self.is_train()
+
     def label(self, train: Column | str = TRAIN, test: str | int | None = TEST) -> Column:
         """The value ``train`` for training rows and ``test`` for test rows."""
         return F.when(self.is_train(), train).when(column(self.key).isNotNull(), test)

@@ -27,7 +27,7 @@ def lasso_test_predictions(
     rows = read_model_rows(spark, data_dir)
     train, test = train_test_moments(rows, FINISH, BY_RESULT)
     model = fit(train, settings)
-    scored = predict_labelled(rows.where(~BY_RESULT.is_train()), model, FINISH.label)
+    scored = predict_labelled(rows.where(BY_RESULT.is_test()), model, FINISH.label)
     test_rmse = F.lit(model.rmse(test)).cast("double").alias("test_rmse")
     return publish(scored.select("result_id", FINISH.label, "prediction", test_rmse), output)
 
@@ -45,7 +45,7 @@ def errors_by_driver(spark: SparkSession, data_dir: str, *, settings: Settings =
     scored = predict_labelled(rows, train_model(rows, FINISH, BY_RESULT, settings), FINISH.label)
     errors = scored.groupBy("driver_id").agg(
         F.count("*").alias("n_rows"),
-        F.count_if(~BY_RESULT.is_train()).alias("n_test"),
+        F.count_if(BY_RESULT.is_test()).alias("n_test"),
         F.avg(FINISH.label).alias("mean_position"),
         F.avg("prediction").alias("mean_prediction"),
         *metric_columns(FINISH.label, ["mae", "rmse"]),
@@ -60,14 +60,14 @@ def predicted_race_ranking(spark: SparkSession, data_dir: str, *, settings: Sett
     scored = predict_labelled(rows, train_model(rows, FINISH, BY_RESULT, settings), FINISH.label)
     ids = ["result_id", "race_id", "driver_id"]
     ranked = rank_fields(scored.select(*ids, FINISH.label, "prediction"), sizes_from=rows)
-    return ranked.select(*ids, (~BY_RESULT.is_train()).alias("is_test"), "prediction", "predicted_rank", "actual_rank")
+    return ranked.select(*ids, BY_RESULT.is_test().alias("is_test"), "prediction", "predicted_rank", "actual_rank")
 
 
 def ranking_quality_by_season(spark: SparkSession, data_dir: str, *, settings: Settings = RIDGE) -> DataFrame:
     """Measure per season how well the model orders the field, and picks the winner, of races it never saw."""
     rows = read_model_rows(spark, data_dir)
     model = train_model(rows, FINISH, BY_RACE, settings)
-    scored = predict_labelled(rows.where(~BY_RACE.is_train()), model, FINISH.label)
+    scored = predict_labelled(rows.where(BY_RACE.is_test()), model, FINISH.label)
     ranked = rank_fields(scored.select("result_id", "race_id", FINISH.label, "prediction"), sizes_from=rows)
     return ranking_quality(ranked, read_table(spark, data_dir, "races", ["race_id", "season"]))
 

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from podiumfit.operators.cleaning import complete_rows
 from podiumfit.operators.profiling import describe_columns, profile_schema
-from podiumfit.operators.splitting import VALIDATION, Split
+from podiumfit.operators.splitting import Split
 from podiumfit.racing.grids import ALPHA_SWEEP, FULL_GRID
-from podiumfit.racing.inputs import read_delivered_lines, read_model_rows
-from podiumfit.racing.results import BY_RESULT, DELIVERY_LAYOUT, FINISH, clean_results
+from podiumfit.racing.inputs import ingest_results, read_model_rows
+from podiumfit.racing.results import BY_RESULT, FINISH, clean_results
 from podiumfit.regression.metrics import evaluate, evaluate_each
 from podiumfit.regression.model import LASSO, LEAST_SQUARES, RIDGE, Settings, fit
 from podiumfit.regression.moments import Design
 from podiumfit.regression.training import predict_labelled, train_test_moments
 from podiumfit.regression.tuning import Holdout, run_trials
 from podiumfit.sources.datasets import Dataset, publish
-from podiumfit.sources.deliveries import FILES, ingest
+from podiumfit.sources.deliveries import FILES
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import read_table
 from podiumfit.sources.workspace import fresh_folder, materialize
@@ -105,7 +105,7 @@ def tuned_model_predictions(
     rows = read_model_rows(spark, data_dir)
     search = Holdout.of(rows, FINISH, BY_RESULT).search(candidates)
     store.record(launch, launch.search_with_trials(search))
-    scored = predict_labelled(rows.where(~BY_RESULT.is_train()), search.model, FINISH.label)
+    scored = predict_labelled(rows.where(BY_RESULT.is_test()), search.model, FINISH.label)
     features = F.array(*FINISH.features).cast("array<double>").alias("features")
     return publish(scored.select("result_id", features, FINISH.label, "prediction"), f"{store.root}/predictions")
 
@@ -123,8 +123,8 @@ def holdout_trial_scores(
     launch, store = Launch(experiment_id, launch_id), RunStore(spark, output)
     rows = read_model_rows(spark, data_dir)
     search = Holdout.of(rows, FINISH, BY_RESULT).search(candidates)
-    validation = rows.where((BY_RESULT.holdout_role() == VALIDATION) & BY_RESULT.is_train())
-    scores = evaluate_each(complete_rows(validation, FINISH.columns), FINISH.label, [t.model for t in search.trials])
+    validation = complete_rows(rows.where(BY_RESULT.is_validation()), FINISH.columns)
+    scores = evaluate_each(validation, FINISH.label, [trial.model for trial in search.trials])
     parent = launch.search_run(search)
     children = [launch.trial_run(trial, parent, **metrics) for trial, metrics in zip(search.trials, scores)]
     store.record(launch, [parent, *children])
@@ -173,7 +173,7 @@ def run_artifacts(
     rows = read_model_rows(spark, data_dir)
     train, test = train_test_moments(rows, FINISH, BY_RESULT)
     model = fit(train, settings)
-    held_out = rows.where(~BY_RESULT.is_train())
+    held_out = rows.where(BY_RESULT.is_test())
     scored = materialize(predict_labelled(held_out, model, FINISH.label).select(FINISH.label, "prediction"))
     histogram = scored.groupBy(F.floor(F.col(FINISH.label) - F.col("prediction")).alias("bucket")).agg(
         F.count("*").alias("n_rows"), (F.count("*") / test.count).alias("share")
@@ -203,7 +203,7 @@ def house_price_runs(
     listings = read_table(spark, data_dir, "house_listings")
     train, test = train_test_moments(listings, design, split)
     models = [fit(train.select(features), LEAST_SQUARES) for features in (["bedrooms"], design.features)]
-    scores = evaluate_each(complete_rows(listings.where(~split.is_train()), design.columns), design.label, models)
+    scores = evaluate_each(complete_rows(listings.where(split.is_test()), design.columns), design.label, models)
     runs, rows = [], []
     for model, metrics in zip(models, scores):
         feature_set = ",".join(model.features)
@@ -237,13 +237,13 @@ def full_experiment_from_csv(
     """
     output = output or fresh_folder(spark)
     raw = Dataset(spark, f"{output}/raw")
-    accepted = ingest(read_delivered_lines(spark, data_dir, csv_path), DELIVERY_LAYOUT, raw)
+    accepted = ingest_results(raw, data_dir, csv_path)
     launch = Launch(experiment_id, f"deliveries-{raw.read(FILES, 'file_name string').count()}")
     cleaned = publish(clean_results(accepted), f"{output}/cleaned")
     holdout = Holdout.of(cleaned, FINISH, BY_RESULT)
 
     lasso = fit(holdout.train, LASSO)
-    scored = predict_labelled(cleaned.where(~BY_RESULT.is_train()), lasso, FINISH.label)
+    scored = predict_labelled(cleaned.where(BY_RESULT.is_test()), lasso, FINISH.label)
     with Dataset(spark, f"{output}/reports").commit(replace=True) as commit:
         commit.write(
             {

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumfit.operators.merging import apply_changes
-from podiumfit.racing.inputs import read_delivered_lines
-from podiumfit.racing.results import DELIVERY_LAYOUT
+from podiumfit.racing.inputs import ingest_results
 from podiumfit.sources.csv import export_table
 from podiumfit.sources.datasets import Dataset, publish
-from podiumfit.sources.deliveries import ingest
 from podiumfit.sources.tables import read_table
 
 
@@ -21,7 +19,7 @@ def ingest_results_csv(
     The files are those at ``csv_path``, or else those in the table ``result_csv_lines``. A file needs the
     standard header and a line needs 14 well-formed fields. Files that ``output`` has seen are skipped.
     """
-    return ingest(read_delivered_lines(spark, data_dir, csv_path), DELIVERY_LAYOUT, Dataset(spark, output))
+    return ingest_results(Dataset(spark, output), data_dir, csv_path)
 
 
 def merge_result_updates(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

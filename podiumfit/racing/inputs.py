@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumfit.racing.results import CLEANED_COLUMNS, FINISH, clean_results
+from podiumfit.racing.results import CLEANED_COLUMNS, DELIVERY_LAYOUT, FINISH, clean_results
 from podiumfit.regression.moments import Design
-from podiumfit.sources.deliveries import read_lines
+from podiumfit.sources.datasets import Dataset
+from podiumfit.sources.deliveries import ingest
 from podiumfit.sources.tables import read_table
 
 
@@ -26,6 +27,6 @@ def read_model_rows(spark: SparkSession, data_dir: str, design: Design = FINISH,
     return read_cleaned(spark, data_dir, ["result_id", *design.columns, *also])
 
 
-def read_delivered_lines(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    """The lines of the result files at ``csv_path``, or else those landed in the table ``result_csv_lines``."""
-    return read_lines(spark, csv_path) if csv_path else read_table(spark, data_dir, "result_csv_lines")
+def ingest_results(target: Dataset, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Load the result files at ``csv_path``, or else those whose lines are in the table ``result_csv_lines``."""
+    return ingest(csv_path or read_table(target.spark, data_dir, "result_csv_lines"), DELIVERY_LAYOUT, target)

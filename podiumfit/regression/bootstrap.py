@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from podiumfit.functions.names import column
 from podiumfit.operators.cleaning import complete_rows
-from podiumfit.regression.moments import Design, Moments
+from podiumfit.regression.moments import Design, Moments, typical_values
 
 # The increment and the (shift, multiplier) steps of the SplitMix64 generator.
 _STREAM_STEP = 0x9E3779B97F4A7C15
@@ -35,14 +35,11 @@ def resampled_moments(df: DataFrame, design: Design, key: str, n_resamples: int,
     passes on one weighted sum per resample and moment, however many rows it reads.
     """
     rows = complete_rows(df, design.columns)
-    values = rows.select(
-        *(column(name).cast("double") for name in design.columns), F.xxhash64(column(key), F.lit(seed))
-    )
-    first_row = values.first()
-    if first_row is None:
+    origin = typical_values(rows, design.columns)
+    if origin is None:
         return []
-    # Measuring from any actual row keeps the sums of products from cancelling.
-    origin = np.array(first_row[:-1])
+    row_seed = F.xxhash64(column(key), F.lit(seed))
+    values = rows.select(*(column(name).cast("double") for name in design.columns), row_seed)
     left, right = np.triu_indices(len(origin) + 1)
     poisson = _poisson_lookup()
     streams = np.arange(1, math.ceil(n_resamples / 4) + 1, dtype=np.uint64) * np.uint64(_STREAM_STEP)

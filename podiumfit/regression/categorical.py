@@ -19,7 +19,7 @@ from podiumfit.functions.names import column, quoted
 from podiumfit.operators.cleaning import complete_rows
 from podiumfit.regression import sparse
 from podiumfit.regression.model import LinearModel, Settings
-from podiumfit.regression.moments import Design
+from podiumfit.regression.moments import Design, typical_values
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.workspace import materialize
 
@@ -80,11 +80,10 @@ def _normal_equations(
     """Aggregate the complete rows of ``df``; None if there are none."""
     numbers, columns = [*numeric, label], [*numeric, *categorical]
     rows = complete_rows(df, [*numbers, *categorical])
-    first_row = rows.select(*map(column, numbers)).first()
-    if first_row is None:
+    typical = typical_values(rows, numbers)
+    if typical is None:
         return None
-    # Measuring from any actual row keeps sums of products from cancelling, and makes constants exactly 0.
-    origin = {name: float(value) for name, value in zip(numbers, first_row)}
+    origin = dict(zip(numbers, typical))
     cells = _Cells(rows, origin, categorical)
     overall = (F.sum(cells.total(*factors)) for factors in ([], [label], [label, label]))
     n_rows, label_sum, label_squares = cells.table.agg(*overall).first()

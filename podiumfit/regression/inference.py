@@ -1,4 +1,4 @@
-"""Classical statistics that follow from moments: standard errors and correlations."""
+"""Classical statistics that follow from moments: standard errors, correlations and collinearity."""
 
 from __future__ import annotations
 
@@ -46,3 +46,13 @@ def pairwise_statistics(rows: Moments) -> list[tuple[str, str, float | None, flo
         correlation = float(np.clip(rows.cov[i, j] / spread[i] / spread[j], -1, 1)) if varies else None
         statistics.append((first, second, covariance, correlation))
     return statistics
+
+
+def variance_inflation(rows: Moments) -> list[tuple[str, float | None, float | None]]:
+    """For each feature, the R-squared of predicting it from the others, and ``1 / (1 - R-squared)``."""
+    report = []
+    for feature, spread in zip(rows.design.features, rows.std):
+        as_label = rows.select([other for other in rows.design.features if other != feature], label=feature)
+        unexplained = float(fit(as_label, LEAST_SQUARES).rmse(as_label) / spread) ** 2 if spread else None
+        report.append((feature, 1 - unexplained if spread else None, 1 / unexplained if unexplained else None))
+    return report

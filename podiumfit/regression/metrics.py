@@ -58,14 +58,30 @@ def _apply_row_model(df: DataFrame, models: Mapping[int, LinearModel]) -> DataFr
     return df.withColumn("prediction", sum(terms, coefficients[0])).drop("_model")
 
 
+def _predict_with_each(df: DataFrame, models: Mapping[int, LinearModel], key: str) -> DataFrame:
+    """One row per input row and model, meant to be aggregated in the same task."""
+    return _apply_row_model(df.select("*", F.explode(_model_map(models)).alias(key, "_model")), models)
+
+
 def evaluate_each(df: DataFrame, label: str, models: Sequence[LinearModel]) -> list[dict[str, float | None]]:
     """:data:`METRICS` of each model on the same complete rows, from one scan that shuffles no prediction."""
     numbered = dict(enumerate(models))
-    paired = df.select("*", F.explode(_model_map(numbered)).alias("_number", "_model"))
-    scores = {row["_number"]: row for row in evaluate(_apply_row_model(paired, numbered), label, ["_number"]).collect()}
+    metrics = evaluate(_predict_with_each(df, numbered, "_number"), label, ["_number"])
+    scores = {row["_number"]: row for row in metrics.collect()}
     return [{name: scores[number][name] if scores else None for name in METRICS} for number in numbered]
 
 
+def paired_error_gaps(
+    df: DataFrame, label: str, models: Mapping[int, LinearModel], baseline: int, key: str
+) -> DataFrame:
+    """Per model ``key``, its MSE minus the ``baseline`` model's on the same rows, with that gap's standard error."""
+    actual = column(label)
+    scored = _predict_with_each(models[baseline].predict(df, "_baseline"), models, key)
+    gap = (actual - F.col("prediction")) ** 2 - (actual - F.col("_baseline")) ** 2
+    std_error = F.stddev_samp(gap) / F.sqrt(F.count("*"))
+    return scored.groupBy(key).agg(F.avg(gap).alias("mse_gap"), std_error.alias("gap_std_error"))
+
+
 def predict_by_key(df: DataFrame, models: Mapping[int, LinearModel], key: str) -> DataFrame:
     """Score each row with the model for its value of ``key``; the prediction is null if there is none."""
     return _apply_row_model(df.withColumn("_model", F.try_element_at(_model_map(models), column(key))), models)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import statistics
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -24,6 +25,7 @@ MAX_SUMMARY_GROUPS = 10_000
 # A variance that is this share of the mean square has lost six of a double's sixteen digits to cancellation.
 _MIN_SPREAD = 1e-6
 _MAX_SUM = 1e280
+_ROWS_FOR_TYPICAL_VALUES = 25
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,9 @@ class Moments:
     def std(self) -> np.ndarray:
         return np.sqrt(np.maximum(np.diag(self.cov), 0))
 
-    def select(self, features: Sequence[str]) -> Moments:
-        """The moments of the same rows for fewer features."""
-        design = Design(self.design.label, tuple(features))
+    def select(self, features: Sequence[str], label: str | None = None) -> Moments:
+        """The moments of the same rows for some of the columns, by default with the same label."""
+        design = Design(label or self.design.label, tuple(features))
         kept = [self.design.columns.index(name) for name in design.columns]
         return Moments(design, self.count, self.mean[kept], self.cov[np.ix_(kept, kept)])
 
@@ -128,6 +130,16 @@ def summarize(df: DataFrame, design: Design, by: Column | None = None) -> Summar
     return Summary(design, groups, skipped.n_rows if skipped else 0)
 
 
+def typical_values(df: DataFrame, columns: Sequence[str]) -> list[float] | None:
+    """An ordinary value of each column of complete rows, or None without rows.
+
+    Sums of products that are measured from these do not cancel, and are exactly 0 for a constant column.
+    Which values they are affects no result beyond rounding, so the median of a few rows is enough.
+    """
+    some_rows = df.select(*map(column, columns)).take(_ROWS_FOR_TYPICAL_VALUES)
+    return [float(statistics.median_low(values)) for values in zip(*some_rows)] or None
+
+
 def sums_per_group(
     df: DataFrame,
     design: Design,

@@ -36,12 +36,17 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give the output of :func:`with_origin` line numbers without bringing a file's lines together.
+def _except_files(lines: DataFrame, skipped: DataFrame | None) -> DataFrame:
+    return lines if skipped is None else lines.join(skipped, "file_name", "left_anti")
 
-    A split's lines get consecutive ids as they are read, so only one count per split is ever shuffled.
+
+def number_lines(text: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
+    """Number the lines from :func:`with_origin`, except ``skipped`` files, without bringing a file together.
+
+    A split's lines get consecutive ids as they are read and are written out with them, so only one count
+    per split is ever shuffled.
     """
-    landed = materialize(text.withColumn("line_id", F.monotonically_increasing_id()))
+    landed = materialize(_except_files(text.withColumn("line_id", F.monotonically_increasing_id()), skipped))
     earlier_splits = (
         Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -56,9 +61,9 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of the files at a path or URI."""
-    return number_lines(with_origin(spark.read.text(path)))
+def read_lines(spark: SparkSession, path: str, skipped: DataFrame | None = None) -> DataFrame:
+    """The numbered lines of the files at a path or URI, except those that ``skipped`` names."""
+    return number_lines(with_origin(spark.read.text(path)), skipped)
 
 
 def check_headers(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
@@ -89,17 +94,19 @@ def check_lines(lines: DataFrame, headers: DataFrame, layout: Mapping[str, str])
     return CheckedLines(accepted, rejected)
 
 
-def ingest(lines: DataFrame, layout: Mapping[str, str], target: Dataset) -> DataFrame:
+def ingest(delivery: str | DataFrame, layout: Mapping[str, str], target: Dataset) -> DataFrame:
     """Load the files that ``target`` has not seen yet, and return all of its accepted rows.
 
-    The accepted rows, the ``quarantine`` and the list of ``files`` share one commit, so a restart either
-    finds a file fully loaded or loads it afresh.
+    ``delivery`` is the path or URI of the files, or a table of their lines. The accepted rows, the
+    ``quarantine`` and the list of ``files`` share one commit, so a restart either finds a file fully
+    loaded or loads it afresh.
     """
-    if target.commits():
-        lines = lines.join(target.read(FILES, "file_name string"), "file_name", "left_anti")
+    spark = target.spark
+    loaded = target.read(FILES, "file_name string") if target.commits() else None
+    lines = read_lines(spark, delivery, loaded) if isinstance(delivery, str) else _except_files(delivery, loaded)
     headers = check_headers(lines, layout)
     with target.commit() as commit:
         commit.write({FILES: headers})
-        checked = check_lines(lines, target.spark.read.schema(headers.schema).parquet(commit.path(FILES)), layout)
+        checked = check_lines(lines, spark.read.schema(headers.schema).parquet(commit.path(FILES)), layout)
         commit.write({MAIN_TABLE: checked.accepted, QUARANTINE: checked.rejected})
     return target.read(schema=checked.accepted.schema)

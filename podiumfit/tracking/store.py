@@ -98,8 +98,9 @@ class RunStore:
             earlier = self.table(RUNS).select("run_id", _EXPERIMENT)
             experiments = experiments.union(earlier.join(experiments, "run_id", "left_anti"))
             logged = {name: rows.unionByName(self.set_aside(name)) for name, rows in logged.items()}
-        published = {RUNS: runs} | {name: rows.distinct().join(experiments, "run_id") for name, rows in logged.items()}
-        unknown = {name: rows.join(experiments, "run_id", "left_anti").distinct() for name, rows in logged.items()}
+        distinct = {name: rows.distinct() for name, rows in logged.items()}
+        published = {RUNS: runs} | {name: rows.join(experiments, "run_id") for name, rows in distinct.items()}
+        unknown = {name: rows.join(experiments, "run_id", "left_anti") for name, rows in distinct.items()}
         if not is_first_import:
             published = {name: unseen_rows(rows, self.table(name)) for name, rows in published.items()}
             unknown = {name: unseen_rows(rows, self.set_aside(name)) for name, rows in unknown.items()}

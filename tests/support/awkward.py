@@ -222,8 +222,10 @@ def tables():
         }
         for listing_id in range(300)
     ]
+    results = [result(rng, result_id) for result_id in rng.sample(result_ids, len(result_ids))]
+    entered_twice = [row | {"result_id": -100 - number} for number, row in enumerate(results[:40])]
     return {
-        "race_results": [result(rng, result_id) for result_id in rng.sample(result_ids, len(result_ids))],
+        "race_results": results + entered_twice,
         "result_updates": _with_copies(rng, updates),
         "result_csv_lines": _delivered_lines(rng),
         "house_listings": listings,

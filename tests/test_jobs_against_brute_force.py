@@ -12,7 +12,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from podiumfit.plans import evaluation, experiments, features, fitting, profiling, selection, streams, timing, tuning
+from podiumfit.plans import (
+    diagnostics,
+    evaluation,
+    experiments,
+    features,
+    fitting,
+    profiling,
+    selection,
+    streams,
+    timing,
+    tuning,
+)
 from podiumfit.plans.cleaning_sql import CLEANED_RESULTS_SQL
 from podiumfit.plans.features_sql import RACE_FEATURES_SQL
 from podiumfit.plans.ingestion_sql import ACCEPTED_LINES_SQL, MERGED_RESULTS_SQL
@@ -244,6 +255,39 @@ def test_learning_curve(spark, data_dir, train, test):
     assert_close(evaluation.learning_curve(spark, data_dir), expected)
 
 
+def test_sweep_error_gaps(spark, data_dir, train, test):
+    squared = [fit(train, *settings).errors(test) ** 2 for settings in SWEEP]
+    expected = []
+    for run_no, ((reg, _, mix), own) in enumerate(zip(SWEEP, squared), start=1):
+        gaps = pd.Series(own - min(squared, key=np.mean))
+        expected.append((run_no, reg, mix, own.mean() ** 0.5, gaps.mean(), gaps.sem(), gaps.mean() > 2 * gaps.sem()))
+    assert_close(diagnostics.sweep_error_gaps(spark, data_dir), expected)
+
+
+def test_prediction_intervals(spark, data_dir, train, test):
+    fit_rows, validation = split(train, "validation")
+    model = fit(fit_rows, *RIDGE)
+    radius = sorted(np.abs(model.errors(validation)))[math.ceil((len(validation) + 1) * 9 / 10) - 1]
+    predictions, covered = model.predict(test), np.abs(model.errors(test)) <= radius
+    expected = listed(test.result_id, test[LABEL], predictions, predictions - radius, predictions + radius, covered)
+    assert_close(diagnostics.prediction_intervals(spark, data_dir), expected)
+    assert covered.mean() == pytest.approx(0.9, abs=0.1)
+
+
+def test_calibration(spark, data_dir, train, test):
+    model = fit(train, *RIDGE)
+    expected = [
+        (position, len(own), model.predict(own).mean(), own[LABEL].mean(), model.rmse(own))
+        for position, own in test.groupby(np.floor(model.predict(test)).astype(int))
+    ]
+    assert_close(diagnostics.calibration_by_position(spark, data_dir), expected)
+
+
+def test_feature_redundancy(spark, data_dir, train):
+    inflation = np.diag(np.linalg.inv(train[FEATURES].corr()))
+    assert_close(diagnostics.feature_redundancy(spark, data_dir), listed(FEATURES, 1 - 1 / inflation, inflation))
+
+
 def test_single_feature_lines(spark, data_dir, train, test):
     lines = {name: fit(train, features=[name]) for name in FEATURES}
     expected = [(name, m.weights[0], m.intercept, m.rmse(train), m.rmse(test)) for name, m in lines.items()]

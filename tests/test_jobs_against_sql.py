@@ -5,6 +5,8 @@ import pytest
 from podiumfit.plans import (
     cleaning,
     cleaning_sql,
+    diagnostics,
+    diagnostics_sql,
     features,
     features_sql,
     history,
@@ -46,6 +48,8 @@ STATEMENTS = {
     features.race_feature_table: features_sql.RACE_FEATURES_SQL,
     features.assemble_features: features_sql.FEATURE_VECTORS_SQL,
     features.split_train_test: features_sql.SUBSETS_SQL,
+    diagnostics.feature_drift_by_season: diagnostics_sql.SEASON_SHIFTS_SQL,
+    diagnostics.double_entry_leakage: diagnostics_sql.DOUBLE_ENTRIES_SQL,
     history.publish_run_store: history_sql.EXPERIMENT_SIZES_SQL,
     history.compare_runs: history_sql.RUNS_SIDE_BY_SIDE_SQL,
     history.top_runs: history_sql.BEST_RUNS_SQL,

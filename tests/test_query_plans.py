@@ -68,7 +68,7 @@ def test_growing_tables_are_never_forced_to_broadcast(spark, sample_dir, no_auto
 def test_scoring_prunes_columns_pushes_its_filter_and_parses_only_test_rows_once(spark, sample_dir):
     model = LinearModel(FINISH.features, (1.0,) * 6, 0.0)
     scored = predict_labelled(read_model_rows(spark, sample_dir), model, FINISH.label)
-    plan = plan_of(scored.where(~BY_RESULT.is_train()))
+    plan = plan_of(scored.where(BY_RESULT.is_test()))
     assert "Not(EqualTo(fastest_lap_time" in plan and "remarks" not in plan
     assert plan.count("substring_index(laps") == 1
     assert plan.index("md5(") < plan.index("substring_index(laps")
