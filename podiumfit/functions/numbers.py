@@ -1,8 +1,9 @@
-"""Numbers from untrusted text."""
+"""Numbers: reading them from untrusted text, checking and adding them."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +38,9 @@ def unsigned_decimal(text: Column, whole_digits: int, places: int) -> Column:
 def is_finite(value: Column) -> Column:
     """True for an ordinary number; false for null, NaN and the infinities."""
     return value.isNotNull() & (F.abs(value) < math.inf)
+
+
+def add_up(terms: Sequence[Column]) -> Column:
+    """The sum of columns as a balanced tree, which stays shallow enough for Spark however many there are."""
+    middle = len(terms) // 2
+    return add_up(terms[:middle]) + add_up(terms[middle:]) if middle else terms[0]

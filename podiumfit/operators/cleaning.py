@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
 from podiumfit.errors import MissingInputError
-from podiumfit.functions.names import column
-from podiumfit.functions.numbers import is_finite, lenient_integer
+from podiumfit.functions.names import column, quoted
+from podiumfit.functions.numbers import lenient_integer
 
 # How database exports write a missing value.
 MISSING_MARKER = "\\N"
@@ -67,8 +67,9 @@ def is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
     """True for the rows of ``df`` in which none of ``columns`` is null, NaN or infinite."""
     require_columns(df, columns)
     floating = {field.name for field in df.schema if isinstance(field.dataType, (FloatType, DoubleType))}
-    tests = [is_finite(column(name)) if name in floating else column(name).isNotNull() for name in columns]
-    return reduce(operator.and_, tests, F.lit(True))
+    tests = [f"{quoted(name)} IS NOT NULL" for name in columns]
+    tests += [f"abs({quoted(name)}) < double('inf')" for name in columns if name in floating]
+    return F.expr(" AND ".join(tests))
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:

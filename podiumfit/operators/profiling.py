@@ -24,13 +24,25 @@ def _aggregate_to_rows(df: DataFrame, rows: Iterable[Mapping[str, Column]]) -> D
     return df.agg(F.array(*structs).alias("report")).select(F.inline("report"))
 
 
+def _near_zero(df: DataFrame) -> dict[str, Column]:
+    """Each column with the same spread, but 64-bit integers measured from one of their own values.
+
+    As doubles, long ids would lose the very digits in which they differ.
+    """
+    shifted = {name: column(name) for name in df.columns}
+    long_columns = [name for name, data_type in df.dtypes if data_type == "bigint"]
+    for name, origin in zip(long_columns, df.select(*map(column, long_columns)).first() or ()):
+        exact = F.try_subtract(shifted[name], F.lit(origin or 0))
+        shifted[name] = F.coalesce(exact, shifted[name] - float(origin or 0))
+    return shifted
+
+
 def describe_columns(df: DataFrame, places: int = 4) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of numeric columns, keyed by ``summary``."""
-    values = {name: column(name) for name in df.columns}
-    rows = (
-        {"summary": F.lit(summary), **{name: statistic(value).cast("double") for name, value in values.items()}}
-        for summary, statistic in _STATISTICS.items()
-    )
+    plain, rows = {name: column(name) for name in df.columns}, []
+    for summary, statistic in _STATISTICS.items():
+        values = _near_zero(df) if summary == "stddev" else plain
+        rows.append({"summary": F.lit(summary)} | {name: statistic(values[name]).cast("double") for name in values})
     return round_columns(_aggregate_to_rows(df, rows), df.columns, places)
 
 

@@ -14,6 +14,8 @@ from podiumfit.sources.workspace import materialize
 HOT_GROUP_ROWS = 100_000
 MAX_LISTED_HOT_GROUPS = 10_000
 
+_PROBES_PER_HOT_GROUP = 400
+
 # Many small pieces hash more evenly over the tasks than a few large ones.
 _SALTS_PER_HOT_SHARE = 16
 _MAX_SALTS = 100_000
@@ -27,8 +29,14 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def _hot_groups(df: DataFrame, keys: Sequence[str], hot_rows: int) -> tuple[int, DataFrame]:
-    """The largest groups above ``hot_rows``, one more than may be listed at most: how many, and their ``_rows``."""
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    """How many groups exceed ``hot_rows``, up to one more than may be listed, and the largest with their ``_rows``.
+
+    Sizes are estimates, which spares a shuffle of every key. They only choose the route that a group's
+    rows take; every row is processed either way, with the same result.
+    """
+    share = min(1.0, _PROBES_PER_HOT_GROUP / hot_rows)
+    probes = df.select(*keys).sample(share, seed=0)
+    sizes = probes.groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
     hot = sizes.where(F.col("_rows") > hot_rows).orderBy(F.desc("_rows")).limit(MAX_LISTED_HOT_GROUPS + 1).toArrow()
     return hot.num_rows, F.broadcast(df.sparkSession.createDataFrame(hot, sizes.schema))
 

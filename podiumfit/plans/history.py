@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,17 +15,11 @@ from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import read_table
 from podiumfit.tracking import comparison, saved_models
 from podiumfit.tracking.audit import find_problems
-from podiumfit.tracking.store import METRICS, MODELS, PARAMS, RUNS, RunStore
+from podiumfit.tracking.store import METRICS, MODELS, PARAMS, RUNS, RunStore, read_history
 
 _PENALTY_COLUMNS = {"regParam": "reg_param", "elasticNetParam": "elastic_net_param"}
 
 
-def _read(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
-    store = RunStore(spark, folder)
-    read = store.table if store.dataset.commits() else partial(read_table, spark, folder)
-    return [read(table) for table in tables]
-
-
 def publish_run_store(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Import runs, parameters and metrics into the run store at ``output``, and count its rows per experiment."""
     runs, params, metrics = (read_table(spark, data_dir, table) for table in (RUNS, PARAMS, METRICS))
@@ -37,7 +30,7 @@ def publish_run_store(spark: SparkSession, data_dir: str, *, output: str | None
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out every run with its hyperparameters and its latest metrics side by side."""
-    runs, params, metrics = _read(spark, data_dir, RUNS, PARAMS, METRICS)
+    runs, params, metrics = read_history(spark, data_dir, RUNS, PARAMS, METRICS)
     return comparison.side_by_side(
         runs.drop("started_at", "ended_at"),
         params,
@@ -49,7 +42,7 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_runs(spark: SparkSession, data_dir: str, *, n_runs: int = 3) -> DataFrame:
     """Pick the finished top-level runs with the lowest RMSE in each experiment, with their penalties."""
-    runs, params, metrics = _read(spark, data_dir, RUNS, PARAMS, METRICS)
+    runs, params, metrics = read_history(spark, data_dir, RUNS, PARAMS, METRICS)
     best = comparison.best_runs(runs, metrics, n_runs)
     detailed = best.join(comparison.params_per_run(params, _PENALTY_COLUMNS), "run_id", "left")
     return detailed.select("experiment_id", "place", "run_id", "run_name", "rmse", *_PENALTY_COLUMNS.values())
@@ -57,17 +50,17 @@ def top_runs(spark: SparkSession, data_dir: str, *, n_runs: int = 3) -> DataFram
 
 def best_trial_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the winning trial of every recorded search, and how close the runner-up came."""
-    return comparison.search_outcomes(*_read(spark, data_dir, RUNS, METRICS))
+    return comparison.search_outcomes(*read_history(spark, data_dir, RUNS, METRICS))
 
 
 def hyperparameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, across all recorded searches, which hyperparameter values win and how much error the others cost."""
-    return comparison.setting_effects(*_read(spark, data_dir, RUNS, PARAMS, METRICS))
+    return comparison.setting_effects(*read_history(spark, data_dir, RUNS, PARAMS, METRICS))
 
 
 def run_durations(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """Measure how long each run took, counting open runs up to the UTC time ``as_of``, by default now."""
-    return comparison.durations(*_read(spark, data_dir, RUNS), as_of)
+    return comparison.durations(*read_history(spark, data_dir, RUNS), as_of)
 
 
 def run_elapsed_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +70,12 @@ def run_elapsed_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracking_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find half-written and inconsistent runs: unregistered, orphaned, unended, or without their RMSE or model."""
-    return find_problems(*_read(spark, data_dir, RUNS, PARAMS, METRICS, MODELS))
+    return find_problems(*read_history(spark, data_dir, RUNS, PARAMS, METRICS, MODELS))
 
 
 def stored_feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per experiment how often saved models keep or drop each feature."""
-    return saved_models.feature_usage(*_read(spark, data_dir, MODELS, RUNS))
+    return saved_models.feature_usage(*read_history(spark, data_dir, MODELS, RUNS))
 
 
 def score_with_best_run(
@@ -92,7 +85,8 @@ def score_with_best_run(
 
     Only models that are finite and fit the feature columns compete. They come from ``runs_dir`` if given.
     """
-    best = saved_models.best_model(*_read(spark, runs_dir or data_dir, MODELS, RUNS, METRICS), FINISH.features)
+    models, runs, metrics = read_history(spark, runs_dir or data_dir, MODELS, RUNS, METRICS)
+    best = saved_models.best_model(models, runs, metrics, FINISH.features)
     if best is None:
         scored = inline_table(spark, [], "result_id bigint, model_id bigint, position_order int, prediction double")
     else:
@@ -103,4 +97,4 @@ def score_with_best_run(
 def rescore_stored_models(spark: SparkSession, data_dir: str, *, runs_dir: str | None = None) -> DataFrame:
     """Evaluate every usable saved model on today's results, so that models of different runs compare fairly."""
     rows = summarize(read_model_rows(spark, data_dir), FINISH).pooled()
-    return saved_models.rescore(*_read(spark, runs_dir or data_dir, MODELS), rows)
+    return saved_models.rescore(*read_history(spark, runs_dir or data_dir, MODELS), rows)

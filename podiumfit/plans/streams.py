@@ -20,6 +20,7 @@ from podiumfit.streaming.sinks import keep_current
 from podiumfit.streaming.sources import FILES_PER_BATCH, line_stream, table_stream
 from podiumfit.tracking.comparison import metric_summaries
 from podiumfit.tracking.saved_models import newest_model
+from podiumfit.tracking.store import MODELS, read_history
 
 
 def stream_clean_results(
@@ -38,10 +39,15 @@ def stream_clean_results(
 
 
 def stream_score_results(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int = FILES_PER_BATCH, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    runs_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    output: str | None = None,
 ) -> DataFrame:
     """Score results as they arrive with the newest usable saved model; without one, they wait for a later call."""
-    saved = newest_model(read_table(spark, data_dir, "run_models"), FINISH.features)
+    saved = newest_model(*read_history(spark, runs_dir or data_dir, MODELS), FINISH.features)
     if saved is None:
         return inline_table(spark, [], "result_id bigint, model_id bigint, prediction double")
     results = read_numbers(table_stream(spark, data_dir, "race_results", files_per_batch), FINISH.features)
@@ -73,10 +79,15 @@ def stream_refit_model(
 
 
 def stream_error_monitor(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int = FILES_PER_BATCH, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    runs_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep the newest usable saved model's monthly error on the feed of amended and new results."""
-    saved = newest_model(read_table(spark, data_dir, "run_models"), FINISH.features)
+    saved = newest_model(*read_history(spark, runs_dir or data_dir, MODELS), FINISH.features)
     if saved is None:
         return inline_table(spark, [], "month_start date, n_rows bigint, rmse double, mae double")
     updates = table_stream(spark, data_dir, "result_updates", files_per_batch).where(~F.col("withdrawn"))

@@ -1,6 +1,6 @@
 """Lasso, ridge and elastic-net regression.
 
 A least-squares problem depends on its rows only through their count, means and covariances. Spark
-aggregates those once per subset (:mod:`.moments`), and any number of penalties, folds and feature sets
+aggregates those once per subset (:mod:`.sums`), and any number of penalties, folds and feature sets
 are then fitted and scored without reading the rows again.
 """

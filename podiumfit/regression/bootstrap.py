@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from podiumfit.functions.names import column
 from podiumfit.operators.cleaning import complete_rows
-from podiumfit.regression.moments import Design, Moments, typical_values
+from podiumfit.regression.moments import Design, Moments
+from podiumfit.regression.sums import typical_values
 
 # The increment and the (shift, multiplier) steps of the SplitMix64 generator.
 _STREAM_STEP = 0x9E3779B97F4A7C15

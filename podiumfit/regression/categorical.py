@@ -19,7 +19,8 @@ from podiumfit.functions.names import column, quoted
 from podiumfit.operators.cleaning import complete_rows
 from podiumfit.regression import sparse
 from podiumfit.regression.model import LinearModel, Settings
-from podiumfit.regression.moments import Design, typical_values
+from podiumfit.regression.moments import Design
+from podiumfit.regression.sums import typical_values
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.workspace import materialize
 

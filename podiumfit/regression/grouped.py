@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from podiumfit.functions.names import column
 from podiumfit.operators.cleaning import complete_rows
 from podiumfit.operators.splitting import Split
 from podiumfit.regression.model import Settings
-from podiumfit.regression.moments import SUM_COLUMNS, Design, sums_per_group
+from podiumfit.regression.moments import Design
 from podiumfit.regression.solver import centre, mean_squared_error, solve
+from podiumfit.regression.sums import SUM_COLUMNS, sums_per_group
 
 
 def fit_per_group(
@@ -27,18 +29,18 @@ def fit_per_group(
     one, and executors then solve thousands of groups per Arrow batch. Columns: ``key``, ``n_train``,
     ``n_test``, ``intercept``, ``w_<feature>`` for each feature, and ``test_rmse`` (null without test rows).
     """
-    rows = complete_rows(df, design.columns).withColumn("_is_train", split.is_train())
+    rows = complete_rows(df, design.columns).withColumns({"_key": column(key), "_is_train": split.is_train()})
     is_train, moments = F.col("_is_train"), F.struct(*SUM_COLUMNS)
     groups = (
-        sums_per_group(rows, design, [key, "_is_train"])
-        .groupBy(key)
+        sums_per_group(rows, design.columns, ["_key", "_is_train"])
+        .groupBy("_key")
         .agg(
             F.first(F.when(is_train, moments), ignorenulls=True).alias("train"),
             F.first(F.when(~is_train, moments), ignorenulls=True).alias("test"),
         )
         .where(F.col("train.n_rows") >= min_train_rows)
         .select(
-            key,
+            F.col("_key").alias(key),
             F.col("train.n_rows").alias("n_train"),
             F.coalesce("test.n_rows", F.lit(0)).alias("n_test"),
             "train",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumfit.functions.names import column
+from podiumfit.functions.numbers import add_up
 from podiumfit.regression.model import LinearModel
 
 METRICS = ("rmse", "mse", "mae", "r2")
@@ -55,7 +56,7 @@ def _model_map(models: Mapping[int, LinearModel]) -> Column:
 def _apply_row_model(df: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
     coefficients = F.col("_model")
     terms = (column(name) * coefficients[index] for index, name in enumerate(_all_features(models), start=1))
-    return df.withColumn("prediction", sum(terms, coefficients[0])).drop("_model")
+    return df.withColumn("prediction", add_up([coefficients[0], *terms])).drop("_model")
 
 
 def _predict_with_each(df: DataFrame, models: Mapping[int, LinearModel], key: str) -> DataFrame:

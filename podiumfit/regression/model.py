@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from podiumfit.errors import ConfigurationError
 from podiumfit.functions.names import column
+from podiumfit.functions.numbers import add_up
 from podiumfit.operators.cleaning import require_columns
 from podiumfit.regression import solver
 from podiumfit.regression.moments import Moments
@@ -68,7 +69,7 @@ class LinearModel:
 
     def prediction(self) -> Column:
         terms = (column(name) * weight for name, weight in zip(self.features, self.weights))
-        return sum(terms, F.lit(self.intercept))
+        return add_up([F.lit(self.intercept), *terms])
 
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Append predictions, which are null where a feature is. An absent feature column is an error."""

@@ -1,31 +1,22 @@
-"""Counts, means and covariances per group: the one pass over the rows that every fit needs."""
+"""Counts, means and covariances of sets of rows, which is all that a least-squares fit needs of them."""
 
 from __future__ import annotations
 
-import statistics
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from podiumfit.errors import ConfigurationError, EmptyDataError, FitError
-from podiumfit.functions.names import column, quoted
 from podiumfit.operators.cleaning import is_complete
-from podiumfit.operators.joins import null_safe_join
 from podiumfit.regression.solver import centre
-from podiumfit.sources.workspace import materialize
+from podiumfit.regression.sums import sums_per_group
 
-SUM_COLUMNS = ("n_rows", "origin", "sums", "products")
 MAX_SUMMARY_GROUPS = 10_000
 
-# A variance that is this share of the mean square has lost six of a double's sixteen digits to cancellation.
-_MIN_SPREAD = 1e-6
 _MAX_SUM = 1e280
-_ROWS_FOR_TYPICAL_VALUES = 25
 
 
 @dataclass(frozen=True)
@@ -123,68 +114,8 @@ def summarize(df: DataFrame, design: Design, by: Column | None = None) -> Summar
         return df.sparkSession.createDataFrame(groups, sums.schema)
 
     keyed = df.withColumn("_group", F.when(is_complete(df, design.columns), F.lit(0) if by is None else by))
-    sums = sums_per_group(keyed, design, ["_group"], hold, ignore=F.col("_group").isNull())
+    sums = sums_per_group(keyed, design.columns, ["_group"], hold, ignore=F.col("_group").isNull())
     totals = {row["_group"]: row for row in sums.collect()}
     skipped = totals.pop(None, None)
     groups = {group: Moments.from_sums(design, *totals[group][1:]) for group in sorted(totals)}
     return Summary(design, groups, skipped.n_rows if skipped else 0)
-
-
-def typical_values(df: DataFrame, columns: Sequence[str]) -> list[float] | None:
-    """An ordinary value of each column of complete rows, or None without rows.
-
-    Sums of products that are measured from these do not cancel, and are exactly 0 for a constant column.
-    Which values they are affects no result beyond rounding, so the median of a few rows is enough.
-    """
-    some_rows = df.select(*map(column, columns)).take(_ROWS_FOR_TYPICAL_VALUES)
-    return [float(statistics.median_low(values)) for values in zip(*some_rows)] or None
-
-
-def sums_per_group(
-    df: DataFrame,
-    design: Design,
-    keys: Sequence[str],
-    hold: Callable[[DataFrame], DataFrame] = materialize,
-    ignore: Column | None = None,
-) -> DataFrame:
-    """The ``keys`` and :data:`SUM_COLUMNS` of every group of complete rows; ``hold`` keeps the aggregate.
-
-    Each task reduces its rows to a few dozen sums per group, so skew has no effect. Plain sums stay within
-    whole-stage code generation and are several times faster than ``covar_pop``, but they cancel where a
-    column lies very far from zero. Such groups, except those to ``ignore``, are summed once more, measured
-    from one of their own rows.
-    """
-    names = [f"_x{index}" for index in range(len(design.columns))]
-    rows = df.selectExpr(*map(quoted, keys), *(f"{quoted(old)} AS {new}" for old, new in zip(design.columns, names)))
-    integers = {name for name in names if isinstance(rows.schema[name].dataType, IntegralType)}
-    sums = hold(_sum_up(rows, keys, names, exact_when_small=integers == set(names)))
-    is_precise = ~F.col("cancels") if ignore is None else ~F.col("cancels") | ignore
-    origins = sums.where(~is_precise).select(*map(column, keys), F.col("any_row").alias("_origin"))
-    if not origins.isEmpty():
-        # Integers are shifted before they become doubles, which cannot tell long ids apart.
-        exact = {x: f"try_subtract({x}, _origin.{x})" if x in integers else "NULL" for x in names}
-        shifted = {x: F.expr(f"coalesce({exact[x]}, double({x}) - _origin.{x})") for x in names}
-        again = _sum_up(null_safe_join(rows, origins, keys).withColumns(shifted), [*keys, "_origin"], names)
-        again = again.withColumn("origin", _array(f"double(_origin.{x})" for x in names))
-        sums = sums.where(is_precise).drop("any_row").unionByName(again.drop("any_row", "_origin"))
-    return sums.select(*map(column, keys), *SUM_COLUMNS)
-
-
-def _sum_up(rows: DataFrame, keys: Sequence[str], names: Sequence[str], exact_when_small: bool = False) -> DataFrame:
-    sums = {x: f"sum(double({x}))" for x in names}
-    products = {(x, y): f"sum(double({x}) * double({y}))" for x, y in combinations_with_replacement(names, 2)}
-    cancels = " OR ".join(f"pow({sums[x]}, 2) > {1 - _MIN_SPREAD}D * count(*) * {products[x, x]}" for x in names)
-    inexact = f"array_max(products) >= {2**53}" if exact_when_small else "true"
-    totals = rows.groupBy(*map(column, keys)).agg(
-        F.count("*").alias("n_rows"),
-        _array("0D" for _ in names).alias("origin"),
-        _array(sums.values()).alias("sums"),
-        _array(products.values()).alias("products"),
-        F.expr(f"struct({', '.join(f'first({x}) AS {x}' for x in names)})").alias("any_row"),
-        F.expr(cancels).alias("cancels"),
-    )
-    return totals.withColumn("cancels", F.expr(f"cancels AND {inexact}"))
-
-
-def _array(items: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(items)})")

@@ -96,10 +96,16 @@ class Dataset:
         written = set(files.list_names(self.spark, f"{self.root}/{table}"))
         return [commit.path(table) for commit in commits if f"commit={commit.name}" in written]
 
-    def read(
-        self, table: str = MAIN_TABLE, schema: StructType | str | None = None, *, keys: Sequence[str] = ()
-    ) -> DataFrame:
-        """The table's committed rows. With ``keys``, a later commit's row replaces an earlier one's.
+    def declare_keys(self, keys: Sequence[str], table: str = MAIN_TABLE) -> None:
+        """Tell all readers that, in this table, a later commit's row replaces an earlier one with the same keys."""
+        if not self._keys(table):
+            files.create_marker(self.spark, f"{self.root}/_keys/{table}/{','.join(keys)}")
+
+    def _keys(self, table: str) -> list[str]:
+        return [key for name in files.list_names(self.spark, f"{self.root}/_keys/{table}") for key in name.split(",")]
+
+    def read(self, table: str = MAIN_TABLE, schema: StructType | str | None = None) -> DataFrame:
+        """The table's current rows.
 
         A table that was never written is empty if its ``schema`` is given, and an error otherwise.
         """
@@ -110,7 +116,7 @@ class Dataset:
             return inline_table(self.spark, [], schema)
         reader = self.spark.read.option("basePath", f"{self.root}/{table}")
         rows = (reader if schema is None else reader.schema(schema)).parquet(*paths)
-        if keys and len(paths) > 1:
+        if len(paths) > 1 and (keys := self._keys(table)):
             rows = latest_rows(rows, keys, ["commit"])
         return rows.drop("commit") if schema is None else rows.select(as_struct(schema).names)
 

@@ -53,11 +53,11 @@ def aggregate_distinct(
             arrivals = seen.read_latest(schema=batch.schema)
             changed = aggregate(arrivals)
             if target.commits():
-                stored = target.read(schema=schema, keys=groups)
+                stored = target.read(schema=schema)
                 nearby = stored.where(is_near(arrivals, key)) if key in groups else stored
                 earlier = nearby.join(changed, list(groups), "left_semi")
                 changed = changed.unionByName(earlier).groupBy(*groups).agg(*combine)
             upsert(changed, groups, target, batch_id)
 
     run_available(stream.writeStream.foreachBatch(handle), target)
-    return target.read(schema=schema, keys=groups)
+    return target.read(schema=schema)

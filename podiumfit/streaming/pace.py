@@ -27,7 +27,7 @@ def track_pace(laps: DataFrame, drivers: DataFrame, target: Dataset) -> DataFram
         return named.select(*CAR, "driver_ref", "n_laps", "best_millis", "mean_millis")
 
     combine = [
-        F.first("driver_ref").alias("driver_ref"),
+        F.max("driver_ref").alias("driver_ref"),
         F.sum("n_laps").alias("n_laps"),
         F.min("best_millis").alias("best_millis"),
         F.expr("sum(rint(mean_millis * n_laps)) / sum(n_laps)").alias("mean_millis"),

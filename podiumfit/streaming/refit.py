@@ -33,8 +33,8 @@ class LiveFit:
     """A model of the static table ``base`` as changed by a feed of whole new row versions.
 
     Per integer ``key``, the change with the greatest ``version`` counts, and removes the row if it is
-    ``deleted``. ``prepare`` turns current rows into rows with the key and the design's columns. After
-    every batch, the newest commit of ``target`` holds the coefficients.
+    ``deleted``. ``prepare`` turns current rows into rows with the key and the design's columns. The
+    coefficients are published to ``target`` after every batch.
     """
 
     base: DataFrame
@@ -51,6 +51,7 @@ class LiveFit:
         """Apply the changes that have arrived on the stream, and return the current coefficients."""
         ranges = KeyRanges.covering(self.base, self.key, self.min_range_bits)
         if not self.target.commits():
+            self.target.declare_keys(["position"])
             with self.target.commit(number=0) as commit:
                 self._publish(commit, summarize(self.prepare(self.base), self.design, ranges.number()))
         needed = changes.select(*self.base.columns, *self.version, self.deleted)

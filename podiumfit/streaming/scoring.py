@@ -13,23 +13,22 @@ from podiumfit.streaming.distinct import aggregate_distinct
 from podiumfit.streaming.sinks import run_available
 from podiumfit.tracking.saved_models import SavedModel
 
-SCORED = "scored"
-SET_ASIDE = "set_aside"
+SCORED, INELIGIBLE, UNREADABLE = "scored", "ineligible", "unreadable_feature"
 
 
 def score_arrivals(rows: DataFrame, saved: SavedModel, key: str, eligible: Column, target: Dataset) -> DataFrame:
     """Append a row to ``<target>/scores`` for every arrival, and return that table.
 
-    It is partitioned by ``outcome``. Rows that are ``eligible`` and have all features are ``scored``;
-    the keys of the others are ``set_aside`` without a prediction. Spark's file sink logs each batch's
-    files, so nothing is scored twice.
+    It is partitioned by ``outcome``. Rows that are ``eligible`` and have all features are ``scored``. The
+    keys of the others are set aside, without a prediction, as ``ineligible`` or ``unreadable_feature``.
+    Spark's file sink logs each batch's files, so nothing is scored twice.
     """
     can_score = eligible & is_complete(rows, saved.model.features)
     scores = saved.predict(rows).select(
         key,
         "model_id",
         F.when(can_score, F.col("prediction")).alias("prediction"),
-        F.when(can_score, SCORED).otherwise(SET_ASIDE).alias("outcome"),
+        F.when(can_score, SCORED).when(eligible, UNREADABLE).otherwise(INELIGIBLE).alias("outcome"),
     )
     path = f"{target.root}/scores"
     run_available(scores.writeStream.format("parquet").partitionBy("outcome").option("path", path), target)

@@ -42,9 +42,10 @@ def run_available(writer: DataStreamWriter, target: Dataset) -> None:
 
 def upsert(rows: DataFrame, keys: Sequence[str], target: Dataset, number: int) -> None:
     """Commit new versions of some keys. Only they are written, except when it is time to compact the table."""
+    target.declare_keys(keys)
     compact = len(target.commits()) >= MAX_LIVE_COMMITS
     if compact:
-        stored = target.read(schema=rows.schema, keys=keys).withColumn("_is_new", F.lit(False))
+        stored = target.read(schema=rows.schema).withColumn("_is_new", F.lit(False))
         versions = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
         rows = latest_rows(versions, keys, ["_is_new"]).drop("_is_new")
     with target.commit(replace=compact, number=number) as commit:
@@ -62,4 +63,4 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], target: Dataset) ->
             batch.write.format("noop").mode("append").save()
 
     run_available(aggregate.writeStream.outputMode("update").foreachBatch(handle), target)
-    return target.read(schema=aggregate.schema, keys=keys)
+    return target.read(schema=aggregate.schema)

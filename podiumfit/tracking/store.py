@@ -16,7 +16,7 @@ from podiumfit.sources import files
 from podiumfit.sources.csv import read_lossless_csv, write_lossless_csv
 from podiumfit.sources.datasets import Dataset
 from podiumfit.sources.inline import inline_table
-from podiumfit.sources.tables import TABLES, ddl
+from podiumfit.sources.tables import TABLES, ddl, read_table
 from podiumfit.tracking.comparison import side_by_side
 from podiumfit.tracking.runs import Launch, Run, utc_now
 
@@ -37,7 +37,7 @@ class RunStore:
 
     def table(self, name: str) -> DataFrame:
         """One of the four tables. A run that was imported in several states shows in its last."""
-        return self.dataset.read(name, _SCHEMAS[name], keys=[_EXPERIMENT, "run_id"] if name == RUNS else [])
+        return self.dataset.read(name, _SCHEMAS[name])
 
     def set_aside(self, name: str) -> DataFrame:
         """The imported rows of a table that still wait for their run to be registered."""
@@ -95,6 +95,7 @@ class RunStore:
         is_first_import = not self.dataset.commits()
         experiments = runs.select("run_id", _EXPERIMENT)
         if not is_first_import:
+            self.dataset.declare_keys([_EXPERIMENT, "run_id"], RUNS)
             earlier = self.table(RUNS).select("run_id", _EXPERIMENT)
             experiments = experiments.union(earlier.join(experiments, "run_id", "left_anti"))
             logged = {name: rows.unionByName(self.set_aside(name)) for name, rows in logged.items()}
@@ -120,6 +121,13 @@ class RunStore:
         return reduce(lambda left, right: left.join(right, _EXPERIMENT, "left"), counts).fillna(0)
 
 
+def read_history(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
+    """Tracking tables from a folder that is either a run store or holds them as plain tables."""
+    store = RunStore(spark, folder)
+    is_store = bool(store.dataset.commits())
+    return [store.table(table) if is_store else read_table(spark, folder, table) for table in tables]
+
+
 def _spread(rows: DataFrame) -> DataFrame:
     """Even ranges, in which a small experiment makes one file and a dominant experiment or run many."""
     order = [_EXPERIMENT, "run_id", F.xxhash64(*rows.columns)]

@@ -15,9 +15,10 @@ def _stop_at_marker(within: str, create: bool):
     create_marker = files.create_marker
 
     def interrupted(spark, path):
-        if within not in path or create:
+        stops = "/_commits/" in path and within in path
+        if create or not stops:
             create_marker(spark, path)
-        if within in path:
+        if stops:
             raise Stopped("stopped by the test")
 
     with mock.patch.object(files, "create_marker", interrupted):

@@ -123,6 +123,11 @@ def test_description_equals_sparks_own(spark, skewed_rows):
     assert_rows(describe_columns(numbers), round_columns(numbers.describe(), numbers.columns, 4).collect())
 
 
+def test_spread_of_long_ids_is_exact(spark):
+    ids = inline_table(spark, [(2**62 + 1, -(2**63)), (2**62 + 2, 0), (2**62 + 3, 2**63 - 1)], "a bigint, b bigint")
+    assert_rows(describe_columns(ids).where("summary = 'stddev'"), [("stddev", 1.0, 2.0**63)])
+
+
 def test_profiles_of_columns_with_one_value_or_none(spark):
     sparse = inline_table(spark, [(2**62 + 1, None), (None, None)], "one bigint, none int")
     described = [("count", 1.0, 0.0), ("stddev", None, None)]

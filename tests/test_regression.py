@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import PipelineModel
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from podiumfit.errors import ConfigurationError, EmptyDataError, FitError, MissingInputError
 from podiumfit.operators.splitting import Split
+from podiumfit.regression import sums
 from podiumfit.regression.bootstrap import resampled_moments
 from podiumfit.regression.categorical import fit_categorical, fit_ratings
 from podiumfit.regression.grouped import fit_per_group
@@ -23,6 +25,7 @@ from podiumfit.regression.model import EVEN_MIX, LASSO, RIDGE, LinearModel, Sett
 from podiumfit.regression.moments import MAX_SUMMARY_GROUPS, Design, summarize
 from podiumfit.regression.tuning import Holdout, cross_validate, grid
 from podiumfit.sources.inline import inline_table
+from podiumfit.sources.workspace import materialize
 from tests.support import brute_force
 from tests.support.compare import assert_rows, spark_jobs
 
@@ -43,6 +46,22 @@ def df(spark, frame):
     return spark.createDataFrame(frame)
 
 
+@pytest.fixture(params=["in SQL", "as matrices"])
+def either_way_of_summing(request, monkeypatch):
+    if request.param == "as matrices":
+        monkeypatch.setattr(sums, "MAX_COLUMNS_IN_SQL", 0)
+
+
+def test_hundreds_of_features_from_a_file(spark):
+    x = np.random.default_rng(4).normal(size=(900, 200))
+    design = Design("y", tuple(f"x{index}" for index in range(200)))
+    wide = materialize(spark.createDataFrame(pa.table([*x.T, 5 + x @ np.arange(200)], names=design.columns)))
+    model = fit(summarize(wide, design).pooled(), Settings())
+    assert (model.intercept, *model.weights) == pytest.approx([5, *range(200)], abs=1e-8)
+    assert evaluate(model.predict(wide), "y").first().rmse < 1e-8
+
+
+@pytest.mark.usefixtures("either_way_of_summing")
 def test_moments_per_group_skip_and_count_unusable_rows(spark, frame):
     flawed = [(None, 1.0, 1, 1.0, 0), (1, math.nan, 1, 1.0, 0), (1, 1.0, 1, -math.inf, 0), (1, 1.0, 1, 1.0, None)]
     rows = [*frame[[*DESIGN.columns, "slot"]].itertuples(index=False), *flawed]
@@ -54,12 +73,14 @@ def test_moments_per_group_skip_and_count_unusable_rows(spark, frame):
 
 
 @pytest.mark.parametrize("offset", [10**6, 10**12, -(2**63), 2**63 - 1000])
+@pytest.mark.usefixtures("either_way_of_summing")
 def test_covariances_survive_any_offset(df, offset):
     plain = summarize(df, DESIGN).pooled()
     shifted = summarize(df.withColumn("c", F.col("c") + offset), DESIGN).pooled()
     assert shifted.cov == pytest.approx(plain.cov, rel=1e-9)
 
 
+@pytest.mark.usefixtures("either_way_of_summing")
 def test_constant_feature_weighs_exactly_nothing(df):
     moments = summarize(df.withColumn("b", F.lit(0.1)), DESIGN, F.col("slot")).pooled()
     assert not moments.cov[1].any() and fit(moments, RIDGE).weights[1] == 0
@@ -150,6 +171,7 @@ def test_strict_assembly_fails_on_a_null_feature(spark):
         assemble(rows, ["b", "a"], strict=True).count()
 
 
+@pytest.mark.usefixtures("either_way_of_summing")
 def test_group_models_are_independent_and_small_groups_are_left_out(spark, frame):
     rows = frame.assign(team=np.where(frame.id < 5, "tiny", frame.team))
     rows.loc[rows.team == "x", "c"] += 10**10

@@ -53,7 +53,8 @@ def test_later_commits_win_by_key(spark, tmp_path):
         with dataset.commit() as commit:
             commit.write({"data": inline_table(spark, rows, "id int, text string")})
     assert dataset.read().count() == 3
-    assert_rows(dataset.read(keys=["id"]), [(1, "new"), (2, "kept")])
+    dataset.declare_keys(["id"])
+    assert_rows(load(spark, str(tmp_path)), [(1, "new"), (2, "kept")])
 
 
 def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):

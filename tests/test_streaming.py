@@ -64,6 +64,7 @@ def test_kept_tables_survive_stops(spark, awkward_dir, tmp_path, job, table, sql
     deliver = table_in_parts(awkward_dir, tmp_path, table, static=["drivers", "run_models"])
     final = run_with_stops(partial(job, spark, str(tmp_path), output=str(tmp_path / "out")), deliver)
     assert_rows(final, run_sql(awkward_dir, sql))
+    assert_rows(Dataset(spark, str(tmp_path / "out")).read(), final.collect())
     assert spark.conf.getAll == settings and not spark.streams.active
 
 
