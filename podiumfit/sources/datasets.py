@@ -18,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from podiumfit.errors import MissingInputError
+from podiumfit.errors import ConfigurationError, MissingInputError
 from podiumfit.operators.merging import latest_rows
 from podiumfit.sources import files
 from podiumfit.sources.inline import as_struct, inline_table
@@ -84,11 +84,19 @@ class Dataset:
 
     @contextmanager
     def commit(self, *, replace: bool = False, number: int | None = None) -> Iterator[Commit]:
-        """Open a commit, and make it visible if the block ends without an error."""
-        number = self.latest_number() + 1 if number is None else number
-        name = f"{number:010d}-{'replace' if replace else 'append'}-{uuid.uuid4().hex[:12]}"
-        yield Commit(self.root, name)
-        files.create_marker(self.spark, f"{self.root}/_commits/{name}")
+        """Open a commit, and make it visible if the block ends without an error.
+
+        One that is to ``replace`` must rewrite every table, so that a mistaken path hides no other job's work.
+        """
+        latest = self.latest_number()
+        number = latest + 1 if number is None else number
+        commit = Commit(self.root, f"{number:010d}-{'replace' if replace else 'append'}-{uuid.uuid4().hex[:12]}")
+        yield commit
+        if replace and latest >= 0:
+            for table in files.list_names(self.spark, self.root):
+                if self.paths(table) and not files.exists(self.spark, commit.path(table)):
+                    raise ConfigurationError(f"{self.root} holds the table '{table}' of another job.")
+        files.create_marker(self.spark, f"{self.root}/_commits/{commit.name}")
 
     def paths(self, table: str = MAIN_TABLE) -> list[str]:
         """The folders that hold the table's current files."""

@@ -56,7 +56,7 @@ class LiveFit:
                 self._publish(commit, summarize(self.prepare(self.base), self.design, ranges.number()))
         needed = changes.select(*self.base.columns, *self.version, self.deleted)
         writer = needed.writeStream.foreachBatch(lambda batch, batch_id: self._apply(batch, batch_id + 1, ranges))
-        run_available(writer, self.target)
+        run_available(writer, self.target, first_commit=1)
         self._stored_summary().pooled().require_rows("training set")
         return self.target.read_latest(schema=COEFFICIENT_SCHEMA)
 

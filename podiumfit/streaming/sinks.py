@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from podiumfit.errors import ConfigurationError
 from podiumfit.operators.merging import latest_rows
+from podiumfit.sources import files
 from podiumfit.sources.datasets import MAIN_TABLE, Dataset
 
 # Readers merge at most this many commits; the next batch folds them into one.
@@ -23,14 +25,20 @@ _STATE_DEFAULTS = {
 }
 
 
-def run_available(writer: DataStreamWriter, target: Dataset) -> None:
-    """Process all that has arrived, with the checkpoint beside the output and the session left as it was."""
-    conf = target.spark.conf
+def run_available(writer: DataStreamWriter, target: Dataset, first_commit: int = 0) -> None:
+    """Process all that has arrived, with the checkpoint beside the output and the session left as it was.
+
+    Batches number their commits from ``first_commit``. Without its checkpoint a stream would count from
+    there again and mistake new batches for replays, so that is refused.
+    """
+    conf, checkpoint = target.spark.conf, f"{target.root}/_checkpoint"
+    if target.latest_number() >= first_commit and not files.exists(target.spark, checkpoint):
+        raise ConfigurationError(f"{target.root} holds data but no stream checkpoint; choose a new output.")
     defaults = {key: value for key, value in _STATE_DEFAULTS.items() if conf.get(key, None) is None}
     try:
         for key, value in defaults.items():
             conf.set(key, value)
-        query = writer.option("checkpointLocation", f"{target.root}/_checkpoint").trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
         for key in defaults:
             conf.unset(key)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from podiumfit.sources.deliveries import with_origin
 from podiumfit.sources.tables import TABLES, ddl, table_path
@@ -10,7 +11,7 @@ from podiumfit.sources.tables import TABLES, ddl, table_path
 FILES_PER_BATCH = 1000
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None):
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
 

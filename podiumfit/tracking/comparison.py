@@ -124,21 +124,18 @@ def setting_effects(runs: DataFrame, params: DataFrame, metrics: DataFrame) -> D
     trials = _trials(runs.where(is_finished()), metrics).dropna(subset="rmse")
     lowest = trials.groupBy("search_run_id").agg(F.min("rmse").alias("lowest"))
     children = runs.where(~is_top_level()).select(F.col("parent_run_id").alias("search_run_id"))
-    key, text = F.col("param_key"), F.trim("param_value")
+    keys = ["regParam", "elasticNetParam", "fitIntercept"]
+    configured = trials.join(params_per_run(params, dict(zip(keys, keys))), "run_id")
+    text, excess = F.trim("param_value"), F.col("rmse") - F.col("lowest")
     flag = F.when(text.rlike(r"(?i)\Atrue\z"), "1").when(text.rlike(r"(?i)\Afalse\z"), "0")
-    settings = (
-        params.where(key.isin("regParam", "elasticNetParam", "fitIntercept"))
-        .select("run_id", "param_key", F.when(key == "fitIntercept", flag).otherwise(text).alias("number"))
-        .distinct()
-    )
-    excess = F.col("rmse") - F.col("lowest")
+    number = F.when(F.col("param_key") == "fitIntercept", flag).otherwise(text)
     per_spelling = (
-        salted_lookups(trials, ["search_run_id"], [lowest], row_id="run_id", sizes_from=children)
-        .join(settings, "run_id")
-        .groupBy("param_key", "number")
+        salted_lookups(configured, ["search_run_id"], [lowest], row_id="run_id", sizes_from=children)
+        .unpivot(["rmse", "lowest"], keys, "param_key", "param_value")
+        .groupBy("param_key", "param_value")
         .agg(F.count("*").alias("n_trials"), F.count_if(excess == 0).alias("n_wins"), F.sum(excess).alias("excess"))
     )
-    setting = unsigned_decimal(F.col("number"), _SETTING_DIGITS, _SETTING_PLACES)
+    setting = unsigned_decimal(number, _SETTING_DIGITS, _SETTING_PLACES)
     return (
         per_spelling.groupBy("param_key", setting.alias("setting"))
         .agg(

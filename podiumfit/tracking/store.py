@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from podiumfit.errors import MissingInputError
 from podiumfit.operators.merging import unseen_rows
@@ -79,7 +80,7 @@ class RunStore:
         features = tuple(entry.feature for entry in saved.weights)
         return LinearModel(features, tuple(entry.coefficient for entry in saved.weights), saved.intercept)
 
-    def read_artifact(self, run_id: str, name: str, schema=None) -> DataFrame:
+    def read_artifact(self, run_id: str, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A run's CSV artifact; all text unless a ``schema`` is given."""
         for folder in reversed(self.dataset.paths(_ARTIFACTS)):
             if files.exists(self.spark, f"{folder}/{run_id}/{name}"):

@@ -37,6 +37,14 @@ def test_publishing_replaces_but_a_stopped_job_changes_nothing(spark, tmp_path):
     assert (load(spark, path).count(), first.count()) == (5, 3)
 
 
+def test_publishing_into_another_jobs_output_is_refused(spark, tmp_path):
+    export_table(spark.range(3), str(tmp_path))
+    assert export_table(spark.range(2), str(tmp_path)).count() == 2
+    with pytest.raises(ConfigurationError, match="another job"):
+        publish(spark.range(1), str(tmp_path))
+    assert Dataset(spark, str(tmp_path)).read("parquet").count() == 2
+
+
 def test_tables_of_a_commit_appear_together(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path))
     failing = spark.range(1).where(F.assert_true(F.col("id") > 0, "lost an executor").isNull())

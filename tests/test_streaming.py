@@ -5,12 +5,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from podiumfit.errors import ConfigurationError
 from podiumfit.plans import streams, streams_sql
 from podiumfit.plans.ingestion_sql import MERGED_RESULTS_SQL
 from podiumfit.racing.results import FINISH, clean_results
 from podiumfit.regression.model import EVEN_MIX, LEAST_SQUARES
 from podiumfit.regression.moments import Design
-from podiumfit.sources.datasets import Dataset
+from podiumfit.sources.datasets import Dataset, publish
 from podiumfit.sources.deliveries import QUARANTINE
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import read_table
@@ -68,6 +69,12 @@ def test_kept_tables_survive_stops(spark, awkward_dir, tmp_path, job, table, sql
     assert spark.conf.getAll == settings and not spark.streams.active
 
 
+def test_output_without_its_checkpoint_is_refused(spark, awkward_dir, tmp_path):
+    publish(spark.range(1), str(tmp_path))
+    with pytest.raises(ConfigurationError, match="no stream checkpoint"):
+        streams.stream_latest_metrics(spark, awkward_dir, output=str(tmp_path))
+
+
 def test_arriving_csv_files_are_cleaned_once(spark, awkward_dir, tmp_path):
     lines, inbox, output = read_rows(awkward_dir, "result_csv_lines"), str(tmp_path / "in"), str(tmp_path / "out")
     names = sorted({line["file_name"] for line in lines}, key=lambda name: name != "main.csv")
