@@ -180,7 +180,7 @@ def fit_wide_categorical(
     model = fit_categorical(rows.where(BY_RESULT.is_train()), design, categorical, settings)
     publish(model.coefficients.where(F.col("coefficient") != 0), output)
     scored = model.predict(complete_rows(rows, [*design.columns, *categorical])).withColumn("subset", BY_RESULT.label())
-    n_predictors = F.lit(model.coefficients.count()).cast("bigint").alias("n_predictors")
+    n_predictors = F.lit(model.n_predictors).cast("bigint").alias("n_predictors")
     errors = evaluate(scored, design.label, ["subset"], ["n_rows", "rmse", "mae"])
     return errors.select("subset", "n_rows", n_predictors, "rmse", "mae")
 

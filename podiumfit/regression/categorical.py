@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumfit.errors import ConfigurationError, EmptyDataError
@@ -63,44 +63,64 @@ class _Cells:
     """Sums of the numbers and of their products, for each combination of categories that occurs."""
 
     def __init__(self, rows: DataFrame, origin: Mapping[str, float], categorical: Sequence[str]):
+        *self._numeric, self._label = origin
+        self._categorical = categorical
         factors = {name: f"(double({quoted(name)}) - {value!r}D)" for name, value in origin.items()} | {None: "1D"}
         self._names = {pair: f"_sum{index}" for index, pair in enumerate(combinations_with_replacement(factors, 2))}
-        self._numbers = set(origin)
         sums = [F.expr(f"sum({factors[a]} * {factors[b]}) AS {name}") for (a, b), name in self._names.items()]
-        self.table = materialize(rows.groupBy(*map(column, categorical)).agg(*sums))
+        self._table = materialize(rows.groupBy(*map(column, categorical)).agg(*sums))
 
-    def total(self, first: str | None = None, second: str | None = None) -> str:
+    def _total(self, first: str | None = None, second: str | None = None) -> str:
         """The column that sums the product of up to two columns. An indicator is 1 throughout its cell."""
-        a, b = (name if name in self._numbers else None for name in (first, second))
+        a, b = (None if name in self._categorical else name for name in (first, second))
         return self._names.get((a, b)) or self._names[b, a]
 
+    def _term(self, name: str) -> str:
+        index = [*self._numeric, *self._categorical].index(name)
+        return f"'{index}'" if name in self._numeric else f"concat('{index}=', {quoted(name)})"
+
+    def label_sums(self) -> tuple[float, float, float]:
+        """The number of rows, and the sums of the label and of its square."""
+        return tuple(self._table.agg(*(F.sum(self._total(*[self._label] * power)) for power in range(3))).first())
+
+    def margins(self) -> DataFrame:
+        """Per ``term``: ``n_rows``, and its sums ``plain``, ``squared``, ``with_label`` and ``with<i>`` each number."""
+        partners = {"plain": None, "with_label": self._label} | {f"with{i}": x for i, x in enumerate(self._numeric)}
+        totals = ["n_rows", "squared", *partners]
+        entries = [
+            [self._term(name), self._total(), *(self._total(name, other) for other in (name, *partners.values()))]
+            for name in (*self._numeric, *self._categorical)
+        ]
+        stacked = _stack(self._table, ["term", *totals], entries)
+        return stacked.groupBy("term").agg(*(F.sum(name).alias(name) for name in totals))
+
+    def links(self, margins: DataFrame) -> DataFrame:
+        """Summed products: of a number with every later term, and of categories that share a cell."""
+        links = inline_table(margins.sparkSession, [], "term string, other string, product double")
+        if with_numbers := [["term", f"'{i}'", f"with{i}"] for i in range(len(self._numeric))]:
+            is_later = "int(substring_index(term, '=', 1)) > int(other)"
+            links = links.union(_stack(margins, links.columns, with_numbers).where(is_later))
+        if pairs := [[self._term(a), self._term(b), self._total()] for a, b in combinations(self._categorical, 2)]:
+            links = links.union(_stack(self._table, links.columns, pairs).groupBy("term", "other").sum("product"))
+        return links
+
 
 def _normal_equations(
     df: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str]
 ) -> _NormalEquations | None:
     """Aggregate the complete rows of ``df``; None if there are none."""
-    numbers, columns = [*numeric, label], [*numeric, *categorical]
+    numbers = [*numeric, label]
     rows = complete_rows(df, [*numbers, *categorical])
     typical = typical_values(rows, numbers)
     if typical is None:
         return None
     origin = dict(zip(numbers, typical))
     cells = _Cells(rows, origin, categorical)
-    overall = (F.sum(cells.total(*factors)) for factors in ([], [label], [label, label]))
-    n_rows, label_sum, label_squares = cells.table.agg(*overall).first()
+    n_rows, label_sum, label_squares = cells.label_sums()
     label_mean = label_sum / n_rows
     label_std = math.sqrt(max(label_squares / n_rows - label_mean**2, 0))
 
-    term = {name: f"'{i}'" if name in numeric else f"concat('{i}=', {quoted(name)})" for i, name in enumerate(columns)}
-    partners = {"plain": None, "with_label": label} | {f"with{i}": name for i, name in enumerate(numeric)}
-    totals = ["n_rows", "squared", *partners]
-    entries = [
-        [term[name], cells.total(), *(cells.total(name, other) for other in (name, *partners.values()))]
-        for name in columns
-    ]
-    stacked = _stack(cells.table, ["term", *totals], entries)
-    margins = materialize(stacked.groupBy("term").agg(*(F.sum(name).alias(name) for name in totals)))
-    mean = F.col("plain") / n_rows
+    margins, mean = materialize(cells.margins()), F.col("plain") / n_rows
     terms = margins.select(
         "term",
         F.col("n_rows").cast("bigint"),
@@ -108,16 +128,8 @@ def _normal_equations(
         F.greatest(F.col("squared") / n_rows - mean * mean, F.lit(0.0)).alias("variance"),
         (F.col("with_label") / n_rows - mean * label_mean).alias("target"),
     )
-
-    # A number occurs with every later term, and a category with those that share a cell with it.
-    links = inline_table(df.sparkSession, [], "term string, other string, product double")
-    if numeric:
-        with_numbers = _stack(margins, links.columns, [["term", f"'{i}'", f"with{i}"] for i in range(len(numeric))])
-        links = links.union(with_numbers.where("int(substring_index(term, '=', 1)) > int(other)"))
-    if pairs := [[term[a], term[b], cells.total()] for a, b in combinations(categorical, 2)]:
-        links = links.union(_stack(cells.table, links.columns, pairs).groupBy("term", "other").sum("product"))
-    links = materialize(links.withColumn("product", F.col("product") / n_rows))
-    return _NormalEquations(columns, origin, int(n_rows), label_mean, label_std, terms, links)
+    links = materialize(cells.links(margins).withColumn("product", F.col("product") / n_rows))
+    return _NormalEquations([*numeric, *categorical], origin, int(n_rows), label_mean, label_std, terms, links)
 
 
 @dataclass(frozen=True)
@@ -130,10 +142,11 @@ class CategoricalModel:
     numeric: LinearModel
     categorical: tuple[str, ...]
     coefficients: DataFrame
+    n_predictors: int
 
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Append predictions; a category that training never saw contributes nothing."""
-        prediction: Column = self.numeric.prediction()
+        prediction = self.numeric.prediction()
         for index, name in enumerate(self.categorical):
             effects = self.coefficients.where((F.col("column_name") == name) & (F.col("coefficient") != 0)).select(
                 F.col("category").try_cast(df.schema[name].dataType).alias(name),
@@ -175,12 +188,13 @@ def fit_categorical(
     )
     solved = equations.solve(penalised, tolerance, max_in_memory_rows)
     weight = F.col("weight")
-    numeric_weights = [F.sum(F.when(F.col("column_name") == name, weight)) for name in design.features]
-    mean_effect, *weights = solved.agg(F.sum(weight * F.col("mean")), *numeric_weights).first()
+    of_features = [F.sum(F.when(F.col("column_name") == name, weight)) for name in design.features]
+    n_predictors, mean_effect, *weights = solved.agg(F.count("*"), F.sum(weight * F.col("mean")), *of_features).first()
     at_origin = sum(value * equations.origin[name] for name, value in zip(design.features, weights))
     intercept = equations.origin[design.label] + equations.label_mean - mean_effect - at_origin
     coefficients = solved.select("column_name", "category", weight.alias("coefficient"))
-    return CategoricalModel(LinearModel(design.features, tuple(weights), intercept), tuple(categorical), coefficients)
+    numeric = LinearModel(design.features, tuple(weights), intercept)
+    return CategoricalModel(numeric, tuple(categorical), coefficients, n_predictors)
 
 
 def fit_ratings(

@@ -10,6 +10,7 @@ where ``k`` is 1, or each feature's population standard deviation under ``standa
 
 from __future__ import annotations
 
+import itertools
 import sys
 
 import numpy as np
@@ -18,8 +19,12 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The largest ratio of squared mean to variance at which plain sums may be used: it costs six digits of sixteen.
+MAX_CANCELLATION = 1e6
+
+_SUM_NOISE = 4e-15
 _GRADIENT_NOISE = 1e-12
-_FLAT_CURVATURE = 1e-14
+_MIN_CURVATURE = 1e-13
 _SPLITTER = 2.0**27 + 1
 
 
@@ -64,6 +69,7 @@ def solve(
     ridge = strength * (1 - mix)
     l1 = np.where((label_std == 0) & (ridge * unit > 0), np.inf, strength * mix * unit)
     l2 = ridge * unit**2 / np.where(label_std > 0, label_std, 1.0)
+    l2 += _collinearity_guard(mean, cov, std) * feature_std**2
 
     # Without an intercept, the mean error joins the weights as a last unknown. Adding the outer product
     # of the means to the covariances would say the same, but drown them when the means are large.
@@ -82,51 +88,48 @@ def solve(
     return np.where(centred[:, 0], mean[:, -1] - (weights * mean[:, :-1]).sum(axis=1), 0.0), weights
 
 
+def _collinearity_guard(mean: np.ndarray, cov: np.ndarray, std: np.ndarray) -> np.ndarray:
+    """The share of each feature's variance to add to it so that the objective has a single minimum.
+
+    It is 0 unless the features are collinear to within the rounding errors of their covariances, and then
+    as large as those errors. They grow with a column's distance from zero and show as negative eigenvalues.
+    """
+    unit, identity = np.where(std > 0, std, np.inf), np.eye(std.shape[1])
+    correlation = np.where(identity, 1.0, cov / unit[:, :, None] / unit[:, None, :])
+    noise = _MIN_CURVATURE + _SUM_NOISE * np.minimum((mean / unit) ** 2, MAX_CANCELLATION)
+    noise -= 2 * np.minimum(np.linalg.eigvalsh(correlation)[:, :1], 0)
+    beyond_noise = (correlation - noise[:, :, None] * identity)[:, :-1, :-1]
+    return np.where(np.linalg.eigvalsh(beyond_noise)[:, :1] < 0, noise[:, :-1], 0.0)
+
+
+def _solve_active(system: np.ndarray, active: np.ndarray, right_side: np.ndarray) -> np.ndarray:
+    matrices = np.where(active[:, :, None] & active[:, None, :], system, np.eye(active.shape[1]))
+    return np.linalg.solve(matrices, np.where(active, right_side, 0.0)[:, :, None])[:, :, 0]
+
+
 def _active_set(system: np.ndarray, target: np.ndarray, l1: np.ndarray) -> np.ndarray:
     """The active-set method of Osborne, Presnell and Turlach (2000); the last unknown is always active.
 
-    A problem at the optimum of its active weights lets in the weight that most violates optimality. Each
-    move stops early where a penalised weight reaches zero, and that weight leaves. The method ends after
-    finitely many moves with exact zeros, and never activates a set of collinear features.
+    Each move heads for the optimum of the active weights. If a penalised weight reaches zero on the way,
+    it leaves; otherwise the weight that most violates optimality enters. This ends with exact zeros.
     """
-    problems, width = np.arange(len(target)), target.shape[1]
-    active, redundant = np.zeros((2, *target.shape), bool)
-    active[:, -1] = True
-    sign = np.zeros_like(target)
-
-    def solve_active(right_side: np.ndarray) -> np.ndarray:
-        matrices = np.where(active[:, :, None] & active[:, None, :], system, np.eye(width))
-        return np.linalg.solve(matrices, np.where(active, right_side, 0.0)[:, :, None])[:, :, 0]
-
-    point = np.zeros_like(target)
-    settled = np.ones(len(target), bool)
-    for _ in range(50 * width):
-        optimum = solve_active(target - np.where(active, l1, 0.0) * sign)
-        point = np.where(settled[:, None], optimum, point)
+    width = target.shape[1]
+    point, sign = np.zeros((2, *target.shape))
+    active = np.broadcast_to(np.arange(width) == width - 1, target.shape)
+    for n_moves in itertools.count():
+        optimum = _solve_active(system, active, target - np.where(active, l1, 0.0) * sign)
+        crosses = active & (l1 > 0) & (optimum * sign < 0)
+        to_zero = np.divide(np.abs(point), np.abs(point) + np.abs(optimum), out=np.ones_like(point), where=crosses)
+        step = to_zero.min(axis=1, keepdims=True)
+        leaving, arrived = crosses & (to_zero == step), ~crosses.any(axis=1, keepdims=True)
+        point = np.where(arrived, optimum, np.where(leaving, 0.0, point + step * (optimum - point)))
+
         terms = system * point[:, None, :]
         pull = target - terms.sum(axis=2)
-        noise = _GRADIENT_NOISE * (np.abs(target) + np.abs(terms).sum(axis=2))
-        excess = np.where(active | redundant | (np.abs(pull) <= l1 + noise), 0.0, np.abs(pull) - l1)
-        entering = (np.arange(width) == excess.argmax(axis=1)[:, None]) & (excess > 0) & settled[:, None]
-        grows = entering.any(axis=1)
-        if settled.all() and not grows.any():
+        # A problem that takes far more moves than it has weights is cycling on noise, so its margin grows.
+        noise = _GRADIENT_NOISE * 10.0 ** (n_moves // (6 * width)) * (np.abs(target) + np.abs(terms).sum(axis=2))
+        excess = np.where(arrived & ~active & (np.abs(pull) > l1 + noise), np.abs(pull) - l1, 0.0)
+        entering = (np.arange(width) == excess.argmax(axis=1, keepdims=True)) & (excess > 0)
+        if not (entering | leaving).any():
             return point
-
-        push = np.where(entering, np.sign(pull), 0.0)
-        reaction = (system * push[:, None, :]).sum(axis=2)
-        direction = np.where(grows[:, None], push - solve_active(reaction), optimum - point)
-        curvature = (reaction * direction).sum(axis=1)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            full_step = np.where(curvature > _FLAT_CURVATURE, excess.max(axis=1) / curvature, np.inf)
-            to_zero = np.where(active & (l1 > 0) & (direction * sign < 0), np.abs(point / direction), np.inf)
-        full_step = np.where(grows, full_step, 1.0)
-        step = np.minimum(full_step, to_zero.min(axis=1))
-        moves = np.isfinite(step)
-        settled = ~moves | (full_step < to_zero.min(axis=1))
-
-        point = point + np.where(moves, step, 0.0)[:, None] * direction
-        redundant |= entering & ~moves[:, None]
-        active |= entering & moves[:, None]
-        active[problems, to_zero.argmin(axis=1)] &= settled
-        point, sign = np.where(active, point, 0.0), np.where(active, sign + push, 0.0)
-    raise ArithmeticError("The active-set method did not settle.")
+        active, sign = (active | entering) & ~leaving, np.where(entering, np.sign(pull), sign)

@@ -14,6 +14,7 @@ small takes the same steps on arrays instead, which saves scheduling hundreds of
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Iterator
 from itertools import islice
@@ -28,9 +29,12 @@ from pyspark.sql import functions as F
 from podiumfit.errors import FitError
 from podiumfit.sources.workspace import IterationStore
 
+logger = logging.getLogger(__name__)
+
 # About 300 MB of terms and links.
 MAX_IN_MEMORY_ROWS = 8_000_000
 
+_SLACK_IF_SLOW = 10_000
 _REMEMBERED_OBJECTIVES = 20
 _REMEMBERED_STEP_SIZES = 3
 _SUFFICIENT_DECREASE = 1e-4
@@ -173,12 +177,15 @@ def minimize(
     """``terms`` with the optimal ``weight`` of each. ``H`` must be positive definite.
 
     It stops once the moves that would each be best for one weight alone would together shift predictions
-    by no more than ``tolerance``, as a root mean square. Both tables are read often, so pass written ones.
+    by no more than ``tolerance``, as a root mean square. If ``max_steps`` do not get there, it warns and
+    settles for ten thousand times that. Both tables are read often, so pass written ones.
     """
     sizes = terms.select("l1").union(links.select(F.lit(0.0)))
     n_rows, largest_l1 = sizes.agg(F.count("*"), F.max("l1")).first()
     iteration = _Arrays(terms, links) if n_rows <= max_in_memory_rows else _Tables(terms, links)
     steps = _spectral_steps(iteration) if largest_l1 > 0 else _conjugate_steps(iteration)
-    if not any(residual <= tolerance**2 for residual in islice(steps, max_steps)):
-        raise FitError(f"The fit did not converge within {max_steps} steps.")
-    return iteration.solution()
+    for accepted in (tolerance, tolerance * _SLACK_IF_SLOW):
+        if any(residual <= accepted**2 for residual in islice(steps, max_steps)):
+            return iteration.solution()
+        logger.warning("The fit is not within %.3g of its optimum after %d more steps.", accepted, max_steps)
+    raise FitError("The fit did not converge; strengthen the ridge penalty or remove outliers of the label.")

@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegralType
 
 from podiumfit.functions.names import column, quoted
 from podiumfit.operators.joins import null_safe_join
+from podiumfit.regression.solver import MAX_CANCELLATION
 from podiumfit.sources.workspace import materialize
 
 SUM_COLUMNS = ("n_rows", "origin", "sums", "products")
@@ -24,8 +25,6 @@ SUM_COLUMNS = ("n_rows", "origin", "sums", "products")
 # With more columns, the sums outnumber the 100 fields for which Spark generates whole-stage code.
 MAX_COLUMNS_IN_SQL = 10
 
-# A variance that is this share of the mean square has lost six of a double's sixteen digits to cancellation.
-_MIN_SPREAD = 1e-6
 _EXACT_INTEGERS = 2**53
 _ROWS_FOR_TYPICAL_VALUES = 25
 
@@ -118,7 +117,8 @@ def _sum_as_matrices(rows: DataFrame, keys: Sequence[str], names: Sequence[str])
 def _cancels(width: int, exact_when_small: bool) -> Column:
     pairs = enumerate(combinations_with_replacement(range(width), 2))
     squares = {i: f"products[{position}]" for position, (i, j) in pairs if i == j}
-    far = " OR ".join(f"pow(sums[{i}], 2) > {1 - _MIN_SPREAD}D * n_rows * {square}" for i, square in squares.items())
+    nearly_all = 1 - 1 / MAX_CANCELLATION
+    far = " OR ".join(f"pow(sums[{i}], 2) > {nearly_all}D * n_rows * {square}" for i, square in squares.items())
     return F.expr(f"({far}) AND array_max(products) >= {_EXACT_INTEGERS}" if exact_when_small else far)
 
 

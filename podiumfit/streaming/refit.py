@@ -1,22 +1,25 @@
 """Keeping a model exact while the rows that it is fitted on are added, amended and removed.
 
-Moments are stored per range of keys. A batch recomputes only the ranges that it touches, through a
-filter that reaches the file scan, and pools them with the stored rest. Nothing is ever subtracted, so
-withdrawing an outlier leaves no rounding error behind.
+Moments are stored per range of keys. After the first, a batch recomputes only the ranges that it touches,
+through a filter that reaches the file scan, and pools them with the stored rest. Nothing is ever
+subtracted, so withdrawing an outlier leaves no rounding error behind.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from podiumfit.errors import ConfigurationError
 from podiumfit.operators.key_ranges import KeyRanges
 from podiumfit.operators.merging import apply_changes, latest_rows
 from podiumfit.regression.model import COEFFICIENT_SCHEMA, Settings, fit
 from podiumfit.regression.moments import Design, Moments, Summary, summarize
+from podiumfit.sources import files
 from podiumfit.sources.datasets import MAIN_TABLE, Commit, Dataset
 from podiumfit.sources.inline import inline_table
 from podiumfit.streaming.sinks import MAX_LIVE_COMMITS, run_available
@@ -50,16 +53,25 @@ class LiveFit:
     def follow(self, changes: DataFrame) -> DataFrame:
         """Apply the changes that have arrived on the stream, and return the current coefficients."""
         ranges = KeyRanges.covering(self.base, self.key, self.min_range_bits)
-        if not self.target.commits():
-            self.target.declare_keys(["position"])
-            with self.target.commit(number=0) as commit:
-                self._publish(commit, summarize(self.prepare(self.base), self.design, ranges.number()))
+        self._require_same_base(ranges)
+        self.target.declare_keys(["position"])
         needed = changes.select(*self.base.columns, *self.version, self.deleted)
         writer = needed.writeStream.foreachBatch(lambda batch, batch_id: self._apply(batch, batch_id + 1, ranges))
         run_available(writer, self.target, first_commit=1)
+        if not self.target.commits():
+            self._apply(inline_table(self.target.spark, [], needed.schema), 0, ranges)
         self._stored_summary().pooled().require_rows("training set")
         return self.target.read_latest(schema=COEFFICIENT_SCHEMA)
 
+    def _require_same_base(self, ranges: KeyRanges) -> None:
+        """Stored moments describe the base's files as they first were, so other files need a new output."""
+        fingerprint = hashlib.sha256(repr((ranges, sorted(self.base.inputFiles()))).encode()).hexdigest()
+        marker = f"{self.target.root}/_base/{fingerprint}"
+        if not files.exists(self.target.spark, marker):
+            if self.target.commits():
+                raise ConfigurationError(f"{self.target.root} follows a different base table; choose a new output.")
+            files.create_marker(self.target.spark, marker)
+
     def _apply(self, batch: DataFrame, number: int, ranges: KeyRanges) -> None:
         if number <= self.target.latest_number():
             return
@@ -68,7 +80,7 @@ class LiveFit:
         with self.target.commit(replace=compact, number=number) as commit:
             commit.write({_CHANGES: latest_rows(earlier.union(batch) if compact else batch, [self.key], self.version)})
             written = self.target.spark.read.schema(batch.schema).parquet(commit.path(_CHANGES))
-            touched = ranges.used_by(written)
+            touched = ranges.used_by(written) if self.target.commits() else range(ranges.first, ranges.last + 1)
             affected = ranges.is_within(touched)
             known = earlier.union(written).where(affected)
             current = apply_changes(self.base.where(affected), known, self.key, self.version, self.deleted)
@@ -88,6 +100,8 @@ class LiveFit:
         )
 
     def _stored_summary(self) -> Summary:
+        if not self.target.commits():
+            return Summary(self.design, {})
         rows = sorted(self.target.read_latest(_MOMENTS, schema=_MOMENTS_SCHEMA).collect())
         groups = {part: Moments(self.design, count, np.array(mean), np.array(cov)) for part, count, mean, cov in rows}
         return Summary(self.design, groups)

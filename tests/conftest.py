@@ -23,7 +23,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is far from UTC, so that any dependence on it shows."""
+    """A session whose time zone is far from UTC, so that any dependence on it shows. Tasks get one retry."""
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = start_session("local[*]", settings)
+    session = start_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

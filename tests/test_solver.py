@@ -1,6 +1,7 @@
 """The exact solver on moments, without Spark."""
 
 import itertools
+from dataclasses import astuple
 from fractions import Fraction
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from podiumfit.errors import ConfigurationError, EmptyDataError, FitError
+from podiumfit.regression import solver
 from podiumfit.regression.inference import fit_with_standard_errors, pairwise_statistics
 from podiumfit.regression.model import EVEN_MIX, LASSO, RIDGE, Settings, fit, fit_many
 from podiumfit.regression.moments import Design, Moments
@@ -89,6 +91,22 @@ def test_correlated_features_of_very_different_scales(seed):
         assert model == fit(moments, penalty)
 
 
+@pytest.mark.parametrize("n_rows", [2, 5, 30])
+@pytest.mark.parametrize("penalty", [Settings(), Settings(0.001, 1), Settings(1, 0.5), Settings(0.1, 1, False)])
+def test_collinear_problems_with_rounded_sums_end_no_worse_than_predicting_nothing(n_rows, penalty):
+    rng = np.random.default_rng(n_rows)
+    data = rng.normal(size=(2000, n_rows, 7)) * 10.0 ** rng.integers(0, 7, (2000, 1, 7))
+    data[..., 0], data[..., 3] = data[..., 1] - 2 * data[..., 2], data[..., 4] + data[..., 6]
+    data += data.std(axis=1, keepdims=True) * rng.choice([0, 30, 500], (2000, 1, 7))
+    left, right = np.triu_indices(7)
+    mean, cov = solver.centre([n_rows] * 2000, 0, data.sum(axis=1), (data[..., left] * data[..., right]).sum(axis=1))
+    intercepts, weights = solver.solve(mean, cov, *astuple(penalty))
+    labels = data[..., -1]
+    errors = labels - intercepts[:, None] - (data[..., :-1] * weights[:, None]).sum(axis=2)
+    without_weights = labels.var(axis=1) if penalty.fit_intercept else (labels**2).mean(axis=1)
+    assert ((errors**2).mean(axis=1) <= without_weights * (1 + 1e-6)).all()
+
+
 def test_fit_through_the_origin_keeps_its_precision_for_huge_means():
     rng, offset = np.random.default_rng(0), 10**11
     small = rng.integers(0, 100, (40, 3)).tolist()

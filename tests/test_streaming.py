@@ -120,6 +120,17 @@ def test_refit_by_key_ranges_survives_stops(spark, awkward_dir, tmp_path):
     assert_rows(final, brute_force.fit(current, 1.0, True, 0.5).table(), tolerance=1e-6)
 
 
+def test_refit_starts_from_the_base_and_refuses_a_changed_one(spark, awkward_dir, tmp_path):
+    results = read_rows(awkward_dir, "race_results")
+    folder = write_tables(tmp_path, race_results=results[1:], result_updates=[])
+    refit_model = partial(streams.stream_refit_model, spark, folder, output=str(tmp_path / "out"))
+    expected = brute_force.fit(brute_force.readable(results[1:], list(FINISH.columns)), 1.0, True, 0.5)
+    assert_rows(refit_model(), expected.table(), tolerance=1e-6)
+    write_tables(tmp_path, race_results=results[:1])
+    with pytest.raises(ConfigurationError, match="different base table"):
+        refit_model()
+
+
 def test_withdrawn_outlier_leaves_no_trace_and_far_keys_count(spark, tmp_path):
     base = inline_table(spark, [(1, 1, 3), (2, 2_000_000_000, 0)], "id bigint, x int, y int")
     changes = [(2, None, None, 1, True), (-(2**63), 2, 5, 1, False), (2**63 - 1, 4, 9, 1, False)]
