@@ -86,7 +86,7 @@ def tracked_grid_search(
     """Tune 88 candidates on the validation rows, refit and test the best, and record the search with all models."""
     launch, store = Launch(experiment_id, launch_id), RunStore(spark, output)
     search = Holdout.of(read_model_rows(spark, data_dir), FINISH, BY_RESULT).search(candidates)
-    runs = launch.search_with_trials(search)
+    runs = launch.search_with_trials(search, "grid-search")
     store.record(launch, runs)
     return _report(store, launch, runs[:1], ["run_id", "param_id", *_SETTINGS, "validation_rmse", "test_rmse"])
 
@@ -104,7 +104,7 @@ def tuned_model_predictions(
     launch, store = Launch(experiment_id, launch_id), RunStore(spark, output)
     rows = read_model_rows(spark, data_dir)
     search = Holdout.of(rows, FINISH, BY_RESULT).search(candidates)
-    store.record(launch, launch.search_with_trials(search))
+    store.record(launch, launch.search_with_trials(search, "tuned-model"))
     scored = predict_labelled(rows.where(BY_RESULT.is_test()), search.model, FINISH.label)
     features = F.array(*FINISH.features).cast("array<double>").alias("features")
     return publish(scored.select("result_id", features, FINISH.label, "prediction"), f"{store.root}/predictions")
@@ -125,7 +125,7 @@ def holdout_trial_scores(
     search = Holdout.of(rows, FINISH, BY_RESULT).search(candidates)
     validation = complete_rows(rows.where(BY_RESULT.is_validation()), FINISH.columns)
     scores = evaluate_each(validation, FINISH.label, [trial.model for trial in search.trials])
-    parent = launch.search_run(search)
+    parent = launch.search_run(search, "scored-grid")
     children = [launch.trial_run(trial, parent, **metrics) for trial, metrics in zip(search.trials, scores)]
     store.record(launch, [parent, *children])
     return _report(store, launch, children, ["param_id", *_SETTINGS, "mse", "rmse", "mae", "r2"])
@@ -256,7 +256,7 @@ def full_experiment_from_csv(
 
     sizes = {"nTrain": holdout.train.count, "nTest": holdout.test.count}
     sweep = launch.sweep_runs(run_trials(holdout.train, holdout.test, ALPHA_SWEEP), **sizes)
-    search, *trials = launch.search_with_trials(holdout.search(FULL_GRID), runNo=len(sweep) + 1, **sizes)
+    search, *trials = launch.search_with_trials(holdout.search(FULL_GRID), "grid-search", runNo=len(sweep) + 1, **sizes)
     store = RunStore(spark, f"{output}/runs")
     store.record(launch, [*sweep, search, *trials])
     report = _report(store, launch, [*sweep, search], ["run_no", "run_id", *_SETTINGS, "n_train", "n_test", "rmse"])

@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from podiumfit.operators.joins import null_safe_join
 from podiumfit.operators.key_ranges import is_near
-from podiumfit.operators.merging import unseen_rows
 from podiumfit.sources.datasets import MAIN_TABLE, Dataset
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.workspace import materialize
@@ -20,11 +20,15 @@ from podiumfit.streaming.sinks import run_available, upsert
 
 
 def first_arrivals(batch: DataFrame, seen: Dataset, key: str) -> DataFrame:
-    """The distinct rows of a batch that ``seen`` lacks. The integer ``key`` should broadly rise with arrival."""
-    if not seen.commits():
-        return batch.distinct()
-    rows = materialize(batch.distinct())
-    return unseen_rows(rows, seen.read(schema=rows.schema).where(is_near(rows, key)))
+    """The distinct rows of a batch that ``seen`` lacks. The integer ``key`` should broadly rise with arrival.
+
+    Each file's rows are put in key order, so that later batches can skip most of it.
+    """
+    rows = batch.distinct()
+    if seen.commits():
+        rows = materialize(rows)
+        rows = null_safe_join(rows, seen.read(schema=rows.schema).where(is_near(rows, key)), rows.columns, "left_anti")
+    return rows.sortWithinPartitions(key)
 
 
 def aggregate_distinct(

@@ -52,8 +52,7 @@ class LiveFit:
 
     def follow(self, changes: DataFrame) -> DataFrame:
         """Apply the changes that have arrived on the stream, and return the current coefficients."""
-        ranges = KeyRanges.covering(self.base, self.key, self.min_range_bits)
-        self._require_same_base(ranges)
+        ranges = self._key_ranges()
         self.target.declare_keys(["position"])
         needed = changes.select(*self.base.columns, *self.version, self.deleted)
         writer = needed.writeStream.foreachBatch(lambda batch, batch_id: self._apply(batch, batch_id + 1, ranges))
@@ -63,14 +62,17 @@ class LiveFit:
         self._stored_summary().pooled().require_rows("training set")
         return self.target.read_latest(schema=COEFFICIENT_SCHEMA)
 
-    def _require_same_base(self, ranges: KeyRanges) -> None:
-        """Stored moments describe the base's files as they first were, so other files need a new output."""
-        fingerprint = hashlib.sha256(repr((ranges, sorted(self.base.inputFiles()))).encode()).hexdigest()
-        marker = f"{self.target.root}/_base/{fingerprint}"
-        if not files.exists(self.target.spark, marker):
-            if self.target.commits():
-                raise ConfigurationError(f"{self.target.root} follows a different base table; choose a new output.")
-            files.create_marker(self.target.spark, marker)
+    def _key_ranges(self) -> KeyRanges:
+        """The ranges chosen on the first call. The stored moments only hold for the base's files of that time."""
+        spark, folder = self.target.spark, f"{self.target.root}/_base"
+        fingerprint = hashlib.sha256(repr(sorted(self.base.inputFiles())).encode()).hexdigest()
+        if chosen := files.list_names(spark, f"{folder}/{fingerprint}"):
+            return KeyRanges(self.key, *map(int, chosen[0].split(",")))
+        if self.target.commits():
+            raise ConfigurationError(f"{self.target.root} follows a different base table; choose a new output.")
+        ranges = KeyRanges.covering(self.base, self.key, self.min_range_bits)
+        files.create_marker(spark, f"{folder}/{fingerprint}/{ranges.bits},{ranges.first},{ranges.last}")
+        return ranges
 
     def _apply(self, batch: DataFrame, number: int, ranges: KeyRanges) -> None:
         if number <= self.target.latest_number():

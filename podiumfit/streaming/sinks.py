@@ -57,7 +57,7 @@ def upsert(rows: DataFrame, keys: Sequence[str], target: Dataset, number: int) -
         versions = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
         rows = latest_rows(versions, keys, ["_is_new"]).drop("_is_new")
     with target.commit(replace=compact, number=number) as commit:
-        commit.write({MAIN_TABLE: rows})
+        commit.write({MAIN_TABLE: rows.sortWithinPartitions(*keys)})
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], target: Dataset) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -51,9 +51,10 @@ class Launch:
             object.__setattr__(self, "launch_id", uuid.uuid4().hex)
 
     def run(self, name: str, **logged) -> Run:
-        """A run of this launch, whose ``name`` must be unique within it."""
-        identity = f"{self.experiment_id}/{self.launch_id}/{name}"
-        return Run(hashlib.sha256(identity.encode()).hexdigest()[:32], name, **logged)
+        """A run of this launch. Its id follows from its ``name``, parameters and parent, which must set it apart."""
+        run = Run("", name, **logged)
+        identity = repr((self.experiment_id, self.launch_id, run.parent_run_id, name, sorted(run.params.items())))
+        return replace(run, run_id=hashlib.sha256(identity.encode()).hexdigest()[:32])
 
     def sweep_runs(self, trials: Sequence[Trial], **shared_params) -> list[Run]:
         """One top-level run for each trial, numbered from 1 by the parameter ``runNo``."""
@@ -67,7 +68,7 @@ class Launch:
             for run_no, trial in enumerate(trials, start=1)
         ]
 
-    def search_run(self, search: Search, name: str = "grid-search", **further_params) -> Run:
+    def search_run(self, search: Search, name: str, **further_params) -> Run:
         """The top-level run of a search: the winning settings, the refitted model and its test ``rmse``."""
         return self.run(
             name,
@@ -86,7 +87,7 @@ class Launch:
             parent_run_id=parent.run_id,
         )
 
-    def search_with_trials(self, search: Search, **further_params) -> list[Run]:
+    def search_with_trials(self, search: Search, name: str, **further_params) -> list[Run]:
         """The run of a search, followed by the child runs of all its trials."""
-        parent = self.search_run(search, **further_params)
+        parent = self.search_run(search, name, **further_params)
         return [parent, *(self.trial_run(trial, parent) for trial in search.trials)]

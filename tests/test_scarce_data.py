@@ -6,7 +6,7 @@ import pytest
 
 from podiumfit.cli import jobs
 from podiumfit.errors import EmptyDataError, FitError
-from podiumfit.plans import diagnostics, evaluation, experiments, fitting, selection, tuning
+from podiumfit.plans import diagnostics, evaluation, experiments, fitting, selection, streams, tuning
 from podiumfit.sources.tables import TABLES
 from tests.support import awkward, brute_force
 from tests.support.compare import assert_rows
@@ -50,6 +50,13 @@ def test_job_on_empty_tables(spark, empty_dir, name):
         assert len(job(spark, empty_dir).collect()) == REPORT_SIZES.get(name, 0)
 
 
+def test_streams_with_a_model_but_no_arrivals_yet(spark, awkward_dir, tmp_path):
+    for table in ("race_results", "result_updates"):
+        (tmp_path / table).mkdir()
+    for job in (streams.stream_score_results, streams.stream_error_monitor):
+        assert_rows(job(spark, str(tmp_path), runs_dir=awkward_dir), [])
+
+
 @pytest.mark.parametrize(
     ("job", "columns", "expected"),
     [

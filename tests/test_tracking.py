@@ -40,6 +40,15 @@ def test_model_loads_back_bit_for_bit(spark, store):
     assert all("/experiment_id=4/" in path for path in store.table(RUNS).inputFiles())
 
 
+def test_run_ids_repeat_only_for_the_same_run_of_the_same_launch():
+    def run_id(launch_id="monday", name="fit", **logged):
+        return Launch(launch_id=launch_id).run(name, **logged).run_id
+
+    assert run_id(params={"a": 1, "b": 2}) == run_id(params={"b": 2, "a": 1}, metrics={"rmse": 1.0})
+    different = [{}, {"launch_id": None}, {"name": "other"}, {"params": {"a": 1}}, {"parent_run_id": "search"}]
+    assert len({run_id(**arguments) for arguments in different}) == len(different)
+
+
 def test_restarted_sweep_adds_only_missing_runs_and_a_new_one_keeps_them(spark, sample_dir, store):
     def sweep(**arguments):
         return {row.run_id for row in experiments.tracked_alpha_sweep(spark, sample_dir, **arguments).collect()}
