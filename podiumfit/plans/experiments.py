@@ -23,7 +23,7 @@ from podiumfit.regression.moments import Design
 from podiumfit.regression.training import predict_labelled, train_test_moments
 from podiumfit.regression.tuning import Holdout, run_trials
 from podiumfit.sources.datasets import Dataset, publish
-from podiumfit.sources.deliveries import FILES
+from podiumfit.sources.deliveries import loaded_files_id
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import read_table
 from podiumfit.sources.workspace import fresh_folder, materialize
@@ -238,7 +238,7 @@ def full_experiment_from_csv(
     output = output or fresh_folder(spark)
     raw = Dataset(spark, f"{output}/raw")
     accepted = ingest_results(raw, data_dir, csv_path)
-    launch = Launch(experiment_id, f"deliveries-{raw.read(FILES, 'file_name string').count()}")
+    launch = Launch(experiment_id, loaded_files_id(raw))
     cleaned = publish(clean_results(accepted), f"{output}/cleaned")
     holdout = Holdout.of(cleaned, FINISH, BY_RESULT)
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from podiumfit.functions.names import column
 from podiumfit.sources.datasets import Dataset
+from podiumfit.sources.inline import as_struct
 
 # RFC 4180 quoting, in which a backslash is an ordinary character and padding belongs to the value.
 _DIALECT = {
@@ -16,6 +19,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark's default formats stop at milliseconds.
+_MICROS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 # One task reads a whole file when values may span lines, so exported files are kept short.
 ROWS_PER_EXPORT_FILE = 1_000_000
 
@@ -29,15 +35,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.options(**{**_DIALECT, "enforceSchema": False, **options}).csv(path, schema=schema)
 
 
+def _nested_fields(schema: StructType) -> list[StructField]:
+    return [field for field in schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
+
+
 def write_lossless_csv(df: DataFrame, path: str) -> None:
-    """Write CSV files from which :func:`read_lossless_csv` recovers every value; only '' becomes null."""
+    """Write CSV files from which :func:`read_lossless_csv` recovers every value; only '' becomes null.
+
+    CSV has no nested values, so arrays, maps and structs are written as JSON.
+    """
+    flat = df.withColumns({field.name: F.to_json(column(field.name), _MICROS) for field in _nested_fields(df.schema)})
     options = {"lineSep": "\n", "quoteAll": True, "maxRecordsPerFile": ROWS_PER_EXPORT_FILE}
-    df.write.options(**_DIALECT, **options).csv(path)
+    flat.write.options(**_DIALECT, **_MICROS, **options).csv(path)
 
 
 def read_lossless_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read files made by :func:`write_lossless_csv`, keeping line breaks inside values as they are."""
-    return read_csv(spark, path, schema, multiLine=True, lineSep="\n")
+    options = {"multiLine": True, "lineSep": "\n", **_MICROS}
+    if schema is None:
+        return read_csv(spark, path, **options)
+    schema = as_struct(schema)
+    nested = _nested_fields(schema)
+    flat = StructType([StructField(field.name, StringType()) if field in nested else field for field in schema])
+    parsed = {field.name: F.from_json(column(field.name), field.dataType, _MICROS) for field in nested}
+    return read_csv(spark, path, flat, **options).withColumns(parsed)
 
 
 def export_table(df: DataFrame, path: str | None = None) -> DataFrame:

@@ -110,3 +110,9 @@ def ingest(delivery: str | DataFrame, layout: Mapping[str, str], target: Dataset
         checked = check_lines(lines, spark.read.schema(headers.schema).parquet(commit.path(FILES)), layout)
         commit.write({MAIN_TABLE: checked.accepted, QUARANTINE: checked.rejected})
     return target.read(schema=checked.accepted.schema)
+
+
+def loaded_files_id(target: Dataset) -> str:
+    """A name for the set of files that ``target`` has loaded, which changes when another one is."""
+    n_files, names_hash = target.read(FILES, "file_name string").selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+    return f"{n_files}-files-{names_hash}"

@@ -2,6 +2,7 @@
 
 import itertools
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -84,6 +85,13 @@ def test_csv_export_loses_no_character(spark, tmp_path):
     assert_rows(Dataset(spark, str(tmp_path)).read("parquet"), rows)
 
 
+def test_csv_export_keeps_nested_values_and_microseconds(spark):
+    moment = datetime(2023, 3, 12, 2, 30, 0, 123456)
+    rows = [([0.1 + 0.2, None], ['a,"b'], moment, moment.date(), 5e-324), (None, [], None, None, float("-inf"))]
+    table = inline_table(spark, rows, "vector array<double>, names array<string>, at timestamp_ntz, day date, x double")
+    assert_rows(export_table(table), rows, tolerance=0)
+
+
 def test_csv_scan_is_all_text_and_keeps_the_missing_marker(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,lap time\n1,\\N\n2,\n3," a ""b"" "\n')
     assert_rows(read_csv(spark, (tmp_path / "a.csv").as_uri()), [("1", "\\N"), ("2", None), ("3", ' a "b" ')])
