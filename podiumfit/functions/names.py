@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,12 @@ def quoted(name: str) -> str:
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))
+
+
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any letter case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podiumfit.functions.names import unused_name
 from podiumfit.operators.joins import null_safe_join
 from podiumfit.sources.workspace import materialize
 
 HOT_GROUP_ROWS = 100_000
 MAX_LISTED_HOT_GROUPS = 10_000
+MAX_BROADCAST_ROWS = 50_000
 
 _PROBES_PER_HOT_GROUP = 400
 
@@ -68,6 +70,29 @@ def salted_lookups(
     return reduce(lambda joined, lookup: joined.join(lookup, on, "left"), lookups, facts).drop("_salt")
 
 
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Column | str, how: str = "left"
+) -> DataFrame:
+    """An inner or left join of any kind that spreads the rows of every key over all tasks, by ``salt_by``.
+
+    The lookup is copied only to the salts that a key really uses, so rare keys cost no copies, and no
+    pass is needed to find the hot ones. ``rows`` is read twice, so it should be cheap to compute.
+    """
+    salt = unused_name("salt", rows, lookup)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(salt_by), F.lit(shuffle_partitions(rows))))
+    copies = salted.select(*keys, salt).distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
+
+
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Column | str, how: str = "left", *, size: int
+) -> DataFrame:
+    """Broadcast a lookup of narrow rows if its counted ``size`` allows that, and else use :func:`spread_join`."""
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return spread_join(rows, lookup, keys, salt_by, how)
+
+
 def route_by_group_size(
     df: DataFrame,
     keys: Sequence[str],
