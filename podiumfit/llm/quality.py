@@ -105,9 +105,8 @@ def judge_quality(
 
     Repeated rows stay and each counts in the estimates. Other columns are not read, and no rows give no rows.
     """
-    rows = docs.select(
-        column(id_column).alias("key"), _strata(groups).alias("strata"), column(text_column).cast("string").alias("text")
-    )
+    text = column(text_column).cast("string")
+    rows = docs.select(column(id_column).alias("key"), _strata(groups).alias("strata"), text.alias("text"))
     counted = materialize(with_fields(rows, text_statistics(F.col("text"))).drop("text"))
     fails = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     measured = counted.withColumn("base_failed", F.expr(fails)).withColumn(

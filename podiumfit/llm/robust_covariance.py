@@ -26,6 +26,8 @@ SUPPORT = 0.75
 _SHELLS_PER_LOG = 16
 # A group has settled when a step lowers the logarithm of its determinant by less than this.
 _SETTLED = 0.02
+# The first steps keep only half of the rows, which sheds a cluster of outliers that a larger share would hold on to.
+_STEPS_ON_HALF = 2
 _NORMAL_QUARTILE_RANGE = 1.349
 
 
@@ -85,7 +87,7 @@ def _first_estimates(points: DataFrame, floors: Sequence[float], min_rows: int)
     groups = points.groupBy("stratum").agg(F.count("*").alias("n_rows"), *quartiles).where(F.col("n_rows") >= min_rows)
     centre = f"array({', '.join(f'q{i}[1]' for i in range(width))}) AS centre"
     estimates = groups.selectExpr("stratum", "n_rows", centre, f"array({', '.join(cells)}) AS covariance")
-    return _inverted(estimates, width).withColumns({"log_det": F.lit(math.inf), "settled": F.lit(False)})
+    return _inverted(estimates, width)
 
 
 def _concentrated(measured: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
@@ -126,8 +128,15 @@ def fit_robust_covariances(
         raise ConfigurationError("The support must be from 0.5 to below 1, and every floor positive.")
     store = IterationStore(points.sparkSession)
     estimates = store.save(_first_estimates(points, floors, min_rows))
-    while n_moving := (moving := estimates.where("NOT settled")).count():
-        measured = sized_join(points, moving, ["stratum"], "key", "inner", size=n_moving)
-        stepped = _concentrated(measured, floors, support).unionByName(estimates.where("settled"))
-        estimates = store.save(stepped)
+    n_moving = estimates.count()
+
+    def step(moving: DataFrame, share: float) -> DataFrame:
+        return _concentrated(sized_join(points, moving, ["stratum"], "key", "inner", size=n_moving), floors, share)
+
+    for _ in range(_STEPS_ON_HALF if n_moving else 0):
+        estimates = store.save(step(estimates, 0.5))
+    estimates = estimates.withColumns({"log_det": F.lit(math.inf), "settled": F.lit(False)})
+    while n_moving:
+        estimates = store.save(step(estimates.where("NOT settled"), support).unionByName(estimates.where("settled")))
+        n_moving = estimates.where("NOT settled").count()
     return estimates.drop("settled")
