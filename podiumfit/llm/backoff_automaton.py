@@ -97,7 +97,7 @@ class BackoffAutomaton:
         probabilities = (counts[0] + 1) / (n_tokens + n_types + 1)
         self.unigram_weights = np.log10(probabilities)
         words = block.levels[0].word
-        arcs = [(words, self.unigram_weights, first_state[1] + words if block.order > 1 else words * _ROOT)]
+        arcs = [(words, self.unigram_weights, first_state[1] + words if block.order > 1 else np.zeros_like(words))]
         failures = [(np.zeros(1), np.array([_ROOT]))]
         for length, level in enumerate(block.levels[1:], start=2):
             history_counts, own_counts = counts[length - 2], counts[length - 1]
@@ -107,7 +107,8 @@ class BackoffAutomaton:
             probabilities = (own_counts + mass[level.history] * probabilities[level.suffix]) / totals[level.history]
             seen = np.flatnonzero(own_counts)
             sources = first_state[length - 1] + level.history[seen]
-            targets = first_state[length] + seen if length < block.order else first_state[length - 1] + level.suffix[seen]
+            whole, shortened = first_state[length] + seen, first_state[length - 1] + level.suffix[seen]
+            targets = whole if length < block.order else shortened
             arcs.append((sources * self._n_words + level.word[seen], np.log10(probabilities[seen]), targets))
         self._arc_keys, self._arc_weights, self._arc_targets = map(np.concatenate, zip(*arcs))
         self._failure_weights, self._failure_targets = map(np.concatenate, zip(*failures))

@@ -57,6 +57,11 @@ def as_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as a list."""
+    return pa.ListArray.from_arrays(matrix.shape[1] * np.arange(len(matrix) + 1), matrix.ravel())
+
+
 def bounded_slices(sizes: np.ndarray) -> Iterator[slice]:
     """Consecutive ranges of rows whose sizes add up to ``SLICE_BYTES`` plus one row at most."""
     ends = np.cumsum(sizes, dtype=np.int64)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from podiumfit.errors import ConfigurationError
 from podiumfit.functions.names import column
-from podiumfit.llm.batches import Words, as_binaries, bytes_of, map_texts, run_totals, text_slices
+from podiumfit.llm.batches import Words, as_binaries, as_lists, bytes_of, map_texts, run_totals, text_slices
 from podiumfit.llm.expressions import with_fields
 from podiumfit.llm.kneser_ney import CharacterModel, Spellings
 from podiumfit.sources.inline import inline_table
@@ -30,6 +30,7 @@ FALSE_REJECTION_RATE = 0.002
 _CALIBRATION_ONE_IN = 5
 _SHARPNESS_GRID = np.geomspace(0.05, 5, 41)
 _NOISE_DEVIATIONS = 3
+_WITHIN_ONE_DEVIATION = 0.68
 
 
 def _entropies(models: Sequence[CharacterModel], order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,12 +44,6 @@ def _entropies(models: Sequence[CharacterModel], order: int, texts: pa.Array) ->
     return bits / np.maximum(lengths, 1)[:, None], lengths
 
 
-def _posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
-    """Evidence grows with the root of the length, since the characters of a text are far from independent."""
-    weights = np.exp(-sharpness * np.sqrt(lengths)[:, None] * (entropies - entropies.min(axis=1, keepdims=True)))
-    return weights / weights.sum(axis=1, keepdims=True)
-
-
 @dataclass(frozen=True)
 class Calibration:
     """A text of ``n`` characters is not in a language if it needs more than ``limit + noise / sqrt(n)`` bits each."""
@@ -70,15 +65,29 @@ class Calibration:
                 usual, foreign = np.median(bits[own]), bits[truth != language]
                 halfway = (usual + np.median(foreign)) / 2 if len(foreign) else 1.5 * usual
                 limits[language] = max(halfway, np.quantile(bits[own], 1 - rejection_rate))
-                noise[language] = _NOISE_DEVIATIONS * np.quantile(np.abs(bits[own] - usual) * np.sqrt(lengths[own]), 0.68)
+                deviations = np.abs(bits[own] - usual) * np.sqrt(lengths[own])
+                noise[language] = _NOISE_DEVIATIONS * np.quantile(deviations, _WITHIN_ONE_DEVIATION)
 
-        def loss(sharpness: float) -> float:
+        def loss(calibration: Calibration) -> float:
             """Cross-entropy against Platt's softened targets, so that a flawless sample does not claim certainty."""
-            right = _posteriors(entropies, lengths, sharpness)[np.arange(len(truth)), truth].clip(1e-12, 1 - 1e-12)
+            best, scores, _ = calibration.judge(entropies, lengths)
             doubt = 1 / (len(truth) + 2)
-            return -((1 - doubt) * np.log(right) + doubt * np.log1p(-right)).sum()
+            targets, scores = np.where(best == truth, 1 - doubt, doubt), scores.clip(doubt / 10, 1 - doubt / 10)
+            return -(targets * np.log(scores) + (1 - targets) * np.log1p(-scores)).sum()
+
+        options = [cls(limits, noise, sharpness) for sharpness in _SHARPNESS_GRID]
+        return min(options, key=loss) if len(truth) else cls(limits, noise, 1.0)
 
-        return cls(limits, noise, min(_SHARPNESS_GRID, key=loss) if len(truth) else 1.0)
+    def judge(self, entropies: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's nearest language, the probability that this is right, and whether the text is beyond its limit.
+
+        The limit competes as one more language, which stands for all that were never learned. Evidence grows with
+        the root of the length, since the characters of a text are far from independent.
+        """
+        best, fewest = entropies.argmin(axis=1), entropies.min(axis=1)
+        limits = self.limits[best] + self.noise[best] / np.sqrt(lengths)
+        gaps = (np.column_stack([entropies, limits]) - fewest[:, None]) * np.sqrt(lengths)[:, None]
+        return best, 1 / np.exp(-self.sharpness * gaps).sum(axis=1), fewest > limits
 
 
 def _verdicts(
@@ -88,13 +97,7 @@ def _verdicts(
     if models:
         entropies, lengths = _entropies(models, order, texts)
         lettered = lengths > 0
-        entropies, lengths = entropies[lettered], lengths[lettered]
-        best[lettered] = choice = entropies.argmin(axis=1)
-        limits = calibration.limits[choice] + calibration.noise[choice] / np.sqrt(lengths)
-        # The limit competes as one more language, which stands for all that were never learned.
-        posteriors = _posteriors(np.column_stack([entropies, limits]), lengths, calibration.sharpness)
-        scores[lettered] = posteriors[np.arange(len(choice)), choice]
-        rejected[lettered] = entropies.min(axis=1) > limits
+        best[lettered], scores[lettered], rejected[lettered] = calibration.judge(entropies[lettered], lengths[lettered])
     names = pa.array([UNDETERMINED, *languages]).take(best + 1)
     return pa.StructArray.from_arrays([names, scores, rejected], ["lang_pred", "score", "rejected"])
 
@@ -165,10 +168,11 @@ def train_language_identifier(
     """
     if order < 2:
         raise ConfigurationError("The order of a character model must be at least 2.")
-    labelled = docs.select(column(lang_column).cast("string").alias("lang"), column(text_column).cast("string").alias("text"))
+    labelled = docs.select(column(lang_column).cast("string"), column(text_column).cast("string")).toDF("lang", "text")
     sample = materialize(_sample(labelled.where("lang IS NOT NULL"), docs_per_language))
 
-    counts = sample.where("NOT calibrates").mapInArrow(partial(_count_ngrams, order), "lang string, gram binary, n long")
+    training = sample.where("NOT calibrates")
+    counts = training.mapInArrow(partial(_count_ngrams, order), "lang string, gram binary, n long")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     ranked = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("rank", rank)
     table = ranked.where(F.col("rank") <= MAX_NGRAMS_PER_LANGUAGE).drop("rank").toArrow()
@@ -179,7 +183,7 @@ def train_language_identifier(
         models.append(CharacterModel.fit(grams, own["n"].to_numpy()))
 
     def measure(texts: pa.Array) -> pa.Array:
-        return pa.array(list(np.column_stack(_entropies(models, order, texts))), pa.list_(pa.float64()))
+        return as_lists(np.column_stack(_entropies(models, order, texts)))
 
     measures = map_texts(F.col("text"), lambda: measure, "array<double>").alias("measures")
     held_out = sample.where("calibrates").select("lang", measures).toArrow()

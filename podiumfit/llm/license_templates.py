@@ -15,7 +15,7 @@ class Template:
 
 # The customary wording of notices for common open licences, and of a reservation of rights.
 NOTICES = (
-    Template("mit", "[Permission is hereby granted, free of charge], to [any person obtaining a copy] of this software"),
+    Template("mit", "[Permission is hereby granted, free of charge], to [any person obtaining a copy]"),
     Template("mit", "[SPDX-License-Identifier: MIT]"),
     Template("mit", "[The MIT License (MIT)]"),
     Template("apache-2", "[SPDX-License-Identifier: Apache-2.0]"),
@@ -32,8 +32,8 @@ NOTICES = (
     Template("gfdl", "under the terms of the [GNU Free Documentation License]"),
     Template("mpl-2", "This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]"),
     Template("epl", "made available under the terms of the [Eclipse Public License]"),
-    Template("bsd", "[Redistribution and use in source and binary forms], with or without modification, [are permitted]"),
-    Template("isc", "[Permission to use, copy, modify], and/or [distribute this software for any purpose] with or without"),
+    Template("bsd", "[Redistribution and use in source and binary forms], [with or without modification]"),
+    Template("isc", "[Permission to use, copy, modify], and/or [distribute this software for any purpose]"),
     Template("boost-1", "Distributed under the [Boost Software License], Version 1.0"),
     Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
     Template("cc0", "[CC0 1.0] Universal Public Domain Dedication"),

@@ -150,6 +150,7 @@ def scan_licenses(
     postings, entries = _build_index(templates, inverse_document_frequencies(docs, text, vocabulary))
 
     def scanned(words: Column) -> Column:
-        return F.struct(F.size(words).cast("long").alias("n_words"), _matches(words, postings, entries).alias("licenses"))
+        n_words = F.size(words).cast("long")
+        return F.struct(n_words.alias("n_words"), _matches(words, postings, entries).alias("licenses"))
 
     return with_fields(docs, bind(license_words(text), scanned))

@@ -94,8 +94,9 @@ def _vocabulary_size(requests: pa.Table) -> pa.Table:
 def _scores(rows: pa.Table, replies: pa.Table, order: int, smoothing: Smoothing) -> pa.Table:
     block, counts = _tokenized(rows, order), []
     for length, level in enumerate(block.levels, start=1):
+        answers = replies.filter(pc.field("length") == length).sort_by("shard")
         counts.append(np.zeros(len(level.keys), np.int64))
-        counts[-1][np.argsort(level.keys)] = _unpack_counts(replies.filter(pc.field("length") == length).sort_by("shard"))
+        counts[-1][np.argsort(level.keys)] = _unpack_counts(answers)
     corpus = replies["corpus"][0].as_py()
     automaton = BackoffAutomaton(block, counts, corpus["n_tokens"], corpus["n_types"], smoothing)
     return pa.table(
@@ -152,5 +153,5 @@ def score_with_corpus_model(
 
     schema = f"key {rows.schema['key'].dataType.simpleString()}, trains boolean, "
     schema += "n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scores = blocks.cogroup(replies).applyInArrow(lambda block, answers: _scores(block, answers, order, smoothing), schema)
+    scores = blocks.cogroup(replies).applyInArrow(lambda own, told: _scores(own, told, order, smoothing), schema)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")).withColumnRenamed("key", id_column)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from podiumfit.errors import ConfigurationError
 from podiumfit.functions.names import column
+from podiumfit.llm.batches import as_lists
 from podiumfit.llm.permutation_index import PermutationIndex, choose_pivots, nearest_pivots
 from podiumfit.operators.skew import shuffle_partitions
 from podiumfit.sources.inline import inline_table
@@ -43,7 +44,7 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = df.select(column(id_column).cast("long").alias("id"), column(vector_column).cast("array<double>").alias("vector"))
+    rows = df.select(column(id_column).cast("long"), column(vector_column).cast("array<double>")).toDF("id", "vector")
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     return rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
@@ -52,8 +53,7 @@ def _ranked(rows: DataFrame, pivots: np.ndarray, n_ranked: int) -> DataFrame:
     """Distinct rows of the pivots' dimension, each with the ``ranking`` of its nearest pivots."""
 
     def rankings(vectors: pa.Array) -> pa.Array:
-        matrix = nearest_pivots(_matrix(vectors), pivots, n_ranked)
-        return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.int16()))
+        return as_lists(nearest_pivots(_matrix(vectors), pivots, n_ranked))
 
     rows = rows.where(F.size("vector") == pivots.shape[1]).distinct()
     return materialize(rows.withColumn("ranking", F.arrow_udf(rankings, "array<short>")("vector")))

@@ -7,6 +7,7 @@ travel as binaries of little-endian 32-bit integers, the form in which data load
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -36,6 +37,8 @@ from podiumfit.llm.bin_completion import SEARCH_STEPS, Plan, plan_bins
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 SEQUENCE_TOKENS = 1024
 
 # Pieces are numbered within about this many groups of equal size, however the lengths are distributed.
@@ -185,8 +188,10 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, search_step
 
     rank, slot = unused_name("rank", pieces), unused_name("slot", pieces)
     slot_type = "struct<first_rank: long, end_rank: long, each: long, first_sequence: long, offset: long>"
+    plan = plan_bins(counts, search_steps)
+    logger.info("Packing into %d sequences; no plan has fewer than %d.", plan.n_bins, plan.lower_bound)
     # The plan has a few fillings for each possible length, however many pieces there are.
-    slots = inline_table(pieces.sparkSession, _slots(plan_bins(counts, search_steps)), f"length long, {slot} {slot_type}")
+    slots = inline_table(pieces.sparkSession, _slots(plan), f"length long, {slot} {slot_type}")
     placed = _rank_within_length(pieces, counts, rank).join(F.broadcast(slots), "length")
     nth = f"({rank} - {slot}.first_rank)"
     return placed.where(f"{rank} >= {slot}.first_rank AND {rank} < {slot}.end_rank").select(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from podiumfit.functions.names import column, unused_name
 from podiumfit.llm.batches import map_texts
 from podiumfit.llm.expressions import or_empty
-from podiumfit.llm.toxicity_features import dense_features
+from podiumfit.llm.toxicity_features import Lexicon, dense_features
 from podiumfit.llm.toxicity_lexicon import N_FOLDS, choose_lexicon, find_candidates
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.workspace import materialize
@@ -23,15 +22,17 @@ from podiumfit.sources.workspace import materialize
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 20_000
 
+_EXAMPLES_PER_TASK = 2000
 _TREES = {"maxIter": 12, "maxDepth": 3, "stepSize": 0.3, "maxBins": 64, "minInstancesPerNode": 3, "seed": 1}
 
 
-def _features(text: Column, lexicon: Mapping[str, float]) -> Column:
+def _features(text: Column, lexicon: Lexicon) -> Column:
     return array_to_vector(map_texts(text, lambda: partial(dense_features, lexicon), "array<double>"))
 
 
 def _with_vote(trees: GBTClassificationModel, rows: DataFrame, features: str, vote: str) -> DataFrame:
-    columns = {trees.featuresCol: features, trees.probabilityCol: vote, trees.rawPredictionCol: "", trees.predictionCol: ""}
+    columns = {trees.featuresCol: features, trees.probabilityCol: vote}
+    columns |= {trees.rawPredictionCol: "", trees.predictionCol: ""}
     return trees.transform(rows, columns).withColumn(vote, vector_to_array(F.col(vote))[1])
 
 
@@ -40,7 +41,7 @@ class ToxicityModel:
     """A lexicon, trees and their calibration. Without examples of both kinds it gives every text ``base_rate``."""
 
     base_rate: float
-    lexicon: Mapping[str, float] = field(default_factory=dict)
+    lexicon: Lexicon = field(default_factory=dict)
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
@@ -52,8 +53,9 @@ class ToxicityModel:
         if self.trees is None:
             return docs.withColumn(score_column, F.lit(self.base_rate))
         features, vote, score = (unused_name(stem, docs) for stem in ("features", "vote", "score"))
-        voted = _with_vote(self.trees, docs.withColumn(features, _features(column(text_column), self.lexicon)), features, vote)
-        scored = self.calibration.transform(voted, {self.calibration.featuresCol: vote, self.calibration.predictionCol: score})
+        featured = docs.withColumn(features, _features(column(text_column), self.lexicon))
+        columns = {self.calibration.featuresCol: vote, self.calibration.predictionCol: score}
+        scored = self.calibration.transform(_with_vote(self.trees, featured, features, vote), columns)
         return scored.withColumn(score_column, F.col(score)).drop(features, vote, score)
 
     def drop_toxic(self, docs: DataFrame, text_column: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -68,7 +70,7 @@ def _examples(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     present = verdicts.join(texts.select("key").distinct(), "key", "left_semi")
     chosen = present.orderBy(F.xxhash64("key"), "key").limit(max_rows)
     distinct = texts.join(F.broadcast(chosen), "key").groupBy("text").agg(F.max("label").alias("label"))
-    return distinct.withColumn("example", F.xxhash64("text"))
+    return distinct.withColumn("example", F.xxhash64("text")).coalesce(-(-max_rows // _EXAMPLES_PER_TASK))
 
 
 def train_toxicity_model(
@@ -102,7 +104,8 @@ def train_toxicity_model(
         return examples.where(fold == number).select("example", "label", features.alias("features"))
 
     # One ordered partition of a few numbers per example makes the trees independent of the corpus's layout.
-    table = materialize(reduce(DataFrame.union, map(featured, range(N_FOLDS))).repartition(1).sortWithinPartitions("example"))
+    folds = reduce(DataFrame.union, map(featured, range(N_FOLDS)))
+    table = materialize(folds.repartition(1).sortWithinPartitions("example"))
     trees = GBTClassifier(**_TREES).fit(table.where(fold > 0))
     votes = _with_vote(trees, table.where(fold == 0), "features", "vote").select("vote", "label")
     # Two anchors let the curve span 0 to 1 even if the calibration fold lacks one kind of example.

@@ -10,10 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from podiumfit.llm.batches import Words, bytes_of, owners_of, run_totals
+from podiumfit.llm.batches import Words, as_lists, bytes_of, owners_of, run_totals
+
+# A lexicon has three kinds of terms: whole words, and their first so many letters.
+TERM_LETTERS = {"word": None, "long_stem": 6, "short_stem": 4}
+
+Lexicon = Mapping[str, Mapping[str, float]]
 
 FEATURES = (
-    *(f"{kind}_{measure}" for kind in ("word", "stem") for measure in ("weight", "density", "strongest")),
+    *(f"{kind}_{measure}" for kind in TERM_LETTERS for measure in ("evidence", "density", "strongest")),
     "second_person_proximity",
     "obfuscated_hits",
     "second_person_rate",
@@ -23,9 +28,6 @@ FEATURES = (
     "obfuscation_rate",
 )
 
-STEM_LETTERS = 4
-STEM_MARK = "*"
-
 # Words that address the reader in English, German, French and Spanish.
 SECOND_PERSON = """
     you your yours yourself youre u ur
@@ -55,9 +57,9 @@ def plain_spellings(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.replace_with_mask(cores, unusual, mended), disguised.to_numpy(zero_copy_only=False)
 
 
-def terms_of(spellings: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """The two lexicon terms that each spelling can match: itself, and its stem, written like ``idio*``."""
-    return spellings, pc.utf8_replace_slice(spellings, STEM_LETTERS, 2**31, STEM_MARK)
+def terms_of(spellings: pa.Array) -> dict[str, pa.Array]:
+    """For each kind of term, the one that each spelling matches."""
+    return {kind: pc.utf8_slice_codeunits(spellings, 0, n) if n else spellings for kind, n in TERM_LETTERS.items()}
 
 
 def _proximity(hits: np.ndarray, addresses: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -71,23 +73,25 @@ def _proximity(hits: np.ndarray, addresses: np.ndarray, owners: np.ndarray) -> n
     return nearness
 
 
-def dense_features(lexicon: Mapping[str, float], texts: pa.Array) -> pa.Array:
-    """For each text, an array of ``FEATURES``; all zero without words. ``lexicon`` gives each term a weight."""
+def dense_features(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
+    """For each text, an array of ``FEATURES``; all zero without words. ``lexicon`` weighs the terms of each kind."""
     words = Words.of(texts)
     spellings, disguised = plain_spellings(words.vocabulary)
     owners, n_words = owners_of(words.offsets), np.maximum(words.counts, 1)
-    known, weights = pa.array(list(lexicon), spellings.type), np.array([*lexicon.values(), 0.0])
 
     def per_text(positions: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owners[positions], values, len(texts))
 
     columns, in_lexicon = [], np.zeros(len(spellings), bool)
-    for terms in terms_of(spellings):
-        weight = weights[pc.index_in(terms, known).fill_null(-1).to_numpy()]
+    for kind, terms in terms_of(spellings).items():
+        places = pc.index_in(terms, pa.array(list(lexicon[kind]), terms.type)).fill_null(-1).to_numpy()
+        weight = np.array([*lexicon[kind].values(), 0.0])[places]
         hits = np.flatnonzero((weight > 0)[words.codes])
+        # Repeating a word raises its density, but is no further evidence.
+        firsts = hits[np.unique(owners[hits] * len(spellings) + words.codes[hits], return_index=True)[1]]
         strongest = np.zeros(len(texts))
-        np.maximum.at(strongest, owners[hits], weight[words.codes[hits]])
-        columns += [per_text(hits, weight[words.codes[hits]]), per_text(hits) / n_words, strongest]
+        np.maximum.at(strongest, owners[firsts], weight[words.codes[firsts]])
+        columns += [per_text(firsts, weight[words.codes[firsts]]), per_text(hits) / n_words, strongest]
         in_lexicon |= weight > 0
 
     addressing = pc.is_in(spellings, pa.array(SECOND_PERSON, spellings.type)).to_numpy(zero_copy_only=False)
@@ -99,4 +103,4 @@ def dense_features(lexicon: Mapping[str, float], texts: pa.Array) -> pa.Array:
     exclamations = run_totals(data == ord("!"), offsets)
     marks = run_totals(np.isin(np.arange(256), list(string.punctuation.encode()))[data], offsets)
     columns += [words.totals(values) / n_words for values in (addressing, shouted, exclamations, marks, disguised)]
-    return pa.FixedSizeListArray.from_arrays(np.column_stack(columns).ravel(), len(FEATURES)).cast(pa.list_(pa.float64()))
+    return as_lists(np.column_stack(columns))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,81 +14,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumfit.llm.batches import Words, offsets_of, owners_of, text_slices
-from podiumfit.llm.toxicity_features import STEM_MARK, plain_spellings, terms_of
+from podiumfit.llm.toxicity_features import Lexicon, plain_spellings, terms_of
 
 N_FOLDS = 5
 MAX_CANDIDATES = 50_000
 
-# A toxic text counts as explained once the lexicon holds this many of its words, or of its stems.
-_WORDS_TO_EXPLAIN, _STEMS_TO_EXPLAIN = 3, 1
+# A toxic text counts as explained once the lexicon holds this many of its terms of a kind.
+_TERMS_TO_EXPLAIN = {"word": 3, "long_stem": 2, "short_stem": 1}
 # One clean text that has a term outweighs this many toxic ones.
 _CLEAN_PENALTY = 2
 _MIN_GAIN = 2
 
+_CLEAN_COUNTS = [f"clean_{fold}" for fold in range(N_FOLDS)]
+
 
 @dataclass(frozen=True)
 class Candidate:
     """A term, the toxic examples that have it, and how many clean examples of each fold do."""
 
+    kind: str
     term: str
-    toxic: np.ndarray
+    toxic: list[int]
     n_clean: list[int]
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         words, examples, labels = Words.of(rows["text"]), rows["example"].to_numpy(), rows["label"].to_numpy()
-        for terms in terms_of(plain_spellings(words.vocabulary)[0]):
-            terms = terms.dictionary_encode()
+        for kind, spelled in terms_of(plain_spellings(words.vocabulary)[0]).items():
+            terms = spelled.dictionary_encode()
             n_terms, codes = len(terms.dictionary), terms.indices.to_numpy().astype(np.int64)
-            term, row = np.divmod(np.unique_counts(codes[words.codes] * len(rows) + owners_of(words.offsets))[0], len(rows))
+            pairs = np.unique_counts(codes[words.codes] * len(rows) + owners_of(words.offsets)).values
+            term, row = np.divmod(pairs, len(rows))
             toxic = labels[row] > 0
-            lists = pa.ListArray.from_arrays(offsets_of(np.bincount(term[toxic], minlength=n_terms)), examples[row[toxic]])
+            bounds = offsets_of(np.bincount(term[toxic], minlength=n_terms))
             cells = examples[row[~toxic]] % N_FOLDS * n_terms + term[~toxic]
             n_clean = np.bincount(cells, minlength=N_FOLDS * n_terms).reshape(N_FOLDS, n_terms)
-            counts = {f"clean_{fold}": n_clean[fold] for fold in range(N_FOLDS)}
-            yield pa.record_batch({"term": terms.dictionary, "toxic": lists, **counts})
+            found = [pa.repeat(kind, n_terms), terms.dictionary, pa.ListArray.from_arrays(bounds, examples[row[toxic]])]
+            yield pa.record_batch([*found, *n_clean], ["kind", "term", "toxic", *_CLEAN_COUNTS])
 
 
 def find_candidates(examples: DataFrame) -> list[Candidate]:
-    """The best ``MAX_CANDIDATES`` terms that occur mainly in toxic rows of a bounded ``(example, text, label)`` sample.
+    """The best ``MAX_CANDIDATES`` terms that occur mainly in the toxic rows of a bounded sample.
 
-    An example's number modulo ``N_FOLDS`` is its fold.
+    The sample has ``text``, ``label`` and the number ``example``, which modulo ``N_FOLDS`` is its fold.
     """
-    folds = [f"clean_{fold}" for fold in range(N_FOLDS)]
-    schema = "term string, toxic array<long>, " + ", ".join(f"{name} long" for name in folds)
+    schema = "kind string, term string, toxic array<long>, " + ", ".join(f"{name} long" for name in _CLEAN_COUNTS)
     terms = (
         examples.mapInArrow(_occurrences, schema)
-        .groupBy("term")
-        .agg(F.flatten(F.collect_list("toxic")).alias("toxic"), F.array(*map(F.sum, folds)).alias("n_clean"))
+        .groupBy("kind", "term")
+        .agg(F.flatten(F.collect_list("toxic")).alias("toxic"), F.array(*map(F.sum, _CLEAN_COUNTS)).alias("n_clean"))
     )
     # Ignoring the fold with the most clean examples keeps every term that a lexicon without that fold would take.
     gain = F.size("toxic") - _CLEAN_PENALTY * F.expr("aggregate(n_clean, 0L, (a, b) -> a + b) - array_max(n_clean)")
-    useful = terms.where((gain >= _MIN_GAIN) & ~F.col("term").isin("", STEM_MARK))
-    best = useful.orderBy(gain.desc(), "term").limit(MAX_CANDIDATES).toArrow().to_pylist()
-    return [Candidate(row["term"], np.array(row["toxic"]), row["n_clean"]) for row in best]
-
-
-def choose_lexicon(candidates: list[Candidate], without_fold: int | None = None) -> dict[str, float]:
-    """Terms and their weights, by greedy set cover of the toxic examples outside ``without_fold``.
+    best = terms.where((gain >= _MIN_GAIN) & (F.col("term") != "")).orderBy(gain.desc(), "kind", "term")
+    return [Candidate(**row) for row in best.limit(MAX_CANDIDATES).toArrow().to_pylist()]
+
+
+def _cover(candidates: Iterable[Candidate], demand: int, without_fold: int | None) -> dict[str, float]:
+    queue, explained, weights = [], Counter(), {}
+    for candidate in candidates:
+        toxic = [example for example in candidate.toxic if example % N_FOLDS != without_fold]
+        cost = _CLEAN_PENALTY * sum(n for fold, n in enumerate(candidate.n_clean) if fold != without_fold)
+        heapq.heappush(queue, (cost - len(toxic), candidate.term, toxic, cost))
+    while queue and -queue[0][0] >= _MIN_GAIN:
+        promised, term, toxic, cost = heapq.heappop(queue)
+        gain = sum(explained[example] < demand for example in toxic) - cost
+        if gain < -promised:
+            heapq.heappush(queue, (-gain, term, toxic, cost))
+        else:
+            weights[term] = math.log(len(toxic) - cost)
+            explained.update(toxic)
+    return weights
+
+
+def choose_lexicon(candidates: list[Candidate], without_fold: int | None = None) -> Lexicon:
+    """Terms of each kind and their weights, by greedy set cover of the toxic examples outside ``without_fold``.
 
     A term earns its place by the examples that better terms leave unexplained. That shuts out the harmless rare
     words of a toxic text with many near copies, which plain frequencies would take for insults.
     """
-    lexicon = {}
-    for is_stem, demand in ((False, _WORDS_TO_EXPLAIN), (True, _STEMS_TO_EXPLAIN)):
-        queue, explained = [], {}
-        for candidate in candidates:
-            if candidate.term.endswith(STEM_MARK) == is_stem:
-                toxic = candidate.toxic[candidate.toxic % N_FOLDS != without_fold].tolist()
-                cost = _CLEAN_PENALTY * sum(n for fold, n in enumerate(candidate.n_clean) if fold != without_fold)
-                heapq.heappush(queue, (cost - len(toxic), candidate.term, toxic, cost))
-        while queue and -queue[0][0] >= _MIN_GAIN:
-            promised, term, toxic, cost = heapq.heappop(queue)
-            gain = sum(explained.get(example, 0) < demand for example in toxic) - cost
-            if gain < -promised:
-                heapq.heappush(queue, (-gain, term, toxic, cost))
-            else:
-                lexicon[term] = math.log(len(toxic) - cost)
-                explained.update({example: explained.get(example, 0) + 1 for example in toxic})
-    return lexicon
+    return {
+        kind: _cover((candidate for candidate in candidates if candidate.kind == kind), demand, without_fold)
+        for kind, demand in _TERMS_TO_EXPLAIN.items()
+    }
