@@ -27,6 +27,7 @@ from podiumfit.llm.backoff_automaton import BackoffAutomaton, Smoothing, TokenBl
 from podiumfit.llm.batches import as_binaries, bytes_of, offsets_of
 from podiumfit.llm.expressions import or_empty
 from podiumfit.operators.skew import shuffle_partitions
+from podiumfit.sources.workspace import materialize
 
 ORDER = 2
 BLOCK_BYTES = 10 << 20
@@ -112,6 +113,18 @@ def _scores(rows: pa.Table, replies: pa.Table, order: int, smoothing: Smoothing)
     )
 
 
+def _in_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a ``block`` number that no retry changes, and the number of blocks."""
+    content, size = F.xxhash64("key", "text"), F.octet_length("text") + _ROW_OVERHEAD_BYTES
+    distinct = rows.groupBy(content).agg(F.sum(size).alias("all_copies"), F.max(size).alias("one_copy"))
+    total, most_repeated = distinct.selectExpr("sum(all_copies)", "max(all_copies - one_copy)").fillna(0).first()
+    if most_repeated > block_bytes:
+        # The copies of one row would overfill their block, so they get written numbers that tell them apart.
+        rows, content = materialize(rows.withColumn("copy", F.monotonically_increasing_id())), F.xxhash64("copy")
+    n_blocks = max(math.ceil(total / block_bytes), shuffle_partitions(rows))
+    return rows.select("key", "trains", "text", F.pmod(content, F.lit(n_blocks)).cast("int").alias("block")), n_blocks
+
+
 def score_with_corpus_model(
     docs: DataFrame,
     trains: Column,
@@ -139,13 +152,12 @@ def score_with_corpus_model(
         F.coalesce(trains, F.lit(False)).alias("trains"),
         or_empty(column(text_column).cast("string")).alias("text"),
     )
-    size = rows.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    n_blocks = max(math.ceil(size / block_bytes), shuffle_partitions(docs))
+    rows, n_blocks = _in_blocks(rows, block_bytes)
 
     def dealt(df: DataFrame, number: str) -> DataFrame:
         return df.repartitionById(n_blocks, number).groupBy(number)
 
-    blocks = dealt(rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(n_blocks)).cast("int")), "block")
+    blocks = dealt(rows, "block")
     shards = dealt(blocks.applyInArrow(lambda block: _requests(block, order, n_blocks), _REQUEST), "shard")
     sizes = shards.applyInArrow(_vocabulary_size, "n_tokens long, n_types long")
     corpus = sizes.agg(F.struct(*(F.sum(name).alias(name) for name in sizes.columns))).scalar()

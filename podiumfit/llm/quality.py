@@ -106,8 +106,9 @@ def judge_quality(
     Repeated rows stay and each counts in the estimates. Other columns are not read, and no rows give no rows.
     """
     text = column(text_column).cast("string")
-    rows = docs.select(column(id_column).alias("key"), _strata(groups).alias("strata"), text.alias("text"))
-    counted = materialize(with_fields(rows, text_statistics(F.col("text"))).drop("text"))
+    rows = docs.select(column(id_column).alias("id"), _strata(groups).alias("strata"), text.alias("text"))
+    counted = with_fields(rows, text_statistics(F.col("text"))).drop("text")
+    counted = materialize(counted.withColumn("key", F.monotonically_increasing_id()))
     fails = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     measured = counted.withColumn("base_failed", F.expr(fails)).withColumn(
         "vector", F.expr(f"CASE WHEN NOT base_failed THEN array({', '.join(_COORDINATES)}) END")
@@ -130,5 +131,5 @@ def judge_quality(
     judged = sized_join(measured, chosen, ["strata"], "key", size=n_groups).withColumn("distance", distance)
     is_outlier = F.col("distance") ** 2 > chi_square_quantile(1 - outlier_tail, len(floors))
     kept = ~F.col("base_failed") & ~F.coalesce(is_outlier, F.lit(False))
-    statistics = counted.drop("key", "strata").columns
-    return judged.select(F.col("key").alias(id_column), *statistics, "base_failed", "distance", kept.alias("kept"))
+    statistics = counted.drop("id", "key", "strata").columns
+    return judged.select(F.col("id").alias(id_column), *statistics, "base_failed", "distance", kept.alias("kept"))

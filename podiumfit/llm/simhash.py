@@ -96,32 +96,34 @@ def link_fingerprints(
     if not 0 <= max_distance <= 8 or max_bucket_rows < 2**max_distance:
         raise ConfigurationError("max_distance must be 0 to 8, and max_bucket_rows at least 2 to that power.")
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    members = fingerprints.select("fingerprint").distinct().withColumn("mask", F.lit(0).cast("long"))
-    open_masks, settled = [0], []
-    while open_masks:
-        # The masks depend on the distance alone, so their number does not grow with the data.
-        finer = [(mask, covering_masks(max_distance, mask)) for mask in open_masks]
-        finer = F.broadcast(inline_table(members.sparkSession, finer, "mask long, finer array<long>"))
-        members = members.join(finer, "mask").select("fingerprint", F.explode("finer").alias("mask"))
-        members = members.withColumn("bucket", bucket)
+    masks = F.lit(np.array(covering_masks(max_distance), np.int64))
+    members, settled = fingerprints.select("fingerprint").distinct().withColumn("masks", masks), []
+    while True:
+        members = members.select("fingerprint", F.explode("masks").alias("mask")).withColumn("bucket", bucket)
         crowded = materialize(members.groupBy("bucket", "mask").count().where(F.col("count") > max_bucket_rows))
-        n_crowded = dict(crowded.groupBy("mask").count().collect())
-        if open_masks := list(n_crowded):
-            routed = sized_join(members, crowded, ["bucket", "mask"], "fingerprint", size=sum(n_crowded.values()))
-            settled.append(routed.where("count IS NULL").select("bucket", "fingerprint"))
-            members = materialize(routed.where("count IS NOT NULL").select("fingerprint", "mask"))
-        else:
+        if not (n_crowded := dict(crowded.groupBy("mask").count().collect())):
             settled.append(members.select("bucket", "fingerprint"))
+            break
+        routed = sized_join(members, crowded, ["bucket", "mask"], "fingerprint", size=sum(n_crowded.values()))
+        settled.append(routed.where("count IS NULL").select("bucket", "fingerprint"))
+        # The masks depend on the distance alone, so their number does not grow with the data.
+        finer = [(mask, covering_masks(max_distance, mask)) for mask in n_crowded]
+        finer = F.broadcast(inline_table(members.sparkSession, finer, "mask long, masks array<long>"))
+        members = materialize(routed.where("count IS NOT NULL").select("fingerprint", "mask")).join(finer, "mask")
     buckets = reduce(DataFrame.union, settled).repartition("bucket").sortWithinPartitions("bucket")
     return buckets.mapInArrow(partial(_link_buckets, max_distance), LINK_SCHEMA)
 
 
 def _grouped(docs: DataFrame, key: Column, text: Column, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each document's ``key``, ``fingerprint`` and ``root``: the smallest fingerprint that it can reach."""
-    prints = materialize(docs.select(key.alias("key"), simhash(text, shingle_words).alias("fingerprint")))
+    """Each document's ``key``, ``fingerprint``, ``root`` (the smallest fingerprint it reaches) and ``row`` number.
+
+    Joins spread a group of copies by that number, because ids may be null or repeat.
+    """
+    prints = docs.select(key.alias("key"), simhash(text, shingle_words).alias("fingerprint"))
+    prints = materialize(prints.withColumn("row", F.monotonically_increasing_id()))
     roots = connected_components(link_fingerprints(prints, max_distance)).withColumnRenamed("node", "fingerprint")
-    linked = spread_join(prints, roots, ["fingerprint"], "key")
-    return linked.select("key", "fingerprint", F.coalesce("parent", "fingerprint").alias("root"))
+    linked = spread_join(prints, roots, ["fingerprint"], "row")
+    return linked.select("row", "key", "fingerprint", F.coalesce("parent", "fingerprint").alias("root"))
 
 
 def near_duplicate_groups(
@@ -139,7 +141,7 @@ def near_duplicate_groups(
     """
     members = materialize(_grouped(docs, column(id_column), column(text_column), shingle_words, max_distance))
     leaders = members.groupBy("root").agg(F.min("key").alias("component_id"))
-    named = spread_join(members, leaders, ["root"], "key")
+    named = spread_join(members, leaders, ["root"], "row")
     return named.select(F.col("key").alias(id_column), "fingerprint", "component_id")
 
 
