@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from podiumfit.functions.names import column
@@ -19,6 +20,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Any number of closed fields, then a quote that the line never closes.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 # Spark's default formats stop at milliseconds.
 _MICROS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -26,13 +30,35 @@ _MICROS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFo
 ROWS_PER_EXPORT_FILE = 1_000_000
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: StructType | str | None, **options) -> DataFrame:
+    return spark.read.options(**{**_DIALECT, "enforceSchema": False, **options}).csv(path, schema=schema)
+
+
+def has_multi_line_records(spark: SparkSession, path: str) -> bool:
+    """Whether any line of these comma-separated files ends inside a quoted value."""
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & line.rlike(_OPEN_QUOTE)).isEmpty()
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, *, multi_line: bool | None = None, **options
+) -> DataFrame:
     """Read headered CSV files at a path or URI. Columns are text unless a ``schema`` says otherwise.
 
     Empty fields are null and ``\\N`` stays literal. A file whose header differs from the others' is an
     error instead of being read by position. ``options`` go to Spark's reader.
+
+    Files are split among tasks unless a quoted value holds a line break; then each is read whole, so that no record
+    is torn apart. Finding that out takes a pass over the lines, which a caller who knows can save with ``multi_line``.
     """
-    return spark.read.options(**{**_DIALECT, "enforceSchema": False, **options}).csv(path, schema=schema)
+    if multi_line is None:
+        multi_line = has_multi_line_records(spark, path)
+    return _read(spark, path, schema, **{"multiLine": multi_line, **options})
+
+
+def csv_stream(reader: DataStreamReader, path: str, header: StructType) -> DataFrame:
+    """Arriving CSV files with this header. What they will hold is unknown, so each is read whole."""
+    return reader.options(**_DIALECT, enforceSchema=False, multiLine=True).csv(path, schema=header)
 
 
 def _nested_fields(schema: StructType) -> list[StructField]:
@@ -53,12 +79,12 @@ def read_lossless_csv(spark: SparkSession, path: str, schema: StructType | str |
     """Read files made by :func:`write_lossless_csv`, keeping line breaks inside values as they are."""
     options = {"multiLine": True, "lineSep": "\n", **_MICROS}
     if schema is None:
-        return read_csv(spark, path, **options)
+        return _read(spark, path, None, **options)
     schema = as_struct(schema)
     nested = _nested_fields(schema)
     flat = StructType([StructField(field.name, StringType()) if field in nested else field for field in schema])
     parsed = {field.name: F.from_json(column(field.name), field.dataType, _MICROS) for field in nested}
-    return read_csv(spark, path, flat, **options).withColumns(parsed)
+    return _read(spark, path, flat, **options).withColumns(parsed)
 
 
 def export_table(df: DataFrame, path: str | None = None) -> DataFrame:
@@ -70,4 +96,4 @@ def export_table(df: DataFrame, path: str | None = None) -> DataFrame:
     with Dataset(spark, path).commit(replace=True) as commit:
         df.write.parquet(commit.path("parquet"))
         write_lossless_csv(spark.read.schema(df.schema).parquet(commit.path("parquet")), commit.path("csv"))
-    return read_lossless_csv(spark, commit.path("csv"), df.schema)
+    return read_lossless_csv(spark, commit.published_path("csv"), df.schema)

@@ -1,9 +1,9 @@
 """Output folders that change atomically and never delete anything.
 
-Every write goes to a new ``<root>/<table>/commit=<name>`` folder and becomes visible when the marker
-``<root>/_commits/<name>`` appears. A stopped job leaves no marker, so readers never see its files, and
-a reader that is under way keeps the files it started with. No step needs an atomic rename, which object
-stores lack.
+Every write is staged out of sight, and counts once the marker ``<root>/_commits/<name>`` appears. Its folders then
+move to ``<root>/<table>/commit=<name>``, and those that it supersedes move to ``<root>/_superseded``, where they stay.
+So ``<root>/<table>`` holds just the current files for any tool that reads it, and a stopped job leaves it as it was.
+:class:`Dataset` goes by the markers, so it also reads rightly if a job stopped between two of the moves.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from posixpath import dirname
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +42,20 @@ class Commit:
         return int(self.name.split("-")[0])
 
     @property
-    def replaces(self) -> bool:
-        """Whether it supersedes all earlier commits instead of adding to them."""
-        return self.name.split("-")[1] == "replace"
+    def folder(self) -> str:
+        return f"commit={self.name}"
+
+    def supersedes(self, earlier: Commit) -> bool:
+        """Whether it takes the place of an earlier commit instead of adding to it."""
+        kind = self.name.split("-")[1]
+        return kind != "append" and earlier.number >= int(kind.removeprefix("replace") or 0)
 
     def path(self, table: str = MAIN_TABLE) -> str:
-        return f"{self.root}/{table}/commit={self.name}"
+        """Where a table is written while the commit is open."""
+        return f"{self.root}/_staged/{table}/{self.folder}"
+
+    def published_path(self, table: str = MAIN_TABLE) -> str:
+        return f"{self.root}/{table}/{self.folder}"
 
     def write(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
         """Write each table as Parquet, in Spark jobs that run side by side. Literal rows make a single file."""
@@ -65,44 +76,67 @@ class Commit:
 class Dataset:
     """Tables under one folder that change together. Without a ``root`` it lives in a fresh shared folder.
 
-    Writers never collide on files, but those that skip rows stored already must run one at a time.
+    Let one job at a time write to it.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or fresh_folder(spark)).rstrip("/")
 
+    def _names(self, folder: str) -> list[str]:
+        return files.list_names(self.spark, f"{self.root}/{folder}")
+
+    def _history(self) -> tuple[list[Commit], list[Commit]]:
+        """The current commits and the superseded ones."""
+        current, superseded = [], []
+        for commit in (Commit(self.root, name) for name in self._names("_commits")):
+            while current and commit.supersedes(current[-1]):
+                superseded.append(current.pop())
+            current.append(commit)
+        return current, superseded
+
     def commits(self) -> list[Commit]:
         """The commits that make up the current content, oldest first."""
-        history = [Commit(self.root, name) for name in files.list_names(self.spark, f"{self.root}/_commits")]
-        start = max((index for index, commit in enumerate(history) if commit.replaces), default=0)
-        return history[start:]
+        return self._history()[0]
 
     def latest_number(self) -> int:
         """The number of the newest commit, or -1 before the first."""
         return max((commit.number for commit in self.commits()), default=-1)
 
     @contextmanager
-    def commit(self, *, replace: bool = False, number: int | None = None) -> Iterator[Commit]:
+    def commit(self, *, replace: bool = False, since: int = 0, number: int | None = None) -> Iterator[Commit]:
         """Open a commit, and make it visible if the block ends without an error.
 
-        One that is to ``replace`` must rewrite every table, so that a mistaken path hides no other job's work.
+        It may ``replace`` the commits numbered ``since`` and later. It must then rewrite every table, so that a
+        mistaken path hides no other job's work.
         """
         latest = self.latest_number()
         number = latest + 1 if number is None else number
-        commit = Commit(self.root, f"{number:010d}-{'replace' if replace else 'append'}-{uuid.uuid4().hex[:12]}")
+        kind = f"replace{since or ''}" if replace else "append"
+        commit = Commit(self.root, f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
         yield commit
         if replace and latest >= 0:
             for table in files.list_names(self.spark, self.root):
-                if self.paths(table) and not files.exists(self.spark, commit.path(table)):
+                if not table.startswith("_") and not files.exists(self.spark, commit.path(table)) and self.paths(table):
                     raise ConfigurationError(f"{self.root} holds the table '{table}' of another job.")
         files.create_marker(self.spark, f"{self.root}/_commits/{commit.name}")
+        self._move_into_place()
+
+    def _move_into_place(self) -> None:
+        """Move only folders that a marker names, including those that a stopped job did not get to."""
+        current, superseded = self._history()
+        for table in self._names("_staged"):
+            published, staged = set(self._names(table)), set(self._names(f"_staged/{table}"))
+            for old in (commit for commit in superseded if commit.folder in published):
+                files.move(self.spark, old.published_path(table), f"{self.root}/_superseded/{table}/{old.folder}")
+            for new in (commit for commit in current if commit.folder in staged):
+                files.move(self.spark, new.path(table), new.published_path(table))
 
     def paths(self, table: str = MAIN_TABLE) -> list[str]:
         """The folders that hold the table's current files."""
-        commits = self.commits()
-        written = set(files.list_names(self.spark, f"{self.root}/{table}"))
-        return [commit.path(table) for commit in commits if f"commit={commit.name}" in written]
+        commits, staged, published = self.commits(), set(self._names(f"_staged/{table}")), set(self._names(table))
+        written = (commit for commit in commits if commit.folder in staged or commit.folder in published)
+        return [each.published_path(table) if each.folder in published else each.path(table) for each in written]
 
     def declare_keys(self, keys: Sequence[str], table: str = MAIN_TABLE) -> None:
         """Tell all readers that, in this table, a later commit's row replaces an earlier one with the same keys."""
@@ -110,7 +144,15 @@ class Dataset:
             files.create_marker(self.spark, f"{self.root}/_keys/{table}/{','.join(keys)}")
 
     def _keys(self, table: str) -> list[str]:
-        return [key for name in files.list_names(self.spark, f"{self.root}/_keys/{table}") for key in name.split(",")]
+        return [key for name in self._names(f"_keys/{table}") for key in name.split(",")]
+
+    def pin(self, subject: str, value: str) -> None:
+        """Tie the content to what it is computed from, and refuse a later call that names something else."""
+        folder = f"_pinned/{subject.replace(' ', '_')}"
+        if not (pinned := self._names(folder)):
+            files.create_marker(self.spark, f"{self.root}/{folder}/{value}")
+        elif pinned != [value]:
+            raise ConfigurationError(f"{self.root} follows a different {subject} ({pinned[0]}); choose a new output.")
 
     def read(self, table: str = MAIN_TABLE, schema: StructType | str | None = None) -> DataFrame:
         """The table's current rows.
@@ -122,20 +164,20 @@ class Dataset:
             if schema is None:
                 raise MissingInputError(f"No table '{table}' has been committed under {self.root}.")
             return inline_table(self.spark, [], schema)
-        reader = self.spark.read.option("basePath", f"{self.root}/{table}")
-        rows = (reader if schema is None else reader.schema(schema)).parquet(*paths)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        parts = [reader.option("basePath", parent).parquet(*folders) for parent, folders in groupby(paths, dirname)]
+        rows = reduce(DataFrame.unionByName, parts)
         if len(paths) > 1 and (keys := self._keys(table)):
             rows = latest_rows(rows, keys, ["commit"])
         return rows.drop("commit") if schema is None else rows.select(as_struct(schema).names)
 
     def read_latest(self, table: str = MAIN_TABLE, *, schema: StructType | str) -> DataFrame:
-        """The rows that the newest commit wrote to a table."""
-        return self.spark.read.schema(schema).parquet(self.commits()[-1].path(table))
+        """The rows of the newest commit that wrote to a table."""
+        return self.spark.read.schema(schema).parquet(self.paths(table)[-1])
 
 
 def publish(df: DataFrame, path: str | None = None) -> DataFrame:
     """Make ``df`` the content of the dataset at ``path`` in place of what it held, and read it back."""
-    dataset = Dataset(df.sparkSession, path)
-    with dataset.commit(replace=True) as commit:
+    with Dataset(df.sparkSession, path).commit(replace=True) as commit:
         df.write.parquet(commit.path())
-    return df.sparkSession.read.schema(df.schema).parquet(commit.path())
+    return df.sparkSession.read.schema(df.schema).parquet(commit.published_path())

@@ -1,4 +1,4 @@
-"""The three file operations that DataFrames lack, on whichever Hadoop file system a path names."""
+"""The few file operations that DataFrames lack, on whichever Hadoop file system a path names."""
 
 from __future__ import annotations
 
@@ -28,3 +28,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder to a path that must not exist yet."""
+    file_system, origin = _locate(spark, source)
+    target = _locate(spark, destination)[1]
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(origin, target):
+        raise OSError(f"Cannot move {source} to {destination}.")
+
+
+def delete(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that this very run has made."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

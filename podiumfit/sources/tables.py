@@ -11,7 +11,7 @@ from podiumfit.errors import MissingInputError
 from podiumfit.functions.names import column
 from podiumfit.functions.numbers import lenient_integer
 from podiumfit.sources import files
-from podiumfit.sources.csv import read_csv
+from podiumfit.sources.csv import read_csv, read_lossless_csv
 from podiumfit.sources.datasets import Dataset
 
 
@@ -74,23 +74,40 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
 
+def find_table(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """Where ``data_dir`` keeps a table, if at all: ``<table>.parquet``, ``<table>.csv`` or a folder ``<table>``."""
+    paths = (f"{data_dir}/{table}{suffix}" for suffix in (".parquet", ".csv", ""))
+    return next((path for path in paths if files.exists(spark, path)), None)
+
+
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Where ``data_dir`` keeps a table: ``<table>.parquet``, ``<table>.csv`` or a folder ``<table>``."""
-    for suffix in (".parquet", ".csv", ""):
-        path = f"{data_dir}/{table}{suffix}"
-        if files.exists(spark, path):
-            return path
+    """Like :func:`find_table`, for a table that must be there."""
+    if path := find_table(spark, data_dir, table):
+        return path
     raise MissingInputError(f"There is no table '{table}' in {data_dir}.")
 
 
-def load(spark: SparkSession, path: str) -> DataFrame:
-    """Whatever lies at ``path``: Parquet files, headered ``.csv`` files or a published dataset."""
+def layout_of(spark: SparkSession, path: str) -> str:
+    """What lies at ``path``: a published ``dataset``, the ``export``'s CSV folder, ``csv`` files or ``parquet``."""
     if not path.endswith(".parquet"):
         if files.exists(spark, f"{path}/_commits"):
-            return Dataset(spark, path).read()
+            return "dataset"
+        if files.exists(spark, f"{path}/commit=*/*.csv"):
+            return "export"
         if re.search(r"\.csv(\.\w+)?$", path) or files.exists(spark, f"{path}/*.csv*"):
-            return read_csv(spark, path)
-    return spark.read.parquet(path)
+            return "csv"
+    return "parquet"
+
+
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """Whatever lies at ``path``: Parquet files, headered ``.csv`` files, a published dataset or an export."""
+    layout = layout_of(spark, path)
+    if layout == "dataset":
+        dataset = Dataset(spark, path)
+        return dataset.read("parquet") if dataset.paths("parquet") else dataset.read()
+    if layout == "export":
+        return read_lossless_csv(spark, path).drop("commit")
+    return read_csv(spark, path) if layout == "csv" else spark.read.parquet(path)
 
 
 def conform(df: DataFrame, types: Mapping[str, str], source: str = "The input") -> DataFrame:

@@ -5,10 +5,22 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumfit.errors import ConfigurationError
+from podiumfit.sources import files
+
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="podiumfit-")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,8 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ConfigurationError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="podiumfit-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def fresh_folder(spark: SparkSession) -> str:
@@ -28,9 +39,29 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/podiumfit/{uuid.uuid4().hex}"
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    folder = fresh_folder(spark)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, delete the intermediate tables that this thread wrote inside the block, and nothing else."""
+    folders: list[str] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            files.delete(spark, folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared folder. Later steps see fixed rows and their real size."""
-    path = fresh_folder(df.sparkSession)
+    path = _scratch_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -39,7 +70,7 @@ class IterationStore:
     """Cuts the lineage of a loop's state by writing it to two folders of its own in turn."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = fresh_folder(spark)
+        self._folder = _scratch_folder(spark)
         self._saved = 0
 
     def save(self, state: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading tables and deliveries, and writing datasets that survive a stop. All inputs are made up."""
 
 import itertools
+import shutil
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -10,19 +11,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from podiumfit.errors import ConfigurationError, MissingInputError
-from podiumfit.plans.cleaning import wrangle_results
-from podiumfit.plans.features import join_laps_to_drivers
-from podiumfit.plans.ingestion import ingest_results_csv
+from podiumfit.plans.cleaning import cast_integers, wrangle_results
+from podiumfit.plans.features import join_laps_to_drivers, race_feature_table
+from podiumfit.plans.ingestion import export_results_csv, ingest_results_csv
 from podiumfit.sources import files
-from podiumfit.sources.csv import export_table, read_csv
+from podiumfit.sources.csv import export_table, has_multi_line_records, read_csv
 from podiumfit.sources.datasets import Dataset, publish
 from podiumfit.sources.deliveries import QUARANTINE, read_lines
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import load, read_table
-from podiumfit.sources.workspace import materialize, shared_folder
+from podiumfit.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.support.awkward import HEADER
 from tests.support.compare import assert_rows
-from tests.support.stops import Stopped, stop_before_commit
+from tests.support.stops import Stopped, stop_after_commit, stop_before_commit
 from tests.support.tables import read_rows, write_csv_files
 
 RESULT_LINE = '{},2,3,4,5,"1",1,0.5,57,\\N,"1:27.452","218.700",1,\\N'
@@ -30,12 +31,43 @@ RESULT_LINE = '{},2,3,4,5,"1",1,0.5,57,\\N,"1:27.452","218.700",1,\\N'
 
 def test_publishing_replaces_but_a_stopped_job_changes_nothing(spark, tmp_path):
     path = str(tmp_path)
-    first = publish(spark.range(3), path)
+
+    def counts():
+        return load(spark, path).count(), spark.read.parquet(f"{path}/data").count()
+
+    publish(spark.range(3), path)
     with stop_before_commit(), pytest.raises(Stopped):
         publish(spark.range(100), path)
-    assert load(spark, path).count() == 3
+    assert counts() == (3, 3)
+    with stop_after_commit(), pytest.raises(Stopped):
+        publish(spark.range(4), path)
+    assert counts() == (4, 3)
     publish(spark.range(5), path)
-    assert (load(spark, path).count(), first.count()) == (5, 3)
+    assert counts() == (5, 5) and spark.read.parquet(f"{path}/_superseded/data").count() == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(export_results_csv, "parquet"), (wrangle_results, "data"), (race_feature_table, "data")]
+)
+def test_rerun_shows_plain_readers_each_row_once_and_spares_foreign_files(spark, awkward_dir, tmp_path, job, table):
+    job(spark, awkward_dir, output=str(tmp_path))
+    foreign = [tmp_path / "notes.txt", tmp_path / table / "_notes.txt"]
+    for path in foreign:
+        path.write_text("mine")
+    n_rows = job(spark, awkward_dir, output=str(tmp_path)).count()
+    assert spark.read.parquet(str(tmp_path / table)).count() == n_rows and all(map(Path.exists, foreign))
+    if job is export_results_csv:
+        assert spark.read.csv(str(tmp_path / "csv"), header=True, multiLine=True, escape='"').count() == n_rows
+
+
+def test_own_export_reads_like_the_table_it_came_from(spark, awkward_dir, tmp_path):
+    export_results_csv(spark, awkward_dir, output=str(tmp_path / "whole" / "race_results"))
+    csv_folder = tmp_path / "whole" / "race_results" / "csv"
+    shutil.copytree(csv_folder, tmp_path / "folder" / "race_results")
+    shutil.copytree(next(csv_folder.iterdir()), tmp_path / "files" / "race_results")
+    expected = cast_integers(spark, awkward_dir).collect()
+    for layout in ("whole", "folder", "files"):
+        assert_rows(cast_integers(spark, str(tmp_path / layout)), expected)
 
 
 def test_publishing_into_another_jobs_output_is_refused(spark, tmp_path):
@@ -70,6 +102,13 @@ def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(2)).inputFiles())
 
 
+def test_scratch_scope_releases_its_own_tables_only(spark):
+    before = materialize(spark.range(2))
+    with scratch_scope(spark):
+        inside, published = materialize(spark.range(3)).inputFiles(), publish(spark.range(4))
+    assert not any(files.exists(spark, path) for path in inside) and (before.count(), published.count()) == (2, 4)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_an_error(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -116,6 +155,25 @@ def test_laps_join_drivers_from_csv_whatever_the_case_of_the_key(spark, tmp_path
     assert_rows(join_laps_to_drivers(spark, str(tmp_path)), [(7, "r", "C", "F", "S", "N", 23, 1, "1", "2", "x")])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_stay_inside_their_record(spark, tmp_path, line_end):
+    def write(name, *lines):
+        (tmp_path / name).write_bytes("".join(line + line_end for line in lines).encode())
+
+    write("race_results.csv", HEADER, RESULT_LINE.format(1).replace('"1",', '"1\nst",'), RESULT_LINE.format(2))
+    assert_rows(wrangle_results(spark, str(tmp_path)).select("result_id", "laps"), [(1, 57), (2, 57)])
+    write("drivers.csv", "driverId,driverRef,code,forename,surname,dob,nationality", '7,r,C,F,"Van\nDyk",2000-01-02,N')
+    write("lap_times.csv", "raceId,driverId,lap,lapPosition,lapTime", '1,7,1,2,"x\n1,7,2,2,y"')
+    expected = [(7, "r", "C", "F", "Van\nDyk", "N", 23, 1, "1", "2", "x\n1,7,2,2,y")]
+    assert_rows(join_laps_to_drivers(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(("line", "is_open"), [('5" nail,"a,""b""",""', False), ('a,"b""', True), (',"', True)])
+def test_only_an_open_quote_makes_files_unsplittable(spark, tmp_path, line, is_open):
+    (tmp_path / "a.csv").write_text(f"{'x,' * 20_000}{line}\n")
+    assert has_multi_line_records(spark, str(tmp_path)) == is_open
+
+
 def test_lines_keep_their_numbers_across_file_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "10"})
     texts = ["" if number % 9 == 0 else f"line {number}" for number in range(1, 500)]
