@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,14 +13,12 @@ from podiumfit.operators.joins import null_safe_join
 from podiumfit.sources.workspace import materialize
 
 HOT_GROUP_ROWS = 100_000
-MAX_LISTED_HOT_GROUPS = 10_000
 MAX_BROADCAST_ROWS = 50_000
 
 _PROBES_PER_HOT_GROUP = 400
 
 # Many small pieces hash more evenly over the tasks than a few large ones.
 _SALTS_PER_HOT_SHARE = 16
-_MAX_SALTS = 100_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -31,7 +29,7 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def _hot_groups(df: DataFrame, keys: Sequence[str], hot_rows: int) -> tuple[int, DataFrame]:
-    """How many groups exceed ``hot_rows``, up to one more than may be listed, and the largest with their ``_rows``.
+    """How many groups exceed ``hot_rows``, and a written table of all of them with their ``_rows``.
 
     Sizes are estimates, which spares a shuffle of every key. They only choose the route that a group's
     rows take; every row is processed either way, with the same result.
@@ -39,8 +37,8 @@ def _hot_groups(df: DataFrame, keys: Sequence[str], hot_rows: int) -> tuple[int,
     share = min(1.0, _PROBES_PER_HOT_GROUP / hot_rows)
     probes = df.select(*keys).sample(share, seed=0)
     sizes = probes.groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > hot_rows).orderBy(F.desc("_rows")).limit(MAX_LISTED_HOT_GROUPS + 1).toArrow()
-    return hot.num_rows, F.broadcast(df.sparkSession.createDataFrame(hot, sizes.schema))
+    hot = materialize(sizes.where(F.col("_rows") > hot_rows))
+    return hot.count(), hot
 
 
 def salted_lookups(
@@ -62,8 +60,8 @@ def salted_lookups(
     on = list(keys)
     if n_hot:
         n_salts = F.coalesce(F.ceil(F.col("_rows") * _SALTS_PER_HOT_SHARE / hot_rows), F.lit(1))
-        n_salts = F.least(n_salts, F.lit(_MAX_SALTS))
-        facts = facts.join(hot, on, "left").select(*facts.columns, F.pmod(F.xxhash64(row_id), n_salts).alias("_salt"))
+        sized = sized_join(facts, hot, on, row_id, size=n_hot)
+        facts = sized.select(*facts.columns, F.pmod(F.xxhash64(row_id), n_salts).alias("_salt"))
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
         lookups = [lookup.join(hot, on, "left").select(*lookup.columns, every_salt) for lookup in lookups]
         on.append("_salt")
@@ -105,23 +103,24 @@ def route_by_group_size(
     """Apply ``small`` to the groups of at most ``hot_rows`` rows and ``large`` to the rest.
 
     ``large`` must be right for groups of any size: it gets every row when the hot groups are too many to
-    list. If ``df`` is costly, pass a cheaper superset as ``sizes_from``; ``df`` is then computed only once.
+    broadcast. If ``df`` is costly, pass a cheaper superset as ``sizes_from``; ``df`` is then computed only once.
     """
     n_hot, hot = _hot_groups(df if sizes_from is None else sizes_from, keys, hot_rows)
     if n_hot == 0:
         return small(df)
     if sizes_from is not None:
         df = materialize(df)
-    if n_hot > MAX_LISTED_HOT_GROUPS:
+    if n_hot > MAX_BROADCAST_ROWS:
         return large(df)
+    hot = F.broadcast(hot)
     ordinary = small(null_safe_join(df, hot, keys, "left_anti"))
     return ordinary.unionByName(large(null_safe_join(df, hot, keys, "left_semi")))
 
 
-def running_total(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
+def running_totals(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column], *, inclusive: bool = True
 ) -> DataFrame:
-    """Add the sum of ``amount`` up to each row of its group, with every group spread over many tasks.
+    """Add the sums of ``amounts`` up to each row of its group, with every group spread over many tasks.
 
     Rows are cut into ranges of ``(keys, order)`` and summed within their range; each then adds what
     its group carries over from earlier ranges. The ranges come from a sample, so they are written out
@@ -130,14 +129,24 @@ def running_total(
     n_ranges = shuffle_partitions(df)
     ranged = materialize(df.repartitionByRange(n_ranges, *keys, *order).withColumn("_range", F.spark_partition_id()))
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
     carried = (
         ranged.groupBy(*keys, "_range")
-        .agg(F.sum(amount).alias("_subtotal"))
-        .select(*keys, "_range", F.sum("_subtotal").over(earlier).alias("_carried"))
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(*keys, "_range", F.when(F.count("*").over(earlier) > 0, carry).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last = Window.currentRow if inclusive else -1
+    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     # Only the first group of a range can continue an earlier one, so this is at most one row per range.
     with_carry = null_safe_join(ranged, F.broadcast(carried), [*keys, "_range"], "left")
-    total = F.sum(amount).over(so_far) + F.coalesce("_carried", F.lit(0))
-    return with_carry.repartitionById(n_ranges, "_range").withColumn(name, total).drop("_range", "_carried")
+    totals = {
+        name: F.zeroifnull(F.sum(amount).over(so_far)) + F.zeroifnull(F.col("_carried")[name])
+        for name, amount in amounts.items()
+    }
+    return with_carry.repartitionById(n_ranges, "_range").withColumns(totals).drop("_range", "_carried")
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str) -> DataFrame:
+    """:func:`running_totals` of a single amount."""
+    return running_totals(df, keys, order, {name: amount})

@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumfit.operators.cleaning import complete_rows
 from podiumfit.operators.splitting import Split
 from podiumfit.racing.grids import ALPHA_SWEEP
-from podiumfit.racing.inputs import read_cleaned, read_model_rows
+from podiumfit.racing.inputs import read_cleaned, read_model_rows, read_season_rows
 from podiumfit.racing.results import BY_RESULT, FINISH
-from podiumfit.regression.inference import variance_inflation
+from podiumfit.regression.inference import variance_inflation, with_influence
 from podiumfit.regression.intervals import interval_radius
 from podiumfit.regression.metrics import metric_columns, paired_error_gaps
 from podiumfit.regression.model import RIDGE, Settings, fit
+from podiumfit.regression.moment_tables import moments_per_part, pooled
 from podiumfit.regression.moments import summarize
 from podiumfit.regression.training import predict_labelled, train_model, train_test_moments
 from podiumfit.regression.tuning import Holdout, run_trials
 from podiumfit.sources.inline import inline_table
-from podiumfit.sources.tables import read_table
+from podiumfit.sources.workspace import materialize
 
 
 def sweep_error_gaps(spark: SparkSession, data_dir: str, *, candidates: Sequence[Settings] = ALPHA_SWEEP) -> DataFrame:
@@ -93,16 +94,25 @@ def feature_drift_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``shift`` is the season's mean minus that of all seasons, in their standard deviations, to four places.
     """
-    seasons = read_table(spark, data_dir, "races", ["race_id", "season"])
-    summary = summarize(read_model_rows(spark, data_dir).join(seasons, "race_id"), FINISH, F.col("season"))
-    overall, rows = summary.pooled(), []
-    for season, own in summary.groups.items():
-        for index, name in enumerate(FINISH.columns):
-            spread = overall.std[index]
-            shift = round((own.mean[index] - overall.mean[index]) / spread, 4) if spread else None
-            rows.append((season, name, own.count, own.mean[index], own.std[index], shift))
-    schema = "season int, column_name string, n_rows bigint, mean double, stddev double, shift double"
-    return inline_table(spark, rows, schema)
+    rows = read_season_rows(spark, data_dir).withColumnRenamed("season", "part")
+    seasons = materialize(moments_per_part(rows, FINISH))
+    overall = pooled(seasons, FINISH)
+
+    def described(index: int, name: str) -> Column:
+        mean, variance = F.col("mean")[index], F.col("cov")[index * (len(FINISH.columns) + 1)]
+        shift = F.round(F.try_divide(mean - float(overall.mean[index]), F.lit(float(overall.std[index]))), 4)
+        stddev = F.sqrt(F.greatest(variance, F.lit(0.0))).alias("stddev")
+        return F.struct(F.lit(name).alias("column_name"), "n_rows", mean.alias("mean"), stddev, shift.alias("shift"))
+
+    columns = F.array(*(described(index, name) for index, name in enumerate(FINISH.columns)))
+    return seasons.select(F.col("part").cast("int").alias("season"), F.inline(columns))
+
+
+def influential_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the training results that pull the least-squares fit most, by leverage and Cook's distance."""
+    rows = read_model_rows(spark, data_dir).where(BY_RESULT.is_train())
+    measured = with_influence(complete_rows(rows, FINISH.columns), summarize(rows, FINISH).pooled())
+    return measured.select("result_id", "residual", "leverage", "cooks_distance", "is_influential")
 
 
 def double_entry_leakage(spark: SparkSession, data_dir: str, *, split: Split = BY_RESULT) -> DataFrame:

@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumfit.operators.cleaning import complete_rows
-from podiumfit.racing.inputs import read_model_rows
+from podiumfit.operators.skew import sized_join
+from podiumfit.racing.inputs import read_model_rows, read_season_rows
 from podiumfit.racing.results import BY_RACE, BY_RESULT, FINISH
 from podiumfit.racing.standings import rank_fields, ranking_quality
-from podiumfit.regression.metrics import METRICS, evaluate, metric_columns, predict_by_key
+from podiumfit.regression.metrics import METRICS, evaluate, metric_columns, row_prediction
 from podiumfit.regression.model import EVEN_MIX, LASSO, RIDGE, Settings, fit, fit_many
+from podiumfit.regression.moment_tables import fit_on_earlier_parts, moments_per_part
 from podiumfit.regression.moments import summarize
 from podiumfit.regression.training import predict_labelled, train_model, train_test_moments
 from podiumfit.sources.datasets import publish
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import read_table
+from podiumfit.sources.workspace import materialize
 
 
 def lasso_test_predictions(
@@ -77,15 +80,13 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, *, settings: Setti
 
     One pass gives every season's moments and so all the models; a second scores each row with its own.
     """
-    seasons = read_table(spark, data_dir, "races", ["race_id", "season"])
-    rows = read_model_rows(spark, data_dir).join(seasons, "race_id")
-    by_season = summarize(rows, FINISH, F.col("season")).groups
-    history = dict(zip(list(by_season)[1:], accumulate(by_season.values())))
-    models = dict(zip(history, fit_many([(past, settings) for past in history.values()])))
-    scored = predict_by_key(complete_rows(rows, FINISH.columns), models, "season")
-    errors = evaluate(scored, FINISH.label, ["season"], ["rmse", "mae", "mean_error"])
-    sizes = [(season, past.count, by_season[season].count) for season, past in history.items()]
-    return inline_table(spark, sizes, "season int, n_train bigint, n_test bigint").join(errors, "season")
+    rows = read_season_rows(spark, data_dir).withColumnRenamed("season", "part")
+    models = materialize(fit_on_earlier_parts(moments_per_part(rows, FINISH), settings))
+    complete = complete_rows(rows, FINISH.columns)
+    tested = sized_join(complete, models, ["part"], "result_id", "inner", size=models.count())
+    prediction = row_prediction(F.col("model"), FINISH.features)
+    scored = tested.withColumns({"season": F.col("part").cast("int"), "prediction": prediction})
+    return evaluate(scored, FINISH.label, ["season", "n_train", "n_test"], ["rmse", "mae", "mean_error"])
 
 
 def learning_curve(

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumfit.racing.results import CLEANED_COLUMNS, DELIVERY_LAYOUT, FINISH, clean_results
+from podiumfit.operators.splitting import Split
+from podiumfit.racing.results import CLEANED_COLUMNS, DELIVERY_LAYOUT, FINISH, clean_results, read_numbers
 from podiumfit.regression.moments import Design
 from podiumfit.sources.datasets import Dataset
 from podiumfit.sources.deliveries import ingest
-from podiumfit.sources.tables import read_table
+from podiumfit.sources.tables import TABLES, conform, load, read_table, table_path
 
 
 def read_cleaned(
@@ -27,6 +28,29 @@ def read_model_rows(spark: SparkSession, data_dir: str, design: Design = FINISH,
     return read_cleaned(spark, data_dir, ["result_id", *design.columns, *also])
 
 
+def read_season_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`read_model_rows` of races whose ``season`` is known, with that season."""
+    seasons = read_table(spark, data_dir, "races", ["race_id", "season"]).dropna()
+    return read_model_rows(spark, data_dir).join(seasons, "race_id")
+
+
+def read_design_rows(spark: SparkSession, data_dir: str, table: str | None, design: Design, split: Split) -> DataFrame:
+    """A design's columns and the split's key from all rows of any ``table``, or else from the cleaned results.
+
+    Text reads as integers in the tables that the library knows, and as doubles in others.
+    """
+    if table is None:
+        return read_model_rows(spark, data_dir, design, [split.key])
+    columns = list(dict.fromkeys([split.key, *design.columns]))
+    if table in TABLES:
+        rows = read_table(spark, data_dir, table, columns)
+        texts = [name for name in design.columns if TABLES[table][name] == "string"]
+        return read_numbers(rows, texts) if texts else rows
+    rows = load(spark, table_path(spark, data_dir, table))
+    key_type = dict(rows.dtypes).get(split.key, "string")
+    return conform(rows, {name: key_type if name == split.key else "double" for name in columns}, table)
+
+
 def ingest_results(target: Dataset, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """Load the result files at ``csv_path``, or else those whose lines are in the table ``result_csv_lines``."""
     return ingest(csv_path or read_table(target.spark, data_dir, "result_csv_lines"), DELIVERY_LAYOUT, target)

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podiumfit.functions.durations import lap_millis, stop_millis
+from podiumfit.functions.durations import is_lap_time, lap_millis, stop_millis
 from podiumfit.operators.medians import distinct_row_medians
-from podiumfit.operators.skew import salted_lookups
+from podiumfit.operators.skew import route_by_group_size, salted_lookups
 
 CAR = ["race_id", "driver_id"]
 
 
 def lap_pace(laps: DataFrame) -> DataFrame:
     """Per car with a timed lap: ``n_timed_laps``, ``best_lap_millis``, ``median_lap_millis``; copies count once."""
-    return distinct_row_medians(laps, CAR, lap_millis(F.col("lap_time"))).select(
+    timed = laps.where(is_lap_time(F.col("lap_time")))
+    return distinct_row_medians(timed, CAR, lap_millis(F.col("lap_time"))).select(
         *CAR,
         F.col("n_values").alias("n_timed_laps"),
         F.col("least").alias("best_lap_millis"),
@@ -24,7 +25,11 @@ def lap_pace(laps: DataFrame) -> DataFrame:
 
 def stop_counts(stops: DataFrame) -> DataFrame:
     """``n_stops`` per car that has any, timed or not; copies count once."""
-    return stops.distinct().groupBy(CAR).agg(F.count("*").alias("n_stops"))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.distinct().groupBy(CAR).agg(F.count("*").alias("n_stops"))
+
+    return route_by_group_size(stops, CAR, lambda rows: counted(rows.repartition(*CAR)), counted)
 
 
 def with_pace_and_stops(results: DataFrame, laps: DataFrame, stops: DataFrame) -> DataFrame:

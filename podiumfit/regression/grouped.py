@@ -7,7 +7,7 @@ from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -16,8 +16,9 @@ from podiumfit.operators.cleaning import complete_rows
 from podiumfit.operators.splitting import Split
 from podiumfit.regression.model import Settings
 from podiumfit.regression.moments import Design
-from podiumfit.regression.solver import centre, mean_squared_error, solve
+from podiumfit.regression.solver import as_matrix, centre, mean_squared_error, solve
 from podiumfit.regression.sums import SUM_COLUMNS, sums_per_group
+from podiumfit.sources.workspace import materialize
 
 
 def fit_per_group(
@@ -31,14 +32,19 @@ def fit_per_group(
     """
     rows = complete_rows(df, design.columns).withColumns({"_key": column(key), "_is_train": split.is_train()})
     is_train, moments = F.col("_is_train"), F.struct(*SUM_COLUMNS)
+
+    def hold_large_enough(sums: DataFrame) -> DataFrame:
+        """Dropping small groups first keeps them from causing a second pass over the rows."""
+        n_train = F.max(F.when(is_train, F.col("n_rows"))).over(Window.partitionBy("_key"))
+        return materialize(sums.withColumn("_fits", n_train >= min_train_rows).where("_fits").drop("_fits"))
+
     groups = (
-        sums_per_group(rows, design.columns, ["_key", "_is_train"])
+        sums_per_group(rows, design.columns, ["_key", "_is_train"], hold_large_enough)
         .groupBy("_key")
         .agg(
             F.first(F.when(is_train, moments), ignorenulls=True).alias("train"),
             F.first(F.when(~is_train, moments), ignorenulls=True).alias("test"),
         )
-        .where(F.col("train.n_rows") >= min_train_rows)
         .select(
             F.col("_key").alias(key),
             F.col("train.n_rows").alias("n_train"),
@@ -53,7 +59,7 @@ def fit_per_group(
 
     def unpack(part: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
         count, *arrays = part.flatten()
-        return centre(count.to_numpy(), *(array.flatten().to_numpy().reshape(len(part), -1) for array in arrays))
+        return centre(count.to_numpy(), *map(as_matrix, arrays))
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

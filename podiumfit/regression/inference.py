@@ -5,12 +5,16 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from podiumfit.errors import FitError
+from podiumfit.functions.names import quoted
 from podiumfit.regression.model import LEAST_SQUARES, LinearModel, fit
 from podiumfit.regression.moments import Moments
 
 _COLLINEAR_EIGENVALUE = 1e-13
+_NEGLIGIBLE = 1e-9
 
 
 def _inverse_correlation(rows: Moments) -> np.ndarray:
@@ -23,16 +27,47 @@ def _inverse_correlation(rows: Moments) -> np.ndarray:
     return np.linalg.inv(correlation)
 
 
-def fit_with_standard_errors(train: Moments) -> tuple[LinearModel, list[float]]:
-    """The unpenalised model, and the standard errors of its intercept and its weights in that order."""
+def _degrees_of_freedom(train: Moments) -> int:
     n_coefficients = len(train.design.columns)
     if train.require_rows("training set").count <= n_coefficients:
-        raise FitError(f"Standard errors need more than {n_coefficients} training rows; there are {train.count}.")
+        raise FitError(f"The error variance needs more than {n_coefficients} training rows; there are {train.count}.")
+    return train.count - n_coefficients
+
+
+def with_influence(rows: DataFrame, train: Moments) -> DataFrame:
+    """Add ``residual``, ``leverage``, ``cooks_distance`` and ``is_influential`` to the rows that have these moments.
+
+    Leverage follows from a row's Mahalanobis distance, so this is a projection without a shuffle. A row is
+    influential if its distance exceeds 4 / n. Both are null if the fit is exact or the row alone fixes a coefficient.
+    """
+    degrees, n_coefficients = _degrees_of_freedom(train), len(train.design.columns)
+    whitening = np.linalg.cholesky(_inverse_correlation(train)).T / train.std[:-1]
+    model = fit(train, LEAST_SQUARES)
+    variance = model.rmse(train) ** 2 * train.count / degrees
+    gaps = [f"({quoted(name)} - {mean!r}D)" for name, mean in zip(train.design.columns, train.mean.tolist())]
+
+    def weighted(factors: list[float]) -> str:
+        return "(" + " + ".join(f"{factor!r}D * {gap}" for factor, gap in zip(factors, gaps)) + ")"
+
+    distance = " + ".join(f"pow({weighted(axis)}, 2)" for axis in whitening.tolist())
+    residual, leverage = f"{gaps[-1]} - {weighted(model.weights)}", f"least((1 + {distance}) / {train.count}, 1D)"
+    cooks = f"pow(residual / (1 - leverage), 2) * leverage / {n_coefficients * variance!r}D"
+    is_defined = F.lit(variance >= _NEGLIGIBLE) & (1 - F.col("leverage") >= _NEGLIGIBLE)
+    return (
+        rows.withColumns({"residual": F.expr(residual), "leverage": F.expr(leverage)})
+        .withColumn("cooks_distance", F.when(is_defined, F.expr(cooks)))
+        .withColumn("is_influential", F.col("cooks_distance") > 4 / train.count)
+    )
+
+
+def fit_with_standard_errors(train: Moments) -> tuple[LinearModel, list[float]]:
+    """The unpenalised model, and the standard errors of its intercept and its weights in that order."""
+    degrees = _degrees_of_freedom(train)
     spread, centre = train.std[:-1], train.mean[:-1]
     precision = _inverse_correlation(train) / np.outer(spread, spread)
     model = fit(train, LEAST_SQUARES)
     leverage = np.append(1 + centre @ precision @ centre, np.diag(precision))
-    return model, (model.rmse(train) * np.sqrt(leverage / (train.count - n_coefficients))).tolist()
+    return model, (model.rmse(train) * np.sqrt(leverage / degrees)).tolist()
 
 
 def pairwise_statistics(rows: Moments) -> list[tuple[str, str, float | None, float | None]]:

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podiumfit.errors import ConfigurationError
 from podiumfit.functions.names import column
 from podiumfit.functions.numbers import add_up
 from podiumfit.regression.model import LinearModel
@@ -15,6 +16,13 @@ from podiumfit.regression.model import LinearModel
 METRICS = ("rmse", "mse", "mae", "r2")
 
 
+def loss_sign(metric: str) -> int:
+    """The factor under which smaller is better: -1 for ``r2`` and 1 for errors. An unknown metric is an error."""
+    if metric not in METRICS:
+        raise ConfigurationError(f"There is no metric '{metric}'; choose one of {list(METRICS)}.")
+    return -1 if metric == "r2" else 1
+
+
 def metric_columns(label: str, names: Sequence[str] = METRICS, prediction: str = "prediction") -> list[Column]:
     """Aggregates for the named metrics: any of :data:`METRICS`, ``n_rows`` and ``mean_error``.
 
@@ -53,15 +61,15 @@ def _model_map(models: Mapping[int, LinearModel]) -> Column:
     return F.map_from_entries(F.from_json(F.lit(json.dumps(entries)), "array<struct<key: int, value: array<double>>>"))
 
 
-def _apply_row_model(df: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
-    coefficients = F.col("_model")
-    terms = (column(name) * coefficients[index] for index, name in enumerate(_all_features(models), start=1))
-    return df.withColumn("prediction", add_up([coefficients[0], *terms])).drop("_model")
+def row_prediction(coefficients: Column, features: Sequence[str]) -> Column:
+    """The prediction of a model that each row brings along, as an array of the intercept and the weights."""
+    return add_up([coefficients[0], *(column(name) * coefficients[at] for at, name in enumerate(features, start=1))])
 
 
 def _predict_with_each(df: DataFrame, models: Mapping[int, LinearModel], key: str) -> DataFrame:
     """One row per input row and model, meant to be aggregated in the same task."""
-    return _apply_row_model(df.select("*", F.explode(_model_map(models)).alias(key, "_model")), models)
+    expanded = df.select("*", F.explode(_model_map(models)).alias(key, "_model"))
+    return expanded.withColumn("prediction", row_prediction(F.col("_model"), _all_features(models))).drop("_model")
 
 
 def evaluate_each(df: DataFrame, label: str, models: Sequence[LinearModel]) -> list[dict[str, float | None]]:
@@ -81,8 +89,3 @@ def paired_error_gaps(
     gap = (actual - F.col("prediction")) ** 2 - (actual - F.col("_baseline")) ** 2
     std_error = F.stddev_samp(gap) / F.sqrt(F.count("*"))
     return scored.groupBy(key).agg(F.avg(gap).alias("mse_gap"), std_error.alias("gap_std_error"))
-
-
-def predict_by_key(df: DataFrame, models: Mapping[int, LinearModel], key: str) -> DataFrame:
-    """Score each row with the model for its value of ``key``; the prediction is null if there is none."""
-    return _apply_row_model(df.withColumn("_model", F.try_element_at(_model_map(models), column(key))), models)

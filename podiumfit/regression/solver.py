@@ -35,6 +35,11 @@ def _exact_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.array([a * b, a_high * b_high - a * b + a_high * b_low + a_low * b_high + a_low * b_low])
 
 
+def as_matrix(lists) -> np.ndarray:
+    """An Arrow array of equally long lists as a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def centre(count, origin, sums, products) -> tuple[np.ndarray, np.ndarray]:
     """Means and covariances from sums of values, measured from ``origin``, and of their pairwise products.
 
@@ -88,6 +93,15 @@ def solve(
     return np.where(centred[:, 0], mean[:, -1] - (weights * mean[:, :-1]).sum(axis=1), 0.0), weights
 
 
+def minimize_quadratic(curvature: np.ndarray, target: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """The ``w`` that minimises ``w' curvature w / 2 - target' w + sum(l1 * |w|)`` for a positive definite matrix."""
+    scale = np.append(np.sqrt(np.diag(curvature)), 1.0)
+    system = np.pad(curvature, (0, 1)) / np.outer(scale, scale)
+    system[-1, -1] = 1.0
+    target, l1 = (np.append(values, 0.0)[None] / scale for values in (target, l1))
+    return (_active_set(system[None], target, l1)[0] / scale)[:-1] + 0.0
+
+
 def _collinearity_guard(mean: np.ndarray, cov: np.ndarray, std: np.ndarray) -> np.ndarray:
     """The share of each feature's variance to add to it so that the objective has a single minimum.
 

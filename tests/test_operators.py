@@ -29,11 +29,11 @@ def skewed_rows():
     return [(key, rng.choice(teams), rng.randrange(-40, 40)) for key in range(1500)]
 
 
-@pytest.fixture(params=["no group is hot", "two groups are hot", "too many are hot to list"])
+@pytest.fixture(params=["no group is hot", "two groups are hot", "too many to broadcast"])
 def hot_rows(request, monkeypatch):
     """A threshold for each route of the skew handling."""
-    monkeypatch.setattr(skew, "MAX_LISTED_HOT_GROUPS", 2)
-    return {"no group is hot": 10_000, "two groups are hot": 300, "too many are hot to list": 1}[request.param]
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    return {"no group is hot": 10_000, "two groups are hot": 300, "too many to broadcast": 1}[request.param]
 
 
 def test_ranks_do_not_depend_on_the_route(spark, skewed_rows, hot_rows):
@@ -75,6 +75,22 @@ def test_salted_lookups_spread_a_hot_key(spark, configure):
     assert joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("n")).agg(F.max("n")).first()[0] < 2000
 
 
+def test_every_hot_key_is_spread_however_many_there_are(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
+    facts = spark.range(12_000 * 20).withColumn("team", F.col("id") % 12_000)
+    joined = skew.salted_lookups(facts, ["team"], [facts.groupBy("team").count()], row_id="id", hot_rows=15)
+    tasks = joined.where("count + id > 0 OR count IS NULL").select("team", F.spark_partition_id()).distinct()
+    assert tasks.groupBy("team").count().where("count > 1").count() == 12_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_spread_join_equals_a_plain_join(spark, skewed_rows, how):
+    facts = inline_table(spark, skewed_rows, SCHEMA).withColumn("_salt", F.lit("mine"))
+    lookup = facts.where("team < 'i'").select("team", (F.col("value") % 2).alias("parity")).distinct()
+    assert_rows(skew.spread_join(facts, lookup, ["team"], "id", how), facts.join(lookup, "team", how).collect())
+
+
 @pytest.mark.parametrize("keys", [[], [None], [5], [-(2**63), 2**63 - 1], [2**63 - 1], [None, 7, 9, 5000, -3000]])
 def test_key_ranges_keep_every_key_and_skip_the_gaps(spark, keys):
     batch = inline_table(spark, [(key,) for key in keys], "id bigint")
