@@ -6,20 +6,22 @@ everything after that works on those sums.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations_with_replacement, permutations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumfit.errors import ConfigurationError, EmptyDataError
 from podiumfit.functions.names import column, quoted
 from podiumfit.operators.cleaning import complete_rows
-from podiumfit.regression import sparse
+from podiumfit.operators.skew import HOT_GROUP_ROWS, sized_join
+from podiumfit.regression.backfitting import NumericBlock, Solution, minimize
 from podiumfit.regression.model import LinearModel, Settings
 from podiumfit.regression.moments import Design
+from podiumfit.regression.solver import centre
 from podiumfit.regression.sums import typical_values
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.workspace import materialize
@@ -29,107 +31,82 @@ DEFAULT_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
-class _NormalEquations:
-    """Means over ``n_rows`` rows of the products of all terms that occur together.
+class _Problem:
+    """The tables of :mod:`.backfitting` without penalties, and the moments of the numeric features and the label.
 
-    A term is ``<i>`` for the i-th column if that is numeric, and ``<i>=<category>`` otherwise. ``terms``
-    has each one's ``n_rows``, ``mean``, ``variance`` and covariance with the label (``target``). Numbers
-    and label are measured from ``origin``.
+    ``categories`` has the terms' columns and also their ``column_name``, ``category`` (text) and ``n_rows``.
     """
 
-    columns: Sequence[str]
-    origin: dict[str, float]
     n_rows: int
-    label_mean: float
-    label_std: float
-    terms: DataFrame
+    n_categories: int
+    mean: np.ndarray
+    cov: np.ndarray
+    categories: DataFrame
     links: DataFrame
 
-    def solve(self, terms: DataFrame, tolerance: float, max_in_memory_rows: int) -> DataFrame:
-        """Minimise for these penalised terms, and name each by ``column_name`` and ``category``."""
-        solved = sparse.minimize(terms, self.links, tolerance * self.label_std, max_in_memory_rows=max_in_memory_rows)
-        parts = F.split("term", "=", 2)
-        names = F.array(*map(F.lit, self.columns))
-        return solved.withColumns({"column_name": names[parts[0].cast("int")], "category": F.get(parts, 1)})
-
-
-def _stack(df: DataFrame, names: Sequence[str], entries: Sequence[Sequence[str]]) -> DataFrame:
-    """For each row of ``df``, one row per entry; an entry has an SQL expression for each of ``names``."""
-    listed = ", ".join(expression for entry in entries for expression in entry)
-    return df.selectExpr(f"stack({len(entries)}, {listed}) AS ({', '.join(names)})")
-
-
-class _Cells:
-    """Sums of the numbers and of their products, for each combination of categories that occurs."""
-
-    def __init__(self, rows: DataFrame, origin: Mapping[str, float], categorical: Sequence[str]):
-        *self._numeric, self._label = origin
-        self._categorical = categorical
-        factors = {name: f"(double({quoted(name)}) - {value!r}D)" for name, value in origin.items()} | {None: "1D"}
-        self._names = {pair: f"_sum{index}" for index, pair in enumerate(combinations_with_replacement(factors, 2))}
-        sums = [F.expr(f"sum({factors[a]} * {factors[b]}) AS {name}") for (a, b), name in self._names.items()]
-        self._table = materialize(rows.groupBy(*map(column, categorical)).agg(*sums))
-
-    def _total(self, first: str | None = None, second: str | None = None) -> str:
-        """The column that sums the product of up to two columns. An indicator is 1 throughout its cell."""
-        a, b = (None if name in self._categorical else name for name in (first, second))
-        return self._names.get((a, b)) or self._names[b, a]
-
-    def _term(self, name: str) -> str:
-        index = [*self._numeric, *self._categorical].index(name)
-        return f"'{index}'" if name in self._numeric else f"concat('{index}=', {quoted(name)})"
-
-    def label_sums(self) -> tuple[float, float, float]:
-        """The number of rows, and the sums of the label and of its square."""
-        return tuple(self._table.agg(*(F.sum(self._total(*[self._label] * power)) for power in range(3))).first())
-
-    def margins(self) -> DataFrame:
-        """Per ``term``: ``n_rows``, and its sums ``plain``, ``squared``, ``with_label`` and ``with<i>`` each number."""
-        partners = {"plain": None, "with_label": self._label} | {f"with{i}": x for i, x in enumerate(self._numeric)}
-        totals = ["n_rows", "squared", *partners]
-        entries = [
-            [self._term(name), self._total(), *(self._total(name, other) for other in (name, *partners.values()))]
-            for name in (*self._numeric, *self._categorical)
-        ]
-        stacked = _stack(self._table, ["term", *totals], entries)
-        return stacked.groupBy("term").agg(*(F.sum(name).alias(name) for name in totals))
-
-    def links(self, margins: DataFrame) -> DataFrame:
-        """Summed products: of a number with every later term, and of categories that share a cell."""
-        links = inline_table(margins.sparkSession, [], "term string, other string, product double")
-        if with_numbers := [["term", f"'{i}'", f"with{i}"] for i in range(len(self._numeric))]:
-            is_later = "int(substring_index(term, '=', 1)) > int(other)"
-            links = links.union(_stack(margins, links.columns, with_numbers).where(is_later))
-        if pairs := [[self._term(a), self._term(b), self._total()] for a, b in combinations(self._categorical, 2)]:
-            links = links.union(_stack(self._table, links.columns, pairs).groupBy("term", "other").sum("product"))
-        return links
-
-
-def _normal_equations(
-    df: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str]
-) -> _NormalEquations | None:
-    """Aggregate the complete rows of ``df``; None if there are none."""
-    numbers = [*numeric, label]
+    @property
+    def std(self) -> np.ndarray:
+        return np.sqrt(np.maximum(np.diag(self.cov), 0))
+
+    def solve(self, l1: str, l2: str, numeric: NumericBlock | None, tolerance: float) -> Solution:
+        """Minimise under these penalties of the categories. The weights come with the categories' columns."""
+        if self.std[-1] == 0:
+            return Solution(self.categories.withColumn("weight", F.lit(0.0)), 0.0, np.zeros(len(self.mean) - 1))
+        terms = self.categories.selectExpr("* EXCEPT (column_name, category, n_rows)", f"{l1} AS l1", f"{l2} AS l2")
+        found = minimize(terms, self.links, numeric, tolerance * self.std[-1])
+        return Solution(materialize(self.categories.join(found.weights, "term")), found.offset, found.numeric_weights)
+
+
+def _categories(cells: DataFrame, categorical: Sequence[str], n_rows: int, means: Sequence[float]) -> DataFrame:
+    keys = ", ".join(f"key{position}" for position in range(len(categorical)))
+    *features, label = (f"(sum(sums[{index}]) - sum(n) * {mean!r}D) / {n_rows}" for index, mean in enumerate(means))
+    totals = [
+        "sum(n) AS n_rows",
+        f"sum(n) / {n_rows} AS share",
+        f"{label} AS target",
+        f"CAST(array({', '.join(features)}) AS array<double>) AS with_features",
+        f"int(ceil(count(*) / {HOT_GROUP_ROWS})) AS n_salts",
+    ]
+    stacked = cells.selectExpr(f"posexplode(array({keys})) AS (position, category)", "n", "sums")
+    names = F.array(*map(F.lit, categorical))[F.col("position")]
+    categories = stacked.groupBy("position", "category").agg(*map(F.expr, totals))
+    return categories.withColumns({"column_name": names, "term": F.monotonically_increasing_id()})
+
+
+def _links(cells: DataFrame, categories: DataFrame, n_columns: int, n_categories: int, n_rows: int) -> DataFrame:
+    if n_columns == 1:
+        return inline_table(cells.sparkSession, [], "position int, term long, other long, salt int, share double")
+    keys = [f"key{position}" for position in range(n_columns)]
+    for position, key in enumerate(keys):
+        own = categories.where(F.col("position") == position)
+        ids = own.selectExpr(f"category AS {key}", f"term AS term{position}", f"n_salts AS n_salts{position}")
+        cells = sized_join(cells, ids, [key], F.xxhash64(*keys), "inner", size=n_categories)
+    pairs = [
+        f"{a}, term{a}, term{b}, int(pmod(xxhash64(term{a}), n_salts{b}))" for a, b in permutations(range(n_columns), 2)
+    ]
+    stacked = cells.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (position, term, other, salt)", "n")
+    return materialize(stacked.groupBy("position", "term", "other", "salt").agg((F.sum("n") / n_rows).alias("share")))
+
+
+def _aggregate(df: DataFrame, numbers: Sequence[str], categorical: Sequence[str]) -> _Problem | None:
+    """Aggregate the complete rows of ``df``, whose label is the last of ``numbers``; None if there are none."""
+    if not categorical:
+        raise ConfigurationError("Name at least one categorical column.")
     rows = complete_rows(df, [*numbers, *categorical])
-    typical = typical_values(rows, numbers)
-    if typical is None:
+    if (origin := typical_values(rows, numbers)) is None:
         return None
-    origin = dict(zip(numbers, typical))
-    cells = _Cells(rows, origin, categorical)
-    n_rows, label_sum, label_squares = cells.label_sums()
-    label_mean = label_sum / n_rows
-    label_std = math.sqrt(max(label_squares / n_rows - label_mean**2, 0))
-
-    margins, mean = materialize(cells.margins()), F.col("plain") / n_rows
-    terms = margins.select(
-        "term",
-        F.col("n_rows").cast("bigint"),
-        mean.alias("mean"),
-        F.greatest(F.col("squared") / n_rows - mean * mean, F.lit(0.0)).alias("variance"),
-        (F.col("with_label") / n_rows - mean * label_mean).alias("target"),
-    )
-    links = materialize(cells.links(margins).withColumn("product", F.col("product") / n_rows))
-    return _NormalEquations([*numeric, *categorical], origin, int(n_rows), label_mean, label_std, terms, links)
+    values = [f"(double({quoted(name)}) - {value!r}D)" for name, value in zip(numbers, origin)]
+    terms = {"sums": values, "products": [f"{a} * {b}" for a, b in combinations_with_replacement(values, 2)]}
+    keys = [column(name).cast("string").alias(f"key{position}") for position, name in enumerate(categorical)]
+    per_cell = [F.array(*(F.sum(F.expr(term)) for term in own)).alias(name) for name, own in terms.items()]
+    cells = materialize(rows.groupBy(keys).agg(F.count("*").alias("n"), *per_cell))
+
+    overall = [F.array(*(F.sum(F.col(name)[index]) for index in range(len(own)))) for name, own in terms.items()]
+    n_rows, sums, products = cells.agg(F.sum("n"), *overall).first()
+    categories = materialize(_categories(cells, categorical, n_rows, [total / n_rows for total in sums]))
+    n_categories = categories.count()
+    links = _links(cells, categories, len(categorical), n_categories, n_rows)
+    return _Problem(n_rows, n_categories, *centre(n_rows, np.array(origin), sums, products), categories, links)
 
 
 @dataclass(frozen=True)
@@ -147,12 +124,13 @@ class CategoricalModel:
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Append predictions; a category that training never saw contributes nothing."""
         prediction = self.numeric.prediction()
+        predictors = F.xxhash64(*map(column, [*self.numeric.features, *self.categorical]))
         for index, name in enumerate(self.categorical):
             effects = self.coefficients.where((F.col("column_name") == name) & (F.col("coefficient") != 0)).select(
                 F.col("category").try_cast(df.schema[name].dataType).alias(name),
                 F.col("coefficient").alias(f"_effect{index}"),
             )
-            df = df.join(effects, name, "left")
+            df = sized_join(df, effects, [name], predictors, size=self.n_predictors)
             prediction += F.coalesce(f"_effect{index}", F.lit(0.0))
         return df.withColumn(output, prediction).drop(*(f"_effect{i}" for i in range(len(self.categorical))))
 
@@ -164,47 +142,37 @@ def fit_categorical(
     settings: Settings,
     *,
     tolerance: float = DEFAULT_TOLERANCE,
-    max_in_memory_rows: int = sparse.MAX_IN_MEMORY_ROWS,
 ) -> CategoricalModel:
     """Fit the design's features and a 0/1 indicator for every value of the ``categorical`` columns.
 
     The objective is that of :mod:`.solver`. A full set of indicators always adds up to the intercept, so
     the settings need an intercept and some ridge penalty to single out one optimum.
     """
-    ridge = settings.reg_param * (1 - settings.elastic_net_param)
+    strength, mix = float(settings.reg_param), settings.elastic_net_param
+    lasso, ridge = strength * mix, strength * (1 - mix)
     if not (settings.fit_intercept and ridge > 0):
         raise ConfigurationError(f"A categorical fit needs an intercept and some ridge penalty: {settings}")
-    equations = _normal_equations(train, design.label, design.features, categorical)
-    if equations is None:
+    problem = _aggregate(train, design.columns, categorical)
+    if problem is None:
         raise EmptyDataError(f"The training set is empty: no row has all of {[*design.columns, *categorical]}.")
-    variance = F.col("variance")
-    unit = F.sqrt(variance) if settings.standardization else F.lit(1.0)
+    ridge /= float(problem.std[-1]) or 1
     # A constant predictor has no gradient, so any penalty holds it at exactly zero.
-    penalised = equations.terms.withColumns(
-        {
-            "curvature": F.when(variance > 0, variance + unit * unit * ridge / (equations.label_std or 1)).otherwise(1),
-            "l1": F.when(variance > 0, unit * settings.reg_param * settings.elastic_net_param).otherwise(1),
-        }
-    )
-    solved = equations.solve(penalised, tolerance, max_in_memory_rows)
-    weight = F.col("weight")
-    of_features = [F.sum(F.when(F.col("column_name") == name, weight)) for name in design.features]
-    n_predictors, mean_effect, *weights = solved.agg(F.count("*"), F.sum(weight * F.col("mean")), *of_features).first()
-    at_origin = sum(value * equations.origin[name] for name, value in zip(design.features, weights))
-    intercept = equations.origin[design.label] + equations.label_mean - mean_effect - at_origin
-    coefficients = solved.select("column_name", "category", weight.alias("coefficient"))
-    numeric = LinearModel(design.features, tuple(weights), intercept)
-    return CategoricalModel(numeric, tuple(categorical), coefficients, n_predictors)
+    unit = "if(share < 1, sqrt(share * (1 - share)), 1)" if settings.standardization else "1"
+    units = np.where(settings.standardization & (problem.std[:-1] > 0), problem.std[:-1], 1.0)
+    numeric = NumericBlock(problem.cov[:-1, :-1] + np.diag(ridge * units**2), problem.cov[:-1, -1], lasso * units)
+    l1, l2 = f"if(share < 1, {lasso!r}D * {unit}, 1D)", f"{ridge!r}D * pow({unit}, 2)"
+    solution = problem.solve(l1, l2, numeric, tolerance)
+
+    intercept = problem.mean[-1] + solution.offset - problem.mean[:-1] @ solution.numeric_weights
+    model = LinearModel(design.features, tuple(solution.numeric_weights.tolist()), float(intercept))
+    of_features = [(name, None, weight) for name, weight in zip(model.features, model.weights)]
+    of_categories = solution.weights.selectExpr("column_name", "category", "weight AS coefficient")
+    coefficients = inline_table(train.sparkSession, of_features, of_categories.schema).union(of_categories)
+    return CategoricalModel(model, tuple(categorical), coefficients, len(design.features) + problem.n_categories)
 
 
 def fit_ratings(
-    df: DataFrame,
-    label: str,
-    categorical: Sequence[str],
-    shrinkage: float,
-    *,
-    tolerance: float = DEFAULT_TOLERANCE,
-    max_in_memory_rows: int = sparse.MAX_IN_MEMORY_ROWS,
+    df: DataFrame, label: str, categorical: Sequence[str], shrinkage: float, *, tolerance: float = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """Rate every category as the mean label plus its own effect, net of the other columns' effects.
 
@@ -214,13 +182,9 @@ def fit_ratings(
     """
     if not shrinkage > 0:
         raise ConfigurationError(f"Ratings are only unique under a positive shrinkage, not {shrinkage}.")
-    equations = _normal_equations(df, label, [], categorical)
-    if equations is None:
+    problem = _aggregate(df, [label], categorical)
+    if problem is None:
         return inline_table(df.sparkSession, [], "column_name string, category string, n_rows bigint, rating double")
-    # The overall mean is held fixed instead of fitted, so the indicators are not centred.
-    penalised = equations.terms.withColumns(
-        {"curvature": (F.col("n_rows") + shrinkage) / equations.n_rows, "mean": F.lit(0.0), "l1": F.lit(0.0)}
-    )
-    rating = F.col("weight") + (equations.origin[label] + equations.label_mean)
-    solved = equations.solve(penalised, tolerance, max_in_memory_rows)
-    return solved.select("column_name", "category", "n_rows", rating.alias("rating"))
+    effects = problem.solve("0D", f"{shrinkage / problem.n_rows!r}D", None, tolerance).weights
+    rating = F.col("weight") + float(problem.mean[-1])
+    return effects.select("column_name", "category", "n_rows", rating.alias("rating"))

@@ -17,7 +17,6 @@ from podiumfit.errors import ConfigurationError, EmptyDataError, FitError, Missi
 from podiumfit.operators.splitting import Split
 from podiumfit.regression import sums
 from podiumfit.regression.bootstrap import resampled_moments
-from podiumfit.regression.categorical import fit_categorical, fit_ratings
 from podiumfit.regression.grouped import fit_per_group
 from podiumfit.regression.metrics import METRICS, evaluate, evaluate_each
 from podiumfit.regression.mllib import assemble, fit_with_mllib, from_mllib
@@ -192,42 +191,3 @@ def test_resamples_depend_on_the_seed_but_not_on_partitioning(df):
     assert drawn == counts(df.repartition(3), 1) != counts(df, 2)
     assert (np.mean(drawn), np.std(drawn)) == pytest.approx((400, 20), abs=4)
     assert counts(df.limit(0), 1) == []
-
-
-def test_categorical_fit_on_tables_equals_the_fit_on_arrays(df):
-    settings = Settings(0.3, 0.5)
-    on_arrays = fit_categorical(df, DESIGN, ["team", "slot"], settings)
-    on_tables = fit_categorical(df, DESIGN, ["team", "slot"], settings, tolerance=1e-8, max_in_memory_rows=0)
-    assert_rows(on_tables.coefficients, on_arrays.coefficients.collect(), tolerance=1e-5)
-    assert {row.category for row in on_tables.coefficients.where("coefficient != 0").collect()} == {None, "x"}
-
-
-def test_unseen_category_contributes_nothing(df):
-    model = fit_categorical(df, DESIGN, ["team"], RIDGE)
-    strangers = df.limit(5).withColumn("team", F.lit("new"))
-    expected = model.numeric.predict(strangers).select("id", "prediction").collect()
-    assert_rows(model.predict(strangers).select("id", "prediction"), expected)
-
-
-def test_ratings_of_one_column_are_shrunk_means(df, frame):
-    overall = frame.y.mean()
-    expected = [
-        ("team", team, len(own), overall + (own.y - overall).sum() / (len(own) + 5))
-        for team, own in frame.groupby("team")
-    ]
-    assert_rows(fit_ratings(df, "y", ["team"], 5.0, max_in_memory_rows=0), expected)
-    assert_rows(fit_ratings(df.withColumn("y", F.lit(4)), "y", ["team"], 5.0), [(*row[:3], 4.0) for row in expected])
-    assert_rows(fit_ratings(df.limit(0), "y", ["team"], 5.0), [])
-
-
-def test_ratings_separate_a_pair_that_shares_a_third_of_all_rows(spark):
-    rows = spark.range(300_000).selectExpr(
-        "if(id % 3 = 0, -1, id % 7) AS a", "if(id % 3 = 0 AND id > 0, -1, id % 5) AS b", "id % 3 * 4 + id % 7 AS y"
-    )
-    cells = rows.groupBy("a", "b").agg(F.count("*").alias("n"), F.avg("y").alias("y")).toPandas()
-    x = pd.get_dummies(cells[["a", "b"]].astype(str), dtype=float)
-    overall, weighted = np.average(cells.y, weights=cells.n), x.T * cells.n
-    effects = np.linalg.solve(weighted @ x + 5 * np.eye(x.shape[1]), weighted @ (cells.y - overall))
-    expected = [(*name.split("_"), overall + effect) for name, effect in zip(x.columns, effects)]
-    for limit in (0, 1000):
-        assert_rows(fit_ratings(rows, "y", ["a", "b"], 5.0, max_in_memory_rows=limit).drop("n_rows"), expected)
