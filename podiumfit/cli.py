@@ -40,6 +40,11 @@ Job = Callable[..., DataFrame]
 _DATA_JOBS = (ingestion, cleaning, profiling, timing, features)
 _MODEL_JOBS = (fitting, evaluation, diagnostics, selection, tuning, experiments, history, streams)
 
+
+def _study(name: str, table: str, label: str, features: Sequence[str], **split) -> experiments.Study:
+    return experiments.Study(name, table, Design(label, features), Split(**split))
+
+
 # How the text of an option becomes an argument, by the argument's annotation. All others are JSON.
 _CONVERTERS: dict[str, Callable[[str], object]] = {
     "str": str,
@@ -49,6 +54,7 @@ _CONVERTERS: dict[str, Callable[[str], object]] = {
     "Split": lambda text: Split(**json.loads(text)),
     "Settings": lambda text: Settings(**json.loads(text)),
     "Sequence[Settings]": lambda text: grid(**json.loads(text)),
+    "Sequence[Study]": lambda text: [_study(**entry) for entry in json.loads(text)],
 }
 
 

@@ -24,11 +24,16 @@ def lenient_integer(text: Column, data_type: str = "int") -> Column:
     return F.when(text.rlike(_DECIMAL), whole_part).when(text.rlike(_BARE_FRACTION), F.lit(0).cast(data_type))
 
 
+def unsigned_double(text: Column) -> Column:
+    """Read an unsigned ASCII decimal, exponent allowed; null for any other text."""
+    return F.when(text.rlike(_UNSIGNED_NUMBER), text.try_cast("double"))
+
+
 def unsigned_decimal(text: Column, whole_digits: int, places: int) -> Column:
     """Read an unsigned number below ``10 ** whole_digits``, exponent allowed, as a half-up decimal."""
     data_type = f"decimal({whole_digits + places + 1},{places})"
     limit, finest_type = 10**whole_digits, f"decimal(38,{38 - whole_digits})"
-    magnitude = F.when(text.rlike(_UNSIGNED_NUMBER), text.try_cast("double"))
+    magnitude = unsigned_double(text)
     # The double screens out extreme exponents, which a decimal cast would expand digit by digit.
     negligible = magnitude < 10.0 ** -(places + 1)
     in_range = (magnitude <= limit) & text.try_cast(finest_type).isNotNull()

@@ -1,12 +1,16 @@
 """Jobs that fit models and record them as runs.
 
 ``output`` is the run store. A job that is restarted with the same ``launch_id`` adds only the runs that
-are missing; without one it adds new runs beside the earlier ones.
+are missing; without one it adds new runs beside the earlier ones. A job whose fit raises leaves a failed run.
+
+Sweeps and searches model the cleaned results by default. ``table`` names any other table of the folder, ``design``
+its label and features, ``split`` the key that divides its rows, and ``metric`` what chooses the winner.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,12 +18,13 @@ from pyspark.sql import functions as F
 from podiumfit.operators.cleaning import complete_rows
 from podiumfit.operators.profiling import describe_columns, profile_schema
 from podiumfit.operators.splitting import Split
+from podiumfit.racing import form
 from podiumfit.racing.grids import ALPHA_SWEEP, FULL_GRID
-from podiumfit.racing.inputs import ingest_results, read_model_rows
+from podiumfit.racing.inputs import ingest_results, read_design_rows, read_model_rows
 from podiumfit.racing.results import BY_RESULT, FINISH, clean_results
-from podiumfit.regression.metrics import evaluate, evaluate_each
+from podiumfit.regression.metrics import METRICS, evaluate, evaluate_each, loss_sign
 from podiumfit.regression.model import LASSO, LEAST_SQUARES, RIDGE, Settings, fit
-from podiumfit.regression.moments import Design
+from podiumfit.regression.moments import Design, summarize
 from podiumfit.regression.training import predict_labelled, train_test_moments
 from podiumfit.regression.tuning import Holdout, run_trials
 from podiumfit.sources.datasets import Dataset, publish
@@ -39,9 +44,27 @@ _LOGGED = {
     "elastic_net_param": ("elasticNetParam", "double"),
     "n_train": ("nTrain", "bigint"),
     "n_test": ("nTest", "bigint"),
+    "design": ("design", "string"),
+    "metric": ("metricName", "string"),
 }
 _SETTINGS = ("reg_param", "fit_intercept", "elastic_net_param")
 
+_MAX_GRID_PLACE = 99
+
+
+@dataclass(frozen=True)
+class Study:
+    """A named question: what to predict from which columns of a table, and how to divide its rows."""
+
+    name: str
+    table: str
+    design: Design
+    split: Split
+
+
+HOUSE_PRICE = Study("price", "house_listings", Design("price", ("bedrooms", "bathrooms")), Split("listing_id"))
+RACE_POINTS = Study("points", "race_results", Design("points", ("laps", "fastest_lap_speed", "status_id")), BY_RESULT)
+
 
 def _report(store: RunStore, launch: Launch, runs: Sequence[Run], columns: Sequence[str]) -> DataFrame:
     """These columns of the runs as the store holds them: ``run_id``, typed parameters and metrics."""
@@ -51,9 +74,13 @@ def _report(store: RunStore, launch: Launch, runs: Sequence[Run], columns: Seque
     return stored.select(*(F.col(name).cast(params[name][1]) if name in params else name for name in columns))
 
 
-def _is_among_best(n: int) -> Column:
-    """Whether a run of one launch, of which there are a dozen or so, has one of the ``n`` lowest RMSEs."""
-    return F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), "run_no")) <= n
+def _is_among_best(n: int, metric: str = "rmse") -> Column:
+    """Whether a run of one launch, of which there are a dozen or so, has one of the ``n`` best values."""
+    return F.row_number().over(Window.orderBy((loss_sign(metric) * F.col(metric)).asc_nulls_last(), "run_no")) <= n
+
+
+def _publish_predictions(scored: DataFrame, store: RunStore, run: Run) -> DataFrame:
+    return publish(scored, f"{store.root}/predictions/{run.run_id}")
 
 
 def tracked_alpha_sweep(
@@ -61,17 +88,23 @@ def tracked_alpha_sweep(
     data_dir: str,
     *,
     candidates: Sequence[Settings] = ALPHA_SWEEP,
+    table: str | None = None,
+    design: Design = FINISH,
+    split: Split = BY_RESULT,
+    metric: str = "rmse",
     experiment_id: int = DEFAULT_EXPERIMENT,
     launch_id: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Fit, test and record eleven mixes of lasso and ridge penalty on one split, and shortlist the best three."""
     launch, store = Launch(experiment_id, launch_id), RunStore(spark, output)
-    train, test = train_test_moments(read_model_rows(spark, data_dir), FINISH, BY_RESULT)
-    runs = launch.sweep_runs(run_trials(train, test, candidates))
+    with store.recording_failure(launch, "sweep"):
+        rows = read_design_rows(spark, data_dir, table, design, split)
+        train, test = train_test_moments(rows, design, split)
+        runs = launch.sweep_runs(run_trials(train, test, candidates, metric, rows.where(split.is_test())))
     store.record(launch, runs)
-    report = _report(store, launch, runs, ["run_no", "run_id", *_SETTINGS, "rmse"])
-    return report.withColumn("shortlisted", _is_among_best(3))
+    report = _report(store, launch, runs, ["run_no", "run_id", *_SETTINGS, metric])
+    return report.withColumn("shortlisted", _is_among_best(3, metric))
 
 
 def tracked_grid_search(
@@ -79,16 +112,56 @@ def tracked_grid_search(
     data_dir: str,
     *,
     candidates: Sequence[Settings] = FULL_GRID,
+    table: str | None = None,
+    design: Design = FINISH,
+    split: Split = BY_RESULT,
+    metric: str = "rmse",
     experiment_id: int = DEFAULT_EXPERIMENT,
     launch_id: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Tune 88 candidates on the validation rows, refit and test the best, and record the search with all models."""
     launch, store = Launch(experiment_id, launch_id), RunStore(spark, output)
-    search = Holdout.of(read_model_rows(spark, data_dir), FINISH, BY_RESULT).search(candidates)
-    runs = launch.search_with_trials(search, "grid-search")
+    with store.recording_failure(launch, "grid-search"):
+        rows = read_design_rows(spark, data_dir, table, design, split)
+        runs = launch.search_with_trials(Holdout.of(rows, design, split).search(candidates, metric), "grid-search")
     store.record(launch, runs)
-    return _report(store, launch, runs[:1], ["run_id", "param_id", *_SETTINGS, "validation_rmse", "test_rmse"])
+    columns = ["run_id", "param_id", *_SETTINGS, f"validation_{metric}", f"test_{metric}"]
+    return _report(store, launch, runs[:1], columns)
+
+
+def tune_designs_by_metric(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    studies: Sequence[Study] = (HOUSE_PRICE, RACE_POINTS),
+    candidates: Sequence[Settings] = FULL_GRID,
+    metrics: Sequence[str] = METRICS,
+    experiment_id: int = DEFAULT_EXPERIMENT,
+    launch_id: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Tune several designs, let each metric choose its own winner, and record one run for each design and metric.
+
+    A design's searches share one pass for its moments. R² is left out where the validation labels are constant.
+    """
+    launch, store, runs = Launch(experiment_id, launch_id), RunStore(spark, output), []
+    for study in studies:
+        with store.recording_failure(launch, f"tune-{study.name}"):
+            rows = read_design_rows(spark, data_dir, study.table, study.design, study.split)
+            holdout = Holdout.of(rows, study.design, study.split)
+            is_constant = holdout.validation.count > 0 and holdout.validation.std[-1] == 0
+            for metric in (name for name in metrics if name != "r2" or not is_constant):
+                search = holdout.search(candidates, metric)
+                runs.append(launch.search_run(search, f"tune-{study.name}", design=study.name, metricName=metric))
+    store.record(launch, runs)
+    described, sets = ["design", "metric", "run_id", "param_id", *_SETTINGS], ("validation", "test")
+    report = _report(store, launch, runs, [*described, *(f"{rows}_{name}" for rows in sets for name in METRICS)])
+
+    def chosen(rows: str) -> Column:
+        return F.coalesce(*(F.when(F.col("metric") == name, F.col(f"{rows}_{name}")) for name in METRICS))
+
+    return report.select(*described, *(chosen(rows).alias(f"{rows}_value") for rows in sets))
 
 
 def tuned_model_predictions(
@@ -96,18 +169,25 @@ def tuned_model_predictions(
     data_dir: str,
     *,
     candidates: Sequence[Settings] = FULL_GRID,
+    table: str | None = None,
+    design: Design = FINISH,
+    split: Split = BY_RESULT,
+    metric: str = "rmse",
     experiment_id: int = DEFAULT_EXPERIMENT,
     launch_id: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Record a grid search, and publish the winner's predictions for the test rows to ``<output>/predictions``."""
+    """Record a grid search, and publish the winner's test predictions to ``<output>/predictions/<run_id>``."""
     launch, store = Launch(experiment_id, launch_id), RunStore(spark, output)
-    rows = read_model_rows(spark, data_dir)
-    search = Holdout.of(rows, FINISH, BY_RESULT).search(candidates)
-    store.record(launch, launch.search_with_trials(search, "tuned-model"))
-    scored = predict_labelled(rows.where(BY_RESULT.is_test()), search.model, FINISH.label)
-    features = F.array(*FINISH.features).cast("array<double>").alias("features")
-    return publish(scored.select("result_id", features, FINISH.label, "prediction"), f"{store.root}/predictions")
+    with store.recording_failure(launch, "tuned-model"):
+        rows = read_design_rows(spark, data_dir, table, design, split)
+        search = Holdout.of(rows, design, split).search(candidates, metric)
+    runs = launch.search_with_trials(search, "tuned-model")
+    store.record(launch, runs)
+    scored = predict_labelled(rows.where(split.is_test()), search.model, design.label)
+    features = F.array(*design.features).cast("array<double>").alias("features")
+    row_id = split.key if table else "result_id"
+    return _publish_predictions(scored.select(row_id, features, design.label, "prediction"), store, runs[0])
 
 
 def holdout_trial_scores(
@@ -115,16 +195,21 @@ def holdout_trial_scores(
     data_dir: str,
     *,
     candidates: Sequence[Settings] = FULL_GRID,
+    table: str | None = None,
+    design: Design = FINISH,
+    split: Split = BY_RESULT,
+    metric: str = "rmse",
     experiment_id: int = DEFAULT_EXPERIMENT,
     launch_id: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Score every grid candidate on the validation rows by all four metrics, as child runs of one search."""
     launch, store = Launch(experiment_id, launch_id), RunStore(spark, output)
-    rows = read_model_rows(spark, data_dir)
-    search = Holdout.of(rows, FINISH, BY_RESULT).search(candidates)
-    validation = complete_rows(rows.where(BY_RESULT.is_validation()), FINISH.columns)
-    scores = evaluate_each(validation, FINISH.label, [trial.model for trial in search.trials])
+    with store.recording_failure(launch, "scored-grid"):
+        rows = read_design_rows(spark, data_dir, table, design, split)
+        search = Holdout.of(rows, design, split).search(candidates, metric)
+        validation = complete_rows(rows.where(split.is_validation()), design.columns)
+        scores = evaluate_each(validation, design.label, [trial.model for trial in search.trials])
     parent = launch.search_run(search, "scored-grid")
     children = [launch.trial_run(trial, parent, **metrics) for trial, metrics in zip(search.trials, scores)]
     store.record(launch, [parent, *children])
@@ -140,19 +225,20 @@ def model_roundtrip(
     launch_id: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Save a model under a run, load it again, and publish its predictions to ``<output>/predictions``.
+    """Save a model under a run, load it again, and publish its predictions to ``<output>/predictions/<run_id>``.
 
     Every result that has all features is scored, with or without a label.
     """
     launch, store = Launch(experiment_id, launch_id), RunStore(spark, output)
-    rows = read_model_rows(spark, data_dir)
-    train, test = train_test_moments(rows, FINISH, BY_RESULT)
-    model = fit(train, settings)
+    with store.recording_failure(launch, "batch-scoring"):
+        rows = read_model_rows(spark, data_dir)
+        train, test = train_test_moments(rows, FINISH, BY_RESULT)
+        model = fit(train, settings)
     run = launch.run("batch-scoring", params=settings.param_texts(), metrics={"rmse": model.rmse(test)}, model=model)
     store.record(launch, [run])
-    loaded = RunStore(spark, store.root).load_model(run.run_id)
+    loaded = RunStore(spark, store.root).load_model(run.run_id, experiment_id)
     scored = loaded.predict(complete_rows(rows, loaded.features))
-    return publish(scored.select("result_id", FINISH.label, "prediction"), f"{store.root}/predictions")
+    return _publish_predictions(scored.select("result_id", FINISH.label, "prediction"), store, run)
 
 
 def run_artifacts(
@@ -170,9 +256,10 @@ def run_artifacts(
     position of error.
     """
     launch, store = Launch(experiment_id, launch_id), RunStore(spark, output)
-    rows = read_model_rows(spark, data_dir)
-    train, test = train_test_moments(rows, FINISH, BY_RESULT)
-    model = fit(train, settings)
+    with store.recording_failure(launch, "full-record"):
+        rows = read_model_rows(spark, data_dir)
+        train, test = train_test_moments(rows, FINISH, BY_RESULT)
+        model = fit(train, settings)
     held_out = rows.where(BY_RESULT.is_test())
     scored = materialize(predict_labelled(held_out, model, FINISH.label).select(FINISH.label, "prediction"))
     histogram = scored.groupBy(F.floor(F.col(FINISH.label) - F.col("prediction")).alias("bucket")).agg(
@@ -198,10 +285,11 @@ def house_price_runs(
     output: str | None = None,
 ) -> DataFrame:
     """Fit and record plain linear models of house price: on bedrooms alone, and on bedrooms and bathrooms."""
-    launch = Launch(experiment_id, launch_id)
-    design, split = Design("price", ("bedrooms", "bathrooms")), Split("listing_id")
-    listings = read_table(spark, data_dir, "house_listings")
-    train, test = train_test_moments(listings, design, split)
+    launch, store = Launch(experiment_id, launch_id), RunStore(spark, output)
+    design, split = HOUSE_PRICE.design, HOUSE_PRICE.split
+    with store.recording_failure(launch, "house-price"):
+        listings = read_table(spark, data_dir, HOUSE_PRICE.table)
+        train, test = train_test_moments(listings, design, split)
     models = [fit(train.select(features), LEAST_SQUARES) for features in (["bedrooms"], design.features)]
     scores = evaluate_each(complete_rows(listings.where(split.is_test()), design.columns), design.label, models)
     runs, rows = [], []
@@ -212,7 +300,7 @@ def house_price_runs(
         weights = [dict(zip(model.features, model.weights)).get(name) for name in design.features]
         errors = [metrics[name] for name in ("mse", "rmse", "mae", "r2")]
         rows.append((feature_set, runs[-1].run_id, train.count, test.count, model.intercept, *weights, *errors))
-    RunStore(spark, output).record(launch, runs)
+    store.record(launch, runs)
     return inline_table(
         spark,
         rows,
@@ -221,6 +309,41 @@ def house_price_runs(
     )
 
 
+def pre_race_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = RIDGE,
+    form_days: int = form.FORM_DAYS,
+    experiment_id: int = DEFAULT_EXPERIMENT,
+    launch_id: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Forecast finishing positions from what is known before the start: grid place and recent form.
+
+    The latest season tests a model of the earlier ones, and the grid place stands in for a form that is unknown.
+    The run is recorded, and the forecasts go to ``<output>/predictions/<run_id>``.
+    """
+    launch, store = Launch(experiment_id, launch_id), RunStore(spark, output)
+    forms = {"driver_form": "driver_id", "constructor_form": "constructor_id"}
+    filled = {f"{name}_or_grid": F.coalesce(name, "grid") for name in forms}
+    design = Design(FINISH.label, ("grid", *filled))
+    with store.recording_failure(launch, "pre-race-forecast"):
+        columns = ["result_id", "race_id", *forms.values(), "grid", design.label]
+        results, races = read_table(spark, data_dir, "race_results", columns), read_table(spark, data_dir, "races")
+        history = materialize(form.dated_results(results, races))
+        starters = history.where(F.col("grid").between(1, _MAX_GRID_PLACE))
+        entries = materialize(form.with_form(starters, history, forms, form_days))
+        rows = entries.withColumns({**filled, "is_test": F.col("season") == entries.agg(F.max("season")).first()[0]})
+        summary = summarize(rows, design, F.col("is_test"))
+        model = fit(summary[False], settings)
+    metrics = {"rmse": model.rmse(summary[True])}
+    run = launch.run("pre-race-forecast", params=settings.param_texts(), metrics=metrics, model=model)
+    store.record(launch, [run])
+    forecasts = model.predict(rows).select("result_id", "season", "grid", *forms, "is_test", design.label, "prediction")
+    return _publish_predictions(forecasts, store, run)
+
+
 def full_experiment_from_csv(
     spark: SparkSession,
     data_dir: str,
@@ -238,11 +361,12 @@ def full_experiment_from_csv(
     output = output or fresh_folder(spark)
     raw = Dataset(spark, f"{output}/raw")
     accepted = ingest_results(raw, data_dir, csv_path)
-    launch = Launch(experiment_id, loaded_files_id(raw))
+    launch, store = Launch(experiment_id, loaded_files_id(raw)), RunStore(spark, f"{output}/runs")
     cleaned = publish(clean_results(accepted), f"{output}/cleaned")
-    holdout = Holdout.of(cleaned, FINISH, BY_RESULT)
+    with store.recording_failure(launch, "experiment"):
+        holdout = Holdout.of(cleaned, FINISH, BY_RESULT)
+        lasso, tuned = fit(holdout.train, LASSO), holdout.search(FULL_GRID)
 
-    lasso = fit(holdout.train, LASSO)
     scored = predict_labelled(cleaned.where(BY_RESULT.is_test()), lasso, FINISH.label)
     with Dataset(spark, f"{output}/reports").commit(replace=True) as commit:
         commit.write(
@@ -256,8 +380,7 @@ def full_experiment_from_csv(
 
     sizes = {"nTrain": holdout.train.count, "nTest": holdout.test.count}
     sweep = launch.sweep_runs(run_trials(holdout.train, holdout.test, ALPHA_SWEEP), **sizes)
-    search, *trials = launch.search_with_trials(holdout.search(FULL_GRID), "grid-search", runNo=len(sweep) + 1, **sizes)
-    store = RunStore(spark, f"{output}/runs")
+    search, *trials = launch.search_with_trials(tuned, "grid-search", runNo=len(sweep) + 1, **sizes)
     store.record(launch, [*sweep, search, *trials])
     report = _report(store, launch, [*sweep, search], ["run_no", "run_id", *_SETTINGS, "n_train", "n_test", "rmse"])
     return report.withColumn("is_best", _is_among_best(1))

@@ -3,28 +3,37 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podiumfit.operators.cleaning import complete_rows
-from podiumfit.racing.inputs import read_model_rows
-from podiumfit.racing.results import FINISH
+from podiumfit.racing.inputs import read_cleaned, read_model_rows
+from podiumfit.racing.results import BY_RESULT, FINISH
+from podiumfit.regression.mllib import export_model
 from podiumfit.regression.moments import summarize
+from podiumfit.regression.training import train_test_moments
 from podiumfit.sources.datasets import publish
 from podiumfit.sources.inline import inline_table
-from podiumfit.sources.tables import read_table
+from podiumfit.sources.tables import find_table, read_table
+from podiumfit.sources.workspace import fresh_folder, materialize
 from podiumfit.tracking import comparison, saved_models
 from podiumfit.tracking.audit import find_problems
+from podiumfit.tracking.retraining import retrain_runs
+from podiumfit.tracking.runs import DEFAULT_EXPERIMENT, Launch
 from podiumfit.tracking.store import METRICS, MODELS, PARAMS, RUNS, RunStore, read_history
 
 _PENALTY_COLUMNS = {"regParam": "reg_param", "elasticNetParam": "elastic_net_param"}
 
 
 def publish_run_store(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Import runs, parameters and metrics into the run store at ``output``, and count its rows per experiment."""
-    runs, params, metrics = (read_table(spark, data_dir, table) for table in (RUNS, PARAMS, METRICS))
+    """Import runs, parameters, metrics and any models into the run store at ``output``; count rows per experiment."""
+    tables = [PARAMS, METRICS, MODELS] if find_table(spark, data_dir, MODELS) else [PARAMS, METRICS]
+    logged = {table: read_table(spark, data_dir, table) for table in tables}
     store = RunStore(spark, output)
-    store.import_history(runs, {PARAMS: params, METRICS: metrics})
+    store.import_history(read_table(spark, data_dir, RUNS), logged)
     return store.experiment_sizes()
 
 
@@ -40,12 +49,12 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_runs(spark: SparkSession, data_dir: str, *, n_runs: int = 3) -> DataFrame:
-    """Pick the finished top-level runs with the lowest RMSE in each experiment, with their penalties."""
+def top_runs(spark: SparkSession, data_dir: str, *, n_runs: int = 3, metric: str = "rmse") -> DataFrame:
+    """Pick the finished top-level runs with the best ``metric`` in each experiment, with their penalties."""
     runs, params, metrics = read_history(spark, data_dir, RUNS, PARAMS, METRICS)
-    best = comparison.best_runs(runs, metrics, n_runs)
+    best = comparison.best_runs(runs, metrics, n_runs, metric)
     detailed = best.join(comparison.params_per_run(params, _PENALTY_COLUMNS), "run_id", "left")
-    return detailed.select("experiment_id", "place", "run_id", "run_name", "rmse", *_PENALTY_COLUMNS.values())
+    return detailed.select("experiment_id", "place", "run_id", "run_name", metric, *_PENALTY_COLUMNS.values())
 
 
 def best_trial_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,15 +95,55 @@ def score_with_best_run(
     Only models that are finite and fit the feature columns compete. They come from ``runs_dir`` if given.
     """
     models, runs, metrics = read_history(spark, runs_dir or data_dir, MODELS, RUNS, METRICS)
-    best = saved_models.best_model(models, runs, metrics, FINISH.features)
-    if best is None:
+    best = saved_models.best_models(models, runs, metrics, FINISH.features, 1)
+    if not best:
         scored = inline_table(spark, [], "result_id bigint, model_id bigint, position_order int, prediction double")
     else:
-        scored = best.predict(complete_rows(read_model_rows(spark, data_dir), FINISH.columns))
+        scored = best[0].predict(complete_rows(read_model_rows(spark, data_dir), FINISH.columns))
     return publish(scored.select("result_id", "model_id", FINISH.label, "prediction"), output)
 
 
+def export_portable_models(
+    spark: SparkSession, data_dir: str, *, n_models: int = 3, runs_dir: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Export the best recorded models for plain Spark, and score all results with the copies loaded from there.
+
+    ``<output>/run-<run_id>/<model_id>`` gets the folder ``model``, for ``PipelineModel.load``, and ``predictions``.
+    """
+    output = output or fresh_folder(spark)
+    history = read_history(spark, runs_dir or data_dir, MODELS, RUNS, METRICS)
+    best = saved_models.best_models(*history, FINISH.features, n_models)
+    scores = inline_table(spark, [], "model_id bigint, run_id string, place int, result_id bigint, prediction double")
+    if not best:
+        return scores
+    rows = materialize(complete_rows(read_cleaned(spark, data_dir, ["result_id", *FINISH.features]), FINISH.features))
+    for place, (model_id, run_id, model) in enumerate(best, start=1):
+        folder = f"{output}/run-{quote(run_id, safe='')}/{model_id}"
+        named = rows.withColumns({"model_id": F.lit(model_id), "run_id": F.lit(run_id), "place": F.lit(place)})
+        scored = export_model(spark, model, f"{folder}/model").transform(named)
+        scores = scores.union(publish(scored.to(scores.schema), f"{folder}/predictions"))
+    return scores
+
+
 def rescore_stored_models(spark: SparkSession, data_dir: str, *, runs_dir: str | None = None) -> DataFrame:
     """Evaluate every usable saved model on today's results, so that models of different runs compare fairly."""
     rows = summarize(read_model_rows(spark, data_dir), FINISH).pooled()
     return saved_models.rescore(*read_history(spark, runs_dir or data_dir, MODELS), rows)
+
+
+def retrain_recorded_runs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    runs_dir: str | None = None,
+    experiment_id: int = DEFAULT_EXPERIMENT,
+    launch_id: str = "retraining",
+    output: str | None = None,
+) -> DataFrame:
+    """Retrain every recorded run on today's results from its logged settings, into the run store at ``output``.
+
+    A run is attempted once for each ``launch_id``, so running this again only completes the open attempts.
+    """
+    runs, params = read_history(spark, runs_dir or data_dir, RUNS, PARAMS)
+    train_and_test = partial(train_test_moments, read_model_rows(spark, data_dir), FINISH, BY_RESULT)
+    return retrain_runs(runs, params, train_and_test, RunStore(spark, output), Launch(experiment_id, launch_id))

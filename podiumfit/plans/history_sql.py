@@ -1,6 +1,14 @@
 """What the jobs in :mod:`.history` return, as DuckDB SQL."""
 
-from podiumfit.plans.sql_fragments import ELIGIBLE, PREDICTION, USABLE_MODELS, latest_metric, param
+from podiumfit.plans.sql_fragments import (
+    CLEANED,
+    ELIGIBLE,
+    HAS_FEATURES,
+    PREDICTION,
+    USABLE_MODELS,
+    latest_metric,
+    param,
+)
 
 _COMPETING = f"""(
     SELECT * FROM tracked_runs JOIN {latest_metric("rmse")} USING (run_id)
@@ -107,6 +115,15 @@ SELECT result_id, model_id, position_order, {PREDICTION} AS prediction
 FROM {ELIGIBLE}, (SELECT * FROM {USABLE_MODELS} JOIN {_COMPETING} USING (run_id) ORDER BY rmse, model_id DESC LIMIT 1)
 """
 
+PORTABLE_MODEL_PREDICTIONS_SQL = f"""
+SELECT model_id, run_id, place, result_id, {PREDICTION} AS prediction
+FROM {CLEANED}, (
+    SELECT *, row_number() OVER (ORDER BY rmse, model_id DESC)::INTEGER AS place
+    FROM {USABLE_MODELS} JOIN {_COMPETING} USING (run_id) QUALIFY place <= 3
+)
+WHERE {HAS_FEATURES}
+"""
+
 SAVED_MODEL_ERRORS_SQL = f"""
 SELECT model_id, count(*) AS n_rows, sqrt(avg((position_order - prediction) ** 2)) AS rmse,
        1 - avg((position_order - prediction) ** 2) / nullif(var_pop(position_order), 0) AS r2,

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from podiumfit.operators.cleaning import is_complete
 from podiumfit.operators.splitting import Split
 from podiumfit.racing.grids import ALPHA_STEPS, CROSS_VALIDATION_GRID, FULL_GRID, QUICK_GRID
-from podiumfit.racing.inputs import read_model_rows
+from podiumfit.racing.inputs import read_design_rows, read_model_rows
 from podiumfit.racing.results import BY_RACE, BY_RESULT, FINISH
 from podiumfit.regression.model import COEFFICIENT_SCHEMA, Settings
-from podiumfit.regression.moments import summarize
+from podiumfit.regression.moments import Design, summarize
 from podiumfit.regression.tuning import Holdout, cross_validate, fold_scores, run_trials
 from podiumfit.sources.inline import inline_table
 from podiumfit.tracking.runs import DEFAULT_EXPERIMENT, Launch
@@ -43,31 +43,36 @@ def cross_validated_search(
     data_dir: str,
     *,
     candidates: Sequence[Settings] = CROSS_VALIDATION_GRID,
+    table: str | None = None,
+    design: Design = FINISH,
     split: Split = BY_RESULT,
+    metric: str = "rmse",
     experiment_id: int = DEFAULT_EXPERIMENT,
     launch_id: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Score every candidate by k-fold cross-validation, then refit the best and give it a ``test_rmse``.
+    """Score every candidate by k-fold cross-validation, then refit the best and give it a test score.
 
     The refitted model and its settings are recorded as one run in the run store at ``output``.
     """
-    launch = Launch(experiment_id, launch_id)
-    search = cross_validate(read_model_rows(spark, data_dir, also=[split.key]), FINISH, split, candidates)
-    RunStore(spark, output).record(launch, [launch.search_run(search, "cross-validation", numFolds=split.n_folds)])
+    launch, store = Launch(experiment_id, launch_id), RunStore(spark, output)
+    with store.recording_failure(launch, "cross-validation"):
+        modelled = read_design_rows(spark, data_dir, table, design, split)
+        search = cross_validate(modelled, design, split, candidates, metric)
+    store.record(launch, [launch.search_run(search, "cross-validation", numFolds=split.n_folds)])
     rows = [
         (
             trial.param_id,
             trial.settings.reg_param,
             trial.settings.fit_intercept,
             trial.settings.elastic_net_param,
-            trial.rmse,
-            search.test_rmse if trial is search.best else None,
+            trial.metrics[metric],
+            search.test_metrics[metric] if trial is search.best else None,
         )
         for trial in search.trials
     ]
     settings = "reg_param double, fit_intercept boolean, elastic_net_param double"
-    return inline_table(spark, rows, f"param_id int, {settings}, mean_rmse double, test_rmse double")
+    return inline_table(spark, rows, f"param_id int, {settings}, mean_{metric} double, test_{metric} double")
 
 
 def race_grouped_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import replace
+from posixpath import dirname
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from podiumfit.errors import ConfigurationError
 from podiumfit.functions.names import column
 from podiumfit.operators.cleaning import complete_rows, is_complete
 from podiumfit.regression.model import LinearModel, Settings
 from podiumfit.regression.moments import Design, Moments
+from podiumfit.sources import files
 from podiumfit.sources.inline import inline_table
 
 
@@ -54,6 +60,32 @@ def from_mllib(fitted: PipelineModel) -> LinearModel:
     return LinearModel(tuple(assembler.getInputCols()), weights, regression.intercept)
 
 
+def to_mllib(spark: SparkSession, model: LinearModel) -> PipelineModel:
+    """The same model as stock MLlib stages, which find its features by name and add ``prediction``."""
+    assembler = VectorAssembler(inputCols=list(model.features), outputCol="features")
+    # Python has no constructor for a model with given weights, and refitting would not reproduce them exactly.
+    constructor = getattr(spark._jvm, "org.apache.spark.ml.regression.LinearRegressionModel")
+    weights = _py2java(spark.sparkContext, Vectors.dense(model.weights))
+    uid = LinearRegression().uid
+    regression = LinearRegressionModel(constructor(uid, weights, float(model.intercept)))._resetUid(uid)
+    return PipelineModel([assembler, regression])
+
+
+def export_model(spark: SparkSession, model: LinearModel, path: str) -> PipelineModel:
+    """Save a model so that ``PipelineModel.load`` reads it without this library, and return what that gives.
+
+    The folder appears whole or not at all. One that exists already is kept, and must hold this very model.
+    """
+    if not files.exists(spark, path):
+        staged = f"{dirname(path)}/_staged/{uuid.uuid4().hex}"
+        to_mllib(spark, model).save(staged)
+        files.move(spark, staged, path)
+    loaded = PipelineModel.load(path)
+    if from_mllib(loaded) != model:
+        raise ConfigurationError(f"{path} holds a different model; choose a new output.")
+    return loaded
+
+
 def _equivalent_rows(moments: Moments) -> np.ndarray:
     """A handful of rows with mean zero and these covariances (the sigma points of Julier and Uhlmann, 1997)."""
     unit = np.where(moments.std > 0, moments.std, 1.0)

@@ -1,16 +1,21 @@
-"""Hyperparameter search. A whole search, refit and test score included, costs one pass over the rows."""
+"""Hyperparameter search. A whole search, refit and test score included, costs one pass over the rows.
+
+The exception is a search by MAE, which moments do not determine; it reads the held-out rows again.
+"""
 
 from __future__ import annotations
 
 import itertools
 import statistics
-from collections.abc import Hashable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from podiumfit.errors import ConfigurationError, EmptyDataError
+from podiumfit.errors import ConfigurationError, EmptyDataError, FitError
+from podiumfit.operators.cleaning import complete_rows
 from podiumfit.operators.splitting import FIT, TEST, VALIDATION, Split
+from podiumfit.regression.metrics import evaluate_each, loss_sign
 from podiumfit.regression.model import LEAST_SQUARES, LinearModel, Settings, fit, fit_many
 from podiumfit.regression.moments import Design, Moments, Summary, summarize
 
@@ -24,60 +29,97 @@ def grid(base: Settings = LEAST_SQUARES, **axes: Sequence) -> tuple[Settings, ..
 
 @dataclass(frozen=True)
 class Trial:
-    """One candidate: its place in the grid, its model and its RMSE on held-out rows (None without any)."""
+    """One candidate: its place in the grid, its model, and its ``metrics`` on held-out rows (None if undefined)."""
 
     param_id: int
     settings: Settings
     model: LinearModel
-    rmse: float | None
+    metrics: Mapping[str, float | None]
+
+    @property
+    def rmse(self) -> float | None:
+        return self.metrics["rmse"]
 
 
 @dataclass(frozen=True)
 class Search:
-    """All trials, the best one, its ``model`` refitted on all training rows, and that model's test RMSE."""
+    """All trials, the best one, its ``model`` refitted on all training rows, and that model's ``test_metrics``."""
 
     trials: Sequence[Trial]
     best: Trial
     model: LinearModel
-    test_rmse: float | None
-
+    test_metrics: Mapping[str, float | None]
 
-def run_trials(train: Moments, held_out: Moments, candidates: Sequence[Settings]) -> list[Trial]:
-    """Fit every candidate on ``train`` and score it on ``held_out``."""
+    @property
+    def test_rmse(self) -> float | None:
+        return self.test_metrics["rmse"]
+
+
+def measure(
+    models: Sequence[LinearModel], held_out: Moments, metric: str = "rmse", rows: DataFrame | None = None
+) -> list[dict[str, float | None]]:
+    """Each model's RMSE and ``metric`` on the rows with these moments. Only MAE needs the ``rows`` themselves."""
+    loss_sign(metric)
+    errors, variance = [model.rmse(held_out) for model in models], float(held_out.cov[-1, -1])
+    if held_out.count == 0 or metric == "rmse" or not models:
+        values = errors
+    elif metric == "mae":
+        scores = evaluate_each(complete_rows(rows, held_out.design.columns), held_out.design.label, models)
+        values = [score[metric] for score in scores]
+    elif metric == "mse":
+        values = [rmse**2 for rmse in errors]
+    else:
+        values = [1 - rmse**2 / variance if variance > 0 else None for rmse in errors]
+    return [{"rmse": rmse, metric: value} for rmse, value in zip(errors, values)]
+
+
+def run_trials(
+    train: Moments,
+    held_out: Moments,
+    candidates: Sequence[Settings],
+    metric: str = "rmse",
+    rows: DataFrame | None = None,
+) -> list[Trial]:
+    """Fit every candidate on ``train`` and :func:`measure` it on ``held_out``."""
     models = fit_many([(train, settings) for settings in candidates])
-    return [Trial(index, candidates[index], model, model.rmse(held_out)) for index, model in enumerate(models)]
+    scores = measure(models, held_out, metric, rows)
+    return [Trial(index, *parts) for index, parts in enumerate(zip(candidates, models, scores))]
 
 
-def _refit_best(trials: Sequence[Trial], train: Moments, test: Moments) -> Search:
+def _refit_best(trials: Sequence[Trial], train: Moments, test: Moments, metric: str, test_rows: DataFrame) -> Search:
     if not trials:
         raise ConfigurationError("A search needs at least one candidate.")
-    best = min(trials, key=lambda trial: (trial.rmse, trial.param_id))
+    if trials[0].metrics[metric] is None:
+        raise FitError(f"The metric {metric} cannot choose a winner, because held-out labels are constant.")
+    best = min(trials, key=lambda trial: (loss_sign(metric) * trial.metrics[metric], trial.param_id))
     model = fit(train, best.settings)
-    return Search(trials, best, model, model.rmse(test))
+    return Search(trials, best, model, measure([model], test, metric, test_rows)[0])
 
 
 @dataclass(frozen=True)
 class Holdout:
-    """The moments of the fit, validation and test rows of one split."""
+    """The moments of the fit, validation and test rows into which ``split`` divides ``rows``."""
 
     fit: Moments
     validation: Moments
     test: Moments
+    rows: DataFrame = field(repr=False)
+    split: Split
 
     @classmethod
     def of(cls, df: DataFrame, design: Design, split: Split) -> Holdout:
         summary = summarize(df, design, split.label(train=split.holdout_role()))
-        return cls(summary[FIT], summary[VALIDATION], summary[TEST])
+        return cls(summary[FIT], summary[VALIDATION], summary[TEST], df, split)
 
     @property
     def train(self) -> Moments:
         return self.fit + self.validation
 
-    def search(self, candidates: Sequence[Settings]) -> Search:
-        """Choose the candidate with the lowest validation RMSE, the earliest on a tie."""
-        self.fit.require_rows("training set")
-        trials = run_trials(self.fit, self.validation.require_rows("validation set"), candidates)
-        return _refit_best(trials, self.train, self.test)
+    def search(self, candidates: Sequence[Settings], metric: str = "rmse") -> Search:
+        """Choose the candidate with the best ``metric`` on the validation rows, the earliest on a tie."""
+        fitted, validation = self.fit.require_rows("training set"), self.validation.require_rows("validation set")
+        trials = run_trials(fitted, validation, candidates, metric, self.rows.where(self.split.is_validation()))
+        return _refit_best(trials, self.train, self.test, metric, self.rows.where(self.split.is_test()))
 
 
 def fold_scores(
@@ -91,15 +133,26 @@ def fold_scores(
     return {fold: [trial.rmse for trial in run_trials(rest[fold], held_out[fold], candidates)] for fold in folds}
 
 
-def cross_validate(df: DataFrame, design: Design, split: Split, candidates: Sequence[Settings]) -> Search:
-    """Choose the candidate with the lowest unweighted mean RMSE over the folds of the training rows.
+def cross_validate(
+    df: DataFrame, design: Design, split: Split, candidates: Sequence[Settings], metric: str = "rmse"
+) -> Search:
+    """Choose the candidate with the best unweighted mean of ``metric`` over the folds of the training rows.
 
-    Each trial carries that mean, and the candidate's model fitted on all training rows.
+    Each trial carries its means, and the candidate's model fitted on all training rows.
     """
-    summary = summarize(df, design, split.label(train=split.fold(), test=_TEST_FOLD))
-    folds = range(split.n_folds)
-    mean_scores = [statistics.fmean(scores) for scores in zip(*fold_scores(summary, folds, candidates).values())]
-    train = summary.pooled(folds)
+    fold_of_row = split.label(train=split.fold(), test=_TEST_FOLD)
+    summary, folds = summarize(df, design, fold_of_row), range(split.n_folds)
+    held_out = [summary[fold].require_rows(f"fold {fold}") for fold in folds]
+
+    def tried_on(fold: int) -> list[Trial]:
+        rest = summary.pooled(other for other in folds if other != fold)
+        return run_trials(rest, held_out[fold], candidates, metric, df.where(fold_of_row == fold))
+
+    def averaged(tries: Sequence[Trial]) -> dict[str, float | None]:
+        values = {name: [trial.metrics[name] for trial in tries] for name in tries[0].metrics}
+        return {name: None if None in own else statistics.fmean(own) for name, own in values.items()}
+
+    train, means = summary.pooled(folds), map(averaged, zip(*map(tried_on, folds)))
     models = fit_many([(train, settings) for settings in candidates])
-    trials = [Trial(index, *parts) for index, parts in enumerate(zip(candidates, models, mean_scores))]
-    return _refit_best(trials, train, summary[_TEST_FOLD])
+    trials = [Trial(index, *parts) for index, parts in enumerate(zip(candidates, models, means))]
+    return _refit_best(trials, train, summary[_TEST_FOLD], metric, df.where(split.is_test()))

@@ -16,13 +16,14 @@ from podiumfit.functions.dates import elapsed_seconds
 from podiumfit.functions.numbers import is_finite, unsigned_decimal
 from podiumfit.operators.ranking import top_per_group
 from podiumfit.operators.skew import salted_lookups
-from podiumfit.tracking.runs import utc_now
+from podiumfit.regression.metrics import loss_sign
+from podiumfit.tracking.runs import FINISHED, utc_now
 
 _SETTING_DIGITS = _SETTING_PLACES = 6
 
 
 def is_finished() -> Column:
-    return F.col("run_status") == "FINISHED"
+    return F.col("run_status") == FINISHED
 
 
 def is_top_level() -> Column:
@@ -86,8 +87,13 @@ def competing_runs(runs: DataFrame, metrics: DataFrame, metric: str = "rmse") ->
 
 
 def best_runs(runs: DataFrame, metrics: DataFrame, n: int, metric: str = "rmse") -> DataFrame:
-    """The ``n`` competing runs with the lowest metric in each experiment, with their ``place``."""
-    return top_per_group(competing_runs(runs, metrics, metric), ["experiment_id"], [metric, "run_id"], n)
+    """The ``n`` competing runs of each experiment with the lowest error or the highest R², with their ``place``.
+
+    The metric may carry a prefix, as in ``test_r2``.
+    """
+    loss = loss_sign(metric.rpartition("_")[2]) * F.col(metric)
+    competing = competing_runs(runs, metrics, metric).withColumn("_loss", loss)
+    return top_per_group(competing, ["experiment_id"], ["_loss", "run_id"], n).drop("_loss")
 
 
 def _trials(runs: DataFrame, metrics: DataFrame) -> DataFrame:

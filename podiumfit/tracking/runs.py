@@ -15,6 +15,11 @@ from podiumfit.regression.tuning import Search, Trial
 
 DEFAULT_EXPERIMENT = 1
 
+RUNNING, FINISHED, FAILED = "RUNNING", "FINISHED", "FAILED"
+
+# The parameter in which a failed run keeps its reason.
+ERROR_KEY = "error"
+
 
 def utc_now() -> datetime:
     """The current UTC clock reading, without a zone."""
@@ -23,7 +28,7 @@ def utc_now() -> datetime:
 
 @dataclass(frozen=True)
 class Run:
-    """All that one finished run logs. Metrics that are None are left out; artifacts become CSV files."""
+    """All that one run logs. Metrics that are None are left out; artifacts become CSV files."""
 
     run_id: str
     name: str
@@ -32,6 +37,7 @@ class Run:
     model: LinearModel | None = None
     parent_run_id: str | None = None
     artifacts: Mapping[str, DataFrame] = field(default_factory=dict)
+    status: str = FINISHED
 
 
 @dataclass(frozen=True)
@@ -56,33 +62,42 @@ class Launch:
         identity = repr((self.experiment_id, self.launch_id, run.parent_run_id, name, sorted(run.params.items())))
         return replace(run, run_id=hashlib.sha256(identity.encode()).hexdigest()[:32])
 
+    def failed_run(self, name: str, error: Exception) -> Run:
+        """The record that work under this ``name`` raised. However often it does, the record has the same id."""
+        reason = f"{type(error).__name__}: {error}".splitlines()[0]
+        return replace(self.run(name, params={ERROR_KEY: ""}), params={ERROR_KEY: reason}, status=FAILED)
+
     def sweep_runs(self, trials: Sequence[Trial], **shared_params) -> list[Run]:
         """One top-level run for each trial, numbered from 1 by the parameter ``runNo``."""
         return [
             self.run(
                 f"sweep-{run_no}",
                 params={**trial.settings.param_texts(), "runNo": run_no, **shared_params},
-                metrics={"rmse": trial.rmse},
+                metrics=trial.metrics,
                 model=trial.model,
             )
             for run_no, trial in enumerate(trials, start=1)
         ]
 
     def search_run(self, search: Search, name: str, **further_params) -> Run:
-        """The top-level run of a search: the winning settings, the refitted model and its test ``rmse``."""
+        """The top-level run of a search: the winning settings, the refitted model and its metrics.
+
+        Test metrics are logged under their plain names, by which runs are ranked, and with the prefix ``test_``.
+        """
+        sets = {"": search.test_metrics, "test_": search.test_metrics, "validation_": search.best.metrics}
         return self.run(
             name,
             params={**search.best.settings.param_texts(), "paramId": search.best.param_id, **further_params},
-            metrics={"rmse": search.test_rmse, "test_rmse": search.test_rmse, "validation_rmse": search.best.rmse},
+            metrics={prefix + key: value for prefix, values in sets.items() for key, value in values.items()},
             model=search.model,
         )
 
     def trial_run(self, trial: Trial, parent: Run, **further_metrics) -> Run:
-        """The child run of one candidate: its settings, its model and its validation ``rmse``."""
+        """The child run of one candidate: its settings, its model and its validation metrics."""
         return self.run(
             f"{parent.name}-trial-{trial.param_id}",
             params={**trial.settings.param_texts(), "paramId": trial.param_id},
-            metrics={"rmse": trial.rmse, **further_metrics},
+            metrics={**trial.metrics, **further_metrics},
             model=trial.model,
             parent_run_id=parent.run_id,
         )

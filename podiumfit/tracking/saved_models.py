@@ -16,6 +16,7 @@ from podiumfit.tracking.comparison import competing_runs
 
 class SavedModel(NamedTuple):
     model_id: int
+    run_id: str
     model: LinearModel
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -41,22 +42,22 @@ def usable_models(models: DataFrame, features: Sequence[str]) -> DataFrame:
     return usable.withColumn("vector", F.transform(names, weight))
 
 
-def _first(usable: DataFrame, order: Column, features: Sequence[str]) -> SavedModel | None:
-    row = usable.orderBy(order, F.desc("model_id")).select("model_id", "intercept", "vector").first()
-    if row is None:
-        return None
-    return SavedModel(row.model_id, LinearModel(tuple(features), tuple(row.vector), row.intercept))
+def _leading(usable: DataFrame, order: Column, features: Sequence[str], n: int) -> list[SavedModel]:
+    rows = usable.orderBy(order, F.desc("model_id")).select("model_id", "run_id", "vector", "intercept").take(n)
+    return [SavedModel(*row[:2], LinearModel(tuple(features), tuple(row.vector), row.intercept)) for row in rows]
 
 
 def newest_model(models: DataFrame, features: Sequence[str]) -> SavedModel | None:
     """The usable model that was saved last; the highest id on a tie."""
-    return _first(usable_models(models, features), F.desc("saved_at"), features)
+    return next(iter(_leading(usable_models(models, features), F.desc("saved_at"), features, 1)), None)
 
 
-def best_model(models: DataFrame, runs: DataFrame, metrics: DataFrame, features: Sequence[str]) -> SavedModel | None:
-    """The usable model whose finished top-level run has the lowest RMSE; the highest id on a tie."""
+def best_models(
+    models: DataFrame, runs: DataFrame, metrics: DataFrame, features: Sequence[str], n: int
+) -> list[SavedModel]:
+    """The ``n`` usable models whose finished top-level runs have the lowest RMSE; the highest id first on a tie."""
     candidates = usable_models(models, features).join(competing_runs(runs, metrics), "run_id")
-    return _first(candidates, F.asc("rmse"), features)
+    return _leading(candidates, F.asc("rmse"), features, n)
 
 
 def rescore(models: DataFrame, rows: Moments) -> DataFrame:

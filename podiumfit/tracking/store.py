@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from podiumfit.regression.model import LinearModel
 from podiumfit.sources import files
 from podiumfit.sources.csv import read_lossless_csv, write_lossless_csv
 from podiumfit.sources.datasets import Dataset
-from podiumfit.sources.inline import inline_table
+from podiumfit.sources.inline import as_struct, inline_table
 from podiumfit.sources.tables import TABLES, ddl, read_table
+from podiumfit.sources.workspace import materialize, scratch_scope
 from podiumfit.tracking.comparison import side_by_side
 from podiumfit.tracking.runs import Launch, Run, utc_now
 
@@ -64,6 +66,26 @@ class RunStore:
                 for name, artifact in run.artifacts.items():
                     write_lossless_csv(artifact, f"{commit.path(_ARTIFACTS)}/{run.run_id}/{name}")
 
+    def record_tables(self, launch: Launch, tables: Mapping[str, DataFrame]) -> None:
+        """Append any number of rows by table name. Absent columns are null, and a run's row replaces its last one."""
+
+        def conformed(name: str, rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn(_EXPERIMENT, F.lit(launch.experiment_id))
+            return rows.to(as_struct(_SCHEMAS[name]))
+
+        self.dataset.declare_keys([_EXPERIMENT, "run_id"], RUNS)
+        with self.dataset.commit() as commit:
+            commit.write({name: conformed(name, rows) for name, rows in tables.items()}, partition_by=[_EXPERIMENT])
+
+    @contextmanager
+    def recording_failure(self, launch: Launch, name: str) -> Iterator[None]:
+        """If the block raises, record a failed run of this ``name`` with the reason, and raise on."""
+        try:
+            yield
+        except Exception as error:
+            self.record(launch, [launch.failed_run(name, error)])
+            raise
+
     def read_back(
         self, launch: Launch, runs: Sequence[Run], params: Mapping[str, str], metrics: Sequence[str]
     ) -> DataFrame:
@@ -71,9 +93,11 @@ class RunStore:
         tables = (self._of_runs(name, launch.experiment_id, runs) for name in (RUNS, PARAMS, METRICS))
         return side_by_side(*tables, params, metrics)
 
-    def load_model(self, run_id: str) -> LinearModel:
-        """The model that a run saved last, with its features in their original order."""
+    def load_model(self, run_id: str, experiment_id: int | None = None) -> LinearModel:
+        """The model that a run saved last. Naming its experiment spares reading the others."""
         models = self.table(MODELS).where(F.col("run_id") == run_id)
+        if experiment_id is not None:
+            models = models.where(F.col(_EXPERIMENT) == experiment_id)
         saved = models.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
         if saved is None or saved.weights is None:
             raise MissingInputError(f"Run {run_id} has no model in {self.root}.")
@@ -100,13 +124,15 @@ class RunStore:
             earlier = self.table(RUNS).select("run_id", _EXPERIMENT)
             experiments = experiments.union(earlier.join(experiments, "run_id", "left_anti"))
             logged = {name: rows.unionByName(self.set_aside(name)) for name, rows in logged.items()}
-        distinct = {name: rows.distinct() for name, rows in logged.items()}
-        published = {RUNS: runs} | {name: rows.join(experiments, "run_id") for name, rows in distinct.items()}
-        unknown = {name: rows.join(experiments, "run_id", "left_anti") for name, rows in distinct.items()}
-        if not is_first_import:
-            published = {name: unseen_rows(rows, self.table(name)) for name, rows in published.items()}
-            unknown = {name: unseen_rows(rows, self.set_aside(name)) for name, rows in unknown.items()}
-        with self.dataset.commit() as commit:
+        with scratch_scope(self.spark), self.dataset.commit() as commit:
+            published, unknown = {RUNS: runs}, {}
+            for name, rows in logged.items():
+                placed = materialize(rows.distinct().join(experiments, "run_id", "left"))
+                published[name] = placed.where(F.col(_EXPERIMENT).isNotNull())
+                unknown[name] = placed.where(F.col(_EXPERIMENT).isNull()).select(rows.columns)
+            if not is_first_import:
+                published = {name: materialize(unseen_rows(rows, self.table(name))) for name, rows in published.items()}
+                unknown = {name: unseen_rows(rows, self.set_aside(name)) for name, rows in unknown.items()}
             commit.write({name: _spread(rows) for name, rows in published.items()}, partition_by=[_EXPERIMENT])
             commit.write({f"unregistered_{name}": rows for name, rows in unknown.items()})
 
@@ -139,7 +165,7 @@ def _rows(launch: Launch, runs: Sequence[Run]) -> dict[str, list[tuple]]:
     now, experiment_id = utc_now(), launch.experiment_id
     rows: dict[str, list[tuple]] = {table: [] for table in _SCHEMAS}
     for run in runs:
-        rows[RUNS].append((run.run_id, experiment_id, run.parent_run_id, run.name, "FINISHED", launch.started_at, now))
+        rows[RUNS].append((run.run_id, experiment_id, run.parent_run_id, run.name, run.status, launch.started_at, now))
         rows[PARAMS] += [(run.run_id, key, str(value), experiment_id) for key, value in run.params.items()]
         measured = {key: float(value) for key, value in run.metrics.items() if value is not None}
         rows[METRICS] += [(run.run_id, key, value, now, experiment_id) for key, value in measured.items()]

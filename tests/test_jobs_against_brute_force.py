@@ -11,6 +11,8 @@ from datetime import datetime, time
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 
 from podiumfit.plans import (
     diagnostics,
@@ -47,7 +49,7 @@ from tests.support.brute_force import (
     to_millis,
 )
 from tests.support.compare import assert_rows
-from tests.support.tables import read_rows, run_sql
+from tests.support.tables import read_rows, run_sql, write_tables
 
 LASSO, EVEN_MIX, RIDGE = (1.0, True, 1.0), (1.0, True, 0.5), (1.0, True, 0.0)
 SWEEP = [(1.0, True, mix) for mix in [*TENTHS[1:], 0.0]]
@@ -123,6 +125,65 @@ def test_iteration_budget(spark, data_dir, train):
     assert all(row.converged and row.n_iterations < 1000 for row in patient.collect())
 
 
+def test_default_budget_gives_mllibs_coefficients_after_ten_iterations_on_the_real_rows(spark, sample_dir):
+    rows = spark.createDataFrame(split(eligible(sample_dir))[0][[*FEATURES, LABEL]].astype(float))
+    estimator = LinearRegression(labelCol=LABEL, maxIter=10, regParam=1, elasticNetParam=1, standardization=False)
+    model = estimator.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
+    n_iterations = model.summary.totalIterations
+    expected = [(*pair, n_iterations) for pair in enumerate([model.intercept, *model.coefficients.toArray().tolist()])]
+    report = fitting.fit_iteration_capped(spark, sample_dir)
+    assert_rows(report.select("position", "coefficient", "n_iterations"), expected, tolerance=1e-6)
+    assert n_iterations <= fitting.fit_iteration_capped.__kwdefaults__["max_iter"] == 10
+
+
+def test_influence_equals_the_hat_matrix(spark, data_dir, train):
+    x = train[FEATURES].to_numpy(float)
+    leverage = (np.linalg.qr(np.column_stack([np.ones(len(x)), x - x.mean(axis=0)])).Q ** 2).sum(axis=1)
+    residuals = fit(train).errors(train)
+    cooks = residuals**2 * leverage / (7 * (residuals @ residuals) / (len(x) - 7) * (1 - leverage) ** 2)
+    expected = listed(train.result_id, residuals, leverage, cooks, cooks > 4 / len(x))
+    assert_close(diagnostics.influential_results(spark, data_dir), expected)
+
+
+def test_forecast_uses_only_the_year_before_each_race(spark, data_dir, tmp_path):
+    races = {race["race_id"]: race for race in read_rows(data_dir, "races") if to_date(race["race_date"])}
+    history = pd.DataFrame(
+        row | {LABEL: to_integer(row[LABEL]), "grid": to_integer(row["grid"]) or 0, "season": race["season"]}
+        | {"day": to_date(race["race_date"]).toordinal()}
+        for row in read_rows(data_dir, "race_results")
+        if (race := races.get(row["race_id"])) and to_integer(row[LABEL]) is not None
+    )
+    entries = history[history.grid.between(1, 99)].copy()
+    for key in ("driver_id", "constructor_id"):
+        own = dict(list(history.groupby(key)))
+        starts = ((own[entity], day) for entity, day in zip(entries[key], entries.day))
+        entries[f"{key}_form"] = [past[LABEL][past.day.between(day - 365, day - 1)].mean() for past, day in starts]
+    forms = ["driver_id_form", "constructor_id_form"]
+    filled, is_test = entries.fillna(dict.fromkeys(forms, entries.grid)), entries.season == entries.season.max()
+    model = fit(filled[~is_test], *RIDGE, features=["grid", *forms])
+    shown = [entries[name].astype(object).where(entries[name].notna(), None) for name in forms]
+    known = [entries.result_id, entries.season, entries.grid, *shown, is_test, entries[LABEL]]
+    expected = listed(*known, model.predict(filled))
+    assert_close(experiments.pre_race_forecast(spark, data_dir, output=str(tmp_path)), expected)
+    logged = RunStore(spark, str(tmp_path)).table("run_metrics").select("metric_key", "metric_value")
+    assert_close(logged, [("rmse", model.rmse(filled[is_test]))])
+
+
+def test_season_jobs_take_any_number_of_seasons(spark, tmp_path):
+    n_seasons, rng = 10_050, np.random.default_rng(0)
+    rows = pd.DataFrame(rng.integers(1, 60, (2 * n_seasons, 7)), columns=[LABEL, *FEATURES])
+    rows = rows.assign(result_id=rows.index, race_id=rows.index // 2, position_order=rows[LABEL] + rows.laps)
+    results = rows.astype(dict.fromkeys([LABEL, *FEATURES[:4]], str)).assign(fastest_lap_time="1:27.452")
+    races = [{"race_id": race_id, "season": race_id - 50} for race_id in range(n_seasons)]
+    folder = write_tables(tmp_path, race_results=results.to_dict("records"), races=races)
+    assert diagnostics.feature_drift_by_season(spark, folder).count() == 7 * n_seasons
+    backtest = {row.season + 50: row[1:] for row in evaluation.walk_forward_backtest(spark, folder).collect()}
+    assert len(backtest) == n_seasons - 1
+    for race_id in (20, 5000, n_seasons - 1):
+        model, own = fit(rows[rows.race_id < race_id], *EVEN_MIX), rows[rows.race_id == race_id]
+        assert backtest[race_id] == pytest.approx((2 * race_id, 2, *model.metrics(own, "rmse", "mae", "mean_error")))
+
+
 def test_age_and_timing_model(spark, data_dir):
     ages = {row["result_id"]: row["age_days"] for row in run_sql(data_dir, RACE_DAY_AGES_SQL)}
     rows = pd.DataFrame(
@@ -498,6 +559,10 @@ def test_keyless_split(spark, data_dir):
     assigned = features.random_split_keyless(spark, data_dir).collect()
     assert Counter(row[:-1] for row in assigned) == laps
     assert len(set(assigned)) == len(laps)
-    n_test = sum(row.subset == "test" for row in assigned)
-    assert abs(n_test - len(assigned) / 10) <= 2 * math.sqrt(sum(copies**2 for copies in laps.values()))
+    per_driver = defaultdict(list)
+    for row in assigned:
+        per_driver[row.driver_id].append(row)
+    for rows in [assigned, *(own for own in per_driver.values() if len(own) >= 400)]:
+        n_test = sum(row.subset == "test" for row in rows)
+        assert abs(n_test - len(rows) / 10) <= 2 * math.sqrt(sum(copies**2 for copies in Counter(rows).values()))
     assert len({row for row in assigned if row.subset == "test"}) == pytest.approx(len(laps) / 10, rel=0.25)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from podiumfit.errors import MissingInputError
-from podiumfit.plans import experiments, history
+from podiumfit.plans import experiments, history, history_sql
 from podiumfit.racing.grids import ALPHA_SWEEP
 from podiumfit.regression.model import LinearModel
 from podiumfit.sources.datasets import Dataset
@@ -13,7 +13,7 @@ from podiumfit.tracking.runs import Launch, utc_now
 from podiumfit.tracking.store import MODELS, PARAMS, RUNS, RunStore
 from tests.support.compare import assert_rows
 from tests.support.stops import Stopped, stop_before_commit
-from tests.support.tables import write_tables
+from tests.support.tables import run_sql, write_tables
 
 NOON = datetime(2023, 5, 1, 12)
 
@@ -35,6 +35,9 @@ def test_model_loads_back_bit_for_bit(spark, store):
     assert RunStore(spark, store.root).load_model(runs[0].run_id) == model
     with pytest.raises(MissingInputError, match="no model"):
         store.load_model(runs[1].run_id)
+    assert store.load_model(runs[0].run_id, experiment_id=4) == model
+    with pytest.raises(MissingInputError, match="no model"):
+        store.load_model(runs[0].run_id, experiment_id=5)
     with pytest.raises(MissingInputError, match="no artifact"):
         store.read_artifact(runs[0].run_id, "plot")
     assert all("/experiment_id=4/" in path for path in store.table(RUNS).inputFiles())
@@ -119,6 +122,23 @@ def test_history_imports_again_without_repeats_and_picks_up_late_runs(spark, tmp
     assert_rows(store.set_aside(PARAMS), [])
 
 
+def test_imported_store_scores_like_its_source_tables(spark, awkward_dir, store):
+    for _ in range(2):
+        history.publish_run_store(spark, awkward_dir, output=store.root)
+    scored = history.score_with_best_run(spark, awkward_dir, runs_dir=store.root)
+    assert_rows(scored, run_sql(awkward_dir, history_sql.BEST_RUN_PREDICTIONS_SQL))
+    assert store.table(MODELS).groupBy("model_id").count().where("count > 1").isEmpty()
+
+
+def test_each_run_keeps_its_own_predictions(spark, sample_dir, store):
+    tuned = experiments.tuned_model_predictions(spark, sample_dir, candidates=ALPHA_SWEEP[:2], output=store.root)
+    expected = {"tuned-model": tuned.count()}
+    expected["batch-scoring"] = experiments.model_roundtrip(spark, sample_dir, output=store.root).count()
+    for run in store.table(RUNS).where("parent_run_id IS NULL").collect():
+        assert Dataset(spark, f"{store.root}/predictions/{run.run_id}").read().count() == expected.pop(run.run_name)
+    assert not expected
+
+
 def test_open_runs_count_up_to_now_by_default(spark, tmp_path):
     started = utc_now() - timedelta(hours=1)
     folder = write_tables(tmp_path, tracked_runs=[{"run_id": "a", "started_at": started}])
