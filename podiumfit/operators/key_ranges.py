@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -11,49 +9,23 @@ from pyspark.sql import functions as F
 
 from podiumfit.functions.names import column, quoted
 
-# The covered keys span up to 2 ** 8 ranges, and as many again are left for keys to come.
-_RANGE_COUNT_BITS = 8
+# A filter tells up to about 2 ** 8 stretches of keys apart.
+_STRETCH_COUNT_BITS = 8
 
 
-@dataclass(frozen=True)
-class KeyRanges:
-    """A few hundred ranges of ``2 ** bits`` keys.
+def is_near(df: DataFrame, key: str, range_bits: int = 0) -> Column:
+    """A filter that every key of ``df`` passes, and that spares a scan the stretches in which it has none.
 
-    The ``first`` and ``last`` lie outside the covered keys and take all that are further out; null is in the first.
+    It passes whole aligned ranges of ``2 ** range_bits`` keys, and null. It tests the key alone, so a Parquet scan
+    checks it against its statistics to skip row groups.
     """
-
-    key: str
-    bits: int
-    first: int
-    last: int
-
-    @classmethod
-    def covering(cls, df: DataFrame, key: str, min_bits: int = 0) -> KeyRanges:
-        lowest, highest = (bound or 0 for bound in df.agg(F.min(column(key)), F.max(column(key))).first())
-        bits = max(min_bits, (highest - lowest).bit_length() - _RANGE_COUNT_BITS)
-        first = max((lowest >> bits) - 1, -(2**63) >> bits)
-        return cls(key, bits, first, min(first + 2 ** (_RANGE_COUNT_BITS + 1), (2**63 - 1) >> bits))
-
-    def number(self) -> Column:
-        """The range that a row's key is in."""
-        return F.least(F.greatest(F.shiftright(column(self.key), self.bits), F.lit(self.first)), F.lit(self.last))
-
-    def used_by(self, df: DataFrame) -> set[int]:
-        return {row[0] for row in df.select(self.number()).distinct().collect()}
-
-    def is_within(self, numbers: Collection[int]) -> Column:
-        """A test of the key alone, which a Parquet scan checks against its statistics to skip row groups."""
-        key, tests = quoted(self.key), ["false"]
-        for _, run in groupby(enumerate(sorted(numbers)), lambda pair: pair[1] - pair[0]):
-            adjacent = [number for _, number in run]
-            start, end = adjacent[0], adjacent[-1]
-            below = "true" if end == self.last else f"{key} <= {((end + 1) << self.bits) - 1}"
-            above = f"{key} IS NULL OR" if start == self.first else f"{key} >= {start << self.bits} AND"
-            tests.append(f"({above} {below})")
-        return F.expr(" OR ".join(tests))
-
-
-def is_near(df: DataFrame, key: str) -> Column:
-    """A filter that every key of ``df`` passes, and that spares a scan the ranges in which it has none."""
-    ranges = KeyRanges.covering(df, key)
-    return ranges.is_within(ranges.used_by(df.where(column(key).isNotNull()))) | column(key).isNull()
+    number = F.shiftright(column(key).cast("bigint"), range_bits)
+    lowest, highest = (bound or 0 for bound in df.agg(F.min(number), F.max(number)).first())
+    stretch = F.shiftright(number, max((highest - lowest).bit_length() - _STRETCH_COUNT_BITS, 0))
+    stretches = sorted(df.where(number.isNotNull()).groupBy(stretch).agg(F.min(number), F.max(number)).collect())
+    tests = [f"{quoted(key)} IS NULL"]
+    for _, run in groupby(enumerate(stretches), lambda pair: pair[1][0] - pair[0]):
+        adjacent = [bounds for _, bounds in run]
+        start, end = adjacent[0][1] << range_bits, ((adjacent[-1][2] + 1) << range_bits) - 1
+        tests.append(f"({quoted(key)} >= {start} AND {quoted(key)} <= {end})")
+    return F.expr(" OR ".join(tests))

@@ -83,16 +83,21 @@ def stream_error_monitor(
     data_dir: str,
     *,
     runs_dir: str | None = None,
+    model_id: int | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     output: str | None = None,
 ) -> DataFrame:
-    """Keep the newest usable saved model's monthly error on the feed of amended and new results."""
-    saved = newest_model(*read_history(spark, runs_dir or data_dir, MODELS), FINISH.features)
+    """Keep the newest usable saved model's monthly error on the feed of amended and new results.
+
+    An output follows one model. Once a newer one is saved, pass the old ``model_id`` or choose a new output.
+    """
+    (models,) = read_history(spark, runs_dir or data_dir, MODELS)
+    saved = newest_model(models if model_id is None else models.where(F.col("model_id") == model_id), FINISH.features)
     if saved is None:
         return inline_table(spark, [], "month_start date, n_rows bigint, rmse double, mae double")
     updates = table_stream(spark, data_dir, "result_updates", files_per_batch).where(~F.col("withdrawn"))
     rows = clean_results(updates, FINISH.columns, carry=["update_id", "issued_at"])
-    return monitor_errors(rows, saved.model, FINISH.label, "update_id", "issued_at", Dataset(spark, output))
+    return monitor_errors(rows, saved, FINISH.label, "update_id", "issued_at", Dataset(spark, output))
 
 
 def stream_latest_metrics(

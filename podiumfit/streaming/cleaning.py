@@ -12,7 +12,7 @@ from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import ddl
 from podiumfit.sources.workspace import materialize
 from podiumfit.streaming.distinct import first_arrivals
-from podiumfit.streaming.sinks import run_available
+from podiumfit.streaming.sinks import merge_small_commits, run_batches
 
 
 def clean_deliveries(
@@ -29,11 +29,12 @@ def clean_deliveries(
     def append(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= target.latest_number():
             return
+        merge_small_commits(target, {MAIN_TABLE: key, QUARANTINE: "file_name"})
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
         checked = check_lines(numbered, materialize(check_headers(numbered, layout)), layout)
         rows = first_arrivals(clean(checked.accepted), target, key)
         with target.commit(number=batch_id) as commit:
             commit.write({MAIN_TABLE: rows, QUARANTINE: checked.rejected})
 
-    run_available(lines.writeStream.foreachBatch(append), target)
+    run_batches(lines.writeStream, append, target)
     return target.read(schema=schema)

@@ -16,7 +16,7 @@ from podiumfit.operators.key_ranges import is_near
 from podiumfit.sources.datasets import MAIN_TABLE, Dataset
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.workspace import materialize
-from podiumfit.streaming.sinks import run_available, upsert
+from podiumfit.streaming.sinks import merge_small_commits, run_batches, upsert
 
 
 def first_arrivals(batch: DataFrame, seen: Dataset, key: str) -> DataFrame:
@@ -51,6 +51,7 @@ def aggregate_distinct(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id > seen.latest_number():
+            merge_small_commits(seen, {MAIN_TABLE: key})
             with seen.commit(number=batch_id) as commit:
                 commit.write({MAIN_TABLE: first_arrivals(batch, seen, key)})
         if batch_id > target.latest_number():
@@ -63,5 +64,5 @@ def aggregate_distinct(
                 changed = changed.unionByName(earlier).groupBy(*groups).agg(*combine)
             upsert(changed, groups, target, batch_id)
 
-    run_available(stream.writeStream.foreachBatch(handle), target)
+    run_batches(stream.writeStream, handle, target)
     return target.read(schema=schema)

@@ -1,8 +1,8 @@
 """Keeping a model exact while the rows that it is fitted on are added, amended and removed.
 
-Moments are stored per range of keys. After the first, a batch recomputes only the ranges that it touches,
-through a filter that reaches the file scan, and pools them with the stored rest. Nothing is ever
-subtracted, so withdrawing an outlier leaves no rounding error behind.
+Moments are stored per range of keys. Ranges have a fixed width, so after the first batch an amendment rereads
+the same few rows however large the table is, through a filter that reaches the file scan. Spark then pools the
+stored moments. Nothing is ever subtracted, so withdrawing an outlier leaves no rounding error behind.
 """
 
 from __future__ import annotations
@@ -11,24 +11,23 @@ import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from podiumfit.errors import ConfigurationError
-from podiumfit.operators.key_ranges import KeyRanges
+from podiumfit.functions.names import column
+from podiumfit.operators.key_ranges import is_near
 from podiumfit.operators.merging import apply_changes, latest_rows
 from podiumfit.regression.model import COEFFICIENT_SCHEMA, Settings, fit
-from podiumfit.regression.moments import Design, Moments, Summary, summarize
-from podiumfit.sources import files
+from podiumfit.regression.moment_tables import MOMENTS_SCHEMA, moments_per_part, pooled
+from podiumfit.regression.moments import Design, Moments
 from podiumfit.sources.datasets import MAIN_TABLE, Commit, Dataset
 from podiumfit.sources.inline import inline_table
-from podiumfit.streaming.sinks import MAX_LIVE_COMMITS, run_available
+from podiumfit.streaming.sinks import MAX_LIVE_COMMITS, run_batches
 
-_CHANGES, _MOMENTS = "changes", "moments"
-_MOMENTS_SCHEMA = "key_range bigint, n_rows bigint, mean array<double>, cov array<array<double>>"
+_CHANGES, _MOMENTS = "changes", "range_moments"
 
 # A range much smaller than a Parquet row group saves no reading.
-MIN_RANGE_BITS = 16
+RANGE_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ class LiveFit:
 
     Per integer ``key``, the change with the greatest ``version`` counts, and removes the row if it is
     ``deleted``. ``prepare`` turns current rows into rows with the key and the design's columns. The
-    coefficients are published to ``target`` after every batch.
+    coefficients are published to ``target`` after every batch. Raise ``range_bits`` if the keys are sparse.
     """
 
     base: DataFrame
@@ -48,62 +47,56 @@ class LiveFit:
     design: Design
     settings: Settings
     target: Dataset
-    min_range_bits: int = MIN_RANGE_BITS
+    range_bits: int = RANGE_BITS
 
     def follow(self, changes: DataFrame) -> DataFrame:
         """Apply the changes that have arrived on the stream, and return the current coefficients."""
-        ranges = self._key_ranges()
+        # The stored moments hold only for these files, columns and ranges.
+        basis = repr((sorted(self.base.inputFiles()), self.design, self.range_bits))
+        self.target.pin("base table or design", hashlib.sha256(basis.encode()).hexdigest())
         self.target.declare_keys(["position"])
+        self.target.declare_keys(["part"], _MOMENTS)
         needed = changes.select(*self.base.columns, *self.version, self.deleted)
-        writer = needed.writeStream.foreachBatch(lambda batch, batch_id: self._apply(batch, batch_id + 1, ranges))
-        run_available(writer, self.target, first_commit=1)
+        run_batches(needed.writeStream, lambda batch, batch_id: self._apply(batch, batch_id + 1), self.target, 1)
         if not self.target.commits():
-            self._apply(inline_table(self.target.spark, [], needed.schema), 0, ranges)
-        self._stored_summary().pooled().require_rows("training set")
-        return self.target.read_latest(schema=COEFFICIENT_SCHEMA)
-
-    def _key_ranges(self) -> KeyRanges:
-        """The ranges chosen on the first call. The stored moments only hold for the base's files of that time."""
-        spark, folder = self.target.spark, f"{self.target.root}/_base"
-        fingerprint = hashlib.sha256(repr(sorted(self.base.inputFiles())).encode()).hexdigest()
-        if chosen := files.list_names(spark, f"{folder}/{fingerprint}"):
-            return KeyRanges(self.key, *map(int, chosen[0].split(",")))
-        if self.target.commits():
-            raise ConfigurationError(f"{self.target.root} follows a different base table; choose a new output.")
-        ranges = KeyRanges.covering(self.base, self.key, self.min_range_bits)
-        files.create_marker(spark, f"{folder}/{fingerprint}/{ranges.bits},{ranges.first},{ranges.last}")
-        return ranges
-
-    def _apply(self, batch: DataFrame, number: int, ranges: KeyRanges) -> None:
+            self._apply(inline_table(self.target.spark, [], needed.schema), 0)
+        coefficients = self.target.read_latest(schema=COEFFICIENT_SCHEMA)
+        if coefficients.isEmpty():
+            Moments.empty(self.design).require_rows("training set")
+        return coefficients
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
         if number <= self.target.latest_number():
             return
-        earlier = self.target.read(_CHANGES, batch.schema)
+        earlier, stored = self.target.read(_CHANGES, batch.schema), self.target.read(_MOMENTS, MOMENTS_SCHEMA)
         compact = len(self.target.commits()) >= MAX_LIVE_COMMITS
         with self.target.commit(replace=compact, number=number) as commit:
-            commit.write({_CHANGES: latest_rows(earlier.union(batch) if compact else batch, [self.key], self.version)})
-            written = self.target.spark.read.schema(batch.schema).parquet(commit.path(_CHANGES))
-            touched = ranges.used_by(written) if self.target.commits() else range(ranges.first, ranges.last + 1)
-            affected = ranges.is_within(touched)
-            known = earlier.union(written).where(affected)
-            current = apply_changes(self.base.where(affected), known, self.key, self.version, self.deleted)
-            fresh = summarize(self.prepare(current), self.design, ranges.number()).groups
-            kept = {part: moments for part, moments in self._stored_summary().groups.items() if part not in touched}
-            self._publish(commit, Summary(self.design, dict(sorted({**kept, **fresh}.items()))))
-
-    def _publish(self, commit: Commit, summary: Summary) -> None:
-        spark, pooled = self.target.spark, summary.pooled()
-        coefficients = fit(pooled, self.settings).coefficients() if pooled.count else []
-        moments = [(part, m.count, m.mean.tolist(), m.cov.tolist()) for part, m in summary.groups.items()]
-        commit.write(
-            {
-                MAIN_TABLE: inline_table(spark, coefficients, COEFFICIENT_SCHEMA),
-                _MOMENTS: inline_table(spark, moments, _MOMENTS_SCHEMA),
-            }
-        )
-
-    def _stored_summary(self) -> Summary:
+            deciding = latest_rows(earlier.union(batch) if compact else batch, [self.key], self.version)
+            fresh = self._moments_around(batch, earlier.union(_written(commit, _CHANGES, deciding)))
+            fresh = _written(commit, _MOMENTS, _updated(stored, fresh) if compact else fresh)
+            train = pooled(_updated(stored, fresh), self.design)
+            coefficients = fit(train, self.settings).coefficients() if train.count else []
+            commit.write({MAIN_TABLE: inline_table(self.target.spark, coefficients, COEFFICIENT_SCHEMA)})
+
+    def _moments_around(self, batch: DataFrame, changes: DataFrame) -> DataFrame:
+        """The current moments of the ranges that a batch touches, or of all ranges for the first batch."""
+        part = F.coalesce(F.shiftright(column(self.key).cast("bigint"), self.range_bits), F.lit(-(2**63))).alias("part")
+
+        def current(base: DataFrame, known: DataFrame) -> DataFrame:
+            return self.prepare(apply_changes(base, known, self.key, self.version, self.deleted)).select("*", part)
+
         if not self.target.commits():
-            return Summary(self.design, {})
-        rows = sorted(self.target.read_latest(_MOMENTS, schema=_MOMENTS_SCHEMA).collect())
-        groups = {part: Moments(self.design, count, np.array(mean), np.array(cov)) for part, count, mean, cov in rows}
-        return Summary(self.design, groups)
+            return moments_per_part(current(self.base, changes), self.design)
+        near, touched = is_near(batch, self.key, self.range_bits), batch.select(part).distinct()
+        rows = current(self.base.where(near), changes.where(near))
+        # A range that has lost its last row gets a count of zero, which replaces its stored moments.
+        return touched.join(moments_per_part(rows, self.design), "part", "left").fillna({"n_rows": 0})
+
+
+def _written(commit: Commit, table: str, rows: DataFrame) -> DataFrame:
+    commit.write({table: rows})
+    return rows.sparkSession.read.schema(rows.schema).parquet(commit.path(table))
+
+
+def _updated(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    return stored.join(fresh, "part", "left_anti").unionByName(fresh)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from podiumfit.operators.cleaning import complete_rows, is_complete
 from podiumfit.regression.metrics import evaluate
-from podiumfit.regression.model import LinearModel
 from podiumfit.sources.datasets import Dataset
 from podiumfit.streaming.distinct import aggregate_distinct
 from podiumfit.streaming.sinks import run_available
@@ -35,11 +34,14 @@ def score_arrivals(rows: DataFrame, saved: SavedModel, key: str, eligible: Colum
     return target.spark.read.schema(scores.schema).parquet(path)
 
 
-def monitor_errors(rows: DataFrame, model: LinearModel, label: str, key: str, time: str, target: Dataset) -> DataFrame:
+def monitor_errors(rows: DataFrame, saved: SavedModel, label: str, key: str, time: str, target: Dataset) -> DataFrame:
     """Keep ``n_rows``, ``rmse`` and ``mae`` per calendar month of ``time``. Copies of a row count once.
 
     The integer ``key`` tells rows apart. No month is ever closed, so a row counts however late it arrives.
+    A target holds the errors of one model, and refuses another.
     """
+    target.pin("model", str(saved.model_id))
+    model = saved.model
 
     def monthly(arrivals: DataFrame) -> DataFrame:
         dated = arrivals.withColumn("month_start", F.trunc(F.col(time).cast("date"), "month"))

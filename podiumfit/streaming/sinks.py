@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from podiumfit.errors import ConfigurationError
 from podiumfit.operators.merging import latest_rows
 from podiumfit.sources import files
 from podiumfit.sources.datasets import MAIN_TABLE, Dataset
+from podiumfit.sources.workspace import scratch_scope
 
 # Readers merge at most this many commits; the next batch folds them into one.
 MAX_LIVE_COMMITS = 16
@@ -48,6 +49,18 @@ def run_available(writer: DataStreamWriter, target: Dataset, first_commit: int =
         query.stop()
 
 
+def run_batches(
+    writer: DataStreamWriter, handle: Callable[[DataFrame, int], None], target: Dataset, first_commit: int = 0
+) -> None:
+    """:func:`run_available` with a function for each batch, whose scratch tables are released when it returns."""
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(target.spark):
+            handle(batch, batch_id)
+
+    run_available(writer.foreachBatch(handle_in_scope), target, first_commit)
+
+
 def upsert(rows: DataFrame, keys: Sequence[str], target: Dataset, number: int) -> None:
     """Commit new versions of some keys. Only they are written, except when it is time to compact the table."""
     target.declare_keys(keys)
@@ -60,6 +73,27 @@ def upsert(rows: DataFrame, keys: Sequence[str], target: Dataset, number: int) -
         commit.write({MAIN_TABLE: rows.sortWithinPartitions(*keys)})
 
 
+def merge_small_commits(target: Dataset, sort_keys: Mapping[str, str]) -> None:
+    """Keep the folders of an append-only dataset few. ``sort_keys`` names each table and the column to order it by.
+
+    Every ``MAX_LIVE_COMMITS`` batches become one commit, as many of those become one again, and so on. The folders,
+    and the times that a row is rewritten, thus grow with the logarithm of the number of batches.
+    """
+    n_batches, span = target.latest_number() + 1, 1
+    while n_batches and n_batches % (span * MAX_LIVE_COMMITS) == 0:
+        span *= MAX_LIVE_COMMITS
+    merged = [commit for commit in target.commits() if commit.number >= n_batches - span]
+    if len(merged) > 1:
+        reader = target.spark.read.option("recursiveFileLookup", True)
+        tables = {}
+        for table, key in sort_keys.items():
+            rows = reader.parquet(*target.paths(table)[-len(merged) :])
+            # The hash lets a frequent key span several ranges.
+            tables[table] = rows.sort(key, F.xxhash64(*rows.columns))
+        with target.commit(replace=True, since=n_batches - span, number=n_batches - 1) as commit:
+            commit.write(tables)
+
+
 def keep_current(aggregate: DataFrame, keys: Sequence[str], target: Dataset) -> DataFrame:
     """Upsert a streaming aggregation into ``target`` and return the table. Replaying a batch changes nothing."""
 
@@ -70,5 +104,5 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], target: Dataset) ->
             # The state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    run_available(aggregate.writeStream.outputMode("update").foreachBatch(handle), target)
+    run_batches(aggregate.writeStream.outputMode("update"), handle, target)
     return target.read(schema=aggregate.schema)

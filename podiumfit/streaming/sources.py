@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from podiumfit.errors import ConfigurationError
+from podiumfit.sources.csv import csv_stream, read_csv
 from podiumfit.sources.deliveries import with_origin
-from podiumfit.sources.tables import TABLES, ddl, table_path
+from podiumfit.sources.tables import TABLES, conform, ddl, layout_of, table_path
 
 FILES_PER_BATCH = 1000
 
@@ -18,10 +20,19 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 def table_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files of a table as they arrive, with its declared schema."""
-    folder, _, name = table_path(spark, data_dir, table).rpartition("/")
+    """The Parquet or CSV files of a table as they arrive, with its declared schema.
+
+    A published dataset is refused: its commits may replace each other, which a stream of files would count twice.
+    """
+    path, reader = table_path(spark, data_dir, table), _reader(spark, files_per_batch)
+    folder, _, name = path.rpartition("/")
     # A file stream takes a folder or a pattern. The pattern also fits a table that is a single file.
-    return _reader(spark, files_per_batch).schema(ddl(TABLES[table])).parquet(f"{folder}/{{{name}}}")
+    pattern, layout = f"{folder}/{{{name}}}", layout_of(spark, path)
+    if layout == "parquet":
+        return reader.schema(ddl(TABLES[table])).parquet(pattern)
+    if layout == "csv":
+        return conform(csv_stream(reader, pattern, read_csv(spark, path, multi_line=True).schema), TABLES[table], path)
+    raise ConfigurationError(f"{path} is a published dataset; a stream needs a folder of plain Parquet or CSV files.")
 
 
 def line_stream(spark: SparkSession, path: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams end at the batch answer, however their input is cut up and wherever they are stopped."""
 
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -11,10 +12,13 @@ from podiumfit.plans.ingestion_sql import MERGED_RESULTS_SQL
 from podiumfit.racing.results import FINISH, clean_results
 from podiumfit.regression.model import EVEN_MIX, LEAST_SQUARES
 from podiumfit.regression.moments import Design
+from podiumfit.sources import files
+from podiumfit.sources.csv import write_lossless_csv
 from podiumfit.sources.datasets import Dataset, publish
 from podiumfit.sources.deliveries import QUARANTINE
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import read_table
+from podiumfit.sources.workspace import shared_folder
 from podiumfit.streaming import refit, sinks
 from podiumfit.streaming.sources import table_stream
 from tests.support import brute_force
@@ -69,6 +73,46 @@ def test_kept_tables_survive_stops(spark, awkward_dir, tmp_path, job, table, sql
     assert spark.conf.getAll == settings and not spark.streams.active
 
 
+def test_many_batches_leave_few_folders_and_no_scratch_tables(spark, awkward_dir, tmp_path):
+    laps, scratch = read_rows(awkward_dir, "lap_times"), f"{shared_folder(spark)}/podiumfit"
+    write_tables(tmp_path, drivers=read_rows(awkward_dir, "drivers"))
+    for part in range(9):
+        write_tables(tmp_path, lap_times=laps[part::9] + laps[:20])
+    before = files.list_names(spark, scratch)
+    final = streams.stream_lap_pace(spark, str(tmp_path), files_per_batch=1, output=str(tmp_path / "out"))
+    assert_rows(final, run_sql(awkward_dir, streams_sql.CAR_PACE_SQL))
+    assert len(list((tmp_path / "out" / "seen" / "data").iterdir())) == 2
+    assert files.list_names(spark, scratch) == before
+
+
+def test_monitor_never_mixes_the_errors_of_two_models(spark, awkward_dir, tmp_path):
+    def save(model_id):
+        model = {"model_id": model_id, "saved_at": datetime(2024, 1, model_id), "intercept": 1.0, "weights": []}
+        write_tables(tmp_path, run_models=[model])
+
+    folders = {"runs_dir": str(tmp_path), "output": str(tmp_path / "out")}
+    monitor = partial(streams.stream_error_monitor, spark, awkward_dir, **folders)
+    save(1)
+    errors = monitor().collect()
+    save(2)
+    with pytest.raises(ConfigurationError, match="different model"):
+        monitor()
+    assert_rows(monitor(model_id=1), errors)
+
+
+def test_csv_tables_stream_and_published_datasets_are_refused(spark, awkward_dir, tmp_path):
+    # CSV cannot tell an empty lap time from none.
+    rows = [row for row in read_rows(awkward_dir, "race_results") if row["fastest_lap_time"] != ""]
+    twin = write_tables(tmp_path / "twin", race_results=rows, run_models=read_rows(awkward_dir, "run_models"))
+    results = read_table(spark, twin, "race_results")
+    write_lossless_csv(results, str(tmp_path / "csv" / "race_results"))
+    scored = streams.stream_score_results(spark, str(tmp_path / "csv"), runs_dir=awkward_dir)
+    assert_rows(scored, run_sql(twin, streams_sql.NEWEST_MODEL_PREDICTIONS_SQL))
+    publish(results, str(tmp_path / "race_results"))
+    with pytest.raises(ConfigurationError, match="published dataset"):
+        streams.stream_score_results(spark, str(tmp_path), runs_dir=awkward_dir)
+
+
 def test_output_without_its_checkpoint_is_refused(spark, awkward_dir, tmp_path):
     publish(spark.range(1), str(tmp_path))
     with pytest.raises(ConfigurationError, match="no stream checkpoint"):
@@ -113,7 +157,7 @@ def test_refit_by_key_ranges_survives_stops(spark, awkward_dir, tmp_path):
         design=FINISH,
         settings=EVEN_MIX,
         target=Dataset(spark, str(tmp_path / "out")),
-        min_range_bits=3,
+        range_bits=3,
     )
     final = run_with_stops(lambda: live_fit.follow(table_stream(spark, str(tmp_path), "result_updates")), deliver)
     current = brute_force.readable(run_sql(tmp_path, MERGED_RESULTS_SQL), list(FINISH.columns))
