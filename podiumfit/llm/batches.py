@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 MAX_CACHED_WORDS = 1_000_000
 
 TextFunction = Callable[[pa.Array], pa.Array]
@@ -66,7 +67,9 @@ def bounded_slices(sizes: np.ndarray) -> Iterator[slice]:
     """Consecutive ranges of rows whose sizes add up to ``SLICE_BYTES`` plus one row at most."""
     ends = np.cumsum(sizes, dtype=np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist(), len(sizes)]
-    return (slice(start, stop) for start, stop in pairwise(cuts) if stop > start)
+    yield from (slice(start, stop) for start, stop in pairwise(cuts) if stop > start)
+    # Workers outlive their tasks, and would otherwise hold on to the memory of their largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -78,6 +81,8 @@ def map_texts(text: Column, prepare: Callable[[], TextFunction], data_type: str)
     """A column computed from slices of texts, null read as empty. ``prepare`` runs once in each task."""
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # What the worker's last task prepared may refer to itself, and so still be there.
+        gc.collect()
         function = prepare()
         for texts in batches:
             for rows in text_slices(texts):

@@ -15,10 +15,10 @@ from podiumfit.llm.license_templates import MENTIONS, NOTICES
 from podiumfit.llm.licenses import scan_licenses
 from podiumfit.llm.lm_scoring import score_with_corpus_model
 from podiumfit.llm.neighbours import nearest_neighbours
-from podiumfit.llm.packing import cut_into_pieces, place_pieces
+from podiumfit.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from podiumfit.llm.quality import judge_quality
 from podiumfit.llm.simhash import near_duplicate_groups
-from podiumfit.llm.subwords import decode_pieces, encode_pieces, read_piece_model
+from podiumfit.llm.subwords import encode_and_verify, read_piece_model
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import load, table_path
 
@@ -68,18 +68,26 @@ def language_identifier(docs: DataFrame) -> LanguageIdentifier:
     return train_language_identifier(docs.where(~_held_out(LANGUAGE_HOLDOUT)))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return cut_into_pieces(docs, _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT_ID)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a CRC-32 in place of its token ids."""
-    pieces = cut_into_pieces(docs, _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT_ID)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return place_pieces(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The training sequences themselves, with their token ids."""
+    return assemble_sequences(place_pieces(_pieces(docs, tokenizer_dir)))
 
 
 def encode_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = read_piece_model(_tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = read_corpus_table(spark, data_dir, "documents").withColumn("ids", encode_pieces(F.col("text"), model))
-    round_trip = decode_pieces(F.col("ids"), model).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), round_trip.alias("round_trip"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = docs.select("doc_id", encode_and_verify(F.col("text"), model).alias("pieces"))
+    return encoded.select("doc_id", "pieces.ids", F.array_size("pieces.ids").alias("n_tokens"), "pieces.round_trip")
 
 
 def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:

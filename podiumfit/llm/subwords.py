@@ -7,6 +7,7 @@ of each batch, so no text is shuffled and a frequent word is segmented once per
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -115,6 +116,28 @@ def _encoder(model: PieceModel) -> TextFunction:
     return encode_texts
 
 
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    size, unknown_id = len(model.surfaces), model.unknown_id
+    surfaces = pa.array(model.surfaces + model.first_surfaces, pa.binary())
+    is_visible = pc.binary_length(surfaces).to_numpy() > 0
+
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        flat, offsets = pc.list_flatten(lists).fill_null(-1).to_numpy(), offsets_of(_lengths(lists))
+        flat = np.where((flat >= 0) & (flat < size), flat, unknown_id)
+        # The first token that shows anything loses the space that encoding put before the text.
+        showing = np.flatnonzero(np.append(is_visible[flat], True))
+        firsts = showing[np.searchsorted(showing, offsets[:-1])]
+        flat[firsts[firsts < offsets[1:]]] += size
+        data, ends = bytes_of(surfaces.take(flat))
+        return as_binaries(data, ends[offsets])
+
+    return decode_lists
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+
+
 def encode_pieces(text: Column, model: PieceModel) -> Column:
     """The token ids of a whole text of any length: null for null, and none for an empty text.
 
@@ -129,22 +152,28 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     Control tokens give nothing, null or foreign ids read as the unknown token, and bytes that are not UTF-8
     become U+FFFD. Decoding undoes encoding, except for what normalisation changed and for literal word marks.
     """
-    size, unknown_id = len(model.surfaces), model.unknown_id
-    surfaces = pa.array(model.surfaces + model.first_surfaces, pa.binary())
-    is_visible = pc.binary_length(surfaces).to_numpy() > 0
-
-    def decode_lists(lists: pa.Array, lengths: np.ndarray) -> pa.Array:
-        flat, offsets = pc.list_flatten(lists).fill_null(-1).to_numpy(), offsets_of(lengths)
-        flat = np.where((flat >= 0) & (flat < size), flat, unknown_id)
-        # The first token that shows anything loses the space that encoding put before the text.
-        shows = is_visible[flat]
-        firsts = np.flatnonzero(np.append(shows, True))[offsets_of(shows)[offsets[:-1]]]
-        flat[firsts[firsts < offsets[1:]]] += size
-        data, ends = bytes_of(surfaces.take(flat))
-        return as_binaries(data, ends[offsets])
+    decode_lists = _decoder(model)
 
     def decode_batch(lists: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
-        return pa.concat_arrays([decode_lists(lists[rows], lengths[rows]) for rows in bounded_slices(8 * lengths)])
+        return pa.concat_arrays([decode_lists(lists[rows]) for rows in bounded_slices(8 * _lengths(lists))])
 
     return F.when(ids.isNotNull(), F.make_valid_utf8(F.arrow_udf(decode_batch, "binary")(ids).cast("string")))
+
+
+def encode_and_verify(text: Column, model: PieceModel) -> Column:
+    """The struct of a text's ``ids`` and ``round_trip``, whether they decode to that text; null for null.
+
+    Both steps share a worker, which halves the memory that separate encoding and decoding columns need.
+    """
+
+    def prepare() -> TextFunction:
+        encode, decode = _encoder(model), _decoder(model)
+
+        def verified(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            round_trip = pc.equal(decode(ids), texts.cast(pa.binary()))
+            return pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
+
+        return verified
+
+    return F.when(text.isNotNull(), map_texts(text, prepare, "struct<ids: array<int>, round_trip: boolean>"))

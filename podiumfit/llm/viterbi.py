@@ -3,83 +3,104 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 
-_MAX_REMEMBERED_PAIRS = 500_000
+_MAX_REMEMBERED_STEPS = 500_000
 # A character that is no piece scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10
 
 
-class _UnigramSteps(dict):
-    """A piece scores its log-probability, whatever precedes it."""
+class _Memo(dict):
+    """A table that computes each entry when it is first asked for."""
 
-    def __init__(self, scores: Mapping[str, float]):
-        self._scores, self._unknown = scores, min(scores.values()) - _UNKNOWN_PENALTY
+    __slots__ = ("_compute",)
 
-    def __missing__(self, pair: tuple[str, str]) -> float:
-        return self._scores.get(pair[1], self._unknown)
+    def __init__(self, compute: Callable):
+        self._compute = compute
 
+    def __missing__(self, key: str) -> object:
+        value = self[key] = self._compute(key)
+        return value
 
-class _MergeSteps(dict):
-    """A piece may follow another exactly if byte-pair encoding turns their joint text into these two.
+
+def _merge_step(scores: Mapping[str, float], piece: str, previous: str) -> float:
+    """Zero if byte-pair encoding turns the joint text of two pieces into just these two, else minus infinity.
 
     One segmentation of a word has only such neighbours, and it is the word's byte-pair encoding (Berglund and
     van der Merwe, 2023). The scores of such a model are merge ranks, so adding them up would find another.
     """
-
-    def __init__(self, scores: Mapping[str, float]):
-        self._scores = scores
-
-    def __missing__(self, pair: tuple[str, str]) -> float:
-        symbols = list("".join(pair))
-        while len(symbols) > 1:
-            merits = [self._scores.get(left + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
-            if (best := max(merits)) == -math.inf:
-                break
-            at = merits.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        if len(self) >= _MAX_REMEMBERED_PAIRS:
-            self.clear()
-        self[pair] = step = 0.0 if symbols == list(filter(None, pair)) else -math.inf
-        return step
+    symbols = list(previous + piece)
+    while len(symbols) > 1:
+        merits = [scores.get(left + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
+        if (best := max(merits)) == -math.inf:
+            break
+        at = merits.index(best)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return 0.0 if symbols == ([previous, piece] if previous else [piece]) else -math.inf
 
 
 class SharedPrefixViterbi:
-    """Finds the best segmentation of words into the pieces of ``scores``. Any single character is a last resort."""
+    """Finds the best segmentation of words into the pieces of ``scores``. Any single character is a last resort.
+
+    A step from one piece to the next scores the piece's log-probability, or :func:`_merge_step` if ``by_merges``.
+    """
 
     def __init__(self, scores: Mapping[str, float], by_merges: bool):
-        self._steps = _MergeSteps(scores) if by_merges else _UnigramSteps(scores)
-        # Every ending of a piece, and whether it is a piece itself. Looking back stops at the first other string.
-        self._endings = {piece[start:]: False for piece in scores for start in range(1, len(piece))}
-        self._endings.update(dict.fromkeys(scores, True))
+        self._scores, self._by_merges = scores, by_merges
+        self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+        self._beginnings = {piece[:end] for piece in scores for end in range(2, len(piece) + 1)}
+        self._steps, self._contexts = _Memo(self._steps_into), _Memo(self._context)
+
+    def _steps_into(self, piece: str) -> _Memo:
+        """The score of the step to a piece, by the piece before it."""
+        if self._by_merges:
+            return _Memo(partial(_merge_step, self._scores, piece))
+        return _Memo(lambda _: self._scores.get(piece, self._unknown_score))
+
+    def _context(self, text: str) -> tuple[_Memo, list[tuple[int, str, _Memo]]]:
+        """For a word's longest ending that can begin a piece: the next contexts, and the pieces that end here."""
+
+        def after(character: str) -> tuple:
+            ending = text + character
+            while len(ending) > 1 and ending not in self._beginnings:
+                ending = ending[1:]
+            return self._contexts[ending]
+
+        endings = (text[start:] for start in range(len(text)))
+        pieces = [piece for piece in endings if len(piece) == 1 or piece in self._scores]
+        return _Memo(after), [(-len(piece), piece, self._steps[piece]) for piece in pieces]
 
     def segment(self, sorted_words: Iterable[str]) -> Iterator[list[str]]:
-        """The pieces of each word.
+        """The pieces of each word; on a tie, those with the longer last piece.
 
-        Sorted words are the depth-first order of their trie. The stacks hold the forward score and the last piece
+        Sorted words are the depth-first order of their trie. The stack holds the forward score and the last piece
         at each node on the way down, so a word costs only the characters that it does not share with the one before.
         """
-        steps, endings = self._steps, self._endings
-        previous, forward, last = "", [0.0], [""]
+        if sum(map(len, self._steps.values())) > _MAX_REMEMBERED_STEPS:
+            for steps in self._steps.values():
+                steps.clear()
+        impossible, unbeatable = -math.inf, 0.0 if self._by_merges else math.inf
+        previous, stack = "", [(0.0, "", self._contexts[""][0])]
         for word in sorted_words:
             depth = 0
             for mine, theirs in zip(word, previous):
                 if mine != theirs:
                     break
                 depth += 1
-            del forward[depth + 1 :], last[depth + 1 :]
-            for end in range(depth + 1, len(word) + 1):
-                best_piece = word[end - 1]
-                best = forward[-1] + steps[last[-1], best_piece]
-                for start in range(end - 2, -1, -1):
-                    if (is_piece := endings.get(piece := word[start:end])) is None:
-                        break
-                    if is_piece and (score := forward[start] + steps[last[start], piece]) >= best:
+            del stack[depth + 1 :]
+            contexts = stack[-1][2]
+            for character in word[depth:]:
+                (contexts, candidates), best = contexts[character], impossible
+                for back, piece, steps in candidates:
+                    forward, last, _ = stack[back]
+                    if (score := forward + steps[last]) > best:
                         best, best_piece = score, piece
-                forward.append(best)
-                last.append(best_piece)
+                        if score == unbeatable:
+                            break
+                stack.append((best, best_piece, contexts))
             pieces, end, previous = [], len(word), word
             while end:
-                pieces.append(last[end])
-                end -= len(last[end])
+                pieces.append(piece := stack[end][1])
+                end -= len(piece)
             yield pieces[::-1]
