@@ -3,15 +3,24 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. Its result is written
 as Parquet to the shared folder and read again, so a lost executor costs part of one stage at most. The filtering
 stages return their input's columns unchanged, whatever they are named, and no rows give no rows.
+
+As a program, ``corpus_pipeline.py <tables> <output>`` writes the token ids of the sequences to a dataset.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumfit.llm import jobs
 from podiumfit.llm.simhash import drop_near_duplicates
-from podiumfit.sources.workspace import materialize
+from podiumfit.session import start_session
+from podiumfit.sources.datasets import publish
+from podiumfit.sources.workspace import materialize, scratch_scope
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +51,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the last one's result."""
+def _apply(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the last one's result."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but publish the sequences' token ids at ``output``, and release all intermediate tables."""
+    with scratch_scope(spark):
+        return publish(jobs.packed_sequences(_apply(STAGES[:-1], spark, sf_dir)), output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus into training sequences.")
+    parser.add_argument("tables", help="folder or URI that holds the tables documents and labels")
+    parser.add_argument("output", help="folder or URI for the sequences")
+    arguments = parser.parse_args()
+    print(f"{write_sequences(start_session(), arguments.tables, arguments.output).count()} sequences")
