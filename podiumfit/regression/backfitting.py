@@ -19,7 +19,7 @@ The problem arrives aggregated, with all sums divided by the number of rows:
     and a ``salt`` below the ``n_salts`` of ``other``, which spreads a category that meets very many others.
 
 What is iterated is each term's ``pull``: its sum of the residuals that all other weights leave. Only sums per column
-leave the executors, and the state is written after every sweep, so a lost executor costs part of one.
+leave the executors, and a column's state is written after each update, so a lost executor costs part of one.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumfit.errors import FitError
@@ -45,6 +45,9 @@ MAX_SWEEPS = 2000
 
 _REMEMBERED_SWEEPS = 12
 _BINS_PER_LOG = 32
+_WEIGHT = "sign(pull) * greatest(abs(pull) - l1, 0) / (share + l2)"
+
+Hint = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -65,33 +68,19 @@ class Solution:
     numeric_weights: np.ndarray
 
 
-def _weight(pull: str) -> str:
-    return f"sign({pull}) * greatest(abs({pull}) - l1, 0) / (share + l2)"
-
-
 def _dot(values: str, factors: Sequence[float]) -> str:
     """Unlike single literals, an array stays out of the generated code, which is thus compiled only once."""
     array = ", ".join(f"{float(factor)!r}D" for factor in factors)
     return f"aggregate(zip_with({values}, array({array}), (a, b) -> coalesce(a * b, 0)), 0D, (a, b) -> a + b)"
 
 
-def _swept(state: DataFrame, links: DataFrame, n_columns: int, hint: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add the ``fresh`` pull of each column in turn: its ``own`` part, less the other columns' latest weights."""
-
-    def offered(terms: DataFrame, pull: str) -> DataFrame:
-        return terms.selectExpr("term AS other", "explode(sequence(0, n_salts - 1)) AS salt", f"{_weight(pull)} AS w")
-
-    if n_columns == 1:
-        return state.withColumn("fresh", F.col("own"))
-    columns = [state.where(f"position = {position}") for position in range(n_columns)]
-    weights = [offered(terms, "pull") for terms in columns]
-    for position, terms in enumerate(columns):
-        others = reduce(DataFrame.union, weights[:position] + weights[position + 1 :])
-        met = links.where(f"position = {position}").join(hint(others), ["other", "salt"])
-        explained = met.groupBy("term").agg(F.expr("sum(share * w) AS explained"))
-        columns[position] = terms.join(hint(explained), "term").selectExpr("*", "own - explained AS fresh")
-        weights[position] = offered(columns[position], "fresh")
-    return reduce(DataFrame.union, columns)
+def _with_explained(terms: DataFrame, links: DataFrame, others: Sequence[DataFrame], hint: Hint) -> DataFrame:
+    """Add how much of each term's target the latest weights of the ``others`` columns explain."""
+    if not others:
+        return terms.withColumn("explained", F.lit(0.0))
+    offered = ["term AS other", "explode(sequence(0, n_salts - 1)) AS salt", f"{_WEIGHT} AS weight"]
+    met = links.join(hint(reduce(DataFrame.unionByName, others).selectExpr(*offered)), ["other", "salt"])
+    return hint(terms).join(met.groupBy("term").agg(F.expr("sum(share * weight) AS explained")), "term")
 
 
 def _best_shift(imbalance: float, ridge_slope: float, kinks: np.ndarray) -> float:
@@ -114,15 +103,15 @@ def _best_shift(imbalance: float, ridge_slope: float, kinks: np.ndarray) -> floa
 def _summarized(state: DataFrame, n_features: int) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
     """Sums with a row per column, and each column's kinks, whose bins the range of a double limits."""
     sums = {
-        "pull": ["fresh"],
-        "imbalance": ["if(abs(fresh) > l1, (l2 * fresh + sign(fresh) * l1 * share) / (share + l2), fresh)"],
+        "pull": ["pull"],
+        "imbalance": ["if(abs(pull) > l1, (l2 * pull + sign(pull) * l1 * share) / (share + l2), pull)"],
         "ridge_slope": ["share * l2 / (share + l2)"],
         "move": ["moves[0]"],
         "products": [f"moves[0] * moves[{age}] / share" for age in range(_REMEMBERED_SWEEPS)],
-        "explained": [f"with_features[{index}] * {_weight('fresh')}" for index in range(n_features)],
+        "explained": [f"with_features[{index}] * {_WEIGHT}" for index in range(n_features)],
     }
     ends = state.selectExpr("*", "explode(array(-1, 0, 1)) AS side").where("side = 0 OR l1 > 0")
-    ends = ends.selectExpr("*", "(fresh + side * l1) / share AS end", "side * share * share / (share + l2) AS slope")
+    ends = ends.selectExpr("*", "(pull + side * l1) / share AS end", "side * share * share / (share + l2) AS slope")
     bin_of_end = f"if(side = 0, NULL, struct(sign(end), floor(ln(abs(end)) * {_BINS_PER_LOG})))"
     kink = "array(max(sign(end)), min(abs(end)), max(abs(end)), sum(slope * sign(end)), sum(slope * end)) AS kink"
     totals = [f"array({', '.join(f'sum({term})' for term in terms)}) AS {name}" for name, terms in sums.items()]
@@ -161,37 +150,41 @@ class _Mixer:
 
 
 def _iterate(
-    terms: DataFrame, sweep: Callable[[DataFrame], DataFrame], numeric: NumericBlock | None, tolerance: float
+    terms: Sequence[DataFrame], links: Sequence[DataFrame], hint: Hint, numeric: NumericBlock | None, tolerance: float
 ) -> Solution:
-    def pull(factors: Sequence[float], shifts: np.ndarray) -> Column:
-        own_column = f"transform(sequence(0, {len(shifts) - 1}), at -> if(at = position, share, 0D))"
-        return F.expr(f"{_dot('results', factors)} - {_dot(own_column, shifts)}")
-
-    store, mixer = IterationStore(terms.sparkSession), _Mixer()
+    """Sweep over each column's terms and links. ``dense`` holds the intercept's offset and the numeric weights."""
+    stores, mixer = [IterationStore(own.sparkSession) for own in terms], _Mixer()
     units = np.sqrt(np.append(1, np.diag(numeric.curvature) if numeric else []))
-    memory = [f"array_repeat(0D, {_REMEMBERED_SWEEPS}) AS {name}" for name in ("results", "moves")]
-    state, dense = terms.selectExpr("*", "0D AS pull", *memory), np.zeros(len(units))
+    newest = {"results": "fresh", "moves": "fresh - pull"}
+    blank = [f"array_repeat(0D, {_REMEMBERED_SWEEPS}) AS {name}" for name in newest]
+    remembered = [f"slice(concat(array({x}), {name}), 1, {_REMEMBERED_SWEEPS}) AS {name}" for name, x in newest.items()]
+    states, dense = [own.selectExpr("*", "0D AS pull", *blank) for own in terms], np.zeros(len(units))
+
+    def mixed(factors: Sequence[float], shifts: np.ndarray) -> list[DataFrame]:
+        pulls = (F.expr(_dot("concat(array(share), results)", [-shift, *factors])) for shift in shifts)
+        return [state.withColumn("pull", pull) for state, pull in zip(states, pulls)]
+
     for n_sweeps in range(1, MAX_SWEEPS + 1):
-        own = f"target - {_dot('array_prepend(with_features, share)', dense)} AS own"
-        newest = {"results": "fresh", "moves": "fresh - pull"}
-        memory = [f"slice(array_prepend({name}, {x}), 1, {_REMEMBERED_SWEEPS}) AS {name}" for name, x in newest.items()]
-        saved = store.save(sweep(state.selectExpr("*", own)).selectExpr(*terms.columns, "fresh", *memory))
+        fresh = f"target - explained - {_dot('concat(array(share), with_features)', dense)} AS fresh"
+        for at, store in enumerate(stores):
+            swept = _with_explained(states[at], links[at], states[:at] + states[at + 1 :], hint).selectExpr("*", fresh)
+            states[at] = store.save(swept.selectExpr(*terms[at].columns, "fresh AS pull", *remembered))
 
-        sums, kinks = _summarized(saved, len(units) - 1)
-        shifts, fresh = np.zeros(len(kinks)), dense
+        sums, kinks = _summarized(reduce(DataFrame.union, states), len(units) - 1)
+        shifts, solved = np.zeros(len(kinks)), dense
         if numeric:
             shifts = np.array(list(map(_best_shift, sums["imbalance"][:, 0], sums["ridge_slope"][:, 0], kinks)))
             weights = minimize_quadratic(numeric.curvature, numeric.target - sums["explained"].sum(axis=0), numeric.l1)
-            fresh = np.append(shifts.sum() - sums["pull"].sum(), weights)
+            solved = np.append(shifts.sum() - sums["pull"].sum(), weights)
         mean_moves = sums["move"][:, 0]
-        true_moves = np.append(mean_moves - shifts, (fresh - dense) * units)
-        if mixer.add(sums["products"].sum(axis=0), mean_moves, true_moves, np.append(shifts, fresh)) <= tolerance:
+        true_moves = np.append(mean_moves - shifts, (solved - dense) * units)
+        if mixer.add(sums["products"].sum(axis=0), mean_moves, true_moves, np.append(shifts, solved)) <= tolerance:
             logger.info("The fit converged after %d sweeps.", n_sweeps)
-            final = saved.withColumn("pull", pull([1.0], shifts))
-            return Solution(final.selectExpr("term", f"{_weight('pull')} + 0D AS weight"), float(fresh[0]), fresh[1:])
-        factors, mixed = mixer.mix()
-        shifts, dense = np.split(mixed, [len(shifts)])
-        state = saved.drop("fresh").withColumn("pull", pull(factors, shifts))
+            final = reduce(DataFrame.union, mixed([1.0], shifts)).selectExpr("term", f"{_WEIGHT} + 0D AS weight")
+            return Solution(final, float(solved[0]), solved[1:])
+        factors, result = mixer.mix()
+        shifts, dense = np.split(result, [len(shifts)])
+        states = mixed(factors, shifts)
     raise FitError(f"The fit did not converge in {MAX_SWEEPS} sweeps; strengthen the ridge penalty.")
 
 
@@ -202,11 +195,13 @@ def minimize(terms: DataFrame, links: DataFrame, numeric: NumericBlock | None, t
     raises if that never happens. Both tables are read often, so pass written ones.
     """
     n_terms, n_columns = terms.agg(F.count("*"), F.max("position") + 1).first()
+    terms, links = ([table.where(f"position = {at}") for at in range(n_columns)] for table in (terms, links))
     if n_terms <= skew.MAX_BROADCAST_ROWS:
-        return _iterate(terms, lambda state: _swept(state, links, n_columns, F.broadcast), numeric, tolerance)
-    # The links are shuffled and sorted for the join once, instead of in every sweep.
-    arranged = links.repartition("other", "salt").sortWithinPartitions("other", "salt").persist()
+        return _iterate(terms, links, F.broadcast, numeric, tolerance)
+    # The links are shuffled and sorted for their join once, instead of in every sweep.
+    links = [own.repartition("other", "salt").sortWithinPartitions("other", "salt").persist() for own in links]
     try:
-        return _iterate(terms, lambda state: _swept(state, arranged, n_columns, lambda df: df), numeric, tolerance)
+        return _iterate(terms, links, lambda table: table, numeric, tolerance)
     finally:
-        arranged.unpersist()
+        for own in links:
+            own.unpersist()
