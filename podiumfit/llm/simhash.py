@@ -109,7 +109,9 @@ def link_fingerprints(
         # The masks depend on the distance alone, so their number does not grow with the data.
         finer = [(mask, covering_masks(max_distance, mask)) for mask in n_crowded]
         finer = F.broadcast(inline_table(members.sparkSession, finer, "mask long, masks array<long>"))
-        members = materialize(routed.where("count IS NOT NULL").select("fingerprint", "mask")).join(finer, "mask")
+        # Different masks can be refined into the same one, which must not make a bucket look crowded for ever.
+        unsettled = routed.where("count IS NOT NULL").select("fingerprint", "mask").distinct()
+        members = materialize(unsettled).join(finer, "mask")
     buckets = reduce(DataFrame.union, settled).repartition("bucket").sortWithinPartitions("bucket")
     return buckets.mapInArrow(partial(_link_buckets, max_distance), LINK_SCHEMA)
 
