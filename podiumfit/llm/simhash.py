@@ -160,10 +160,12 @@ def drop_near_duplicates(
     It is the row with the smallest id, nulls last. Hashes of the content settle ties between repeated ids.
     """
     doc_id, text = column(id_column), column(text_column)
-    identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("content"))
-    key, place = unused_name("key", docs), unused_name("place", docs)
-    winners = _grouped(docs, identity, text, shingle_words, max_distance).groupBy("root").agg(F.min("key").alias(key))
+    identity = {unused_name("id", docs): F.xxhash64(doc_id), unused_name("content", docs): F.xxhash64(text)}
+    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), *(x.alias(n) for n, x in identity.items()))
+    winners = _grouped(docs, order, text, shingle_words, max_distance).groupBy("root").agg(F.min("key").alias("key"))
+    # Dropping repeated rows and meeting the winners use the same keys, so the texts are shuffled once.
     others = F.to_json(F.struct(*(column(name) for name in docs.columns if name != text_column)))
-    repeats = Window.partitionBy(key).orderBy(F.xxhash64(others))
-    single = docs.withColumn(key, identity).withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
-    return single.join(winners.select(key), key, "left_semi").drop(key, place)
+    place, repeats = unused_name("place", docs), Window.partitionBy(*identity).orderBy(F.xxhash64(others))
+    single = docs.withColumns(identity).withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
+    kept = single.join(winners.select(*(f"key.{name}" for name in identity)), list(identity), "left_semi")
+    return kept.drop(*identity, place)
