@@ -28,6 +28,7 @@ _SHELLS_PER_LOG = 16
 _SETTLED = 0.02
 # The first steps keep only half of the rows, which sheds a cluster of outliers that a larger share would hold on to.
 _STEPS_ON_HALF = 2
+_BINS_PER_FLOOR = 4
 _NORMAL_QUARTILE_RANGE = 1.349
 
 
@@ -76,17 +77,28 @@ def _inverted(estimates: DataFrame, width: int) -> DataFrame:
 
 
 def _first_estimates(points: DataFrame, floors: Sequence[float], min_rows: int) -> DataFrame:
-    """Medians and quartile ranges, which outliers cannot drag along."""
+    """Medians and quartile ranges, which outliers cannot drag along, from histograms much finer than the floors."""
     width = len(floors)
-    quartiles = [F.expr(f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 2000) AS q{i}") for i in range(width)]
-    cells = (
-        f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILE_RANGE}, 2) + {floors[i] ** 2}D" if i == j else "0D"
-        for i in range(width)
-        for j in range(width)
+    bins = ", ".join(f"round(vector[{i}] / {floor / _BINS_PER_FLOOR}D)" for i, floor in enumerate(floors))
+    binned = points.selectExpr("stratum", f"posexplode(array({bins})) AS (axis, bin)")
+    ranked = binned.groupBy(binned.columns).count().selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY stratum, axis ORDER BY bin) AS reached",
+        "sum(count) OVER (PARTITION BY stratum, axis) AS n_rows",
+    )
+
+    def quantile(axis: int, share: float) -> str:
+        return f"min(if(axis = {axis} AND reached >= {share} * n_rows, bin, NULL)) * {floors[axis] / _BINS_PER_FLOOR}D"
+
+    def variance(axis: int) -> str:
+        spread = f"({quantile(axis, 0.75)} - {quantile(axis, 0.25)}) / {_NORMAL_QUARTILE_RANGE}"
+        return f"pow({spread}, 2) + {floors[axis] ** 2}D"
+
+    cells = (variance(i) if i == j else "0D" for i in range(width) for j in range(width))
+    estimates = ranked.where(F.col("n_rows") >= min_rows).groupBy("stratum", "n_rows").agg(
+        F.expr(f"array({', '.join(quantile(axis, 0.5) for axis in range(width))}) AS centre"),
+        F.expr(f"array({', '.join(cells)}) AS covariance"),
     )
-    groups = points.groupBy("stratum").agg(F.count("*").alias("n_rows"), *quartiles).where(F.col("n_rows") >= min_rows)
-    centre = f"array({', '.join(f'q{i}[1]' for i in range(width))}) AS centre"
-    estimates = groups.selectExpr("stratum", "n_rows", centre, f"array({', '.join(cells)}) AS covariance")
     return _inverted(estimates, width)
 
 
