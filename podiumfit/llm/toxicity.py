@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -73,6 +75,28 @@ def _examples(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return distinct.withColumn("example", F.xxhash64("text")).coalesce(-(-max_rows // _EXAMPLES_PER_TASK))
 
 
+def _calibrated_trees(table: DataFrame) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
+    """Trees of all examples, calibrated on each fold's votes from trees that were grown without that fold.
+
+    Few texts get a middling vote, and a single fold has too few of them to place the threshold.
+    """
+    kinds = table.select("fold", "label").distinct().collect()
+    spared = [number for number in range(N_FOLDS) if len({label for fold, label in kinds if fold != number}) == 2]
+    with ThreadPoolExecutor(N_FOLDS + 1) as pool:
+        fits = [
+            pool.submit(inheritable_thread_target(table.sparkSession)(GBTClassifier(**_TREES).fit), rows)
+            for rows in (table, *(table.where(F.col("fold") != number) for number in spared))
+        ]
+    trees, *judges = (fit.result() for fit in fits)
+    votes = [
+        _with_vote(judge, table.where(F.col("fold") == number), "features", "vote").select("vote", "label")
+        for judge, number in zip(judges, spared)
+    ]
+    # Two anchors let the curve span 0 to 1 even if the votes lack one kind of example.
+    anchors = inline_table(table.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "vote double, label double")
+    return trees, IsotonicRegression(featuresCol="vote").fit(reduce(DataFrame.union, votes, anchors))
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -86,29 +110,24 @@ def train_toxicity_model(
 
     Labels with a null id or value, or without a document, are ignored. Equal texts count once, as toxic if any
     label says so. Each example's features come from a lexicon that was learned without its fold, so the trees see
-    the lexicon as it behaves on new text. One fold is kept from the trees, to calibrate their votes.
+    the lexicon as it behaves on new text.
     """
     key = column(id_column).alias("key")
     texts = docs.select(key, or_empty(column(text_column).cast("string")).alias("text"))
     labels = labels.select(key, (column(label_column).cast("double") > 0).cast("double").alias("label"))
     examples = materialize(_examples(texts, labels, max_training_rows))
-    fold = F.pmod("example", F.lit(N_FOLDS))
-    base_rate, rate_for_trees = examples.agg(F.avg("label"), F.avg(F.when(fold > 0, F.col("label")))).first()
-    if rate_for_trees in (None, 0, 1):
+    base_rate = examples.agg(F.avg("label")).first()[0]
+    if base_rate in (None, 0, 1):
         return ToxicityModel(base_rate or 0.0)
 
     candidates = find_candidates(examples)
 
     def featured(number: int) -> DataFrame:
         features = _features(F.col("text"), choose_lexicon(candidates, without_fold=number))
-        return examples.where(fold == number).select("example", "label", features.alias("features"))
+        own = examples.where(F.pmod("example", F.lit(N_FOLDS)) == number)
+        return own.select("example", F.lit(number).alias("fold"), "label", features.alias("features"))
 
     # One ordered partition of a few numbers per example makes the trees independent of the corpus's layout.
     folds = reduce(DataFrame.union, map(featured, range(N_FOLDS)))
     table = materialize(folds.repartition(1).sortWithinPartitions("example"))
-    trees = GBTClassifier(**_TREES).fit(table.where(fold > 0))
-    votes = _with_vote(trees, table.where(fold == 0), "features", "vote").select("vote", "label")
-    # Two anchors let the curve span 0 to 1 even if the calibration fold lacks one kind of example.
-    anchors = inline_table(docs.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "vote double, label double")
-    calibration = IsotonicRegression(featuresCol="vote").fit(votes.union(anchors))
-    return ToxicityModel(base_rate, choose_lexicon(candidates), trees, calibration)
+    return ToxicityModel(base_rate, choose_lexicon(candidates), *_calibrated_trees(table))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +12,17 @@ import pyarrow.compute as pc
 
 from podiumfit.llm.batches import Words, as_lists, bytes_of, owners_of, run_totals
 
-# A lexicon has three kinds of terms: whole words, and their first so many letters.
-TERM_LETTERS = {"word": None, "long_stem": 6, "short_stem": 4}
+# A lexicon has two kinds of terms: whole words, and stems, which match the words that add a short ending to them.
+TERM_KINDS = ("word", "stem")
+MIN_STEM_LETTERS = 3
+MAX_ENDING_LETTERS = 3
 
 Lexicon = Mapping[str, Mapping[str, float]]
 
 FEATURES = (
-    *(f"{kind}_{measure}" for kind in TERM_LETTERS for measure in ("evidence", "density", "strongest")),
+    "distinct_hits",
+    "total_evidence",
+    *(f"{kind}_{measure}" for kind in TERM_KINDS for measure in ("evidence", "density", "strongest")),
     "second_person_proximity",
     "obfuscated_hits",
     "second_person_rate",
@@ -57,9 +61,19 @@ def plain_spellings(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.replace_with_mask(cores, unusual, mended), disguised.to_numpy(zero_copy_only=False)
 
 
-def terms_of(spellings: pa.Array) -> dict[str, pa.Array]:
-    """For each kind of term, the one that each spelling matches."""
-    return {kind: pc.utf8_slice_codeunits(spellings, 0, n) if n else spellings for kind, n in TERM_LETTERS.items()}
+def terms_of(spellings: pa.Array, kind: str) -> Iterator[pa.Array]:
+    """The terms of a kind that the spellings match, as one array for each ending. An empty term stands for none."""
+    if kind == "word":
+        yield spellings
+        return
+    for ending in range(1, MAX_ENDING_LETTERS + 1):
+        stems = pc.utf8_slice_codeunits(spellings, 0, -ending)
+        yield pc.if_else(pc.greater_equal(pc.utf8_length(stems), MIN_STEM_LETTERS), stems, "")
+
+
+def _weights(terms: pa.Array, listed: Mapping[str, float]) -> np.ndarray:
+    places = pc.index_in(terms, pa.array(list(listed), terms.type)).fill_null(-1).to_numpy()
+    return np.array([*listed.values(), 0.0])[places]
 
 
 def _proximity(hits: np.ndarray, addresses: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -82,20 +96,26 @@ def dense_features(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
     def per_text(positions: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owners[positions], values, len(texts))
 
-    columns, in_lexicon = [], np.zeros(len(spellings), bool)
-    for kind, terms in terms_of(spellings).items():
-        places = pc.index_in(terms, pa.array(list(lexicon[kind]), terms.type)).fill_null(-1).to_numpy()
-        weight = np.array([*lexicon[kind].values(), 0.0])[places]
+    def first_uses(positions: np.ndarray) -> np.ndarray:
+        """Repeating a word raises its density, but is no further evidence."""
+        return positions[np.unique(owners[positions] * len(spellings) + words.codes[positions], return_index=True)[1]]
+
+    by_kind, total_weight = [], np.zeros(len(spellings))
+    for kind in TERM_KINDS:
+        weight = sum(_weights(terms, lexicon[kind]) for terms in terms_of(spellings, kind))
         hits = np.flatnonzero((weight > 0)[words.codes])
-        # Repeating a word raises its density, but is no further evidence.
-        firsts = hits[np.unique(owners[hits] * len(spellings) + words.codes[hits], return_index=True)[1]]
-        strongest = np.zeros(len(texts))
+        firsts, strongest = first_uses(hits), np.zeros(len(texts))
         np.maximum.at(strongest, owners[firsts], weight[words.codes[firsts]])
-        columns += [per_text(firsts, weight[words.codes[firsts]]), per_text(hits) / n_words, strongest]
-        in_lexicon |= weight > 0
+        by_kind += [per_text(firsts, weight[words.codes[firsts]]), per_text(hits) / n_words, strongest]
+        total_weight += weight
+
+    # Pooling the kinds lets what the trees learn from whole words carry over to a language known only by its stems.
+    hits = np.flatnonzero((total_weight > 0)[words.codes])
+    firsts = first_uses(hits)
+    columns = [per_text(firsts), per_text(firsts, total_weight[words.codes[firsts]]), *by_kind]
 
     addressing = pc.is_in(spellings, pa.array(SECOND_PERSON, spellings.type)).to_numpy(zero_copy_only=False)
-    hits, addresses = np.flatnonzero(in_lexicon[words.codes]), np.flatnonzero(addressing[words.codes])
+    addresses = np.flatnonzero(addressing[words.codes])
     columns += [per_text(hits, _proximity(hits, addresses, owners)), per_text(hits, disguised[words.codes[hits]])]
 
     data, offsets = bytes_of(words.vocabulary)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumfit.llm.batches import Words, offsets_of, owners_of, text_slices
-from podiumfit.llm.toxicity_features import Lexicon, plain_spellings, terms_of
+from podiumfit.llm.toxicity_features import TERM_KINDS, Lexicon, plain_spellings, terms_of
 
 N_FOLDS = 5
 MAX_CANDIDATES = 50_000
 
-# A toxic text counts as explained once the lexicon holds this many of its terms of a kind.
-_TERMS_TO_EXPLAIN = {"word": 3, "long_stem": 2, "short_stem": 1}
-# One clean text that has a term outweighs this many toxic ones.
-_CLEAN_PENALTY = 2
+# A toxic text counts as explained once the lexicon holds this many of its words, or of its stems of one length.
+_TERMS_TO_EXPLAIN = {"word": 3, "stem": 2}
+# A term must explain this many more toxic texts than there are clean ones that have it.
 _MIN_GAIN = 2
 
 _CLEAN_COUNTS = [f"clean_{fold}" for fold in range(N_FOLDS)]
@@ -38,14 +37,20 @@ class Candidate:
     n_clean: list[int]
 
 
+def _distinct_pairs(codes: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique_counts(codes.astype(np.int64) * n_rows + rows).values, n_rows)
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         words, examples, labels = Words.of(rows["text"]), rows["example"].to_numpy(), rows["label"].to_numpy()
-        for kind, spelled in terms_of(plain_spellings(words.vocabulary)[0]).items():
-            terms = spelled.dictionary_encode()
-            n_terms, codes = len(terms.dictionary), terms.indices.to_numpy().astype(np.int64)
-            pairs = np.unique_counts(codes[words.codes] * len(rows) + owners_of(words.offsets)).values
-            term, row = np.divmod(pairs, len(rows))
+        spellings, _ = plain_spellings(words.vocabulary)
+        used, users = _distinct_pairs(words.codes, owners_of(words.offsets), len(rows))
+        for kind in TERM_KINDS:
+            by_ending = list(terms_of(spellings, kind))
+            terms = pa.concat_arrays(by_ending).dictionary_encode()
+            n_terms, codes = len(terms.dictionary), terms.indices.to_numpy().reshape(len(by_ending), len(spellings))
+            term, row = _distinct_pairs(codes[:, used], users, len(rows))
             toxic = labels[row] > 0
             bounds = offsets_of(np.bincount(term[toxic], minlength=n_terms))
             cells = examples[row[~toxic]] % N_FOLDS * n_terms + term[~toxic]
@@ -66,7 +71,7 @@ def find_candidates(examples: DataFrame) -> list[Candidate]:
         .agg(F.flatten(F.collect_list("toxic")).alias("toxic"), F.array(*map(F.sum, _CLEAN_COUNTS)).alias("n_clean"))
     )
     # Ignoring the fold with the most clean examples keeps every term that a lexicon without that fold would take.
-    gain = F.size("toxic") - _CLEAN_PENALTY * F.expr("aggregate(n_clean, 0L, (a, b) -> a + b) - array_max(n_clean)")
+    gain = F.size("toxic") - F.expr("aggregate(n_clean, 0L, (a, b) -> a + b) - array_max(n_clean)")
     best = terms.where((gain >= _MIN_GAIN) & (F.col("term") != "")).orderBy(gain.desc(), "kind", "term")
     return [Candidate(**row) for row in best.limit(MAX_CANDIDATES).toArrow().to_pylist()]
 
@@ -75,7 +80,7 @@ def _cover(candidates: Iterable[Candidate], demand: int, without_fold: int | Non
     queue, explained, weights = [], Counter(), {}
     for candidate in candidates:
         toxic = [example for example in candidate.toxic if example % N_FOLDS != without_fold]
-        cost = _CLEAN_PENALTY * sum(n for fold, n in enumerate(candidate.n_clean) if fold != without_fold)
+        cost = sum(n for fold, n in enumerate(candidate.n_clean) if fold != without_fold)
         heapq.heappush(queue, (cost - len(toxic), candidate.term, toxic, cost))
     while queue and -queue[0][0] >= _MIN_GAIN:
         promised, term, toxic, cost = heapq.heappop(queue)
@@ -93,8 +98,12 @@ def choose_lexicon(candidates: list[Candidate], without_fold: int | None = None)
 
     A term earns its place by the examples that better terms leave unexplained. That shuts out the harmless rare
     words of a toxic text with many near copies, which plain frequencies would take for insults.
+
+    Each length of stem has a cover of its own, since the stems of one word would otherwise explain a text together.
     """
-    return {
-        kind: _cover((candidate for candidate in candidates if candidate.kind == kind), demand, without_fold)
-        for kind, demand in _TERMS_TO_EXPLAIN.items()
-    }
+    rivals, lexicon = defaultdict(list), {kind: {} for kind in TERM_KINDS}
+    for candidate in candidates:
+        rivals[candidate.kind, len(candidate.term) if candidate.kind == "stem" else None].append(candidate)
+    for (kind, _), own in rivals.items():
+        lexicon[kind] |= _cover(own, _TERMS_TO_EXPLAIN[kind], without_fold)
+    return lexicon

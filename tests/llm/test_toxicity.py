@@ -37,16 +37,18 @@ def model(spark):
 
 
 def test_features_by_hand():
-    lexicon = {"word": {"fopdoodle": 2.0}, "long_stem": {}, "short_stem": {"ninn": 1.0}}
+    lexicon = {"word": {"fopdoodle": 2.0}, "stem": {"ninn": 1.0}}
     texts = pa.array(["YOU utter f0pd00dle!! ninny", "fopdoodle fopdoodle", "", "you"])
     first, second, empty, _ = (dict(zip(FEATURES, row)) for row in dense_features(lexicon, texts).to_pylist())
     assert {name: value for name, value in first.items() if value} == {
+        "distinct_hits": 2,
+        "total_evidence": 3,
         "word_evidence": 2,
         "word_density": 1 / 4,
         "word_strongest": 2,
-        "short_stem_evidence": 1,
-        "short_stem_density": 1 / 4,
-        "short_stem_strongest": 1,
+        "stem_evidence": 1,
+        "stem_density": 1 / 4,
+        "stem_strongest": 1,
         "second_person_proximity": 1 / 2 + 1 / 3,
         "obfuscated_hits": 1,
         "second_person_rate": 1 / 4,
@@ -59,6 +61,25 @@ def test_features_by_hand():
     assert not any(empty.values())
 
 
+def test_a_stem_matches_only_words_that_add_a_short_ending():
+    lexicon = {"word": {}, "stem": {"töl": 1.0, "tölp": 2.0}}
+    evidence = {"tö": 0, "töl": 0, "tölp": 1, "tölpé": 3, "TÖLPEL": 3, "tölpeln": 2, "tölpelei": 0, "untölp": 0}
+    rows = dense_features(lexicon, pa.array(list(evidence))).to_pylist()
+    assert [row[FEATURES.index("stem_evidence")] for row in rows] == list(evidence.values())
+
+
+def test_unseen_inflections_of_learned_insults_are_found(spark, model):
+    docs = documents(spark, [post(seed, [f"{insult}s" for insult in INSULTS]) for seed in range(3000, 3010)])
+    assert model.drop_toxic(docs).collect() == []
+
+
+@pytest.mark.parametrize("texts", [["fopdoodle", "fine"], [None, "fine"], ["", " "]])
+def test_one_example_of_each_kind_still_gives_probabilities(spark, texts):
+    docs = documents(spark, texts)
+    scored = train_toxicity_model(docs, labels(spark, [(0, 1), (1, 0)])).score(docs)
+    assert [0 <= row.score <= 1 for row in scored.collect()] == [True, True]
+
+
 def test_harmless_words_of_a_much_copied_toxic_text_stay_out_of_the_lexicon():
     insults = [Candidate("word", word, list(range(100)), [0] * 5) for word in INSULTS[:3]]
     bystanders = [Candidate("word", f"rare{number}", list(range(60)), [0] * 5) for number in range(50)]
