@@ -9,7 +9,7 @@ So ``<root>/<table>`` holds just the current files for any tool that reads it, a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +25,7 @@ from podiumfit.errors import ConfigurationError, MissingInputError
 from podiumfit.operators.merging import latest_rows
 from podiumfit.sources import files
 from podiumfit.sources.inline import as_struct, inline_table
+from podiumfit.sources.partitions import batched_listing, write_partitioned
 from podiumfit.sources.workspace import fresh_folder
 
 MAIN_TABLE = "data"
@@ -64,13 +65,18 @@ class Commit:
             rows = tables[table].coalesce(1) if tables[table].isLocal() else tables[table]
             rows.write.partitionBy(list(partition_by)).parquet(self.path(table))
 
-        with ThreadPoolExecutor() as pool:
-            jobs = [
-                pool.submit(inheritable_thread_target(df.sparkSession)(write_table), table)
-                for table, df in tables.items()
-            ]
-        for job in jobs:
-            job.result()
+        _write_each(tables, write_table)
+
+    def write_by_key(self, tables: Mapping[str, DataFrame], key: str) -> None:
+        """Like :meth:`write`, for very many partitions; see :func:`~podiumfit.sources.partitions.write_partitioned`."""
+        _write_each(tables, lambda table: write_partitioned(tables[table], self.path(table), key))
+
+
+def _write_each(tables: Mapping[str, DataFrame], write: Callable[[str], None]) -> None:
+    with ThreadPoolExecutor() as pool:
+        jobs = [pool.submit(inheritable_thread_target(df.sparkSession)(write), table) for table, df in tables.items()]
+    for job in jobs:
+        job.result()
 
 
 class Dataset:
@@ -165,7 +171,8 @@ class Dataset:
                 raise MissingInputError(f"No table '{table}' has been committed under {self.root}.")
             return inline_table(self.spark, [], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        parts = [reader.option("basePath", parent).parquet(*folders) for parent, folders in groupby(paths, dirname)]
+        with batched_listing(self.spark):
+            parts = [reader.option("basePath", parent).parquet(*folders) for parent, folders in groupby(paths, dirname)]
         rows = reduce(DataFrame.unionByName, parts)
         if len(paths) > 1 and (keys := self._keys(table)):
             rows = latest_rows(rows, keys, ["commit"])

@@ -133,7 +133,7 @@ class RunStore:
             if not is_first_import:
                 published = {name: materialize(unseen_rows(rows, self.table(name))) for name, rows in published.items()}
                 unknown = {name: unseen_rows(rows, self.set_aside(name)) for name, rows in unknown.items()}
-            commit.write({name: _spread(rows) for name, rows in published.items()}, partition_by=[_EXPERIMENT])
+            commit.write_by_key({name: _spread(rows) for name, rows in published.items()}, _EXPERIMENT)
             commit.write({f"unregistered_{name}": rows for name, rows in unknown.items()})
 
     def experiment_sizes(self) -> DataFrame:
