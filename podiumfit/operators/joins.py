@@ -1,7 +1,7 @@
 """Joins between large tables and lookups that have one row per key.
 
-No side is hinted. Lookups grow with the data, so Spark broadcasts one only while its measured size
-allows, and beyond that adaptive execution splits the partitions of hot keys.
+Lookups grow with the data, so one is broadcast only while its size allows, and beyond that adaptive
+execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 
 from podiumfit.functions.names import column
 
+MAX_BROADCAST_ROWS = 50_000
+
 
 def join_dimension(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """The facts whose key the dimension knows: the key, then the dimension's columns, then the fact's."""
-    return dimension.join(facts, key)
+    """The facts whose key the dimension knows: the key, then the dimension's columns, then the fact's.
+
+    A task holds only its part of the dimension, as a hash table, and the facts stream past it. A merge join would
+    sort the facts, and so hold all those of a hot key in one task.
+    """
+    strategy = "broadcast" if dimension.count() <= MAX_BROADCAST_ROWS else "shuffle_hash"
+    return dimension.hint(strategy).join(facts, key)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podiumfit.functions.names import unused_name
-from podiumfit.operators.joins import null_safe_join
+from podiumfit.operators.joins import MAX_BROADCAST_ROWS, null_safe_join
 from podiumfit.sources.workspace import materialize
 
 HOT_GROUP_ROWS = 100_000
-MAX_BROADCAST_ROWS = 50_000
 
 _PROBES_PER_HOT_GROUP = 400
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from podiumfit.operators.joins import join_dimension
 from podiumfit.operators.key_ranges import is_near
 from podiumfit.operators.merging import latest_rows
 from podiumfit.plans import cleaning, evaluation, features, history, profiling, timing
@@ -101,3 +102,13 @@ def test_adaptive_execution_splits_the_hot_keys_of_dimension_joins(spark, no_aut
     aged = with_race_day_ages(results, drivers, races)
     assert len(aged.collect()) == 60_000
     assert plan_of(aged).split("== Initial Plan ==")[0].count("SortMergeJoin(skew=true)") == 2
+
+
+@pytest.mark.parametrize(("n_keys", "join"), [(500, "BroadcastHashJoin"), (60_000, "ShuffledHashJoin")])
+def test_facts_stream_past_their_dimension_unsorted(spark, no_automatic_broadcast, n_keys, join):
+    dimension = spark.range(n_keys).selectExpr("id AS key", "id * 2 AS detail")
+    facts = spark.range(900).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN 499 - id END AS key")
+    joined = join_dimension(dimension, facts, "key")
+    expected = [(key, key * 2, fact) for fact, key in facts.collect() if key is not None and key >= 0]
+    assert sorted(map(tuple, joined.collect())) == sorted(expected)
+    assert f"{join} Inner BuildLeft" in plan_of(joined) and "Sort" not in plan_of(joined)
