@@ -8,24 +8,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumfit.operators.joins import null_safe_join
-from podiumfit.operators.skew import HOT_GROUP_ROWS, route_by_group_size, running_total
+from podiumfit.operators.skew import HOT_GROUP_ROWS, partition_by_keys, route_by_group_size, running_total
 
 
 def distinct_row_medians(
-    df: DataFrame, keys: Sequence[str], value: Column, *, hot_rows: int = HOT_GROUP_ROWS
+    df: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    *,
+    hot_rows: int = HOT_GROUP_ROWS,
+    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Per group, ``n_values``, ``least``, ``mean`` and exact ``median`` of ``value`` over its distinct rows.
 
     Null values are ignored, and a group without any value has no row. Ordinary groups take one shuffle
-    for both the removal of copies and the median. A hot group is reduced to a count per value, and its
-    middle is found from running totals, so no task ever holds it.
+    for both the removal of copies and the median, into as many tasks as the rows call for. A hot group is
+    reduced to a count per value, and its middle is found from running totals, so no task ever holds it.
+    Rows are counted in ``sizes_from``, a cheaper superset of ``df``, if it is given.
     """
+    n_rows = (df if sizes_from is None else sizes_from).count()
 
     def values(rows: DataFrame) -> DataFrame:
         return rows.distinct().select(*keys, value.alias("_value"))
 
     def in_one_task(rows: DataFrame) -> DataFrame:
-        stats = values(rows.repartition(*keys)).groupBy(*keys).agg(
+        stats = values(partition_by_keys(rows, keys, size=n_rows)).groupBy(*keys).agg(
             F.count("_value").alias("n_values"),
             F.min("_value").alias("least"),
             F.avg("_value").alias("mean"),
@@ -46,7 +53,7 @@ def distinct_row_medians(
         middle = null_safe_join(steps, totals, keys).where(holds_middle)
         return middle.groupBy(totals.columns).agg(F.avg("_value").alias("median"))
 
-    return route_by_group_size(df, keys, in_one_task, across_tasks, hot_rows=hot_rows)
+    return route_by_group_size(df, keys, in_one_task, across_tasks, hot_rows=hot_rows, sizes_from=sizes_from)
 
 
 def approximate_quantiles(

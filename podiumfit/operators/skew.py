@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -13,6 +14,7 @@ from podiumfit.operators.joins import MAX_BROADCAST_ROWS, null_safe_join
 from podiumfit.sources.workspace import materialize
 
 HOT_GROUP_ROWS = 100_000
+ROWS_PER_TASK = 500_000
 
 _PROBES_PER_HOT_GROUP = 400
 
@@ -27,6 +29,17 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partition_by_keys(df: DataFrame, keys: Sequence[str], *, size: int) -> DataFrame:
+    """Bring each group into one task, with enough tasks that ``size`` rows make at most ``ROWS_PER_TASK`` on average.
+
+    Adaptive execution never adds tasks, and it merges them by their compressed bytes, which for repetitive rows
+    are a small part of what a hash table or a sort takes. It leaves a stated number of partitions alone.
+    """
+    if size <= ROWS_PER_TASK:
+        return df.repartition(*keys)
+    return df.repartition(max(math.ceil(size / ROWS_PER_TASK), shuffle_partitions(df)), *keys)
+
+
 def _hot_groups(df: DataFrame, keys: Sequence[str], hot_rows: int) -> tuple[int, DataFrame]:
     """How many groups exceed ``hot_rows``, and a written table of all of them with their ``_rows``.
 

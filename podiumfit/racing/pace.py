@@ -15,7 +15,7 @@ CAR = ["race_id", "driver_id"]
 def lap_pace(laps: DataFrame) -> DataFrame:
     """Per car with a timed lap: ``n_timed_laps``, ``best_lap_millis``, ``median_lap_millis``; copies count once."""
     timed = laps.where(is_lap_time(F.col("lap_time")))
-    return distinct_row_medians(timed, CAR, lap_millis(F.col("lap_time"))).select(
+    return distinct_row_medians(timed, CAR, lap_millis(F.col("lap_time")), sizes_from=laps).select(
         *CAR,
         F.col("n_values").alias("n_timed_laps"),
         F.col("least").alias("best_lap_millis"),

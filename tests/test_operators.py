@@ -16,6 +16,7 @@ from podiumfit.operators.merging import apply_changes, unseen_rows
 from podiumfit.operators.profiling import describe_columns, profile_schema, sketch_columns
 from podiumfit.operators.ranking import add_ranks
 from podiumfit.operators.splitting import Split, assign_subsets, split_keyless
+from podiumfit.racing import pace
 from podiumfit.sources.inline import inline_table
 from tests.support.compare import assert_rows
 
@@ -173,3 +174,18 @@ def test_row_without_a_key_is_in_no_subset(spark):
 def test_invalid_splits_are_refused(arguments):
     with pytest.raises(ConfigurationError):
         Split("id", **arguments)
+
+
+def most_in_one_task(df, amount):
+    return max(row[1] for row in df.groupBy(F.spark_partition_id()).agg(F.sum(amount)).collect())
+
+
+@pytest.mark.parametrize("n_laps", [4000, 16_000])
+def test_laps_in_one_task_do_not_grow_with_the_table(spark, monkeypatch, n_laps):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    laps = spark.range(n_laps).selectExpr(
+        "id div 5 AS race_id", "1 AS driver_id", "concat('1:30.00', id % 5) AS lap_time"
+    )
+    paces = pace.lap_pace(laps)
+    assert_rows(paces, [(race, 1, 5, 90_000, 90_002.0) for race in range(n_laps // 5)])
+    assert most_in_one_task(paces, "n_timed_laps") < 1000
