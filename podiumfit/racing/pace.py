@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podiumfit.functions.durations import is_lap_time, lap_millis, stop_millis
 from podiumfit.operators.medians import distinct_row_medians
-from podiumfit.operators.skew import route_by_group_size, salted_lookups
+from podiumfit.operators.skew import partition_by_keys, route_by_group_size, salted_lookups
 
 CAR = ["race_id", "driver_id"]
 
@@ -29,7 +29,8 @@ def stop_counts(stops: DataFrame) -> DataFrame:
     def counted(rows: DataFrame) -> DataFrame:
         return rows.distinct().groupBy(CAR).agg(F.count("*").alias("n_stops"))
 
-    return route_by_group_size(stops, CAR, lambda rows: counted(rows.repartition(*CAR)), counted)
+    n_rows = stops.count()
+    return route_by_group_size(stops, CAR, lambda rows: counted(partition_by_keys(rows, CAR, size=n_rows)), counted)
 
 
 def with_pace_and_stops(results: DataFrame, laps: DataFrame, stops: DataFrame) -> DataFrame:
