@@ -86,7 +86,9 @@ def run_trials(
     return [Trial(index, *parts) for index, parts in enumerate(zip(candidates, models, scores))]
 
 
-def _refit_best(trials: Sequence[Trial], train: Moments, test: Moments, metric: str, test_rows: DataFrame) -> Search:
+def _refit_best(
+    trials: Sequence[Trial], train: Moments, test: Moments, metric: str, test_rows: DataFrame | None
+) -> Search:
     if not trials:
         raise ConfigurationError("A search needs at least one candidate.")
     if trials[0].metrics[metric] is None:
@@ -98,13 +100,16 @@ def _refit_best(trials: Sequence[Trial], train: Moments, test: Moments, metric:
 
 @dataclass(frozen=True)
 class Holdout:
-    """The moments of the fit, validation and test rows into which ``split`` divides ``rows``."""
+    """The moments of the fit, validation and test rows into which ``split`` divides ``rows``.
+
+    Only a search by MAE needs ``rows`` and ``split``.
+    """
 
     fit: Moments
     validation: Moments
     test: Moments
-    rows: DataFrame = field(repr=False)
-    split: Split
+    rows: DataFrame | None = field(default=None, repr=False)
+    split: Split | None = None
 
     @classmethod
     def of(cls, df: DataFrame, design: Design, split: Split) -> Holdout:
@@ -118,8 +123,13 @@ class Holdout:
     def search(self, candidates: Sequence[Settings], metric: str = "rmse") -> Search:
         """Choose the candidate with the best ``metric`` on the validation rows, the earliest on a tie."""
         fitted, validation = self.fit.require_rows("training set"), self.validation.require_rows("validation set")
-        trials = run_trials(fitted, validation, candidates, metric, self.rows.where(self.split.is_validation()))
-        return _refit_best(trials, self.train, self.test, metric, self.rows.where(self.split.is_test()))
+        validation_rows = test_rows = None
+        if self.rows is not None and self.split is not None:
+            validation_rows, test_rows = map(self.rows.where, (self.split.is_validation(), self.split.is_test()))
+        elif metric == "mae":
+            raise ConfigurationError("A search by MAE needs the rows and their split, not just their moments.")
+        trials = run_trials(fitted, validation, candidates, metric, validation_rows)
+        return _refit_best(trials, self.train, self.test, metric, test_rows)
 
 
 def fold_scores(
