@@ -8,6 +8,9 @@ down from thousands to a few dozen:
   alone would creep along that direction; instead it is solved for directly.
 * Anderson acceleration (Walker and Ni, 2011) starts each sweep from the best mix of the last few results.
 
+A sweep replaces its first column without reading it, so that column has no results to remember or mix. The column
+with the most categories therefore goes first, which keeps the bulk of the state narrow.
+
 The problem arrives aggregated, with all sums divided by the number of rows:
 
 ``terms``
@@ -150,15 +153,21 @@ class _Mixer:
 
 
 def _iterate(
-    terms: Sequence[DataFrame], links: Sequence[DataFrame], hint: Hint, numeric: NumericBlock | None, tolerance: float
+    terms: Sequence[DataFrame],
+    links: Sequence[DataFrame],
+    order: Sequence[int],
+    hint: Hint,
+    numeric: NumericBlock | None,
+    tolerance: float,
 ) -> Solution:
-    """Sweep over each column's terms and links. ``dense`` holds the intercept's offset and the numeric weights."""
+    """Sweep over the columns in this ``order``. ``dense`` holds the intercept's offset and the numeric weights."""
     stores, mixer = [IterationStore(own.sparkSession) for own in terms], _Mixer()
     units = np.sqrt(np.append(1, np.diag(numeric.curvature) if numeric else []))
     newest = {"results": "fresh", "moves": "fresh - pull"}
-    blank = [f"array_repeat(0D, {_REMEMBERED_SWEEPS}) AS {name}" for name in newest]
+    blank = {name: f"array_repeat(0D, {_REMEMBERED_SWEEPS}) AS {name}" for name in newest}
     remembered = [f"slice(concat(array({x}), {name}), 1, {_REMEMBERED_SWEEPS}) AS {name}" for name, x in newest.items()]
-    states, dense = [own.selectExpr("*", "0D AS pull", *blank) for own in terms], np.zeros(len(units))
+    at_rest = [f"array_repeat(pull, {_REMEMBERED_SWEEPS}) AS results", blank["moves"]]
+    states, dense = [own.selectExpr("*", "0D AS pull", *blank.values()) for own in terms], np.zeros(len(units))
 
     def mixed(factors: Sequence[float], shifts: np.ndarray) -> list[DataFrame]:
         pulls = (F.expr(_dot("concat(array(share), results)", [-shift, *factors])) for shift in shifts)
@@ -166,9 +175,11 @@ def _iterate(
 
     for n_sweeps in range(1, MAX_SWEEPS + 1):
         fresh = f"target - explained - {_dot('concat(array(share), with_features)', dense)} AS fresh"
-        for at, store in enumerate(stores):
-            swept = _with_explained(states[at], links[at], states[:at] + states[at + 1 :], hint).selectExpr("*", fresh)
-            states[at] = store.save(swept.selectExpr(*terms[at].columns, "fresh AS pull", *remembered))
+        for at in order:
+            start, written, implied = (terms[at], [], at_rest) if at == order[0] else (states[at], remembered, [])
+            swept = _with_explained(start, links[at], states[:at] + states[at + 1 :], hint).selectExpr("*", fresh)
+            saved = stores[at].save(swept.selectExpr(*terms[at].columns, "fresh AS pull", *written))
+            states[at] = saved.selectExpr("*", *implied)
 
         sums, kinks = _summarized(reduce(DataFrame.union, states), len(units) - 1)
         shifts, solved = np.zeros(len(kinks)), dense
@@ -191,17 +202,20 @@ def _iterate(
 def minimize(terms: DataFrame, links: DataFrame, numeric: NumericBlock | None, tolerance: float) -> Solution:
     """The optimal weights. Without ``numeric`` there is no intercept either. Every ``l2`` must be positive.
 
-    It stops once a whole sweep shifts the predictions by no more than ``tolerance``, as a root mean square, and
-    raises if that never happens. Both tables are read often, so pass written ones.
+    It stops once, with the first column solved exactly, the rest of a sweep shifts the predictions by no more than
+    ``tolerance``, as a root mean square, and raises if that never happens. Both tables are read often, so pass
+    written ones.
     """
-    n_terms, n_columns = terms.agg(F.count("*"), F.max("position") + 1).first()
-    terms, links = ([table.where(f"position = {at}") for at in range(n_columns)] for table in (terms, links))
-    if n_terms <= skew.MAX_BROADCAST_ROWS:
-        return _iterate(terms, links, F.broadcast, numeric, tolerance)
-    # The links are shuffled and sorted for their join once, instead of in every sweep.
+    sizes = dict(terms.groupBy("position").count().collect())
+    order = sorted(sizes, key=lambda at: (-sizes[at], at))
+    terms, links = ([table.where(f"position = {at}") for at in range(len(sizes))] for table in (terms, links))
+    if sum(sizes.values()) <= skew.MAX_BROADCAST_ROWS:
+        return _iterate(terms, links, order, F.broadcast, numeric, tolerance)
+    # The tables that never change are shuffled and sorted for their joins once, instead of in every sweep.
     links = [own.repartition("other", "salt").sortWithinPartitions("other", "salt").persist() for own in links]
+    terms[order[0]] = terms[order[0]].repartition("term").sortWithinPartitions("term").persist()
     try:
-        return _iterate(terms, links, lambda table: table, numeric, tolerance)
+        return _iterate(terms, links, order, lambda table: table, numeric, tolerance)
     finally:
-        for own in links:
+        for own in (*links, terms[order[0]]):
             own.unpersist()

@@ -95,3 +95,18 @@ def test_ratings_separate_a_pair_that_shares_a_third_of_all_rows(spark):
     effects = np.linalg.solve(weighted @ x + 5 * np.eye(x.shape[1]), weighted @ (cells.y - overall))
     expected = [(*name.split("_"), overall + effect) for name, effect in zip(x.columns, effects)]
     assert_rows(fit_ratings(rows, "y", ["a", "b"], 5.0).drop("n_rows"), expected)
+
+
+def test_sweep_writes_no_history_for_the_column_with_the_most_categories(df, frame, monkeypatch):
+    save, written = backfitting.IterationStore.save, []
+
+    def recorded(store, state):
+        saved = save(store, state)
+        written.append((saved.count(), bool({"results", "moves"} & set(saved.columns))))
+        return saved
+
+    monkeypatch.setattr(backfitting.IterationStore, "save", recorded)
+    monkeypatch.setattr(backfitting, "MAX_SWEEPS", 1)
+    with pytest.raises(FitError, match="did not converge"):
+        fit_ratings(df, "y", ["team", "slot"], 5.0)
+    assert written == [(frame.slot.nunique(), False), (3, True)]
