@@ -78,12 +78,17 @@ def _dot(values: str, factors: Sequence[float]) -> str:
 
 
 def _with_explained(terms: DataFrame, links: DataFrame, others: Sequence[DataFrame], hint: Hint) -> DataFrame:
-    """Add how much of each term's target the latest weights of the ``others`` columns explain."""
+    """Add how much of each term's target the latest weights of the ``others`` columns explain.
+
+    Weights of zero explain nothing and are not sent. Under a lasso penalty, those are most of them.
+    """
     if not others:
         return terms.withColumn("explained", F.lit(0.0))
     offered = ["term AS other", "explode(sequence(0, n_salts - 1)) AS salt", f"{_WEIGHT} AS weight"]
-    met = links.join(hint(reduce(DataFrame.unionByName, others).selectExpr(*offered)), ["other", "salt"])
-    return hint(terms).join(met.groupBy("term").agg(F.expr("sum(share * weight) AS explained")), "term")
+    weights = reduce(DataFrame.unionByName, others).where("abs(pull) > l1").selectExpr(*offered)
+    met = links.join(hint(weights), ["other", "salt"])
+    explained = met.groupBy("term").agg(F.expr("sum(share * weight) AS explained"))
+    return terms.join(hint(explained), "term", "left").withColumn("explained", F.zeroifnull("explained"))
 
 
 def _best_shift(imbalance: float, ridge_slope: float, kinks: np.ndarray) -> float:

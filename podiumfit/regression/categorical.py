@@ -73,14 +73,14 @@ def _categories(cells: DataFrame, categorical: Sequence[str], n_rows: int, means
     return categories.withColumns({"column_name": names, "term": F.monotonically_increasing_id()})
 
 
-def _links(cells: DataFrame, categories: DataFrame, n_columns: int, n_categories: int, n_rows: int) -> DataFrame:
+def _links(cells: DataFrame, categories: DataFrame, n_columns: int, n_rows: int) -> DataFrame:
     if n_columns == 1:
         return inline_table(cells.sparkSession, [], "position int, term long, other long, salt int, share double")
     keys = [f"key{position}" for position in range(n_columns)]
     for position, key in enumerate(keys):
         own = categories.where(F.col("position") == position)
         ids = own.selectExpr(f"category AS {key}", f"term AS term{position}", f"n_salts AS n_salts{position}")
-        cells = sized_join(cells, ids, [key], F.xxhash64(*keys), "inner", size=n_categories)
+        cells = sized_join(cells, ids, [key], F.xxhash64(*keys), "inner", size=ids.count())
     pairs = [
         f"{a}, term{a}, term{b}, int(pmod(xxhash64(term{a}), n_salts{b}))" for a, b in permutations(range(n_columns), 2)
     ]
@@ -105,7 +105,7 @@ def _aggregate(df: DataFrame, numbers: Sequence[str], categorical: Sequence[str]
     n_rows, sums, products = cells.agg(F.sum("n"), *overall).first()
     categories = materialize(_categories(cells, categorical, n_rows, [total / n_rows for total in sums]))
     n_categories = categories.count()
-    links = _links(cells, categories, len(categorical), n_categories, n_rows)
+    links = _links(cells, categories, len(categorical), n_rows)
     return _Problem(n_rows, n_categories, *centre(n_rows, np.array(origin), sums, products), categories, links)
 
 
@@ -130,7 +130,7 @@ class CategoricalModel:
                 F.col("category").try_cast(df.schema[name].dataType).alias(name),
                 F.col("coefficient").alias(f"_effect{index}"),
             )
-            df = sized_join(df, effects, [name], predictors, size=self.n_predictors)
+            df = sized_join(df, effects, [name], predictors, size=effects.count())
             prediction += F.coalesce(f"_effect{index}", F.lit(0.0))
         return df.withColumn(output, prediction).drop(*(f"_effect{i}" for i in range(len(self.categorical))))
 

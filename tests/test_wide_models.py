@@ -9,10 +9,10 @@ from podiumfit.errors import FitError
 from podiumfit.operators import skew
 from podiumfit.regression import backfitting, categorical
 from podiumfit.regression.categorical import DEFAULT_TOLERANCE, fit_categorical, fit_ratings
-from podiumfit.regression.model import RIDGE, Settings
+from podiumfit.regression.model import RIDGE, LinearModel, Settings
 from podiumfit.regression.moments import Design
 from tests.support import brute_force
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 
 DESIGN = Design("y", ("a", "b"))
 
@@ -110,3 +110,29 @@ def test_sweep_writes_no_history_for_the_column_with_the_most_categories(df, fra
     with pytest.raises(FitError, match="did not converge"):
         fit_ratings(df, "y", ["team", "slot"], 5.0)
     assert written == [(frame.slot.nunique(), False), (3, True)]
+
+
+def test_weights_of_zero_are_not_sent(spark):
+    others = spark.range(100).selectExpr(
+        "id AS term", "1 AS n_salts", "if(id = 7, -5D, 1D) AS pull", "1D AS l1", "1D AS l2", "1D AS share"
+    )
+    links = spark.range(100).selectExpr("100 + id % 2 AS term", "id AS other", "0 AS salt", "0.25D AS share")
+    sent = []
+
+    def counted(table):
+        sent.append(table.count())
+        return table
+
+    explained = backfitting._with_explained(spark.range(100, 102).toDF("term"), links, [others], counted)
+    assert_rows(explained, [(100, 0.0), (101, -0.5)])
+    assert max(sent) == 1
+
+
+def test_few_effects_among_many_categories_are_scored_without_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    n_slots = skew.MAX_BROADCAST_ROWS + 1
+    effects = spark.range(n_slots).selectExpr("'slot' column_name", "string(id) category", "double(id = 1) coefficient")
+    model = categorical.CategoricalModel(LinearModel(("a",), (2.0,), 1.0), ("slot",), effects, n_slots + 1)
+    scored = model.predict(spark.range(3).selectExpr("id AS slot", "id AS a"))
+    assert_rows(scored.select("slot", "prediction"), [(0, 1.0), (1, 4.0), (2, 5.0)])
+    assert "hashpartitioning" not in plan_of(scored)
