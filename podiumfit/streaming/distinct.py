Keep a car's laps together in stream_lap_pace

Symptom: stream_lap_pace wrote and read 140 MB of shuffle for 21 MB of input (5.7 million laps).
Evidence: Removing copies hashed on every column and scattered each car over all tasks. That shuffle compressed badly (121 MB), and the aggregate after it sent 612,111 partial rows (14 MB) for a result of 103,399 cars.
Fix: Shuffle by car and drop copies in the sort that the table of seen laps needs anyway. A hot car is still combined map-side and spread over all tasks. The seen laps are never broadcast, however small their files look.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 759 -> 664 s, shuffle 1.90 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.57 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 705 -> 503 MB; at 6 GB of input CPU 4407 -> 3045 s, shuffle 16.32 -> 8.88 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 4.80 GB, longest task 38 -> 22 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 806 -> 690 s, shuffle 1.99 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.91 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -2,33 +2,60 @@
 
 A watermark would let late copies through, and ``dropDuplicates`` without one keeps the whole history in
 executor state and sends all copies of a row to one task. Here a Parquet table is the memory instead. A
-batch is made distinct with map-side aggregation and checked against the key ranges that it touches.
+batch is made distinct and checked against the key ranges that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from podiumfit.functions.names import column, unused_name
 from podiumfit.operators.joins import null_safe_join
 from podiumfit.operators.key_ranges import is_near
+from podiumfit.operators.skew import route_by_group_size
 from podiumfit.sources.datasets import MAIN_TABLE, Dataset
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.workspace import materialize
 from podiumfit.streaming.sinks import merge_small_commits, run_batches, upsert
 
 
-def first_arrivals(batch: DataFrame, seen: Dataset, key: str) -> DataFrame:
+def _distinct_by_group(batch: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The distinct rows, with each partition in the order of ``groups``.
+
+    A group is sorted in one task, which keeps the first of equal rows and needs no hash table for that. A hot
+    group is combined map-side and spread over all tasks instead.
+    """
+    by_value = Window.partitionBy(*groups).orderBy(*(column(name) for name in batch.columns if name not in groups))
+    is_first, flag = F.row_number().over(by_value) == F.rank().over(by_value), unused_name("is_first", batch)
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(flag, is_first).where(flag).drop(flag)
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        return rows.distinct().sortWithinPartitions(*groups)
+
+    return route_by_group_size(batch, groups, in_one_task, across_tasks)
+
+
+def first_arrivals(batch: DataFrame, seen: Dataset, key: str, *, cluster_by: Sequence[str] = ()) -> DataFrame:
     """The distinct rows of a batch that ``seen`` lacks. The integer ``key`` should broadly rise with arrival.
 
-    Each file's rows are put in key order, so that later batches can skip most of it.
+    Each file's rows are put in key order, so that later batches can skip most of it. If the rows come in many small
+    groups, name their columns in ``cluster_by``, starting with ``key``. Rows that stay together compress better,
+    and a task can later aggregate their group whole.
     """
-    rows = batch.distinct()
-    if seen.commits():
-        rows = materialize(rows)
-        rows = null_safe_join(rows, seen.read(schema=rows.schema).where(is_near(rows, key)), rows.columns, "left_anti")
-    return rows.sortWithinPartitions(key)
+    rows = _distinct_by_group(batch, cluster_by) if cluster_by else batch.distinct()
+    if not seen.commits():
+        return rows if cluster_by else rows.sortWithinPartitions(key)
+    rows = materialize(rows)
+    known = seen.read(schema=rows.schema).where(is_near(rows, key))
+    if cluster_by:
+        # Clustered files are so small that Spark, going by their bytes, would broadcast millions of rows.
+        known = known.hint("merge")
+    return null_safe_join(rows, known, rows.columns, "left_anti").sortWithinPartitions(key)
 
 
 def aggregate_distinct(
@@ -38,12 +65,15 @@ def aggregate_distinct(
     groups: Sequence[str],
     combine: Sequence[Column],
     target: Dataset,
+    *,
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """Keep ``aggregate`` of the stream's distinct rows current in ``target``, and return that table.
 
     ``aggregate`` gives one row per value of ``groups``, and ``combine`` merges the other columns of two
     such rows. A batch commits its first arrivals to ``<target>/seen`` and then the groups that they
     change. Each step is skipped if it is committed already, so a stop between them is harmless.
+    For ``cluster_by``, see :func:`first_arrivals`.
     """
     spark = target.spark
     seen = Dataset(spark, f"{target.root}/seen")
@@ -53,7 +83,7 @@ def aggregate_distinct(
         if batch_id > seen.latest_number():
             merge_small_commits(seen, {MAIN_TABLE: key})
             with seen.commit(number=batch_id) as commit:
-                commit.write({MAIN_TABLE: first_arrivals(batch, seen, key)})
+                commit.write({MAIN_TABLE: first_arrivals(batch, seen, key, cluster_by=cluster_by)})
         if batch_id > target.latest_number():
             arrivals = seen.read_latest(schema=batch.schema)
             changed = aggregate(arrivals)

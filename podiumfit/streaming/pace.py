@@ -32,4 +32,5 @@ def track_pace(laps: DataFrame, drivers: DataFrame, target: Dataset) -> DataFram
         F.min("best_millis").alias("best_millis"),
         F.expr("sum(rint(mean_millis * n_laps)) / sum(n_laps)").alias("mean_millis"),
     ]
-    return aggregate_distinct(laps.where(is_lap_time(F.col("lap_time"))), "race_id", pace, CAR, combine, target)
+    timed_laps = laps.where(is_lap_time(F.col("lap_time")))
+    return aggregate_distinct(timed_laps, "race_id", pace, CAR, combine, target, cluster_by=CAR)

@@ -3,12 +3,14 @@
 from datetime import datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from podiumfit.errors import ConfigurationError
 from podiumfit.plans import streams, streams_sql
 from podiumfit.plans.ingestion_sql import MERGED_RESULTS_SQL
+from podiumfit.racing.pace import CAR
 from podiumfit.racing.results import FINISH, clean_results
 from podiumfit.regression.model import EVEN_MIX, LEAST_SQUARES
 from podiumfit.regression.moments import Design
@@ -20,9 +22,10 @@ from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import read_table
 from podiumfit.sources.workspace import shared_folder
 from podiumfit.streaming import refit, sinks
+from podiumfit.streaming.distinct import first_arrivals
 from podiumfit.streaming.sources import table_stream
 from tests.support import brute_force
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.stops import stop_after_commit, stop_before_commit
 from tests.support.tables import read_rows, run_sql, write_csv_files, write_tables
 
@@ -85,6 +88,67 @@ def test_many_batches_leave_few_folders_and_no_scratch_tables(spark, awkward_dir
     assert files.list_names(spark, scratch) == before
 
 
+def seen_files(output):
+    return [pq.ParquetFile(path).read() for path in (output / "seen" / "data").rglob("*.parquet")]
+
+
+def test_laps_of_a_car_stay_together(spark, configure, awkward_dir, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    streams.stream_lap_pace(spark, awkward_dir, output=str(tmp_path))
+    cars = [[(lap["race_id"], lap["driver_id"]) for lap in file.to_pylist()] for file in seen_files(tmp_path)]
+    assert len(cars) > 1 and all(in_file == sorted(in_file) for in_file in cars)
+    assert sum(len(set(in_file)) for in_file in cars) == len(set().union(*cars))
+
+
+def test_pace_tells_copies_from_laps_that_differ_in_nulls_or_spelling(spark, tmp_path):
+    laps = [
+        (1, 1, "1", "2", "1:30.000"),
+        (1, 1, "2", "1", "1:30.000"),
+        (1, 1, "01", "2", "1:30.000"),
+        (1, 1, "1", "2", " 1:30.000"),
+        (1, 1, None, "2", "1:20.000"),
+        (1, 1, "2", None, "1:20.000"),
+        (1, 1, "", None, "1:20.000"),
+        (1, 1, None, None, "1:20.000"),
+        (1, 1, "3", "2", None),
+        (None, 1, None, None, "1:20.000"),
+        (1, 2, "1", "2", "1:30.000"),
+        (2, 1, "1", "2", "DNF"),
+        (1, 9, "1", "2", "1:30.000"),
+        (1, None, "1", "2", "1:30.000"),
+    ]
+    rows = [dict(zip([*CAR, "lap", "lap_position", "lap_time"], lap)) for lap in laps]
+    drivers = [{"driver_id": 1, "driver_ref": "one"}, {"driver_id": 2}]
+    expected = [
+        (1, 1, "one", 8, 80_000, 85_000.0),
+        (1, 2, None, 1, 90_000, 90_000.0),
+        (None, 1, "one", 1, 80_000, 80_000.0),
+    ]
+    assert_rows(streams.stream_lap_pace(spark, write_tables(tmp_path, drivers=drivers, lap_times=[])), [])
+    for delivery in (rows * 2, [], rows):
+        write_tables(tmp_path, lap_times=delivery)
+        assert_rows(streams.stream_lap_pace(spark, str(tmp_path), output=str(tmp_path / "out")), expected)
+
+
+def test_hot_car_is_spread_over_the_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    hot = spark.range(180_000).selectExpr("-1L AS race_id", "1L AS driver_id", "id % 90000 AS lap")
+    others = spark.range(600).selectExpr("id div 60 AS race_id", "id div 20 AS driver_id", "id % 10 AS lap")
+    arrivals = first_arrivals(hot.union(others), Dataset(spark, str(tmp_path)), "race_id", cluster_by=CAR)
+    arrivals.write.parquet(str(tmp_path / "seen" / "data"))
+    races = [file["race_id"].to_pylist() for file in seen_files(tmp_path)]
+    assert sum(map(len, races)) == 90_300
+    assert all(len(in_file) < 35_000 and in_file == sorted(in_file) for in_file in races)
+
+
+def test_clustered_history_is_not_broadcast(spark, tmp_path):
+    laps = spark.range(100).selectExpr("id div 20 AS race_id", "id div 10 AS driver_id", "id % 10 AS lap")
+    publish(laps.where("lap > 0"), str(tmp_path))
+    arrivals = first_arrivals(laps, Dataset(spark, str(tmp_path)), "race_id", cluster_by=CAR)
+    assert_rows(arrivals, laps.where("lap = 0").collect())
+    assert "Broadcast" not in plan_of(arrivals)
+
+
 def test_monitor_never_mixes_the_errors_of_two_models(spark, awkward_dir, tmp_path):
     def save(model_id):
         model = {"model_id": model_id, "saved_at": datetime(2024, 1, model_id), "intercept": 1.0, "weights": []}
