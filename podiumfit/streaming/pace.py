@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumfit.functions.durations import is_lap_time, lap_millis
+from podiumfit.functions.names import column
 from podiumfit.operators.joins import join_dimension
 from podiumfit.racing.pace import CAR
 from podiumfit.sources.datasets import Dataset
@@ -32,5 +33,7 @@ def track_pace(laps: DataFrame, drivers: DataFrame, target: Dataset) -> DataFram
         F.min("best_millis").alias("best_millis"),
         F.expr("sum(rint(mean_millis * n_laps)) / sum(n_laps)").alias("mean_millis"),
     ]
-    timed_laps = laps.where(is_lap_time(F.col("lap_time")))
+    # A lap's time and number change in every row. Side by side, they leave longer repeats for a shuffle to compress.
+    columns = [*CAR, "lap_time", *map(column, laps.drop(*CAR, "lap_time").columns)]
+    timed_laps = laps.where(is_lap_time(F.col("lap_time"))).select(columns)
     return aggregate_distinct(timed_laps, "race_id", pace, CAR, combine, target, cluster_by=CAR)

@@ -1,5 +1,6 @@
 """Streams end at the batch answer, however their input is cut up and wherever they are stopped."""
 
+import re
 from datetime import datetime
 from functools import partial
 
@@ -21,7 +22,7 @@ from podiumfit.sources.deliveries import QUARANTINE
 from podiumfit.sources.inline import inline_table
 from podiumfit.sources.tables import read_table
 from podiumfit.sources.workspace import shared_folder
-from podiumfit.streaming import refit, sinks
+from podiumfit.streaming import distinct, refit, sinks
 from podiumfit.streaming.distinct import first_arrivals
 from podiumfit.streaming.sources import table_stream
 from tests.support import brute_force
@@ -100,6 +101,20 @@ def test_laps_of_a_car_stay_together(spark, configure, awkward_dir, tmp_path):
     assert sum(len(set(in_file)) for in_file in cars) == len(set().union(*cars))
 
 
+def test_laps_are_shuffled_once_with_time_and_number_side_by_side(spark, monkeypatch, awkward_dir):
+    plans = []
+
+    def recorded(*args, **options):
+        arrivals = first_arrivals(*args, **options)
+        plans.append(re.sub(r"#\d+L?", "", plan_of(arrivals)))
+        return arrivals
+
+    monkeypatch.setattr(distinct, "first_arrivals", recorded)
+    streams.stream_lap_pace(spark, awkward_dir)
+    shuffled = re.findall(r"Exchange\nInput \[\d\]: \[(.*)\]", plans[0])
+    assert shuffled == ["race_id, driver_id, lap_time, lap, lap_position"]
+
+
 def test_pace_tells_copies_from_laps_that_differ_in_nulls_or_spelling(spark, tmp_path):
     laps = [
         (1, 1, "1", "2", "1:30.000"),
